@@ -1,0 +1,58 @@
+"""Checking and compacting the append-only bronze table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.bronze.match_lists import PLAYER_MATCH
+from matchlake.functions.clock import month_of
+from matchlake.functions.columns import quoted
+from matchlake.operators.joins import Lookup
+from matchlake.operators.ranking import latest_per_key
+from matchlake.schemas import LONG
+from matchlake.sources.table import Load, Table
+
+
+def latest_fetches(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` from the latest fetch of each player's match, which may correct earlier ones."""
+    fetches = bronze.select(*PLAYER_MATCH, *columns, "fetched_at")
+    return latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"]).drop("fetched_at")
+
+
+def compact(bronze: Table) -> Load:
+    """Rewrite bronze with the latest fetch of each player's match and its number of ``copies``."""
+    fetches = bronze.read().drop("copies")
+    return bronze.rewrite(latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"], count_as="copies"))
+
+
+def column_profile(bronze: DataFrame) -> DataFrame:
+    """Null counts of every column and ranges of the bigint ones, by fetch month, in one pass."""
+    summaries = []
+    for field in bronze.schema:
+        value = quoted(field.name)
+        ends = [f"{end}({value})" if field.dataType == LONG else "NULL" for end in ("min", "max")]
+        summaries.append(
+            f"named_struct('total_rows', count(*), 'null_rows', count(*) - count({value}),"
+            f" 'min_value', bigint({ends[0]}), 'max_value', bigint({ends[1]}))"
+        )
+    by_column = F.map_from_arrays(F.lit(bronze.columns), F.expr(f"array({', '.join(summaries)})"))
+    return (
+        bronze.groupBy(month_of("fetched_at").alias("fetch_month"))
+        .agg(by_column.alias("by_column"))
+        .selectExpr("fetch_month", "explode(by_column) AS (column_name, summary)")
+        .select("fetch_month", "column_name", "summary.*")
+    )
+
+
+def describe_conflicts(conflicts: DataFrame, source: DataFrame, target: DataFrame) -> DataFrame:
+    """Explain the keys for which an upsert of refetched games was refused.
+
+    ``source_versions`` tells mere repeats, where it is 1, from fetches that disagree.
+    """
+    keys = Lookup(conflicts.select(*PLAYER_MATCH, "source_rows"))
+    stored = keys.thin_out(target, PLAYER_MATCH).groupBy(*PLAYER_MATCH)
+    versions = keys.thin_out(source, PLAYER_MATCH).drop("fetched_at").distinct().groupBy(*PLAYER_MATCH)
+    return keys.rows.join(stored.agg(F.count("*").alias("target_rows")), PLAYER_MATCH).join(
+        versions.agg(F.count("*").alias("source_versions")), PLAYER_MATCH
+    )
