@@ -35,13 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate some SQL aggregates over them in the same pass."""
     observed, observation = _observed(rows, aggregates)
     return materialize(observed), observation.get
 
 
-def store_step(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def store_step(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize_with``, but through a Parquet table, for the state of a loop with joins.
 
     A checkpoint inherits its plan's size estimate, which such a loop multiplies at every step until
