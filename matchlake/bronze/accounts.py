@@ -7,8 +7,9 @@ from matchlake.bronze.responses import ACCOUNT_SHAPE, NEWEST, screened, usable
 from matchlake.functions.handles import is_handle, nick_and_tag
 from matchlake.operators.joins import lookup_join
 from matchlake.operators.ranking import latest_per_key
-from matchlake.operators.sequences import Sequences, with_next
+from matchlake.operators.sequences import Sequences
 from matchlake.sources.web import NOT_FOUND
+from matchlake.sources.workspace import materialize
 
 HANDLE = ["nick", "tag"]
 
@@ -41,14 +42,14 @@ def account_answers(account_responses: DataFrame) -> DataFrame:
 
 
 def account_lookup(roster: DataFrame, account_responses: DataFrame) -> DataFrame:
-    """Each request's account from the newest usable answer, or the ``outcome`` that prevented it."""
-    newest_usable = f"if(document IS NULL, NULL, struct({', '.join(NEWEST)}))"
+    """Each request's ``outcome``, and its account from the newest usable answer if there is one."""
+    age_if_usable = F.when(F.col("document").isNotNull(), F.struct(*NEWEST))
     answers = (
         screened(account_responses, ACCOUNT_SHAPE)
         .groupBy(*HANDLE)
         .agg(
-            F.expr(f"max_by(document, {newest_usable}) AS account"),
-            F.expr(f"bool_or(status <=> {NOT_FOUND}) AS is_unknown"),
+            F.max_by("document", age_if_usable).alias("account"),
+            F.bool_or(F.col("status").eqNullSafe(NOT_FOUND)).alias("is_unknown"),
         )
     )
     outcome = (
@@ -62,7 +63,9 @@ def account_lookup(roster: DataFrame, account_responses: DataFrame) -> DataFrame
     return requests.select("request_id", outcome.alias("outcome"), "account.*")
 
 
-def handle_accounts(roster: DataFrame, account_responses: DataFrame, how: str = "inner") -> DataFrame:
+def handle_accounts(
+    roster: DataFrame, account_responses: DataFrame, how: str = "inner"
+) -> DataFrame:
     """The distinct handles joined to their newest answers. Both sides have one row per handle."""
     newest = latest_per_key(account_answers(account_responses), HANDLE, NEWEST)
     return requested_handles(roster).join(newest, HANDLE, how)
@@ -83,16 +86,21 @@ def most_requested_account(roster: DataFrame, account_responses: DataFrame) -> D
 
 def handle_history(account_responses: DataFrame) -> DataFrame:
     """One row for each stretch of time in which an account was seen under one handle."""
-    name = ["gameName", "tagLine"]
-    sightings = account_answers(account_responses).drop(*HANDLE).dropna(subset=name)
-    stretches = (
+    halves = ["gameName", "tagLine"]
+    handle = F.struct(*halves)
+    sightings = account_answers(account_responses).drop(*HANDLE).dropna(subset=halves)
+    stretches = materialize(
         Sequences.of(sightings, ["puuid"], NEWEST)
-        .numbered_runs("handle_number", name)
-        .rows.groupBy("puuid", "handle_number", *name)
+        .looking_back(1, is_change=lambda window: ~handle.eqNullSafe(F.lag(handle).over(window)))
+        .running_sums(handle_number=F.col("is_change").cast("int"))
+        .rows.groupBy("puuid", "handle_number", *halves)
         .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("observations"))
     )
-    return with_next(stretches, ["puuid"], "handle_number", "valid_from", "valid_to").selectExpr(
-        "puuid", "int(handle_number)", *name, "valid_from", "valid_to", "observations"
+    ends = stretches.selectExpr(
+        "puuid", "handle_number - 1 AS handle_number", "valid_from AS valid_to"
+    )
+    return stretches.join(ends, ["puuid", "handle_number"], "left").selectExpr(
+        "puuid", "int(handle_number)", *halves, "valid_from", "valid_to", "observations"
     )
 
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.bronze.accounts import requested_handles
-from matchlake.functions.urls import Service
+from matchlake.functions.urls import DEFAULT_SERVICE, Service
 from matchlake.operators.joins import union_by_name
-from matchlake.operators.sequences import Sequences, with_next
+from matchlake.operators.sequences import Sequences
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.web import OK, TOKEN_REFUSED
 
 
 def request_urls(
-    roster: DataFrame, profiles: DataFrame, bronze: DataFrame, service: Service = Service()
+    roster: DataFrame, profiles: DataFrame, bronze: DataFrame, service: Service = DEFAULT_SERVICE
 ) -> DataFrame:
     """The distinct addresses that refresh all accounts, match lists and stored matches.
 
@@ -29,22 +29,32 @@ def request_urls(
     )
 
 
+def all_calls(logs: ResponseLogs, *columns: str) -> DataFrame:
+    """``columns`` from all three logs, with the ``endpoint`` that each row came from."""
+    return union_by_name(
+        log.select(F.lit(endpoint).alias("endpoint"), *columns)
+        for endpoint, log in logs.by_endpoint().items()
+    )
+
+
 def token_outages(logs: ResponseLogs) -> DataFrame:
-    """Each stretch of refused calls that no successful call, to any endpoint, interrupts."""
-    calls = union_by_name(log.select("fetched_at", "status") for log in logs.by_endpoint().values())
-    moments = calls.where(F.col("status").isin(OK, TOKEN_REFUSED)).groupBy("fetched_at", "status").count()
-    stretches = (
-        Sequences.of(moments, [], ["fetched_at", "status"])
-        .numbered_runs("stretch", ["status"])
-        .rows.groupBy("stretch", "status")
+    """Each stretch of refused calls that no successful call, to any endpoint, interrupts.
+
+    Refusals belong together if the same success is the next after them. A success at the very time
+    of a refusal counts as the earlier of the two.
+    """
+    status = F.col("status")
+    calls = all_calls(logs, "fetched_at", "status").where(status.isin(OK, TOKEN_REFUSED))
+    moments = calls.groupBy("fetched_at", "status").count()
+    return (
+        Sequences.of(moments, [], [F.desc("fetched_at"), F.desc("status")])
+        .least_before(recovered_at=F.when(status == OK, F.col("fetched_at")))
+        .rows.where(status == TOKEN_REFUSED)
+        .groupBy("recovered_at")
         .agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("last_refused_at"),
             F.sum("count").alias("refused_calls"),
         )
-    )
-    return (
-        with_next(stretches, [], "stretch", "started_at", "recovered_at")
-        .where(F.col("status") == TOKEN_REFUSED)
-        .drop("stretch", "status")
+        .select("started_at", "last_refused_at", "refused_calls", "recovered_at")
     )

@@ -14,7 +14,7 @@ from matchlake.operators.discovery import Field, plan_fields, spread_records, va
 from matchlake.schemas import PARTICIPANT, STRING, participant_with
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
-from matchlake.sources.table import Load
+from matchlake.sources.table import LOAD_ID, Load
 from matchlake.sources.workspace import materialize, side_by_side
 
 # The columns of a bronze row that come from its match, not from the participant.
@@ -93,5 +93,5 @@ def as_bronze_rows(records: DataFrame, stored: StructType | None = None) -> Data
     standing = [field.key for field in _STANDING_FIELDS]
     kinds = value_kinds(records, "participant", skip=standing)
     with_values = {key: seen for key, seen in kinds.items() if seen}
-    discovered = plan_fields(with_values, stored, reserved=[*standing, *records.columns])
+    discovered = plan_fields(with_values, stored, reserved=[*standing, *records.columns, LOAD_ID])
     return spread_records(records, "participant", [*_STANDING_FIELDS, *discovered])

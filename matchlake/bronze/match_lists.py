@@ -32,7 +32,7 @@ def ever_listed(matchlist_responses: DataFrame) -> DataFrame:
 
 def with_stored_flag(listed: DataFrame, bronze: DataFrame) -> DataFrame:
     """The distinct listed pairs of player and match; ``is_stored`` if bronze has the pair."""
-    pairs = Lookup(listed.select(*PLAYER_MATCH).distinct())
+    pairs = Lookup.of(listed.select(*PLAYER_MATCH).distinct())
     stored = pairs.thin_out(bronze.select(*PLAYER_MATCH), PLAYER_MATCH).distinct()
     flagged = pairs.rows.join(stored.withColumn("is_stored", F.lit(True)), PLAYER_MATCH, "left")
     return flagged.fillna({"is_stored": False})
@@ -50,7 +50,8 @@ def fetch_backlog(listed: DataFrame, match_responses: DataFrame, bronze: DataFra
             F.expr("count_if(document IS NULL) AS failed_tries"),
         )
     )
-    return waiting.join(tries, "matchId", "left").fillna({"has_document": False, "failed_tries": 0})
+    backlog = waiting.join(tries, "matchId", "left")
+    return backlog.fillna({"has_document": False, "failed_tries": 0})
 
 
 def history_gaps(listed: DataFrame, bronze: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from matchlake.bronze.responses import MATCH_OUTLINE, NEWEST, match_shape, screened, usable
+from matchlake.bronze.responses import MATCH_OUTLINE, NEWEST, Shape, match_shape, screened, usable
 from matchlake.operators.ranking import latest_per_key
 from matchlake.schemas import STATS, STRING, participant_with
 
@@ -20,19 +20,20 @@ def match_documents(match_responses: DataFrame, participant: DataType) -> DataFr
 
 
 def newest_documents(match_responses: DataFrame, participant: DataType) -> DataFrame:
-    """Each match's newest usable document. Bodies are parsed first, so that no JSON is shuffled."""
+    """Each match's newest usable document. Only what ``participant`` asks for is shuffled."""
     return latest_per_key(match_documents(match_responses, participant), ["matchId"], NEWEST)
 
 
 def newest_bodies(match_responses: DataFrame) -> DataFrame:
     """The raw ``body`` of each match's newest usable response."""
     bodies = screened(match_responses, MATCH_OUTLINE).where("document IS NOT NULL")
-    return latest_per_key(bodies.select("matchId", *NEWEST, "body"), ["matchId"], NEWEST).drop(*NEWEST)
+    newest = latest_per_key(bodies.select("matchId", *NEWEST, "body"), ["matchId"], NEWEST)
+    return newest.drop(*NEWEST)
 
 
-def screened_matches(match_responses: DataFrame) -> DataFrame:
-    """All responses with their verdicts. Only unusable ones keep their body, so this is narrow."""
-    verdicts = screened(match_responses, MATCH_OUTLINE)
+def screened_matches(match_responses: DataFrame, shape: Shape = MATCH_OUTLINE) -> DataFrame:
+    """All responses with their verdicts. Only unusable ones keep their body, for the quarantine."""
+    verdicts = screened(match_responses, shape)
     return verdicts.withColumn("body", F.expr("if(document IS NULL, body, NULL)"))
 
 
@@ -46,7 +47,7 @@ def match_details(verdicts: DataFrame) -> DataFrame:
         "document.info.gameDuration",
         "size(document.info.participants) AS participants",
     )
-    newest = latest_per_key(outlines, ["matchId"], NEWEST, count_as="usable_responses")
+    newest = latest_per_key(outlines, ["matchId"], NEWEST, usable_responses=F.count("*"))
     return newest.drop("fetched_at")
 
 

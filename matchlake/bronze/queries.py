@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from matchlake.bronze import accounts, calls, ingest, match_lists, matches, responses, upkeep
 from matchlake.functions.json_text import is_well_formed, top_level_field
-from matchlake.functions.urls import Service
-from matchlake.operators import discovery
+from matchlake.functions.urls import DEFAULT_SERVICE, Service
+from matchlake.operators import discovery, flattening
 from matchlake.schemas import BRONZE
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
+from matchlake.sources.table import LOAD_ID
 from matchlake.sources.workspace import materialize
 
 
@@ -18,7 +19,9 @@ def split_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.split_handles(Inputs(spark, data_dir).roster)
 
 
-def request_urls(spark: SparkSession, data_dir: str, service: Service = Service()) -> DataFrame:
+def request_urls(
+    spark: SparkSession, data_dir: str, service: Service = DEFAULT_SERVICE
+) -> DataFrame:
     """List the addresses that a refresh of everything known would have to call."""
     inputs = Inputs(spark, data_dir)
     return calls.request_urls(inputs.roster, inputs.profiles, inputs.bronze, service)
@@ -40,9 +43,9 @@ def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored profiles, columns included, by the roster's accounts, and read them back."""
+    """Replace the stored profiles, columns included, by the roster's accounts; read them back."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "profile_snapshot")
-    lake.profiles.write(inputs.profiles)
+    lake.profiles.adopt(inputs.files_of("stored_profiles"))
     ingest.replace_profiles(lake, inputs.roster, inputs.account_responses)
     return lake.profiles.read()
 
@@ -78,7 +81,7 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outline the newest good document of each match, and quarantine the bad ones with a reason."""
+    """Outline each match's newest good document, and quarantine the bad ones with a reason."""
     lake = Lake.scratch(spark, "match_details")
     verdicts = materialize(matches.screened_matches(Inputs(spark, data_dir).match_responses))
     responses.quarantine_responses(responses.problems(verdicts, "match"), lake.unusable_responses)
@@ -91,10 +94,10 @@ def explode_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store participant records under whatever keys they have, and report on each column found."""
+    """Store participant records under whatever keys they have, and report on each column."""
     records = materialize(matches.participant_records(Inputs(spark, data_dir).match_responses))
     kinds = discovery.value_kinds(records, "record")
-    fields = discovery.plan_fields(kinds, reserved=["fetched_at"])
+    fields = discovery.plan_fields(kinds, reserved=["fetched_at", LOAD_ID])
     table = Lake.scratch(spark, "records_to_table").table("bronze/participants")
     table.write(discovery.spread_records(records, "record", fields))
     return discovery.fill_report(table.read(), fields, "fetched_at")
@@ -103,9 +106,9 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store match documents as a wide table with dotted column names, and return its cells."""
     bodies = matches.newest_bodies(Inputs(spark, data_dir).match_responses)
-    flattened = discovery.flatten_documents(bodies, "body")
+    flattened = flattening.flatten_documents(bodies, "body")
     table = Lake.scratch(spark, "flatten_json").table("bronze/flat_matches")
-    table.write(discovery.spread_cells(flattened))
+    table.write(flattening.spread_cells(flattened, reserved=[LOAD_ID]))
     return flattened.select("matchId", F.inline("cells")).selectExpr(
         "matchId", "path AS column_name", "if(kind = 'ARRAY', NULL, text) AS value_text", "elements"
     )
@@ -114,7 +117,7 @@ def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the roster's recent matches to the stored bronze table and return the new rows."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "bronze_ingest")
-    earlier = lake.bronze.write(inputs.bronze)
+    earlier = lake.bronze.adopt(inputs.files_of("bronze_matches"))
     ingest.ingest(lake, inputs.roster, inputs.logs)
     columns = BRONZE.fieldNames()
     columns.insert(columns.index("challenges"), "objectiveSteals")
@@ -124,7 +127,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink stored bronze to the latest fetch of each player's match, and read it back."""
     lake = Lake.scratch(spark, "bronze_compaction")
-    lake.bronze.write(Inputs(spark, data_dir).bronze)
+    lake.bronze.adopt(Inputs(spark, data_dir).files_of("bronze_matches"))
     upkeep.compact(lake.bronze)
     return lake.bronze.read()
 

@@ -89,5 +89,6 @@ def all_problems(logs: ResponseLogs) -> DataFrame:
 def quarantine_responses(found: DataFrame, quarantine: Table) -> Load:
     """Append those ``problems`` that the table does not hold yet, so that a rerun adds none."""
     if quarantine.exists():
-        found = found.join(quarantine.read(), ["endpoint", "response_id", "fetched_at"], "left_anti")
+        response = ["endpoint", "response_id", "fetched_at"]
+        found = found.join(quarantine.read(), response, "left_anti")
     return quarantine.append(found)

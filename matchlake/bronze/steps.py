@@ -14,7 +14,7 @@ from matchlake.sources.inputs import Inputs
 
 
 def player_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each resolved account through its match list to the response that documents each match."""
+    """Follow each resolved account through its match list to the response for each match."""
     inputs = Inputs(spark, data_dir)
     documents = newest_documents(inputs.match_responses, participant_with())
     found = lookup_join(_wanted(inputs), documents.select("matchId", "response_id"), ["matchId"])
@@ -32,7 +32,8 @@ def participant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_match_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id, start, queue and fetch time that each player's record takes from its match."""
     inputs = Inputs(spark, data_dir)
-    return own_records(_wanted(inputs), inputs.match_responses).select("puuid", "seat", *MATCH_COLUMNS)
+    records = own_records(_wanted(inputs), inputs.match_responses)
+    return records.select("puuid", "seat", *MATCH_COLUMNS)
 
 
 def nested_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

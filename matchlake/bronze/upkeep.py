@@ -1,18 +1,39 @@
 """Checking and compacting the append-only bronze table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from matchlake.bronze.match_lists import PLAYER_MATCH
-from matchlake.functions.clock import month_of
+from matchlake.functions.clock import month_of, wall_time
 from matchlake.functions.columns import quoted
 from matchlake.operators.joins import Lookup
 from matchlake.operators.ranking import latest_per_key
 from matchlake.schemas import LONG
 from matchlake.sources.table import Load, Table
 
+# The UTC dates or times at which runs took place. ``None`` stands for a run that sees everything.
+Cuts = Sequence[str | None]
+
+
+def fetched_before(bronze: DataFrame, cut: str | None) -> DataFrame:
+    """Bronze as it stood at a UTC date or time; all of it for ``None``."""
+    return bronze if cut is None else bronze.where(F.col("fetched_at") < wall_time(cut))
+
+
+def fetched_since(bronze: DataFrame, cut: str | None) -> DataFrame:
+    """The rows fetched from a UTC date or time on; all of them for ``None``."""
+    return bronze if cut is None else bronze.where(F.col("fetched_at") >= wall_time(cut))
+
+
+def arrivals(bronze: DataFrame, cuts: Cuts) -> Iterator[DataFrame]:
+    """For each run in turn, the rows that were fetched since the run before it."""
+    for since, until in pairwise([None, *cuts]):
+        yield fetched_before(fetched_since(bronze, since), until)
+
 
 def latest_fetches(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` from the latest fetch of each player's match, which may correct earlier ones."""
@@ -21,27 +42,22 @@ def latest_fetches(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def compact(bronze: Table) -> Load:
-    """Rewrite bronze with the latest fetch of each player's match and its number of ``copies``."""
-    fetches = bronze.read().drop("copies")
-    return bronze.rewrite(latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"], count_as="copies"))
+    """Rewrite bronze with only the latest fetch of each player's match.
+
+    ``copies`` tells how many appended rows each stands for, also after several compactions.
+    """
+    fetches = bronze.read()
+    earlier_copies = F.col("copies") if "copies" in fetches.columns else F.lit(None)
+    copies = F.sum(F.coalesce(earlier_copies, F.lit(1)))
+    return bronze.rewrite(latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"], copies=copies))
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Null counts of every column and ranges of the bigint ones, by fetch month, in one pass."""
-    summaries = []
-    for field in bronze.schema:
-        value = quoted(field.name)
-        ends = [f"{end}({value})" if field.dataType == LONG else "NULL" for end in ("min", "max")]
-        summaries.append(
-            f"named_struct('total_rows', count(*), 'null_rows', count(*) - count({value}),"
-            f" 'min_value', bigint({ends[0]}), 'max_value', bigint({ends[1]}))"
-        )
-    by_column = F.map_from_arrays(F.lit(bronze.columns), F.expr(f"array({', '.join(summaries)})"))
     return (
         bronze.groupBy(month_of("fetched_at").alias("fetch_month"))
-        .agg(by_column.alias("by_column"))
-        .selectExpr("fetch_month", "explode(by_column) AS (column_name, summary)")
-        .select("fetch_month", "column_name", "summary.*")
+        .agg(F.array(*map(_summary, bronze.schema)).alias("summaries"))
+        .select("fetch_month", F.inline("summaries"))
     )
 
 
@@ -50,9 +66,24 @@ def describe_conflicts(conflicts: DataFrame, source: DataFrame, target: DataFram
 
     ``source_versions`` tells mere repeats, where it is 1, from fetches that disagree.
     """
-    keys = Lookup(conflicts.select(*PLAYER_MATCH, "source_rows"))
-    stored = keys.thin_out(target, PLAYER_MATCH).groupBy(*PLAYER_MATCH)
-    versions = keys.thin_out(source, PLAYER_MATCH).drop("fetched_at").distinct().groupBy(*PLAYER_MATCH)
-    return keys.rows.join(stored.agg(F.count("*").alias("target_rows")), PLAYER_MATCH).join(
-        versions.agg(F.count("*").alias("source_versions")), PLAYER_MATCH
+    keys = Lookup.of(conflicts.select(*PLAYER_MATCH, "source_rows"))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*PLAYER_MATCH).agg(F.count("*").alias(name))
+
+    stored = counted(keys.thin_out(target, PLAYER_MATCH), "target_rows")
+    versions = keys.thin_out(source, PLAYER_MATCH).drop("fetched_at").distinct()
+    offered = counted(versions, "source_versions")
+    return keys.rows.join(stored, PLAYER_MATCH).join(offered, PLAYER_MATCH)
+
+
+def _summary(column: StructField) -> Column:
+    value = F.col(quoted(column.name))
+    number = value if column.dataType == LONG else F.lit(None).cast("bigint")
+    return F.struct(
+        F.lit(column.name).alias("column_name"),
+        F.count("*").alias("total_rows"),
+        F.count_if(F.isnull(value)).alias("null_rows"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     )

@@ -5,7 +5,14 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.gold.figures import TERMS, figures, totals
+from matchlake.gold.figures import figures, terms, totals
+
+# The entries of the covariance matrix of the two totals in a KDA.
+_SCATTER = {
+    "takedown_variance": ("takedowns", "takedowns"),
+    "covariance": ("takedowns", "total_deaths"),
+    "death_variance": ("total_deaths", "total_deaths"),
+}
 
 
 def kda_intervals(games: DataFrame, min_games: int = 30, level: float = 0.95) -> DataFrame:
@@ -13,34 +20,33 @@ def kda_intervals(games: DataFrame, min_games: int = 30, level: float = 0.95) ->
 
     Nothing is resampled. Redrawn totals of takedowns and deaths are close to jointly normal, so the
     interval's ends are the KDAs at the two points of their confidence ellipse where the ratio is
-    least and greatest. That needs only sums, which are exact here and so do not depend on row order.
+    least and greatest. That needs only sums, which are exact and so do not depend on row order.
     """
-    takedowns, deaths = (f"cast({TERMS[name]} AS decimal(11))" for name in ("takedowns", "total_deaths"))
-    products = {"tt": (takedowns, takedowns), "td": (takedowns, deaths), "dd": (deaths, deaths)}
+    exact = {name: term.cast("decimal(11)") for name, term in terms().items()}
+    products = [F.sum(exact[a] * exact[b]).alias(name) for name, (a, b) in _SCATTER.items()]
+    scatter = {
+        name: F.expr(f"double({name}) - {a} / games * {b}") for name, (a, b) in _SCATTER.items()
+    }
+    # The variance of takedowns - kda * deaths, whose sign tells on which side a redrawn KDA falls.
+    variance = F.expr("takedown_variance - 2 * kda * covariance + kda * kda * death_variance")
     players = (
         games.groupBy("puuid")
-        .agg(*totals(), *(F.expr(f"double(sum({a} * {b})) AS {name}") for name, (a, b) in products.items()))
+        .agg(*totals(), *products)
         .where(F.col("games") >= min_games)
-        .withColumns(
-            {
-                "kda": figures()["kda"],
-                "tt": F.expr("tt - takedowns / games * takedowns"),
-                "td": F.expr("td - takedowns / games * total_deaths"),
-                "dd": F.expr("dd - total_deaths / games * total_deaths"),
-            }
-        )
-        .withColumn("spread", F.expr("sqrt(greatest(tt - 2 * kda * td + kda * kda * dd, 0))"))
+        .withColumns({"kda": figures()["kda"], **scatter})
+        .withColumn("spread", F.sqrt(F.greatest(variance, F.lit(0))))
     )
     deviations = NormalDist().inv_cdf((1 + level) / 2)
     ends = _kda_at(-deviations), _kda_at(deviations)
-    return players.select(
-        "puuid", "games", "kda", F.least(*ends).alias("kda_low"), F.greatest(*ends).alias("kda_high")
-    )
+    low, high = F.least(*ends).alias("kda_low"), F.greatest(*ends).alias("kda_high")
+    return players.select("puuid", "games", "kda", low, high)
 
 
 def _kda_at(deviations: float) -> Column:
-    shift = f"coalesce(try_divide({deviations}D, spread), 0)"
-    takedowns = f"takedowns + {shift} * (tt - kda * td)"
-    deaths = f"total_deaths + {shift} * (td - kda * dd)"
+    """The KDA of the likeliest totals that lie ``deviations`` spreads from the observed ones."""
+    shift = F.zeroifnull(F.try_divide(F.lit(deviations), "spread"))
+    takedowns = F.col("takedowns") + shift * F.expr("takedown_variance - kda * covariance")
+    deaths = F.col("total_deaths") + shift * F.expr("covariance - kda * death_variance")
     # KDA reads no deaths as one, so the divisor never comes closer to zero than that.
-    return F.expr(f"({takedowns}) / if(total_deaths < 0, least({deaths}, -1), greatest({deaths}, 1))")
+    sign = F.when(F.col("total_deaths") < 0, -1).otherwise(1)
+    return takedowns / (sign * F.greatest(sign * deaths, F.lit(1)))

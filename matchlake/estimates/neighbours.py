@@ -10,7 +10,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.gold.champions import champion_totals
@@ -18,50 +18,66 @@ from matchlake.operators.matrices import SparseRows
 from matchlake.operators.ranking import top_per_key
 from matchlake.operators.sequences import Sequences
 
-# The five most played champions, after each champion's games are scaled by a factor between 1/2
-# and 2 that depends on the champion and the ordering but not on the player.
-_FAVOURITES = """
-    slice(sort_array(zip_with(slots, `values`, (champion, games) -> struct(
-        -games * pow(2, xxhash64(champion, ordering) / pow(2, 63)) AS rank, champion AS champion
-    ))), 1, 5).champion
-"""
+_FAVOURITES = 5
 
 
 def similar_players(
-    games: DataFrame, neighbours: int = 5, min_games: int = 20, orderings: int = 6, stretch: int = 128
+    games: DataFrame,
+    neighbours: int = 5,
+    min_games: int = 20,
+    orderings: int = 6,
+    stretch: int = 128,
 ) -> DataFrame:
     """For each regular player, others with nearly the highest cosine of games per champion.
 
     The similarities are exact. More ``orderings`` or a longer ``stretch`` find better neighbours.
     """
+    entry = F.struct(F.xxhash64("championName").alias("champion"), "games")
     pools = (
         champion_totals(games)
         .groupBy("puuid")
-        .agg(
-            F.sum("games").alias("all_games"),
-            F.expr("collect_list(struct(xxhash64(championName) AS champion, games)) AS pool"),
-        )
-        .where(F.col("all_games") >= min_games)
-        .selectExpr("puuid", "pool.champion AS slots", "pool.games AS `values`")
-        .withColumn("ordering", F.expr(f"explode(sequence(0, {orderings - 1}))"))
-        .withColumn("favourites", F.expr(_FAVOURITES))
+        .agg(F.sum("games").alias("games"), F.sort_array(F.collect_list(entry)).alias("pool"))
+        .where(F.col("games") >= min_games)
+        .withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
+        .withColumn("favourites", _favourites())
     )
-    in_order = Sequences.of(pools, ["ordering"], ["favourites", F.xxhash64("puuid", "ordering")])
     candidates = (
-        in_order.numbered("position")
-        .rows.selectExpr("ordering", f"(position - 1) div {stretch} AS stretch", "puuid", "slots", "`values`")
+        Sequences.of(pools, ["ordering"], ["favourites", F.xxhash64("puuid", "ordering")])
+        .numbered("position")
+        .rows.selectExpr(
+            "ordering",
+            f"(position - 1) div {stretch} AS stretch",
+            "puuid",
+            "pool.champion AS slots",
+            "pool.games AS amounts",
+        )
         .groupBy("ordering", "stretch")
         .applyInArrow(
             lambda players: _nearest(players, neighbours),
             "puuid string, neighbour string, similarity double",
         )
+        .repartition("puuid")
         .groupBy("puuid", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_per_key(candidates, ["puuid"], [F.desc("similarity"), "neighbour"], neighbours, "place")
+    nearest_first = [F.desc("similarity"), "neighbour"]
+    best = top_per_key(candidates, ["puuid"], nearest_first, neighbours, "place")
     return best.select("puuid", "place", "neighbour", "similarity")
 
 
+def _favourites() -> Column:
+    """The pool's most played champions, after scaling each one's games by between 1/2 and 2.
+
+    The factor depends on the champion and the ordering, but not on the player.
+    """
+
+    def weighed(entry: Column) -> Column:
+        factor = F.pow(2.0, F.xxhash64(entry["champion"], "ordering") / 2.0**63)
+        return F.struct((entry["games"] * factor).alias("weight"), entry["champion"].alias("id"))
+
+    return F.slice(F.sort_array(F.transform("pool", weighed), asc=False), 1, _FAVOURITES)["id"]
+
+
 def _nearest(players: pa.Table, neighbours: int) -> pa.Table:
     """Each player's most similar others within one stretch."""
     (batch,) = players.sort_by("puuid").combine_chunks().to_batches()
@@ -72,9 +88,12 @@ def _nearest(players: pa.Table, neighbours: int) -> pa.Table:
     products = counts @ counts.T
     cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     np.fill_diagonal(cosines, -1)
-    nearest = np.argsort(-cosines, axis=1)[:, : min(neighbours, pools.count - 1)]
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(neighbours, pools.count - 1)]
     player, other = np.repeat(np.arange(pools.count), nearest.shape[1]), nearest.ravel()
-    names = batch["puuid"]
     return pa.table(
-        {"puuid": names.take(player), "neighbour": names.take(other), "similarity": cosines[player, other]}
+        {
+            "puuid": batch["puuid"].take(player),
+            "neighbour": batch["puuid"].take(other),
+            "similarity": cosines[player, other],
+        }
     )

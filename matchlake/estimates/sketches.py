@@ -53,7 +53,7 @@ def active_players(sketches: DataFrame, days: int = 28) -> DataFrame:
 def stat_quantiles(games: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each stat per champion, to 0.1% of the rank."""
     quantiles = [
-        F.expr(f"percentile_approx(bigint({stat}), array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS {stat}")
+        F.percentile_approx(stat, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias(stat)
         for stat in STATS
     ]
     return (
@@ -61,6 +61,7 @@ def stat_quantiles(games: DataFrame) -> DataFrame:
         .groupBy("championName")
         .agg(F.count("*").alias("games"), *quantiles)
         .unpivot(["championName", "games"], list(STATS), "stat", "found")
+        .withColumn("found", F.col("found").cast("array<bigint>"))
         .selectExpr(
             "championName", "stat", "games", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99"
         )

@@ -1,5 +1,7 @@
 """Ratios, rounding and number formats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def two_decimals(value: ColumnOrName) -> Column:
     return round_scaled(value, 2).cast("decimal(38,2)").cast("string")
 
 
+def weighted_sum(weights: Sequence[float], terms: Sequence[ColumnOrName]) -> Column:
+    """The sum of each term times its weight."""
+    return sum(float(weight) * as_column(term) for weight, term in zip(weights, terms, strict=True))
+
+
 def logistic(log_odds: ColumnOrName) -> Column:
     """The probability that belongs to ``log_odds``, kept strictly between 0 and 1."""
     # Beyond about 36 a double can no longer tell the result from 1.

@@ -32,6 +32,11 @@ def epoch_microseconds(utc_time: ColumnOrName) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
+def wall_time(text: str) -> Column:
+    """A date or time in ISO notation as a timestamp without zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
     return F.date_format(as_column(time).cast("date"), "yyyy-MM")

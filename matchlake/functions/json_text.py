@@ -7,7 +7,7 @@ only if it was exactly one value and the parser reached the envelope's end witho
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType, DataType
 
 from matchlake.functions.columns import ColumnOrName, as_column
 from matchlake.schemas import BOOLEAN, STRING, struct_of
@@ -22,7 +22,7 @@ _STRICT = {
 _PLAIN_DECIMAL = "0." + "#" * 340
 
 
-def parse_whole(text: ColumnOrName, schema: T.DataType) -> Column:
+def parse_whole(text: ColumnOrName, schema: DataType) -> Column:
     """The decoded value; null unless the whole text is well-formed JSON that fits ``schema``."""
     return F.transform(
         _in_envelope(text, schema),
@@ -40,7 +40,7 @@ def top_level_field(text: ColumnOrName, name: str) -> Column:
     return parse_whole(text, struct_of(**{name: STRING}))[name]
 
 
-def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, schema: T.DataType) -> DataFrame:
+def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, schema: DataType) -> DataFrame:
     """Add the decoded value as column ``name``, parsing each text exactly once.
 
     The optimizer copies a projected expression into every filter that uses it. It cannot do so
@@ -49,13 +49,19 @@ def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, schema: T.DataTy
     return rows.withColumn(name, F.explode(F.array(parse_whole(text, schema))))
 
 
+def with_entries(rows: DataFrame, variant: str) -> DataFrame:
+    """One row for each ``key`` and ``value`` of the objects in a variant column."""
+    entries = rows.sparkSession.tvf.variant_explode(F.col(variant).outer())
+    return rows.lateralJoin(entries).where(F.col("key").isNotNull()).drop(variant, "pos")
+
+
 def with_double_quotes(text: ColumnOrName) -> Column:
     """Repair nested values that early loads stored with single quotes for double ones."""
     return F.replace(text, F.lit("'"), F.lit('"'))
 
 
 def kind_of(variant: ColumnOrName) -> Column:
-    """``OBJECT``, ``ARRAY``, ``STRING``, ``BOOLEAN``, ``BIGINT``, ``DECIMAL``, ``DOUBLE`` or ``VOID``."""
+    """One of OBJECT, ARRAY, STRING, BOOLEAN, BIGINT, DECIMAL, DOUBLE and, for null, VOID."""
     return F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)
 
 
@@ -64,17 +70,17 @@ def number_in(variant: ColumnOrName, number_type: str = "double") -> Column:
     return F.to_json(variant).try_cast(number_type)
 
 
-def scalar_text(variant: ColumnOrName, kind: ColumnOrName) -> Column:
-    """A scalar of the given ``kind_of`` as text, with numbers in plain decimal notation."""
+def scalar_text(variant: ColumnOrName) -> Column:
+    """A string, boolean or number as text, with numbers in plain decimal notation."""
     variant = as_column(variant)
     plain = F.call_function("format_number", variant.try_cast("double"), F.lit(_PLAIN_DECIMAL))
-    return F.when(as_column(kind) == "DOUBLE", plain).otherwise(variant.cast("string"))
+    return F.when(kind_of(variant) == "DOUBLE", plain).otherwise(variant.cast("string"))
 
 
-def _in_envelope(text: ColumnOrName, schema: T.DataType) -> Column:
+def _in_envelope(text: ColumnOrName, schema: DataType) -> Column:
     """The parsed envelope in a one-element array, so that a lambda can use it without reparsing."""
     wrapped = F.concat(F.lit('{"content":['), as_column(text), F.lit('],"sealed":true}'))
-    envelope = struct_of(content=T.ArrayType(schema), sealed=BOOLEAN, damage=STRING)
+    envelope = struct_of(content=ArrayType(schema), sealed=BOOLEAN, damage=STRING)
     return F.array(F.from_json(wrapped, envelope, _STRICT))
 
 

@@ -43,3 +43,6 @@ class Service:
             if column:
                 parts.append(path_segment(column))
         return F.concat(*parts)
+
+
+DEFAULT_SERVICE = Service()

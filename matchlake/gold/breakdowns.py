@@ -20,8 +20,8 @@ def lane_performance(games: DataFrame) -> DataFrame:
     )
     is_known = F.col("lane").isNotNull()
     most_played = Window.partitionBy("puuid").orderBy(is_known.desc(), F.desc("games"), "lane")
-    is_main = is_known & (F.row_number().over(most_played) == 1)
-    return lanes.select("puuid", "lane", "games", *figure_columns(), *means, is_main.alias("is_main"))
+    is_main = (is_known & (F.row_number().over(most_played) == 1)).alias("is_main")
+    return lanes.select("puuid", "lane", "games", *figure_columns(), *means, is_main)
 
 
 def local_hour_performance(games: DataFrame) -> DataFrame:
@@ -67,10 +67,11 @@ def player_retention(games: DataFrame) -> DataFrame:
     Both windows see one row per week, so the calendar bounds them.
     """
     active = games.select("puuid", week_of("fecha_local").alias("week")).distinct()
+    player, cohort = Window.partitionBy("puuid"), Window.partitionBy("cohort_week")
     return (
-        active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("puuid")))
+        active.withColumn("cohort_week", F.min("week").over(player))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_later"))
         .agg(F.count("*").alias("active_players"))
-        .withColumn("cohort_players", F.max("active_players").over(Window.partitionBy("cohort_week")))
+        .withColumn("cohort_players", F.max("active_players").over(cohort))
         .withColumn("retention", F.col("active_players") / F.col("cohort_players"))
     )

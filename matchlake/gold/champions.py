@@ -86,7 +86,7 @@ def champion_leaderboard(games: DataFrame, places: int = 10, min_games: int = 5)
 
 
 def pool_versus_field(games: DataFrame) -> DataFrame:
-    """Each player's results on a champion beside everyone else's: the champion's totals less theirs."""
+    """Each player's results on a champion beside everyone else's: its totals less their own."""
     own = materialize(
         with_champion(games)
         .groupBy("puuid", "championName")

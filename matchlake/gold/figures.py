@@ -25,6 +25,11 @@ TERMS = {
 RECENCY_COLUMNS = ("gameCreation", "win", "kills", "deaths", "assists", "visionScore")
 
 
+def terms() -> dict[str, Column]:
+    """What one silver game adds to each total, as columns."""
+    return {name: F.expr(term) for name, term in TERMS.items()}
+
+
 def totals(prefix: str = "") -> list[Column]:
     """Aggregates that take all totals over silver games."""
     return [F.expr(f"sum({term}) AS {prefix}{name}") for name, term in TERMS.items()]

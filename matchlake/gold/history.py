@@ -3,6 +3,9 @@
 They are built on ``Sequences``, so the history of a very busy account is shared among many tasks.
 """
 
+from collections.abc import Callable
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,11 +13,11 @@ from matchlake.functions.clock import HOUR_MS
 from matchlake.gold.figures import (
     RECENCY_COLUMNS,
     RECENT_GAMES,
-    TERMS,
     figure_columns,
     figures_with_deltas,
     newest_first,
     oldest_first,
+    terms,
     totals,
 )
 from matchlake.operators.ranking import top_per_key
@@ -24,6 +27,16 @@ from matchlake.operators.sequences import Sequences
 SESSION_GAP_MS = 2 * HOUR_MS
 
 
+def histories(games: DataFrame, order: list[Column]) -> Sequences:
+    """Each player's games in ``order``, with just the columns that the figures read."""
+    return Sequences.of(games.select("puuid", *RECENCY_COLUMNS), ["puuid"], order)
+
+
+def moving_sum(term: Column, first: int, last: int) -> Callable[[WindowSpec], Column]:
+    """For ``Sequences.looking_back``: the sum over the rows at offsets ``first`` to ``last``."""
+    return lambda window: F.sum(term).over(window.rowsBetween(first, last))
+
+
 def newest_games(games: DataFrame, count: int = RECENT_GAMES) -> DataFrame:
     """A preview: each player's ``count`` newest games."""
     order = [*newest_first(), "championName", "lane"]
@@ -33,24 +46,21 @@ def newest_games(games: DataFrame, count: int = RECENT_GAMES) -> DataFrame:
 
 
 def ranked_by_recency(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
-    """Every game with its place in the player's history, newest first, and whether it is baseline."""
-    history = Sequences.of(games, ["puuid"], newest_first(), RECENCY_COLUMNS)
+    """Every game with its place in the player's history, newest first, and a baseline mark."""
+    numbered = histories(games, newest_first()).numbered("recency_rank").rows
     in_baseline = (F.col("recency_rank") > recent_games).alias("in_baseline")
-    numbered = history.numbered("recency_rank").rows
     return numbered.select("puuid", "recency_rank", *RECENCY_COLUMNS, in_baseline)
 
 
 def kpi_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Each player's figures, deltas and recent wins as they stood after each of their games."""
-
-    def moving_sum(term: str):
-        return lambda window: F.sum(F.expr(term)).over(window.rowsBetween(1 - recent_games, 0))
-
-    recent = {f"recent_{name}": moving_sum(term) for name, term in TERMS.items()}
+    recent_totals = {
+        f"recent_{name}": moving_sum(term, 1 - recent_games, 0) for name, term in terms().items()
+    }
     return (
-        Sequences.of(games, ["puuid"], oldest_first(), RECENCY_COLUMNS)
-        .looking_back(recent_games, **recent)
-        .running_sums(**{name: F.expr(term) for name, term in TERMS.items()})
+        histories(games, oldest_first())
+        .looking_back(recent_games, **recent_totals)
+        .running_sums(**terms())
         .rows.select(
             "puuid",
             F.col("games").alias("game_number"),
@@ -62,18 +72,21 @@ def kpi_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame
 
 
 def win_streaks(games: DataFrame) -> DataFrame:
-    """Each player's number of streaks, longest ones, and current one (negative for losses)."""
+    """Each player's number of streaks, longest ones, and current one (negative for losses).
+
+    The games of a streak have one result, and equally many games of the other result after them.
+    """
     streaks = (
-        Sequences.of(games, ["puuid"], [F.desc("gameCreation"), "win"], ["gameCreation", "win"])
-        .numbered_runs("streak", ["win"])
-        .rows.groupBy("puuid", "streak")
-        .agg(F.expr("sum(if(win, 1, -1)) AS balance"))
+        histories(games, newest_first())
+        .running_sums(place=F.lit(1), wins=F.col("win").cast("int"))
+        .rows.groupBy("puuid", "win", F.expr("if(win, place - wins, wins)"))
+        .agg(F.expr("sum(if(win, 1, -1)) AS balance"), F.min("place").alias("place"))
     )
     return streaks.groupBy("puuid").agg(
         F.count("*").alias("streaks"),
         F.expr("greatest(max(balance), 0) AS longest_wins"),
         F.expr("greatest(-min(balance), 0) AS longest_losses"),
-        F.min_by("balance", "streak").alias("current_streak"),
+        F.min_by("balance", "place").alias("current_streak"),
     )
 
 
@@ -84,8 +97,8 @@ def session_fatigue(games: DataFrame, places: int = 5, gap_ms: int = SESSION_GAP
     """
 
     def place(window: WindowSpec) -> Column:
-        starts = [F.lag("gameCreation", back).over(window) for back in range(places)]
-        breaks = (F.try_subtract(later, earlier) for later, earlier in zip(starts, starts[1:]))
+        starts = (F.lag("gameCreation", back).over(window) for back in range(places))
+        breaks = (F.try_subtract(later, earlier) for later, earlier in pairwise(starts))
         openers = (
             F.when(pause.isNull() | (pause > gap_ms), number)
             for number, pause in enumerate(breaks, start=1)
@@ -93,7 +106,7 @@ def session_fatigue(games: DataFrame, places: int = 5, gap_ms: int = SESSION_GAP
         return F.coalesce(*openers, F.lit(places))
 
     return (
-        Sequences.of(games, ["puuid"], oldest_first(), RECENCY_COLUMNS)
+        histories(games, oldest_first())
         .looking_back(places, game_in_session=place)
         .rows.groupBy("puuid", "game_in_session")
         .agg(*totals())

@@ -1,6 +1,6 @@
 """Each player's key figures, as numbers, as dashboard cards and against other players."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.arithmetic import two_decimals
@@ -62,18 +62,20 @@ def player_percentiles(games: DataFrame, min_games: int = 10) -> DataFrame:
     scores = regulars.unpivot(["puuid", "games"], names, "figure", "score")
     # Worst first, which for the win rate is the ladder upside down.
     ascending = Sequences.of(scores, ["figure"], ["score", "games", F.desc("puuid")])
-    places, seen = materialize_with(ascending.numbered("place").rows, players="max(place)")
+    places, seen = materialize_with(ascending.numbered("place").rows, players=F.max("place"))
     players = seen["players"] or 0
 
     ties = places.groupBy("figure", "score").agg((F.min("place") - 1).alias("below"))
     percentile = 100 * F.col("below") / max(players - 1, 1)
-    from_top = players + 1 - F.col("place")
-    figure = F.col("figure")
+
+    def of_figure(name: str, value: Column) -> Column:
+        return F.max(F.when(F.col("figure") == name, value))
+
     return (
         lookup_join(places, ties, ["figure", "score"])
         .groupBy("puuid")
         .agg(
-            F.max(F.when(figure == "win_rate", from_top)).alias("ladder_rank"),
-            *(F.max(F.when(figure == name, percentile)).alias(f"{name}_percentile") for name in names),
+            of_figure("win_rate", players + 1 - F.col("place")).alias("ladder_rank"),
+            *(of_figure(name, percentile).alias(f"{name}_percentile") for name in names),
         )
     )

@@ -1,13 +1,13 @@
 """What players took into their games: items, perks, and the challenge metrics they reached."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from matchlake.bronze.upkeep import latest_fetches
 from matchlake.functions.arithmetic import percent
 from matchlake.functions.items import carried_items, items_text
-from matchlake.functions.json_text import number_in, with_double_quotes, with_parsed
+from matchlake.functions.json_text import number_in, with_double_quotes, with_entries, with_parsed
 from matchlake.gold.champions import with_champion
 from matchlake.operators.joins import Lookup, lookup_join, union_by_name
 from matchlake.schemas import BUILD_SLOTS, ITEM_SLOTS
@@ -45,7 +45,7 @@ def frequent_item_sets(games: DataFrame, min_percent: float = 1) -> DataFrame:
         games.groupBy(carried_items(BUILD_SLOTS).alias("build")).agg(
             F.count("*").alias("games"), F.count_if("win").alias("wins")
         ),
-        games="coalesce(sum(games), 0)",
+        games=F.zeroifnull(F.sum("games")),
     )
     occurrences = builds.withColumn("items", F.array().cast("array<int>"))
     levels = []
@@ -55,7 +55,7 @@ def frequent_item_sets(games: DataFrame, min_percent: float = 1) -> DataFrame:
             .where("coalesce(item > try_element_at(items, -1), true)")
             .selectExpr("build", "games", "wins", "array_append(items, item) AS items")
         )
-        frequent = Lookup(
+        frequent = Lookup.of(
             occurrences.groupBy("items")
             .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
             .where(F.col("games") * 100 >= seen["games"] * min_percent)
@@ -76,14 +76,15 @@ def frequent_item_sets(games: DataFrame, min_percent: float = 1) -> DataFrame:
 def challenge_stats(bronze: DataFrame) -> DataFrame:
     """Count, mean and maximum of every numeric challenge metric per champion, in all queues."""
     games = with_champion(latest_fetches(bronze, ["championName", "challenges"]))
+    decoded = with_parsed(games, "metrics", with_double_quotes("challenges"), VariantType())
+    number = number_in("value")
     return (
-        with_parsed(games, "metrics", with_double_quotes("challenges"), VariantType())
-        .selectExpr("championName", "explode(try_cast(metrics AS map<string,variant>))")
+        with_entries(decoded.select("championName", "metrics"), "metrics")
         .groupBy("championName", F.col("key").alias("metric"))
         .agg(
-            F.count(number_in("value")).alias("games"),
-            F.avg(number_in("value")).alias("mean_value"),
-            F.max(number_in("value")).alias("max_value"),
+            F.count(number).alias("games"),
+            F.avg(number).alias("mean_value"),
+            F.max(number).alias("max_value"),
         )
         .where("games > 0")
     )
@@ -94,20 +95,23 @@ def perk_win_rates(bronze: DataFrame) -> DataFrame:
 
     Games are counted per perk text first, so each champion's distinct texts are parsed once.
     """
+
+    def style(place: int) -> Column:
+        value = F.try_variant_get("chosen", f"$.styles[{place}].style", "variant")
+        return number_in(value, "bigint")
+
     games = with_champion(latest_fetches(bronze, ["queueId", "championName", "win", "perks"]))
     by_text = (
         games.where(is_ranked())
         .groupBy("championName", "perks")
         .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
     )
-    styles = {
-        name: number_in(F.try_variant_get("chosen", f"$.styles[{place}].style", "variant"), "bigint")
-        for place, name in enumerate(["primary_style", "secondary_style"])
-    }
     return (
         with_parsed(by_text, "chosen", with_double_quotes("perks"), VariantType())
-        .withColumns(styles)
+        .groupBy("championName", style(0).alias("primary_style"), style(1).alias("secondary_style"))
+        .agg(
+            F.sum("games").alias("games"),
+            percent(F.sum("wins"), F.sum("games")).alias("win_rate"),
+        )
         .where("primary_style IS NOT NULL")
-        .groupBy("championName", *styles)
-        .agg(F.sum("games").alias("games"), percent(F.sum("wins"), F.sum("games")).alias("win_rate"))
     )

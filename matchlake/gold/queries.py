@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.bronze.matches import seats
-from matchlake.gold import breakdowns, champions, history, kpis, lineups, loadouts, report
+from matchlake.bronze.upkeep import Cuts, arrivals
+from matchlake.gold import breakdowns, champions, form, history, kpis, lineups, loadouts, report
+from matchlake.schemas import PLAYER_KPIS
 from matchlake.silver import loading
-from matchlake.silver.queries import LOAD_CUTS, Cuts, ranked_games
+from matchlake.silver.queries import LOAD_CUTS, ranked_games
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from matchlake.sources.workspace import side_by_side
@@ -17,22 +19,22 @@ def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark,
         lambda: loading.rebuild(lake, inputs.bronze),
-        lambda: lake.profiles.write(inputs.profiles),
+        lambda: lake.profiles.adopt(inputs.files_of("stored_profiles")),
     )
     return report.analyse(lake)
 
 
 def incremental_gold(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS) -> DataFrame:
-    """Keep a KPI table current over several loads by refreshing only the players each one changed."""
+    """Keep a KPI table current over several loads, refreshing only the players each changed."""
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "incremental_gold")
-    for cut in cuts:
-        loading.load(lake, loading.fetched_before(bronze, cut))
-        report.refresh_kpis(lake)
-    return report.maintained_kpis(lake).read()
+    for batch in arrivals(bronze, cuts):
+        loading.load(lake, batch)
+        form.refresh_kpis(lake)
+    return form.maintained_kpis(lake).read().select(*PLAYER_KPIS.names, "refreshed_in")
 
 
 def player_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's win rate, KDA and vision, and the effect of their five newest games on each."""
+    """Each player's win rate, KDA and vision, and what their five newest games did to each."""
     return kpis.player_kpis(ranked_games(spark, data_dir))
 
 
@@ -47,7 +49,7 @@ def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_pool(spark: SparkSession, data_dir: str, display_labels: bool = False) -> DataFrame:
-    """Each player's ranked champions, most played first; on request under the dashboard's headings."""
+    """Each player's champions, most played first; on request under the dashboard's headings."""
     pool = champions.champion_pool(ranked_games(spark, data_dir))
     return champions.with_display_labels(pool) if display_labels else pool
 
@@ -108,7 +110,7 @@ def local_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures for any choice of champion, lane and month, so that a dashboard only looks up."""
+    """The figures for any choice of champion, lane and month, ready for a dashboard to look up."""
     return breakdowns.performance_cube(ranked_games(spark, data_dir))
 
 

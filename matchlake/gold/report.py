@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchlake.gold.champions import champion_pool, pool_shares, with_display_labels
 from matchlake.gold.kpis import kpi_cards, player_kpis
-from matchlake.operators.joins import Lookup
-from matchlake.schemas import FIGURES, INT, PLAYER_KPIS, struct_of
+from matchlake.schemas import FIGURES
 from matchlake.sources.lake import Lake
-from matchlake.sources.merges import KeyedTable
-from matchlake.sources.table import LOAD_ID, Load
 from matchlake.sources.workspace import materialize, side_by_side
 
 
@@ -54,27 +50,3 @@ def player_report(profiles: DataFrame, kpis: DataFrame, pool: DataFrame) -> Data
             "top_champion",
         )
     )
-
-
-def maintained_kpis(lake: Lake) -> KeyedTable:
-    """The KPI table that ``refresh_kpis`` keeps current."""
-    schema = StructType([*PLAYER_KPIS, *struct_of(refreshed_in=INT)])
-    return KeyedTable(lake.table("gold/maintained_kpis", schema), ["puuid"])
-
-
-def refresh_kpis(lake: Lake) -> Load:
-    """Recompute the KPIs of just the players whom silver loads changed since the last refresh.
-
-    ``refreshed_in`` is the last load that changed the player. The KPI table itself notes which
-    loads it covers, so a stop between a load and its refresh leaves nobody stale for long.
-    """
-    kpis, silver = maintained_kpis(lake), lake.silver.state()
-    covered = kpis.table.state().progress.get("silver", 0)
-    added = lake.silver.read(after_load=covered, with_load_id=True, state=silver)
-    changed = Lookup(added.groupBy("puuid").agg(F.max(LOAD_ID).alias("refreshed_in")))
-
-    games = changed.thin_out(lake.silver.read(state=silver), ["puuid"])
-    fresh = player_kpis(games).join(changed.rows, "puuid")
-    progress = {"silver": silver.last_load}
-    was_rebuilt = silver.version > covered
-    return kpis.table.rewrite(fresh, progress) if was_rebuilt else kpis.upsert(fresh, progress)

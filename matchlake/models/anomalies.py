@@ -1,105 +1,50 @@
-"""Games and accounts that deserve a second look."""
+"""Games whose stats deserve a second look."""
+
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.clock import week_of
-from matchlake.operators.regression import weighted_sum
+from matchlake.functions.arithmetic import weighted_sum
 from matchlake.schemas import STATS
-from matchlake.sources.workspace import materialize_with
+from matchlake.sources.workspace import materialize
 
 # A correlation matrix with a smaller eigenvalue cannot be told from a singular one in doubles.
 _SINGULAR = 1e-12
 
-# Habits are compared as counts over this many groups of champions and parts of the day.
-_CHAMPION_GROUPS = 16
-_DAY_PARTS = 6
-
 
 def unusual_games(games: DataFrame, threshold: float = 30) -> DataFrame:
     """The games whose stats have a squared Mahalanobis distance, or ``score``, above ``threshold``.
 
     There are none if the stats' covariance has no inverse.
     """
-    lines, moments = materialize_with(
-        games.select("puuid", "gameCreation", "championName", *STATS),
-        **{stat: f"avg({stat})" for stat in STATS},
-        **{f"{a} {b}": f"covar_samp({a}, {b})" for a in STATS for b in STATS if a <= b},
-    )
-    covariance = np.array([[moments[" ".join(sorted([a, b]))] or 0 for b in STATS] for a in STATS])
+    game = ["puuid", "gameCreation", "championName"]
+    lines = materialize(games.select(*game, *STATS))
+    means, covariance = _moments(lines)
     axes = _whitening(covariance)
-    score = "NULL"
-    if axes is not None:
-        offsets = [f"{stat} - ({moments[stat]!r}D)" for stat in STATS]
-        score = " + ".join(f"pow({weighted_sum(axis, offsets)}, 2)" for axis in axes)
-    scored = lines.selectExpr("puuid", "gameCreation", "championName", f"double({score}) AS score")
-    return scored.where(F.col("score") > threshold)
-
-
-def suspicious_accounts(games: DataFrame, min_games: int = 10, threshold: float = 4.5) -> DataFrame:
-    """For each account, the week at which its play changed most, and whether that looks like a takeover.
-
-    Every week with ``min_games`` games both before it and from it on is tried as the break. The two
-    sides are compared in skill (log KDA), champions and hours of play. Each ``_shift`` is in standard
-    deviations of what chance would give, and ``score`` is the length of the three together. An
-    account ``is_suspicious`` if that exceeds ``threshold`` and more than one of the three moved,
-    since a new favourite champion or a new job changes only one. The windows see one row per week.
-    """
-    habits = {
-        "pool": [f"champions{group}" for group in range(_CHAMPION_GROUPS)],
-        "hours": [f"hours{part}" for part in range(_DAY_PARTS)],
-    }
-    weekly = {
-        "games": "count(*)",
-        "skill": "sum(skill)",
-        "skill_squared": "sum(skill * skill)",
-        **{name: f"count_if(champion_group = {group})" for group, name in enumerate(habits["pool"])},
-        **{name: f"count_if(day_part = {part})" for part, name in enumerate(habits["hours"])},
-    }
-    weeks = (
-        games.dropna(subset=["fecha_local"])
-        .withColumns(
-            {
-                "skill": F.expr("log1p(greatest(kda, 0))"),
-                "champion_group": F.expr(f"pmod(xxhash64(upper(championName)), {_CHAMPION_GROUPS})"),
-                "day_part": F.expr(f"hour(fecha_local) div {24 // _DAY_PARTS}"),
-            }
-        )
-        .groupBy("puuid", week_of("fecha_local").alias("changed_week"))
-        .agg(*(F.expr(f"double({sql}) AS {name}") for name, sql in weekly.items()))
-    )
-    history = Window.partitionBy("puuid").orderBy("changed_week")
-    sides = {
-        "earlier": history.rowsBetween(Window.unboundedPreceding, -1),
-        "later": history.rowsBetween(0, Window.unboundedFollowing),
-    }
-    breaks = (
-        weeks.withColumns(
-            {
-                side: F.struct(*(F.sum(name).over(frame).alias(name) for name in weekly))
-                for side, frame in sides.items()
-            }
-        )
-        .where(f"least(earlier.games, later.games) >= {min_games}")
-        .selectExpr(
-            "puuid",
-            "changed_week",
-            "bigint(earlier.games) AS games_before",
-            "bigint(later.games) AS games_after",
-            f"{_mean_shift('skill')} AS skill_shift",
-            *(f"{_mix_shift(counts)} AS {habit}_shift" for habit, counts in habits.items()),
-        )
-        .withColumn("score", F.expr("hypot(skill_shift, hypot(pool_shift, hours_shift))"))
-    )
-    strongest = breaks.groupBy("puuid").agg(F.expr("max_by(struct(*), struct(score, changed_week)) AS found"))
-    second_shift = F.expr("sort_array(array(skill_shift, pool_shift, hours_shift))[1]")
-    is_suspicious = (F.col("score") > threshold) & (second_shift > threshold / 2)
-    return strongest.select("found.*").withColumn("is_suspicious", is_suspicious)
+    if axes is None:
+        score = F.lit(None).cast("double")
+    else:
+        offsets = [F.col(stat) - mean for stat, mean in zip(STATS, means)]
+        score = sum(weighted_sum(axis, offsets) ** 2 for axis in axes)
+    return lines.select(*game, score.alias("score")).where(F.col("score") > threshold)
+
+
+def _moments(lines: DataFrame) -> tuple[list[float], np.ndarray]:
+    """The stats' means and sample covariance, which is all zero with fewer than two games."""
+    pairs = combinations_with_replacement(STATS, 2)
+    means, upper = lines.agg(
+        F.array(*map(F.avg, STATS)), F.array(*(F.zeroifnull(F.covar_samp(*pair)) for pair in pairs))
+    ).first()
+    covariance = np.zeros((len(STATS), len(STATS)))
+    rows, columns = np.triu_indices(len(STATS))
+    covariance[rows, columns] = covariance[columns, rows] = upper
+    return means, covariance
 
 
 def _whitening(covariance: np.ndarray) -> np.ndarray | None:
-    """Rows that turn offsets from the mean into uncorrelated values of variance 1, if there are such."""
+    """Rows that turn offsets from the mean into uncorrelated values of variance 1, if any do."""
     spread = np.sqrt(covariance.diagonal())
     if not spread.all():
         return None
@@ -107,26 +52,3 @@ def _whitening(covariance: np.ndarray) -> np.ndarray | None:
     if variances.min() < _SINGULAR:
         return None
     return (directions / np.sqrt(variances)).T / spread
-
-
-def _mean_shift(value: str) -> str:
-    """SQL for the two-sample t statistic of a value before and after the break."""
-    scatter = " + ".join(
-        f"{side}.{value}_squared - pow({side}.{value}, 2) / {side}.games" for side in ("earlier", "later")
-    )
-    variance = f"greatest({scatter}, 1e-9) / (earlier.games + later.games - 2)"
-    difference = f"later.{value} / later.games - earlier.{value} / earlier.games"
-    return f"abs({difference}) / sqrt({variance} * (1 / earlier.games + 1 / later.games))"
-
-
-def _mix_shift(counts: list[str]) -> str:
-    """SQL for the chi-squared statistic of counts before and after the break, as a normal deviate."""
-    gaps = " + ".join(
-        f"pow(earlier.{name} * later.games - later.{name} * earlier.games, 2)"
-        f" / greatest(earlier.{name} + later.{name}, 1)"
-        for name in counts
-    )
-    used = " + ".join(f"sign(earlier.{name} + later.{name})" for name in counts)
-    # Fisher's approximation, with one degree of freedom less than there are groups in use.
-    deviate = f"sqrt(2 * ({gaps}) / earlier.games / later.games) - sqrt(greatest(2 * ({used}) - 3, 0))"
-    return f"greatest({deviate}, 0)"

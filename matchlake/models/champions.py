@@ -1,31 +1,31 @@
-"""What each champion adds to a team, what damage to expect of it, and who would like it."""
-
-from collections.abc import Iterator
-from itertools import islice
+"""What each champion adds to a team, and what damage to expect of it."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.gold.champions import champion_totals, with_champion
+from matchlake.gold.champions import with_champion
 from matchlake.gold.lineups import TEAMS, contested_seats
 from matchlake.operators.joins import Lookup
-from matchlake.operators.matrices import SparseRows, sum_over_batches
 from matchlake.operators.regression import fit_weights
 from matchlake.operators.sequences import Sequences
 from matchlake.sources.workspace import materialize
 
 STRENGTH_FIELDS = ("championName", "teamId", "win")
 
-# Tastes are learned among this many of the most played champions, which bounds the model at 8 MB.
-# Rarer champions are suggested after those, by popularity.
-MODELLED_CHAMPIONS = 1024
+
+def champion_slots(champions: DataFrame) -> Lookup:
+    """Give each champion its ``slot`` in a model's vectors, from 0 and with most ``uses`` first."""
+    ranked = Sequences.of(champions, [], [F.desc("uses"), "championName"]).numbered("slot")
+    return Lookup.of(ranked.rows.withColumn("slot", F.col("slot") - 1))
 
 
 def expected_damage(games: DataFrame, min_games: int = 10) -> DataFrame:
     """Each champion's least-squares line of damage on gold, and how well it fits."""
     damage, gold = "totalDamageDealtToChampions", "goldEarned"
+    # Unlike regr_r2, this is null where the damage is constant.
+    r_squared = F.try_divide(F.covar_pop(damage, gold) ** 2, F.var_pop(damage) * F.var_pop(gold))
     return (
         with_champion(games)
         .groupBy("championName")
@@ -33,7 +33,7 @@ def expected_damage(games: DataFrame, min_games: int = 10) -> DataFrame:
             F.count("*").alias("games"),
             F.regr_slope(damage, gold).alias("slope"),
             F.regr_intercept(damage, gold).alias("intercept"),
-            F.try_divide(F.covar_pop(damage, gold) ** 2, F.var_pop(damage) * F.var_pop(gold)).alias("r_squared"),
+            r_squared.alias("r_squared"),
             (F.min(gold) < F.max(gold)).alias("gold_varies"),
         )
         .where((F.col("games") >= min_games) & F.col("gold_varies"))
@@ -42,7 +42,7 @@ def expected_damage(games: DataFrame, min_games: int = 10) -> DataFrame:
 
 
 def champion_strength(seats: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """The factor by which having each champion multiplies a team's odds, given everyone else present.
+    """The factor by which each champion multiplies its team's odds, given everyone else present.
 
     This is a ridge logistic regression of each match's winner on the difference of its line-ups.
     """
@@ -52,78 +52,22 @@ def champion_strength(seats: DataFrame, penalty: float = 1.0) -> DataFrame:
         .groupBy("matchId", "championName")
         .agg(
             F.count("*").alias("seats"),
-            F.sum(F.when(on_first_team, 1).otherwise(-1)).alias("value"),
+            F.sum(F.when(on_first_team, 1).otherwise(-1)).alias("surplus"),
             F.bool_or(on_first_team & F.col("win")).alias("first_team_won"),
         )
     )
-    catalogue = _catalogue(picks.groupBy("championName").agg(F.sum("seats").alias("uses")))
+    slots = champion_slots(picks.groupBy("championName").agg(F.sum("seats").alias("uses")))
     matches = (
-        catalogue.join_to(picks, ["championName"])
+        slots.join_to(picks, ["championName"])
         .groupBy("matchId")
-        .agg(F.expr("collect_list(struct(slot, value)) AS picks"), F.bool_or("first_team_won").alias("won"))
-        .selectExpr("picks.slot AS slots", "picks.value AS `values`", "double(won) AS successes", "1D AS trials")
+        .agg(
+            F.collect_list(F.struct("slot", "surplus")).alias("picks"),
+            F.bool_or("first_team_won").cast("double").alias("successes"),
+        )
+        .selectExpr("picks.slot AS slots", "picks.surplus AS amounts", "successes", "1D AS trials")
     )
-    weights = fit_weights(materialize(matches), np.full(catalogue.count, penalty))
-    factors = pa.table({"slot": np.arange(catalogue.count), "odds_factor": np.exp(weights)})
-    return catalogue.rows.join(seats.sparkSession.createDataFrame(factors), "slot").selectExpr(
+    weights = fit_weights(materialize(matches), np.full(slots.count, penalty))
+    factors = pa.table({"slot": np.arange(slots.count), "odds_factor": np.exp(weights)})
+    return slots.rows.join(seats.sparkSession.createDataFrame(factors), "slot").selectExpr(
         "championName", "uses AS seats", "odds_factor"
     )
-
-
-def champion_recommendations(games: DataFrame, count: int = 3) -> DataFrame:
-    """For each player, ``count`` champions that they have not played, best first.
-
-    The model predicts each champion's play from the other champions in a pool, by ridge regression
-    in closed form (Steck, "Embarrassingly shallow autoencoders", 2019). Fitting it takes one pass.
-    """
-    played = materialize(champion_totals(games).select("puuid", "championName", "games"))
-    catalogue = _catalogue(played.groupBy("championName").agg(F.count("*").alias("uses")))
-    pools = materialize(
-        catalogue.join_to(played, ["championName"])
-        .groupBy("puuid")
-        .agg(F.expr("collect_list(struct(slot, log1p(games) AS liking)) AS pool"))
-        .selectExpr("puuid", "pool.slot AS slots", "pool.liking AS `values`")
-    )
-    champions = catalogue.count
-    affinity = _fit_affinity(pools, min(champions, MODELLED_CHAMPIONS))
-    suggestions = pools.mapInArrow(
-        lambda batches: _suggest(batches, affinity, champions, count),
-        "puuid string, slots array<bigint>",
-    )
-    places = suggestions.selectExpr("puuid", "posexplode(slots) AS (offset, slot)")
-    return catalogue.join_to(places, ["slot"]).selectExpr("puuid", "offset + 1 AS place", "championName")
-
-
-def _catalogue(champions: DataFrame) -> Lookup:
-    """Give each champion a ``slot`` from 0, most ``uses`` first."""
-    ranked = Sequences.of(champions, [], [F.desc("uses"), "championName"]).numbered("slot")
-    return Lookup(ranked.rows.withColumn("slot", F.col("slot") - 1))
-
-
-def _fit_affinity(pools: DataFrame, width: int) -> np.ndarray:
-    """How much playing the row's champion says about playing the column's."""
-
-    def co_play(batch: pa.RecordBatch) -> np.ndarray:
-        likings = SparseRows.of(batch).dense(width)
-        return (likings.T @ likings).ravel()
-
-    together = sum_over_batches(pools, co_play, width**2).reshape(width, width)
-    ridge = 2 * np.trace(together) / max(width, 1)
-    precision = np.linalg.inv(together + ridge * np.eye(width))
-    return -precision / precision.diagonal()
-
-
-def _suggest(
-    batches: Iterator[pa.RecordBatch], affinity: np.ndarray, champions: int, count: int
-) -> Iterator[pa.RecordBatch]:
-    width = len(affinity)
-    for batch in batches:
-        likings = SparseRows.of(batch).dense(width)
-        scores = np.where(likings > 0, -np.inf, likings @ affinity)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count].tolist()
-        unplayed = (likings == 0).sum(axis=1)
-        for row in np.flatnonzero(unplayed < count):
-            pool = set(batch["slots"][row].as_py())
-            rarer = (slot for slot in range(width, champions) if slot not in pool)
-            best[row][unplayed[row] :] = islice(rarer, count - unplayed[row])
-        yield pa.record_batch({"puuid": batch["puuid"], "slots": pa.array(best, pa.list_(pa.int64()))})

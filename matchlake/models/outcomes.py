@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.gold.figures import RECENCY_COLUMNS, RECENT_GAMES, oldest_first
+from matchlake.functions.clock import wall_time
+from matchlake.gold.figures import RECENT_GAMES, oldest_first
+from matchlake.gold.history import histories, moving_sum
 from matchlake.operators.regression import fit_probability
-from matchlake.operators.sequences import Sequences
 from matchlake.schemas import STATS
 from matchlake.sources.workspace import materialize
 
@@ -14,12 +15,12 @@ _SLIGHT_PENALTY = 0.01
 
 
 def win_model(games: DataFrame, train_before: str) -> DataFrame:
-    """Learn from earlier games which stat lines win, and give each later game's ``win_probability``."""
-    is_earlier = F.col("fecha_local") < F.lit(train_before).cast("timestamp_ntz")
-    probability = fit_probability(games.where(is_earlier), STATS, "win", penalty=_SLIGHT_PENALTY)
-    return games.where(~is_earlier).select(
-        "puuid", "gameCreation", *STATS, "win", probability.alias("win_probability")
-    )
+    """Learn from earlier games which stat lines win, and give later games a ``win_probability``."""
+    line = ["puuid", "gameCreation", *STATS, "win"]
+    is_earlier = F.col("fecha_local") < wall_time(train_before)
+    lines = materialize(games.select(*line, is_earlier.alias("is_earlier")))
+    chance = fit_probability(lines.where("is_earlier"), STATS, "win", F.lit(1), _SLIGHT_PENALTY)
+    return lines.where("NOT is_earlier").select(*line, chance.alias("win_probability"))
 
 
 def next_game_model(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
@@ -30,11 +31,11 @@ def next_game_model(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataF
     """
     won = F.col("win").cast("int")
     form = materialize(
-        Sequences.of(games, ["puuid"], oldest_first(), RECENCY_COLUMNS)
+        histories(games, oldest_first())
         .looking_back(
             recent_games,
-            recent_wins=lambda window: F.sum(won).over(window.rowsBetween(1 - recent_games, 0)),
-            recent_wins_before=lambda window: F.sum(won).over(window.rowsBetween(-recent_games, -1)),
+            recent_wins=moving_sum(won, 1 - recent_games, 0),
+            recent_wins_before=moving_sum(won, -recent_games, -1),
         )
         .running_sums(games=F.lit(1), wins=won)
         .rows.where(F.col("games") >= recent_games)
@@ -42,44 +43,48 @@ def next_game_model(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataF
     )
     examples = (
         form.where(F.col("games") > recent_games)
-        .selectExpr("win", "games - 1 AS games", "wins - int(win) AS wins", "recent_wins_before AS recent_wins")
-        .groupBy("games", "wins", "recent_wins")
+        .groupBy(
+            (F.col("games") - 1).alias("games"),
+            (F.col("wins") - won).alias("wins"),
+            F.col("recent_wins_before").alias("recent_wins"),
+        )
         .agg(F.count_if("win").alias("won_next"), F.count("*").alias("cases"))
     )
-    features = ["wins / games", f"recent_wins / {recent_games}"]
-    probability = fit_probability(examples, features, "won_next", "cases", penalty=1.0)
+    features = [F.col("wins") / F.col("games"), F.col("recent_wins") / recent_games]
+    chance = fit_probability(examples, features, "won_next", "cases", penalty=1.0)
     latest = form.groupBy("puuid").agg(
         F.max("games").alias("games"),
         F.max("wins").alias("wins"),
         F.max_by("recent_wins", "games").alias("recent_wins"),
     )
-    return latest.select("puuid", "games", probability.alias("next_win_probability"))
+    return latest.select("puuid", "games", chance.alias("next_win_probability"))
 
 
 def lapse_model(games: DataFrame, today: str, days: int = 28) -> DataFrame:
-    """For players active in the ``days`` before ``today``, the chance that they skip the next ``days``.
+    """For those who played in the ``days`` before ``today``, the chance of skipping as many now.
 
     The model is learned one period earlier, where the outcome is known. Later games are not read.
     """
-    age = F.datediff(F.lit(today).cast("date"), F.col("fecha_local").cast("date"))
+    played_on = F.col("fecha_local").cast("date")
+    age = F.col("age")
     activity = materialize(
-        games.select("puuid", age.alias("age"))
-        .where(F.col("age").between(1, 2 * days))
+        games.select("puuid", F.datediff(F.lit(today).cast("date"), played_on).alias("age"))
+        .where(age.between(1, 2 * days))
         .groupBy("puuid")
         .agg(
-            F.expr(f"count_if(age <= {days}) AS recent_games"),
-            F.expr("min(age) AS idle_days"),
-            F.expr(f"count_if(age > {days}) AS earlier_games"),
-            F.expr(f"min(if(age > {days}, age - {days}, NULL)) AS earlier_idle_days"),
+            F.count_if(age <= days).alias("recent_games"),
+            F.min(age).alias("idle_days"),
+            F.count_if(age > days).alias("earlier_games"),
+            F.min(F.when(age > days, age - days)).alias("earlier_idle_days"),
         )
     )
+    features = ["recent_games", "idle_days"]
     examples = (
         activity.where("earlier_games > 0")
         .groupBy("earlier_games", "earlier_idle_days")
-        .agg(F.expr("count_if(recent_games = 0)"), F.count("*"))
-        .toDF("recent_games", "idle_days", "lapsed", "players")
+        .agg(F.count_if(F.col("recent_games") == 0), F.count("*"))
+        .toDF(*features, "lapsed", "players")
     )
-    features = ["recent_games", "idle_days"]
-    probability = fit_probability(examples, features, "lapsed", "players", _SLIGHT_PENALTY)
+    chance = fit_probability(examples, features, "lapsed", "players", _SLIGHT_PENALTY)
     active = activity.where("recent_games > 0")
-    return active.select("puuid", *features, probability.alias("lapse_probability"))
+    return active.select("puuid", *features, chance.alias("lapse_probability"))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.schemas import STATS
@@ -20,20 +20,24 @@ def playstyle_clusters(
     """
     players, seen = materialize_with(
         games.groupBy("puuid")
-        .agg(F.count("*").alias("games"), *(F.expr(f"avg({stat}) AS {stat}") for stat in STATS))
+        .agg(F.count("*").alias("games"), *(F.avg(stat).alias(stat) for stat in STATS))
         .where(F.col("games") >= min_games),
-        players="count(*)",
-        **{f"mean_{stat}": f"avg({stat})" for stat in STATS},
-        **{f"spread_{stat}": f"stddev_pop({stat})" for stat in STATS},
+        players=F.count("*"),
+        **{f"mean_{stat}": F.avg(stat) for stat in STATS},
+        **{f"spread_{stat}": F.stddev_pop(stat) for stat in STATS},
     )
     if not seen["players"]:
         return players.selectExpr("puuid", "games", "0 AS playstyle")
 
-    coordinates = [(F.col(stat) - seen[f"mean_{stat}"]) / (seen[f"spread_{stat}"] or 1) for stat in STATS]
-    points = players.select("puuid", "games", array_to_vector(F.array(*coordinates)).alias("features"))
+    def standardised(stat: str) -> Column:
+        return (F.col(stat) - seen[f"mean_{stat}"]) / (seen[f"spread_{stat}"] or 1)
+
+    point = array_to_vector(F.array(*map(standardised, STATS)))
+    points = players.select("puuid", "games", point.alias("features"))
     fits = [
         partial(KMeans(k=styles, seed=seed, tol=0.01, predictionCol="playstyle").fit, points)
         for seed in range(starts)
     ]
-    best = min(side_by_side(games.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(games.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.matches import seats
-from matchlake.models import anomalies, champions, outcomes, playstyles
+from matchlake.functions.clock import wall_time
+from matchlake.models import anomalies, champions, outcomes, playstyles, recommendations, takeovers
 from matchlake.silver.queries import ranked_games
 from matchlake.sources.inputs import Inputs
 
-# By default, predictive models learn from games before this local date, so later ones can test them.
+# By default, predictions are learned from games before this local date, so later ones can test them.
 TRAIN_BEFORE = "2024-05-01"
 
 
@@ -42,8 +43,8 @@ def champion_recommendations(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
     """Three champions for each player to try, going by what players with similar pools play."""
-    is_earlier = F.col("fecha_local") < F.lit(train_before).cast("timestamp_ntz")
-    return champions.champion_recommendations(ranked_games(spark, data_dir).where(is_earlier))
+    games = ranked_games(spark, data_dir).where(F.col("fecha_local") < wall_time(train_before))
+    return recommendations.champion_recommendations(games)
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +58,5 @@ def unusual_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each established account's sharpest change in play, flagged if someone else may have taken over."""
-    return anomalies.suspicious_accounts(ranked_games(spark, data_dir))
+    """Each established account's sharpest change in play, flagged if it looks like a takeover."""
+    return takeovers.suspicious_accounts(ranked_games(spark, data_dir))

@@ -9,6 +9,7 @@ from matchlake.operators.joins import Lookup
 from matchlake.schemas import BOT_PUUID
 from matchlake.sources.workspace import materialize, side_by_side
 
+# The players reached so far are stored together after this many hops, which keeps plans short.
 _HOPS_PER_CUT = 8
 
 
@@ -23,21 +24,26 @@ def snowball_crawl(
     """
     is_player = F.col("puuid") != BOT_PUUID
     lists = usable(matchlist_responses, MATCHLIST_SHAPE)
+    # An empty list keeps one row, with a null match.
+    entries = lists.select("puuid", F.explode_outer("document").alias("matchId")).distinct()
+    players = seats(match_responses, ["puuid"]).where(is_player).select("matchId", "puuid")
     listed, line_ups, frontier = side_by_side(
         start.sparkSession,
-        lambda: materialize(lists.selectExpr("puuid", "explode_outer(document) AS matchId").distinct()),
-        lambda: materialize(seats(match_responses, ["puuid"]).where(is_player).select("matchId", "puuid")),
-        lambda: Lookup(start.where(is_player).select("puuid").distinct()),
+        lambda: materialize(entries),
+        lambda: materialize(players),
+        lambda: Lookup.of(start.where(is_player).select("puuid").distinct()),
     )
+
     hops = 0
     reached = frontier.rows.withColumn("hops", F.lit(hops))
     while frontier.count:
         hops += 1
         matches = frontier.join_to(listed, ["puuid"], "left_semi").select("matchId").distinct()
         met = line_ups.join(matches, "matchId", "left_semi").select("puuid").distinct()
-        frontier = Lookup(met.join(reached, "puuid", "left_anti"))
+        frontier = Lookup.of(met.join(reached, "puuid", "left_anti"))
         reached = reached.unionByName(frontier.rows.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_PER_CUT == 0:
             reached = materialize(reached)
+
     listers = listed.select("puuid").distinct().withColumn("has_list", F.lit(True))
     return reached.join(listers, "puuid", "left").fillna({"has_list": False})

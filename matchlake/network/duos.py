@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matchlake.bronze.upkeep import latest_fetches
 from matchlake.functions.arithmetic import percent
-from matchlake.operators.joins import Lookup, Salted, lookup_join, union_by_name
+from matchlake.operators.joins import Lookup, lookup_join, union_by_name
 from matchlake.operators.ranking import top_per_key
-from matchlake.silver.cleaning import is_ranked
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules, is_ranked
 from matchlake.sources.workspace import materialize
 
 # A team has five players. Dirty ids can put more on one, and beyond this many it counts as a crowd.
@@ -17,7 +17,7 @@ _TEAM = ["matchId", "teamId"]
 _PAIR = ["puuid_a", "puuid_b"]
 
 
-def duo_win_rates(bronze: DataFrame, min_games: int = 2) -> DataFrame:
+def duo_win_rates(bronze: DataFrame, min_games: int = 2, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Games, wins and win rate of every pair with at least ``min_games`` ranked games together.
 
     Teammates are paired up only in teams whose size has been checked. Crowds, such as the rows
@@ -25,11 +25,11 @@ def duo_win_rates(bronze: DataFrame, min_games: int = 2) -> DataFrame:
     """
     members = materialize(
         latest_fetches(bronze, ["queueId", "teamId", "win"])
-        .where(is_ranked() & F.col("teamId").isNotNull())
+        .where(is_ranked(rules) & F.col("teamId").isNotNull())
         .selectExpr(*_TEAM, "puuid", "coalesce(win, false) AS win")
     )
     sizes = members.groupBy(*_TEAM).agg(F.count("*").alias("size"))
-    crowds = Lookup(sizes.where(F.col("size") > LARGEST_TEAM))
+    crowds = Lookup.of(sizes.where(F.col("size") > LARGEST_TEAM))
     if crowds.count:
         in_teams = _games_in_teams(crowds.join_to(members, _TEAM, "left_anti"))
         together = _with_games_in_crowds(in_teams, crowds.join_to(members, _TEAM), min_games)
@@ -42,7 +42,7 @@ def duo_win_rates(bronze: DataFrame, min_games: int = 2) -> DataFrame:
 def _games_in_teams(members: DataFrame) -> DataFrame:
     return (
         members.groupBy(*_TEAM)
-        .agg(F.expr("sort_array(collect_list(struct(puuid, win))) AS team"))
+        .agg(F.sort_array(F.collect_list(F.struct("puuid", "win"))).alias("team"))
         .selectExpr("team", "posexplode(team) AS (place, a)")
         .selectExpr("a", "explode(slice(team, place + 2, size(team))) AS b")
         .selectExpr("a.puuid AS puuid_a", "b.puuid AS puuid_b", "a.win AS win_a", "b.win AS win_b")
@@ -61,14 +61,15 @@ def _with_games_in_crowds(in_teams: DataFrame, crowded: DataFrame, min_games: in
     held = materialize(top_per_key(crowded, ["puuid"], largest_first, min_games - 1, "rank"))
     kept = materialize(crowded.join(held, ["puuid", *_TEAM], "left_anti"))
 
-    in_kept = Salted(_side(kept, "a"), _TEAM).join(_side(kept, "b")).where("puuid_a < puuid_b")
+    in_kept = lookup_join(_side(kept, "a"), _side(kept, "b"), _TEAM).where("puuid_a < puuid_b")
     found = materialize(_summed(in_teams.unionByName(_as_games(in_kept))))
 
-    def games_held_back_by(holder: str, partner: str, partners_crowds: DataFrame) -> DataFrame:
+    def held_back_by(holder: str, partner: str, partners_crowds: DataFrame) -> DataFrame:
         asked = lookup_join(found.select(*_PAIR), _side(held, holder), [f"puuid_{holder}"])
-        return _as_games(lookup_join(asked, _side(partners_crowds, partner), [f"puuid_{partner}", *_TEAM]))
+        shared = lookup_join(asked, _side(partners_crowds, partner), [f"puuid_{partner}", *_TEAM])
+        return _as_games(shared)
 
-    return union_by_name([found, games_held_back_by("a", "b", crowded), games_held_back_by("b", "a", kept)])
+    return union_by_name([found, held_back_by("a", "b", crowded), held_back_by("b", "a", kept)])
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:

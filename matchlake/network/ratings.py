@@ -1,10 +1,11 @@
 """Player ratings that allow for the strength of teammates and opponents."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.gold.lineups import TEAMS, contested_seats
-from matchlake.operators.joins import Salted
+from matchlake.operators.graphs import STEPS_PER_CUT
+from matchlake.operators.joins import Lookup, Skewed
 from matchlake.sources.workspace import materialize
 
 RATING_FIELDS = ("puuid", "teamId", "win")
@@ -15,8 +16,6 @@ RATING_SCALE = 400
 # Updates are damped as if each player had this many more games that went as expected.
 PRIOR_GAMES = 10
 
-_STEPS_PER_CUT = 5
-
 
 def player_ratings(seats: DataFrame, steps: int = 10) -> DataFrame:
     """Elo-style ratings, all updated at once in each step from all ranked games.
@@ -24,23 +23,29 @@ def player_ratings(seats: DataFrame, steps: int = 10) -> DataFrame:
     A player gains when their teams won more often than the teams' mean ratings predicted.
     """
     played = materialize(contested_seats(seats, "puuid"))
-    by_player = Salted(played, ["puuid"])
-
-    match = Window.partitionBy("matchId")
-    first, second = (F.expr(f"avg(if(teamId = {team}, rating, NULL))").over(match) for team in TEAMS)
-    deficit = (second - first) * F.expr(f"if(teamId = {TEAMS[0]}, 1, -1)")
-    surprise = F.col("win").cast("double") - 1 / (1 + F.pow(10.0, deficit / RATING_SCALE))
-    updated = F.expr(f"max(rating) + {RATING_SCALE} * sum(surprise) / (count(*) + {PRIOR_GAMES})")
-
     games = F.count("*").alias("games")
-    ratings = played.groupBy("puuid").agg(games, F.lit(START_RATING).alias("rating"))
+    start = Lookup.of(played.groupBy("puuid").agg(games, F.lit(START_RATING).alias("rating")))
+    # Broadcast ratings leave the seats where they are, so the steps can share one shuffle by match.
+    by_player = Skewed(played.repartition("matchId") if start.is_small else played, ["puuid"])
+
+    surprise = F.col("win").cast("double") - _expected_result()
+    updated = F.max("rating") + RATING_SCALE * F.sum("surprise") / (F.count("*") + PRIOR_GAMES)
+    ratings = start.rows
     for step in range(steps):
-        if step and step % _STEPS_PER_CUT == 0:
+        if step and step % STEPS_PER_CUT == 0:
             ratings = materialize(ratings)
         ratings = (
-            by_player.join(ratings.drop("games"))
+            by_player.join(start.same_size(ratings))
             .withColumn("surprise", surprise)
             .groupBy("puuid")
             .agg(games, updated.alias("rating"))
         )
     return ratings
+
+
+def _expected_result() -> Column:
+    """A seat's chance of winning, from the mean ``rating`` of each team in its match."""
+    team, match = F.col("teamId"), Window.partitionBy("matchId")
+    first, second = (F.avg(F.when(team == side, F.col("rating"))).over(match) for side in TEAMS)
+    deficit = (second - first) * F.when(team == TEAMS[0], 1).otherwise(-1)
+    return 1 / (1 + F.pow(10.0, deficit / RATING_SCALE))

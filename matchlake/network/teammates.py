@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators import graphs
-from matchlake.operators.joins import Lookup, lookup_join
+from matchlake.operators.joins import Lookup
 from matchlake.sources.workspace import materialize
 
 
@@ -12,13 +12,8 @@ def premade_groups(duos: DataFrame) -> DataFrame:
     """Each linked player's group, which is everyone they reach through any chain of duos."""
     links = _links(duos)
     partners = links.groupBy("node").agg(F.count("*").alias("partners"))
-    members = materialize(graphs.connected_components(links).join(partners, "node"))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup_join(members, groups, ["component"]).selectExpr(
-        "node AS puuid", "group_id", "group_size", "partners"
-    )
+    members = _named(Lookup.of(graphs.connected_components(links)), "component", "group")
+    return members.join(partners, "node").withColumnRenamed("node", "puuid")
 
 
 def teammate_influence(duos: DataFrame, steps: int = 10) -> DataFrame:
@@ -33,22 +28,26 @@ def teammate_communities(duos: DataFrame, resolution: float = 1.0) -> DataFrame:
     It is low for accounts, such as shared ones, that play with everybody.
     """
     links = _links(duos)
-    labels = Lookup(graphs.communities(links, resolution))
+    labels = Lookup.of(graphs.communities(links, resolution))
     seen_from_other_end = labels.join_to(links, ["node"]).selectExpr(
         "other AS node", "label AS partner_label", "weight"
     )
-    members = (
+    shares = (
         labels.join_to(seen_from_other_end, ["node"])
-        .groupBy("node", "label")
+        .groupBy("node")
         .agg(F.expr("sum(if(label = partner_label, weight, 0)) / sum(weight) AS inside_share"))
     )
-    sizes = labels.rows.groupBy("label").agg(
-        F.min("node").alias("community_id"), F.count("*").alias("community_size")
-    )
-    return lookup_join(members, sizes, ["label"]).selectExpr(
-        "node AS puuid", "community_id", "community_size", "inside_share"
-    )
+    members = _named(labels, "label", "community")
+    return members.join(shares, "node").withColumnRenamed("node", "puuid")
 
 
 def _links(duos: DataFrame) -> DataFrame:
     return materialize(graphs.in_both_directions(duos, "puuid_a", "puuid_b", weight="games"))
+
+
+def _named(members: Lookup, by: str, name: str) -> DataFrame:
+    """Each ``node`` with the smallest node and the size of its set, which the column ``by`` tells."""
+    sets = members.rows.groupBy(by).agg(
+        F.min("node").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
+    )
+    return members.same_size(sets).join_to(members.rows, [by]).drop(by)

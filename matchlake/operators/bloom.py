@@ -6,8 +6,10 @@ in each of that row's eight words. Building is an aggregation and probing is an
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = [f"word{number}" for number in range(8)]
@@ -19,30 +21,35 @@ def build_filter(rows: DataFrame, keys: Sequence[str], bits_per_key: float = 12)
     (distinct,) = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()
     blocks = max(1, math.ceil(distinct * bits_per_key / _BLOCK_BITS))
     return (
-        rows.selectExpr(*_address(keys, blocks))
-        .groupBy("block")
-        .agg(*(F.expr(f"bit_or({_bit(number)}) AS {word}") for number, word in enumerate(_WORDS)))
+        rows.groupBy(_block(keys, blocks))
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in _bits(keys).items()))
         .withColumn("blocks", F.lit(blocks).cast("bigint"))
     )
 
 
-def might_contain(summary: DataFrame, probes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The distinct ``keys`` of ``probes``; the column ``name`` is false only for keys never seen."""
+def might_contain(
+    summary: DataFrame, probes: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """The distinct ``keys`` of ``probes``. The column ``name`` is false only for unseen keys."""
     (blocks,) = summary.select("blocks").first() or (1,)
-    all_set = " AND ".join(f"({word} & {_bit(number)}) != 0" for number, word in enumerate(_WORDS))
+    all_set = reduce(and_, (bit.bitwiseAND(F.col(word)) != 0 for word, bit in _bits(keys).items()))
     return (
         probes.select(*keys)
         .distinct()
-        .selectExpr(*keys, *_address(keys, blocks))
+        .select(*keys, _block(keys, blocks))
         .join(summary, "block", "left")
-        .selectExpr(*keys, f"coalesce({all_set}, false) AS {name}")
+        .select(*keys, F.coalesce(all_set, F.lit(False)).alias(name))
     )
 
 
-def _address(keys: Sequence[str], blocks: int) -> list[str]:
-    listed = ", ".join(keys)
-    return [f"pmod(xxhash64({listed}), {blocks}L) AS block", f"xxhash64({listed}, 'bits') AS bits"]
+def _block(keys: Sequence[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block")
 
 
-def _bit(word: int) -> str:
-    return f"shiftleft(1L, int(shiftrightunsigned(bits, {6 * word}) & 63))"
+def _bits(keys: Sequence[str]) -> dict[str, Column]:
+    """The key's bit in each word, each chosen by six bits of a second hash."""
+    choices = f"xxhash64({', '.join(keys)}, 'bits')"
+    return {
+        word: F.expr(f"shiftleft(1L, int(shiftrightunsigned({choices}, {6 * number}) & 63))")
+        for number, word in enumerate(_WORDS)
+    }

@@ -17,22 +17,20 @@ def cast_columns(
     A value that does not fit its new type fails the job. With ``count_losses_as`` it becomes null
     instead, and a column of that name counts each row's values that were lost so.
     """
-    unknown = set(types) - set(rows.columns)
-    if unknown:
-        raise ValueError(f"No such columns: {sorted(unknown)}")
-    columns, losses = [], ["0"]
-    for name in rows.columns:
-        value = quoted(name)
-        if name in types:
-            cast = f"try_cast({value} AS {types[name]})"
-            is_lost = f"{value} IS NOT NULL AND {cast} IS NULL"
-            losses.append(f"int({is_lost})")
-            refusal = f"raise_error(concat({value}, ' does not fit {types[name]}'))"
-            value = cast if count_losses_as else f"if({is_lost}, {refusal}, {cast})"
-        columns.append(f"{value} AS {quoted(name)}")
+    columns, losses = {}, F.lit(0)
+    for name, sql_type in types.items():
+        value = F.col(quoted(name))
+        cast = value.try_cast(sql_type)
+        is_lost = value.isNotNull() & cast.isNull()
+        if count_losses_as:
+            columns[name] = cast
+            losses += is_lost.cast("int")
+        else:
+            refusal = F.raise_error(F.concat(F.lit(f"{name} does not fit {sql_type}: "), value))
+            columns[name] = F.when(is_lost, refusal).otherwise(cast)
     if count_losses_as:
-        columns.append(f"{' + '.join(losses)} AS {quoted(count_losses_as)}")
-    return rows.selectExpr(*columns)
+        columns[count_losses_as] = losses
+    return rows.withColumns(columns)
 
 
 def nested_to_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables from JSON whose fields are not known beforehand.
+"""Tables from JSON records whose fields are not known beforehand.
 
 Spark finds the field names and the kinds of value under each. Only that list, which becomes the
 table's schema, is collected.
@@ -8,14 +8,13 @@ import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import DataType, StructField, StructType
 
 from matchlake.functions.columns import quoted
-from matchlake.functions.json_text import kind_of, scalar_text
-from matchlake.schemas import BOOLEAN, DOUBLE, LONG, STRING
-from matchlake.sources.workspace import materialize_with
+from matchlake.functions.json_text import kind_of, with_entries
+from matchlake.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
 
 # More fields than this mean that keys are being used as data, which no table layout can hold.
 MAX_COLUMNS = 10_000
@@ -27,7 +26,8 @@ _KINDS_HELD = {
     DOUBLE: {"BIGINT", "DECIMAL", "DOUBLE"},
 }
 
-_LEVELS_PER_PASS = 3
+# The kinds of non-null value that were seen under each key.
+Kinds = Mapping[str, set[str]]
 
 
 @dataclass(frozen=True)
@@ -36,24 +36,30 @@ class Field:
 
     key: str
     column: str
-    type: T.DataType
+    type: DataType
 
 
-def value_kinds(records: DataFrame, text: str, skip: Collection[str] = ()) -> dict[str, set[str]]:
-    """The top-level keys of the JSON objects in ``text``, with the kinds of their non-null values."""
+def value_kinds(records: DataFrame, text: str, skip: Collection[str] = ()) -> Kinds:
+    """The top-level keys, other than ``skip``, of the JSON objects in the column ``text``."""
     if skip:
-        unknown_keys = F.array_except(F.json_object_keys(text), F.lit(list(skip)))
-        records = records.where(F.size(unknown_keys) > 0)
-    entries = records.select(F.explode(F.try_parse_json(text).try_cast("map<string,variant>")))
-    return _kinds_by_key(
-        entries.where(~F.col("key").isin(*skip)).select("key", kind_of("value").alias("kind"))
-    )
+        other_keys = F.array_except(F.json_object_keys(text), F.lit(list(skip)))
+        records = records.where(F.size(other_keys) > 0)
+    entries = with_entries(records.select(F.try_parse_json(text).alias("record")), "record")
+    found = collect_kinds(entries.select("key", kind_of("value").alias("kind")))
+    return {key: kinds for key, kinds in found.items() if key not in skip}
+
+
+def collect_kinds(entries: DataFrame) -> Kinds:
+    """Gather a table of ``key`` and ``kind``, failing if it has more keys than a table can hold."""
+    kinds = entries.distinct().groupBy("key").agg(F.collect_set("kind"))
+    found = kinds.orderBy("key").limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The documents have more than {MAX_COLUMNS} different fields")
+    return {key: set(seen) - {"VOID"} for key, seen in found}
 
 
 def plan_fields(
-    kinds: Mapping[str, set[str]],
-    stored: T.StructType | None = None,
-    reserved: Collection[str] = (),
+    kinds: Kinds, stored: StructType | None = None, reserved: Collection[str] = ()
 ) -> list[Field]:
     """Give each key a column, reusing the ``stored`` one if that can hold its values.
 
@@ -68,117 +74,55 @@ def plan_fields(
         if key in stored_types and key not in reserved and _holds(stored_types[key], kinds[key]):
             fields.append(Field(key, key, stored_types[key]))
             continue
-        kind = _narrowest_type(kinds[key])
-        column = key
+        column, column_type = key, _narrowest_type(kinds[key])
         if key.lower() in taken:
-            column = f"{key}_{zlib.crc32((key + kind.simpleString()).encode()):08x}"
+            column = f"{key}_{zlib.crc32((key + column_type.simpleString()).encode()):08x}"
         taken.add(column.lower())
-        fields.append(Field(key, column, kind))
+        fields.append(Field(key, column, column_type))
     return fields
 
 
 def spread_records(records: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Replace the JSON objects in ``text`` by a column per field; nested values stay JSON text."""
-    by_key = T.StructType([T.StructField(field.key, field.type) for field in fields])
-    others = [name for name in records.columns if name != text]
     if not fields:
         return records.drop(text)
+    others = [name for name in records.columns if name != text]
+    by_key = StructType([StructField(field.key, field.type) for field in fields])
     spread = records.select(*map(quoted, others), F.inline(F.array(F.from_json(text, by_key))))
     return spread.toDF(*others, *(field.column for field in fields))
 
 
 def fill_report(table: DataFrame, fields: Sequence[Field], time: str) -> DataFrame:
-    """Per field: how many rows have a value, how many lack one, and when it was first and last seen."""
+    """Per field: the rows with and without a value, and the first and last ``time`` with one."""
     if not fields:
-        nothing = table.withColumn("_none", F.lit(None).cast("string"))
-        return fill_report(nothing, [Field("", "_none", STRING)], time).where(F.lit(False))
+        moment = table.schema[time].dataType
+        layout = struct_of(
+            column_name=STRING,
+            filled_rows=LONG,
+            null_rows=LONG,
+            first_seen=moment,
+            last_seen=moment,
+        )
+        return table.sparkSession.createDataFrame([], layout)
     summaries = []
     for field in fields:
-        value = quoted(field.column)
-        seen = f"if({value} IS NULL, NULL, {quoted(time)})"
+        is_filled = F.col(quoted(field.column)).isNotNull()
+        seen_at = F.when(is_filled, F.col(time))
         summaries.append(
-            f"named_struct('filled_rows', count({value}), 'null_rows', count(*) - count({value}),"
-            f" 'first_seen', min({seen}), 'last_seen', max({seen}))"
-        )
-    keys = F.lit([field.key for field in fields])
-    by_key = table.agg(F.map_from_arrays(keys, F.expr(f"array({', '.join(summaries)})")).alias("m"))
-    return by_key.select(F.explode("m")).selectExpr("key AS column_name", "value.*")
-
-
-def flatten_documents(documents: DataFrame, text: str) -> DataFrame:
-    """Replace the JSON objects in ``text`` by ``cells``: their non-null leaves, by dotted path.
-
-    Objects are opened to any depth and arrays stay whole. A cell has its ``path``, its ``kind``,
-    its ``text`` and, for an array, its number of ``elements``. Each document is flattened within
-    its row, so nothing is shuffled.
-    """
-    root = _node(F.lit(None).cast("string"), F.try_parse_json(text), F.lit("OBJECT"))
-    nodes = documents.withColumn("cells", F.array(root)).drop(text)
-    unfinished = True
-    while unfinished:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = nodes.withColumn("cells", F.flatten(F.transform("cells", _opened)))
-        nodes, seen = materialize_with(
-            nodes, unfinished="bool_or(array_contains(cells.kind, 'OBJECT'))"
+            F.struct(
+                F.lit(field.key).alias("column_name"),
+                F.count_if(is_filled).alias("filled_rows"),
+                F.count_if(~is_filled).alias("null_rows"),
+                F.min(seen_at).alias("first_seen"),
+                F.max(seen_at).alias("last_seen"),
+            )
         )
-        unfinished = seen["unfinished"]
-    cells = F.transform(F.filter("cells", lambda node: node["kind"] != "VOID"), _cell)
-    # A key with a dot in it can repeat the path of a nested key. One of the two is kept.
-    first_of_path = "filter(cells, (cell, i) -> NOT cell.path <=> get(cells, i - 1).path)"
-    ordered = nodes.withColumn("cells", F.explode(F.array(F.sort_array(cells))))
-    return ordered.withColumn("cells", F.expr(first_of_path))
-
-
-def spread_cells(flattened: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
-    """The wide form of ``flatten_documents``: one typed column for each path found."""
-    others = [name for name in flattened.columns if name != "cells"]
-    kinds = _kinds_by_key(flattened.select(F.inline("cells")).selectExpr("path AS key", "kind"))
-    texts = F.map_from_arrays("cells.path", "cells.text")
-    return flattened.withColumn("cells", texts).select(
-        *map(quoted, others),
-        *(
-            F.col("cells")[field.key].try_cast(field.type).alias(field.column)
-            for field in plan_fields(kinds, reserved=[*others, *reserved])
-        ),
-    )
-
-
-def _kinds_by_key(entries: DataFrame) -> dict[str, set[str]]:
-    kinds = entries.distinct().groupBy("key").agg(F.collect_set("kind"))
-    found = kinds.orderBy("key").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The documents have more than {MAX_COLUMNS} different fields")
-    return {key: set(seen) - {"VOID"} for key, seen in found}
+    return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def _holds(column_type: T.DataType, kinds: set[str]) -> bool:
+def _holds(column_type: DataType, kinds: set[str]) -> bool:
     return column_type == STRING or kinds <= _KINDS_HELD.get(column_type, set())
 
 
-def _narrowest_type(kinds: set[str]) -> T.DataType:
+def _narrowest_type(kinds: set[str]) -> DataType:
     return next((kind for kind in _KINDS_HELD if kinds and _holds(kind, kinds)), STRING)
-
-
-def _node(path: Column, value: Column, kind: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"))
-
-
-def _opened(node: Column) -> Column:
-    """An object's children, or any other node by itself."""
-    children = F.transform(
-        F.map_entries(node["value"].try_cast("map<string,variant>")),
-        lambda child: _node(
-            F.concat_ws(".", node["path"], child["key"]), child["value"], kind_of(child["value"])
-        ),
-    )
-    return F.when(node["kind"] == "OBJECT", children).otherwise(F.array(node))
-
-
-def _cell(node: Column) -> Column:
-    elements = F.when(node["kind"] == "ARRAY", F.size(node["value"].try_cast("array<variant>")))
-    return F.struct(
-        node["path"].alias("path"),
-        node["kind"].alias("kind"),
-        scalar_text(node["value"], node["kind"]).alias("text"),
-        elements.alias("elements"),
-    )

@@ -5,21 +5,30 @@ every link in both directions. Joins are salted or broadcast, so a hub's links n
 task, and the state is stored in the shared folder as the loop goes.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import Lookup, Salted, lookup_join
+from matchlake.operators.joins import Lookup, Skewed
 from matchlake.sources.workspace import materialize, store_step
 
-_STEPS_PER_CUT = 5
+logger = logging.getLogger(__name__)
+
+# A loop of fixed length stores its state after this many steps, which keeps its plans short.
+STEPS_PER_CUT = 4
+
 # Communities count as settled once no more than this share of the nodes would still move.
 _SETTLED_SHARE = 0.01
 
 
-def in_both_directions(pairs: DataFrame, first: str, second: str, weight: str = "1L") -> DataFrame:
+def in_both_directions(pairs: DataFrame, first: str, second: str, weight: str) -> DataFrame:
     """Turn a table with each pair once into links."""
-    ends = f"array(struct({first} AS node, {second} AS other), struct({second} AS node, {first} AS other))"
-    return pairs.selectExpr(f"inline({ends})", f"{weight} AS weight")
+    ends = [
+        F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
+        for node, other in [(first, second), (second, first)]
+    ]
+    return pairs.select(F.inline(F.array(*ends)), F.col(weight).alias("weight"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,39 +38,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     the graph is contracted. It shrinks by a constant factor each time, so even one long chain needs
     only logarithmically many levels (Bögeholz, Brand and Todor, 2020).
     """
-    links = links.select("node", "other")
     levels: list[Lookup] = []
     links_left = True
     while links_left:
-        own, others = (f"struct(xxhash64({end}, {len(levels)}) AS luck, {end} AS node)" for end in links.columns)
-        leaders = Lookup(links.groupBy("node").agg(F.expr(f"min(least({own}, {others})).node AS leader")))
+        luckiest = F.min(F.least(_lot("node", len(levels)), _lot("other", len(levels))))
+        leaders = Lookup.of(links.groupBy("node").agg(luckiest["node"].alias("leader")))
         levels.append(leaders)
         for _ in range(2):
             links = leaders.join_to(links, ["node"]).selectExpr("other AS node", "leader AS other")
-        links, seen = store_step(links.where("node != other").distinct(), links="count(*)")
+        links, seen = store_step(links.where("node != other").distinct(), links=F.count("*"))
         links_left = seen["links"] > 0
 
-    components = levels.pop().rows
+    components = levels.pop()
     for leaders in reversed(levels):
-        merged_into = components.selectExpr("node AS leader", "leader AS final_leader")
-        components = lookup_join(leaders.rows, merged_into, ["leader"], "left").selectExpr(
-            "node", "coalesce(final_leader, leader) AS leader"
-        )
-    return components.withColumnRenamed("leader", "component")
+        merged_into = components.same_size(components.rows.toDF("leader", "final_leader"))
+        followed = merged_into.join_to(leaders.rows, ["leader"], "left")
+        final = followed.select("node", F.coalesce("final_leader", "leader").alias("leader"))
+        components = leaders.same_size(final)
+    return components.rows.toDF("node", "component")
 
 
 def page_rank(links: DataFrame, steps: int = 10, base_score: float = 0.15) -> DataFrame:
-    """Each ``node`` with its weighted PageRank ``score`` after ``steps`` steps from a score of 1."""
-    outgoing = Salted(links, ["node"])
+    """Each ``node`` with its weighted PageRank ``score``, ``steps`` steps after a score of 1."""
+    outgoing = Skewed(links, ["node"])
     strength = F.sum("weight").alias("strength")
     score = base_score + (1 - base_score) * F.expr("sum(score * weight / strength)")
-    scores = links.groupBy("node").agg(strength, F.lit(1.0).alias("score"))
+    start = Lookup.of(links.groupBy("node").agg(strength, F.lit(1.0).alias("score")))
+    scores = start.rows
     for step in range(steps):
-        if step and step % _STEPS_PER_CUT == 0:
+        if step and step % STEPS_PER_CUT == 0:
             scores = materialize(scores)
         # Links are symmetric, so a node's strength is also the weight that arrives at it.
         scores = (
-            outgoing.join(scores)
+            outgoing.join(start.same_size(scores))
             .groupBy(F.col("other").alias("node"))
             .agg(strength, score.alias("score"))
         )
@@ -76,53 +85,60 @@ def communities(links: DataFrame, resolution: float = 1.0, max_steps: int = 10)
     (Blondel et al., 2008). A hub's links are just what its strength predicts, so it fuses nothing.
     A higher ``resolution`` gives smaller communities.
     """
-    nodes, seen = store_step(
-        links.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node")),
-        nodes="count(*)",
-        strength="coalesce(sum(strength), 1)",
+    strength = F.sum("weight")
+    start = Lookup.of(
+        links.groupBy("node").agg(
+            strength.alias("strength"),
+            F.col("node").alias("label"),
+            strength.alias("label_strength"),
+        ),
+        strength=F.sum("strength"),
     )
-    chance = resolution / seen["strength"]
+    chance = resolution / (start.measures["strength"] or 1)
+
     # Through a weightless link to itself, each node also hears about its own community.
-    links = links.unionByName(nodes.selectExpr("node", "node AS other", "0L AS weight"))
-    listeners = nodes.selectExpr("node AS other", "strength AS own_strength")
-    links = materialize(lookup_join(links, listeners, ["other"]))
+    loops = start.rows.selectExpr("node", "node AS other", "0L AS weight")
+    listeners = start.same_size(start.rows.selectExpr("node AS other", "strength AS own_strength"))
+    outgoing = Skewed(materialize(listeners.join_to(links.unionByName(loops), ["other"])), ["node"])
+
+    nodes = news = start.rows
     for step in range(max_steps):
-        nodes, moves = store_step(_moved(nodes, links, chance, step), wanted="count_if(wants_to_move)")
-        if moves["wanted"] <= seen["nodes"] * _SETTLED_SHARE:
+        heard = outgoing.join(start.same_size(news))
+        nodes, seen = store_step(_moved(heard, chance, step), restless=F.count_if("is_restless"))
+        logger.info("Step %d: %d of %d nodes would move", step, seen["restless"], start.count)
+        if seen["restless"] <= start.count * _SETTLED_SHARE:
             break
+        labels = nodes.groupBy("label").agg(F.sum("strength").alias("label_strength"))
+        news = start.same_size(labels).join_to(nodes, ["label"])
     return nodes.select("node", "label")
 
 
-def _moved(nodes: DataFrame, links: DataFrame, chance: float, step: int) -> DataFrame:
-    """The nodes after one step in which all of them weigh their options at once."""
-    sizes = nodes.groupBy("label").agg(
-        F.sum("strength").alias("label_strength"), F.expr("count(*) = 1 AS is_single")
+def _lot(end: str, level: int) -> Column:
+    """One end of a link behind a hash that differs from level to level."""
+    return F.struct(F.xxhash64(end, F.lit(str(level))).alias("luck"), F.col(end).alias("node"))
+
+
+def _moved(heard: DataFrame, chance: float, step: int) -> DataFrame:
+    """The nodes after all of them have weighed their options at once.
+
+    In ``heard``, each link tells its ``other`` end about the community of its ``node``.
+    """
+    options = heard.groupBy("other", "own_strength", "label", "label_strength").agg(
+        F.sum("weight").alias("weight"),
+        F.expr("bool_or(node = other) AS is_own"),
+        F.expr("bool_or(strength = label_strength) AS is_single"),
     )
-    news = lookup_join(nodes.select("node", "label"), sizes, ["label"])
-    expected = f"{chance}D * own_strength * (label_strength - if(is_own, own_strength, 0))"
-    options = (
-        lookup_join(links, news, ["node"])
-        .groupBy("other", "own_strength", "label", "label_strength", "is_single")
-        .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = other) AS is_own"))
-        .selectExpr(
-            "other AS node",
-            "own_strength AS strength",
-            f"struct(weight - {expected} AS gain, is_own, label, is_single) AS option",
-        )
+    others_strength = F.expr("label_strength - if(is_own, own_strength, 0)")
+    gain = F.col("weight") - chance * F.col("own_strength") * others_strength
+    option = F.struct(gain.alias("gain"), "is_own", "label", "is_single")
+    choices = options.groupBy("other", "own_strength").agg(
+        F.max(option).alias("best"), F.max_by(option, "is_own").alias("own")
     )
     # Neighbours that move at once can swap for ever. So a changing quarter of the nodes sits each
     # step out, and of two single nodes only one may join the other.
-    may_move = (
-        f"pmod(xxhash64(node, {step}), 4) > 0"
-        " AND NOT (own.is_single AND best.is_single AND best.label < own.label)"
-    )
-    return (
-        options.groupBy("node", "strength")
-        .agg(F.expr("max(option) AS best"), F.expr("max_by(option, option.is_own) AS own"))
-        .selectExpr(
-            "node",
-            "strength",
-            f"if({may_move}, best.label, own.label) AS label",
-            "NOT best.is_own AS wants_to_move",
-        )
+    sits_out = F.pmod(F.xxhash64("other", F.lit(str(step))), F.lit(4)) == 0
+    is_joined = F.expr("own.is_single AND best.is_single AND best.label < own.label")
+    label = F.when(sits_out | is_joined, F.col("own.label")).otherwise(F.col("best.label"))
+    return choices.select("other", "own_strength", label, ~F.col("best.is_own")).toDF(
+        "node", "strength", "label", "is_restless"
     )

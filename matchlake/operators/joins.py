@@ -1,44 +1,57 @@
 """Equi-joins in which one key may hold a large share of the rows.
 
-Adaptive execution splits a skewed partition only when both sides come straight from a shuffle,
-which is not so when one side is an aggregate by the join key. These joins therefore either
-broadcast the per-key side, after measuring it, or salt the heavy keys themselves.
+Adaptive execution splits a skewed partition only when both sides come straight from a shuffle and
+nothing after the join reuses its partitioning, which rules out most joins to per-key aggregates.
+The joins here measure the per-key side. They broadcast it if it is small enough, and otherwise salt
+the other side's heavy keys.
 """
 
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import quoted
-from matchlake.sources.workspace import materialize, materialize_with
+from matchlake.sources.workspace import materialize_with, shuffle_partitions
 
 # A heavy key is cut into pieces of at most this fraction of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """The side of a join that has few rows per key, computed once and measured.
+    """The side of a join that has few rows per key, and whether it is small enough to broadcast."""
 
-    ``aggregates`` are further SQL aggregates to take in the same pass; see ``measures``.
-    """
+    rows: DataFrame
+    count: int
+    is_small: bool
+    measures: Mapping[str, Any]
 
-    def __init__(self, rows: DataFrame, **aggregates: str):
+    @classmethod
+    def of(cls, rows: DataFrame, /, **measures: Column) -> "Lookup":
+        """Compute ``rows`` once, and in that pass their size and any further ``measures``.
+
+        The size is compared with ``spark.sql.autoBroadcastJoinThreshold``.
+        """
         size = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)
-        self.rows, self.measures = materialize_with(
-            rows, count="count(*)", bytes=f"coalesce(sum({size}), 0)", **aggregates
+        stored, seen = materialize_with(
+            rows, _count=F.count("*"), _bytes=F.sum(F.expr(size)), **measures
         )
-        self.count = self.measures["count"]
-        self.is_small = self.measures["bytes"] <= _broadcast_limit(rows.sparkSession)
+        is_small = (seen["_bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+        return cls(stored, seen["_count"], is_small, {name: seen[name] for name in measures})
+
+    def same_size(self, rows: DataFrame) -> "Lookup":
+        """A lookup of ``rows`` that are known to be no larger, such as a loop's next state."""
+        return replace(self, rows=rows)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(lookup, on, how)`` for ``inner``, ``left``, ``left_semi`` and ``left_anti``."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), list(on), how)
-        return Salted(rows, on).join(self.rows, how)
+        """``rows.join(lookup, on, how)`` for inner, left, left_semi and left_anti joins."""
+        return Skewed(rows, on).join(self, how)
 
     def thin_out(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Drop rows without a partner here if that takes no shuffle, else return them all.
@@ -48,43 +61,58 @@ class Lookup:
         return self.join_to(rows, on, "left_semi") if self.is_small else rows
 
 
-class Salted:
-    """Rows whose heavy keys are spread over several salts, ready for one join or many."""
+class Skewed:
+    """The side of a join in which any key may be heavy. Keep it to join it several times."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._rows = rows
         self._on = list(on)
-        self._key_hash = F.xxhash64(*on).alias("_key_hash")
-        self._fan_outs = self._heavy_keys(rows)
-        # A retried task has the same partition id, and copies of one row do not share theirs.
-        self._rows = self._with_salt(rows, "pmod(spark_partition_id(), coalesce(_fan_out, 1))")
-
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``other``, whose rows are repeated for each salt of their key."""
-        repeated = self._with_salt(other, "explode(sequence(0, coalesce(_fan_out, 1) - 1))")
-        return self._rows.join(repeated, [*self._on, "_salt"], how).drop("_salt")
-
-    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
-        """At most ``pieces`` keys can exceed 1/``pieces`` of the rows, which bounds the broadcast."""
-        pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        counts, totals = materialize_with(rows.groupBy(self._key_hash).count(), rows="sum(count)")
-        piece_rows = max((totals["rows"] or 0) / pieces, 1)
-        fan_out = F.ceil(F.col("count") / piece_rows).cast("int").alias("_fan_out")
-        return materialize(counts.select("_key_hash", fan_out).where("_fan_out > 1"))
-
-    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+
+    def join(self, lookup: Lookup, how: str = "inner") -> DataFrame:
+        """Broadcast a small ``lookup``; repeat a large one's rows for each salt of their key."""
+        if lookup.is_small:
+            return self._rows.join(F.broadcast(lookup.rows), self._on, how)
+        if self._heavy_keys is None:
+            return self._rows.join(lookup.rows.hint("merge"), self._on, how)
+        # A retried task has the same partition id, and copies of one row need not share theirs.
+        salted = self._with_salt(self._rows, F.pmod(F.spark_partition_id(), "_salts"))
+        repeated = self._with_salt(lookup.rows, F.expr("explode(sequence(0, _salts - 1))"))
+        return salted.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _heavy_keys(self) -> DataFrame | None:
+        """How many salts each heavy key needs, or ``None`` if no key is heavy.
+
+        Fewer than ``pieces`` keys can each exceed 1/``pieces`` of the rows, so the size of this
+        table depends on the number of shuffle partitions alone and it is safe to broadcast.
+        """
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        counts = self._rows.groupBy(self._key_hash()).count()
+        counts, seen = materialize_with(counts, rows=F.sum("count"))
+        piece_rows = max((seen["rows"] or 0) / pieces, 1)
+        salts = F.ceil(F.col("count") / piece_rows).cast("int").alias("_salts")
+        heavy = counts.select("_key_hash", salts).where("_salts > 1")
+        heavy, seen = materialize_with(heavy, keys=F.count("*"))
+        return heavy if seen["keys"] else None
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         return (
-            rows.select("*", self._key_hash)
-            .join(F.broadcast(self._fan_outs), "_key_hash", "left")
-            .withColumn("_salt", F.expr(salt))
-            .drop("_key_hash", "_fan_out")
+            rows.select("*", self._key_hash())
+            .join(F.broadcast(self._heavy_keys), "_key_hash", "left")
+            .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+            .withColumn("_salt", salt)
+            .drop("_key_hash", "_salts")
         )
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*map(quoted, self._on)).alias("_key_hash")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which any key may be heavy, to a ``lookup`` with few rows per key."""
-    return Lookup(lookup).join_to(rows, on, how)
+    return Lookup.of(lookup).join_to(rows, on, how)
 
 
 def union_by_name(batches: Iterable[DataFrame]) -> DataFrame:
@@ -92,12 +120,6 @@ def union_by_name(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session's shuffles start with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
@@ -109,7 +131,7 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         parts = (_bytes_sql(f"{value}.{quoted(part.name)}", part.dataType) for part in kind)
         return " + ".join(["16L", *parts])
-    if isinstance(kind, T.ArrayType | T.MapType):
+    if isinstance(kind, T.ArrayType | T.MapType | T.VariantType):
         return f"16L + 4L * coalesce(octet_length(to_json({value})), 0)"
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"

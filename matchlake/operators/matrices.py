@@ -10,26 +10,26 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A batch's array columns ``slots`` and ``values``, as one entry per element."""
+    """A batch's array columns ``slots`` and ``amounts``, as one entry per element."""
 
     count: int
     row: np.ndarray
     slot: np.ndarray
-    value: np.ndarray
+    amount: np.ndarray
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "SparseRows":
         """Read the two columns without making a Python object per element."""
         slots = batch["slots"]
         row = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
-        values = batch["values"].flatten().to_numpy().astype(float)
-        return cls(len(slots), row, slots.flatten().to_numpy(), values)
+        amounts = batch["amounts"].flatten().to_numpy().astype(float)
+        return cls(len(slots), row, slots.flatten().to_numpy(), amounts)
 
     def dense(self, width: int) -> np.ndarray:
         """The matrix of the slots below ``width``."""
         matrix = np.zeros((self.count, width))
         inside = self.slot < width
-        matrix[self.row[inside], self.slot[inside]] = self.value[inside]
+        matrix[self.row[inside], self.slot[inside]] = self.amount[inside]
         return matrix
 
 
@@ -38,7 +38,7 @@ def sum_over_batches(
 ) -> np.ndarray:
     """Add up ``term(batch)``, a vector of ``size`` numbers, over all batches of ``rows``.
 
-    Spark adds the tasks' sums cell by cell, so one vector is collected however many tasks there are.
+    Spark adds the tasks' sums cell by cell, so just one vector is collected.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """The row logic of SQL's MERGE: which source rows are new, and what an upsert leaves.
 
-Both sides are first reduced to the distinct values that the condition looks at. Only those meet
-in the join, so repeated keys never multiply, and the outcome is then looked up for each row.
+Both sides are first reduced to the distinct values that the condition looks at. Only those meet in
+the join, so repeated keys never multiply, and the outcome is then looked up for each row.
 """
 
 import re
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import quoted
 from matchlake.operators.joins import Lookup, lookup_join, union_by_name
 
-# The compared columns as one struct, in which nulls equal each other.
-_KEY = "_key"
+# Each side's compared columns as one struct, in which nulls equal each other.
+_SOURCE_KEY = "_source_key"
+_TARGET_KEY = "_target_key"
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class Match:
 
     ``equal`` names columns that are equal on both sides. ``near`` names an integer column whose
     values differ by at most ``within``. ``where`` is any SQL over the aliases ``source`` and
-    ``target``. A condition with neither an equality nor ``near`` makes Spark compare all distinct
-    values with each other, and suits small tables only.
+    ``target``. It must hold an equality if it stands alone, or else Spark has to compare every
+    distinct source value with every distinct target value.
     """
 
     equal: Sequence[str] = ()
@@ -35,7 +36,7 @@ class Match:
 
     def __post_init__(self):
         if isinstance(self.equal, str):
-            object.__setattr__(self, "equal", [self.equal])
+            raise TypeError("equal takes a list of column names")
         if not (self.equal or self.near or self.where):
             raise ValueError("A match needs at least one of equal, near and where")
         if self.within < 0:
@@ -56,7 +57,10 @@ Condition = Match | str
 
 
 class AmbiguousMergeError(Exception):
-    """Several source rows match one target row. ``conflicts`` lists those targets' keys."""
+    """Several source rows match one target row.
+
+    ``conflicts`` has the compared columns of those target rows and their number of ``source_rows``.
+    """
 
     def __init__(self, conflicts: DataFrame, count: int):
         super().__init__(f"{count} target keys are matched by more than one source row")
@@ -66,61 +70,78 @@ class AmbiguousMergeError(Exception):
 def new_rows(source: DataFrame, target: DataFrame, condition: Condition) -> DataFrame:
     """The source rows, repeats included, that match no target row."""
     match = _as_match(condition)
-    asked = Lookup(source.selectExpr(*match.columns_of(source)).distinct())
-    if match.equal:
-        target = asked.thin_out(target, match.equal)
-    found = _meet(asked.rows, target, match, "left_semi")
-    key = _key_of(source, match)
-    unmatched = lookup_join(source.select("*", key), found.select(key), [_KEY], "left_anti")
-    return unmatched.drop(_KEY)
+    compared = match.columns_of(source)
+    key = _key(compared, _SOURCE_KEY)
+    found = _meet(source.select(compared).distinct(), target, match, "left_semi").select(key)
+    return lookup_join(source.select("*", key), found, [_SOURCE_KEY], "left_anti").drop(_SOURCE_KEY)
 
 
 def upserted(source: DataFrame, target: DataFrame, condition: Condition) -> DataFrame:
     """The target after an upsert of ``source``.
 
     Matched rows take all of the source's values, nulls included, and keep the columns that the
-    source lacks. Unmatched source rows are added. Raises ``AmbiguousMergeError`` if several
-    source rows match one target row.
+    source lacks. Unmatched source rows are added. Raises ``AmbiguousMergeError`` if several source
+    rows match one target row, which is found out from the compared columns alone.
     """
     match = _as_match(condition)
-    updates = _updates(source, target, match)
-    matched = updates.join_to(target.select("*", _key_of(target, match)), [_KEY], "left")
-
-    offered = {name.lower(): name for name in source.columns}
-    columns = []
-    for name in target.columns:
-        value = quoted(name)
-        if offered.pop(name.lower(), None):
-            value = f"if(_update IS NULL, {value}, _update.{value})"
-        columns.append(f"{value} AS {quoted(name)}")
-    columns += [f"_update.{quoted(name)} AS {quoted(name)}" for name in offered.values()]
-    return union_by_name([matched.selectExpr(*columns), new_rows(source, target, match)])
-
-
-def _updates(source: DataFrame, target: DataFrame, match: Match) -> Lookup:
-    """The one source row for each matched target key."""
-    offers = source.groupBy(*match.columns_of(source)).agg(
-        F.expr("count(*) AS _source_rows"), F.expr("any_value(struct(*)) AS _update")
-    )
-    key = ", ".join(f"target.{name}" for name in match.columns_of(target))
-    updates = Lookup(
-        _meet(offers, target, match, "inner")
-        .groupBy(F.expr(f"struct({key}) AS {_KEY}"))
-        .agg(F.expr("sum(_source_rows) AS _source_rows"), F.expr("any_value(_update) AS _update")),
-        ambiguous="count_if(_source_rows > 1)",
+    source_key = _key(match.columns_of(source), _SOURCE_KEY)
+    target_key = _key(match.columns_of(target), _TARGET_KEY)
+
+    offers = source.select(source_key, F.struct("*").alias("_offer"))
+    pairs = _matched_keys(source, target, match)
+    changes = Lookup.of(pairs.join_to(offers, [_SOURCE_KEY], "left").select(_TARGET_KEY, "_offer"))
+    is_insert = F.col(_TARGET_KEY).isNull()
+
+    updates = changes.same_size(changes.rows.where(~is_insert))
+    matched = updates.join_to(target.select("*", target_key), [_TARGET_KEY], "left")
+    updated = matched.select(_updated_columns(source.columns, target.columns))
+    return union_by_name([updated, changes.rows.where(is_insert).select("_offer.*")])
+
+
+def _matched_keys(source: DataFrame, target: DataFrame, match: Match) -> Lookup:
+    """Each matched target key with the key of its one source row."""
+    compared = match.columns_of(source)
+    offered = source.groupBy(compared).agg(F.count("*").alias("_rows"))
+    is_ambiguous = F.col("_rows") > 1
+    pairs = Lookup.of(
+        _meet(offered, target, match, "inner")
+        .select(
+            _key([f"source.{name}" for name in compared], _SOURCE_KEY),
+            _key([f"target.{name}" for name in match.columns_of(target)], _TARGET_KEY),
+            "_rows",
+        )
+        .groupBy(_TARGET_KEY)
+        .agg(F.min(_SOURCE_KEY).alias(_SOURCE_KEY), F.sum("_rows").alias("_rows")),
+        ambiguous=F.count_if(is_ambiguous),
     )
-    if updates.measures["ambiguous"]:
-        conflicts = updates.rows.where("_source_rows > 1")
+    if pairs.measures["ambiguous"]:
+        conflicts = pairs.rows.where(is_ambiguous)
         raise AmbiguousMergeError(
-            conflicts.selectExpr(f"{_KEY}.*", "_source_rows AS source_rows"),
-            updates.measures["ambiguous"],
+            conflicts.selectExpr(f"{_TARGET_KEY}.*", "_rows AS source_rows"),
+            pairs.measures["ambiguous"],
         )
-    return updates
+    return pairs
+
+
+def _updated_columns(offered: Sequence[str], stored: Sequence[str]) -> list[Column]:
+    """The stored columns, then the new ones, each from the ``_offer`` if there is one."""
+    offer = F.col("_offer")
+    unused = {name.lower(): name for name in offered}
+    columns = []
+    for name in stored:
+        value = F.col(quoted(name))
+        if name.lower() in unused:
+            value = F.when(offer.isNull(), value).otherwise(offer[unused.pop(name.lower())])
+        columns.append(value.alias(name))
+    return columns + [offer[name].alias(name) for name in unused.values()]
 
 
 def _meet(source_values: DataFrame, target: DataFrame, match: Match, how: str) -> DataFrame:
     """Join distinct source values to the target's distinct values by the condition."""
     terms = [f"source.{name} = target.{name}" for name in map(quoted, match.equal)]
+    if match.equal:
+        asked = Lookup.of(source_values)
+        source_values, target = asked.rows, asked.thin_out(target, match.equal)
     if match.where:
         terms.append(f"({match.where})")
     if match.near:
@@ -132,7 +153,7 @@ def _meet(source_values: DataFrame, target: DataFrame, match: Match, how: str) -
             f"try_subtract(source.{quoted(match.near)}, target._greatest) <= {match.within}",
         ]
     else:
-        target_values = target.selectExpr(*match.columns_of(target)).distinct()
+        target_values = target.select(match.columns_of(target)).distinct()
     on = F.expr(" AND ".join(terms))
     return source_values.alias("source").join(target_values.alias("target"), on, how)
 
@@ -142,21 +163,22 @@ def _in_cells(
 ) -> tuple[DataFrame, DataFrame]:
     """Turn the range part of a condition into an equality on cells as wide as the range.
 
-    Values within reach of each other lie in the same or in adjacent cells. To tell whether any
-    value of a cell is within reach, its least and greatest are enough.
+    Values within reach of each other lie in the same or in adjacent cells, so each source value is
+    offered to three. To tell whether any value of a cell is within reach, its least and greatest
+    are enough, however many it holds.
     """
     near = quoted(match.near)
-    cell = F.expr(f"{near} div {max(match.within, 2)} AS _cell")
+    cell = F.expr(f"{near} div {max(match.within, 1)}")
     kept = map(quoted, match.equal) if only_existence else match.columns_of(target)
-    cells = target.groupBy(*kept, cell).agg(
+    cells = target.groupBy(*kept, cell.alias("_cell")).agg(
         F.min(near).alias("_least"), F.max(near).alias("_greatest")
     )
-    adjacent = F.expr("explode(sequence(_cell - 1, _cell + 1))")
-    return source_values.select("*", cell), cells.withColumn("_cell", adjacent)
+    adjacent = F.array(*(F.try_add(cell, F.lit(step)) for step in (-1, 0, 1)))
+    return source_values.withColumn("_cell", F.explode(adjacent)), cells
 
 
-def _key_of(rows: DataFrame, match: Match) -> Column:
-    return F.expr(f"struct({', '.join(match.columns_of(rows))}) AS {_KEY}")
+def _key(columns: Sequence[str], name: str) -> Column:
+    return F.struct(*columns).alias(name)
 
 
 def _as_match(condition: Condition) -> Match:

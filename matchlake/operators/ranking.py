@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName, quoted
@@ -22,12 +22,13 @@ def top_per_key(
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], by: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Each key's whole row with the greatest ``by`` columns, and on request its number of rows."""
-    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    latest = F.expr(f"max_by(struct({values}), struct({', '.join(map(quoted, by))})) AS _latest")
+    """Each key's whole row with the greatest ``by`` columns, and ``aggregates`` over all its rows."""
+    values = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
+    latest = rows.groupBy(*map(quoted, keys)).agg(
+        F.max_by(values, F.struct(*map(quoted, by))).alias("_latest"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
     columns = [quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns]
-    if count_as:
-        columns.append(f"_rows AS {quoted(count_as)}")
-    return rows.groupBy(*keys).agg(latest, F.expr("count(*) AS _rows")).selectExpr(*columns)
+    return latest.selectExpr(*columns, *aggregates)

@@ -4,6 +4,7 @@ Newton's method reaches the optimum to machine precision in about six passes, wh
 methods need dozens to come near it. On a large table the passes are the whole cost.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,10 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.arithmetic import logistic
+from matchlake.functions.arithmetic import logistic, weighted_sum
+from matchlake.functions.columns import ColumnOrName, as_column
 from matchlake.operators.matrices import SparseRows, sum_over_batches
 from matchlake.sources.workspace import materialize_with
 
+logger = logging.getLogger(__name__)
+
 # Slots from this one on get only their own curvature, which bounds the size of the Hessian. The
 # optimum is the same, but takes more steps, so put the most common features first.
 DENSE_SLOTS = 512
@@ -31,16 +35,17 @@ def fit_weights(examples: DataFrame, penalties: Sequence[float]) -> np.ndarray:
     """The weights that minimise the summed log loss plus ``sum(penalties * weights ** 2)``.
 
     ``examples``, which is read once per step, has the features as arrays of distinct ``slots`` and
-    their ``values``, and says how many ``successes`` they had in how many ``trials``.
+    their ``amounts``, and says how many ``successes`` they had in how many ``trials``.
     """
     penalties = np.asarray(penalties, dtype=float)
     width = len(penalties)
     dense = min(width, DENSE_SLOTS)
+    ends = np.cumsum([1, width, width, dense**2])
     weights, step, best_loss = np.zeros(width), np.zeros(width), np.inf
     for _ in range(_MAX_STEPS):
         trial = weights + step
-        sums = sum_over_batches(examples, partial(_derivatives, trial, dense), 1 + 2 * width + dense**2)
-        (loss,), slope, curvature, hessian = np.split(sums, [1, 1 + width, 1 + 2 * width])
+        sums = sum_over_batches(examples, partial(_derivatives, trial, dense), ends[-1])
+        (loss,), slope, curvature, hessian = np.split(sums, ends[:-1])
         loss += penalties @ trial**2
         if loss > best_loss * (1 + _LOSS_NOISE):
             step /= 2
@@ -50,43 +55,43 @@ def fit_weights(examples: DataFrame, penalties: Sequence[float]) -> np.ndarray:
         step = _newton_step(slope, curvature + 2 * penalties, hessian.reshape(dense, dense))
         if -slope @ step < _LEAST_GAIN:
             return weights + step
+    logger.warning("The fit had not settled after %d steps", _MAX_STEPS)
     return weights
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], successes: str, trials: str = "1", penalty: float = 1.0
+    examples: DataFrame,
+    features: Sequence[ColumnOrName],
+    successes: ColumnOrName,
+    trials: ColumnOrName,
+    penalty: float,
 ) -> Column:
     """Fit a model with an intercept and return its probability as an expression over ``features``.
 
-    All three are SQL over ``examples``. ``penalty`` weighs the squared weights, but not the
-    intercept. The expression is null if the examples lack successes or failures.
+    ``penalty`` weighs the squared weights, but not the intercept. The expression is null if the
+    examples lack successes or failures.
     """
-    terms = ["1D", *(f"double({feature})" for feature in features)]
+    terms = [F.lit(1.0), *(as_column(feature).cast("double") for feature in features)]
     stored, seen = materialize_with(
-        examples.selectExpr(
-            f"array({', '.join(terms)}) AS `values`",
-            f"double({successes}) AS successes",
-            f"double({trials}) AS trials",
+        examples.select(
+            F.array(*terms).alias("amounts"),
+            as_column(successes).cast("double").alias("successes"),
+            as_column(trials).cast("double").alias("trials"),
         ),
-        is_mixed="sum(successes) > 0 AND sum(successes) < sum(trials)",
+        is_mixed=F.expr("sum(successes) > 0 AND sum(successes) < sum(trials)"),
     )
     if not seen["is_mixed"]:
         return F.lit(None).cast("double")
-    with_slots = stored.withColumn("slots", F.expr(f"sequence(0, {len(features)})"))
+    with_slots = stored.withColumn("slots", F.lit(list(range(len(terms)))))
     weights = fit_weights(with_slots, [0, *(penalty for _ in features)])
-    return logistic(F.expr(weighted_sum(weights, terms)))
-
-
-def weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> str:
-    """SQL for the sum of each weight, to full precision, times its SQL term."""
-    return " + ".join(f"({float(weight)!r}D * ({term}))" for weight, term in zip(weights, terms))
+    return logistic(weighted_sum(weights, terms))
 
 
 def _derivatives(weights: np.ndarray, dense: int, batch: pa.RecordBatch) -> np.ndarray:
     """A batch's loss, gradient, Hessian diagonal and dense Hessian block, end to end."""
     rows = SparseRows.of(batch)
     successes, trials = batch["successes"].to_numpy(), batch["trials"].to_numpy()
-    log_odds = np.bincount(rows.row, rows.value * weights[rows.slot], rows.count)
+    log_odds = np.bincount(rows.row, rows.amount * weights[rows.slot], rows.count)
     loss_if_failed, loss_if_succeeded = np.logaddexp(0, log_odds), np.logaddexp(0, -log_odds)
     surplus = trials * np.exp(-loss_if_succeeded) - successes
     variance = trials * np.exp(-loss_if_succeeded - loss_if_failed)
@@ -94,8 +99,8 @@ def _derivatives(weights: np.ndarray, dense: int, batch: pa.RecordBatch) -> np.n
     return np.concatenate(
         [
             [successes @ loss_if_succeeded + (trials - successes) @ loss_if_failed],
-            np.bincount(rows.slot, rows.value * surplus[rows.row], len(weights)),
-            np.bincount(rows.slot, rows.value**2 * variance[rows.row], len(weights)),
+            np.bincount(rows.slot, rows.amount * surplus[rows.row], len(weights)),
+            np.bincount(rows.slot, rows.amount**2 * variance[rows.row], len(weights)),
             ((block.T * variance) @ block).ravel(),
         ]
     )

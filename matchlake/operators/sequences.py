@@ -1,10 +1,11 @@
-"""Running totals, look-backs and runs over each key's ordered rows, however many a key has.
+"""Running totals and look-backs over each key's ordered rows, however many rows a key has.
 
-A window partitioned by the key sends all of a key's rows through one task. Here the rows are
-range-partitioned by key and order into blocks of about equal size, so a heavy key spans many
-blocks. Windows work within a block, and only small summaries cross from one block to the next.
+A window partitioned by the key sends all of a key's rows through one task. Here the rows are sorted
+by key and order and cut into blocks of about equal size, so a heavy key spans many blocks. Windows
+work within a block, and only small summaries cross from one block to the next.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName
+from matchlake.operators.joins import PIECES_PER_PARTITION
 from matchlake.operators.ranking import top_per_key
-from matchlake.sources.workspace import materialize
+from matchlake.sources.workspace import materialize_with, shuffle_partitions
 
 _BLOCK = "_block"
 _PLACE = "_place"
@@ -27,28 +29,17 @@ class Sequences:
     _keys: tuple[str, ...]
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[ColumnOrName],
-        keep: Sequence[str] | None = None,
-    ) -> "Sequences":
-        """Put each key's rows in ``order``, keeping the keys and the columns ``keep``.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "Sequences":
+        """Put each key's rows in ``order``; without keys, all rows form one sequence.
 
-        Ties are ordered by a hash of the whole row, which lets even them be split among blocks.
-        The blocks are stored, because their bounds come from a sample and would differ if they
-        were computed again.
+        The sorted rows are stored, because a sort takes its partition bounds from a sample, and
+        the blocks would differ if it ran again.
         """
-        columns = rows.columns if keep is None else [*keys, *keep]
-        ordering = [*keys, *order, "_tie"]
-        blocks = (
-            rows.select(*columns, F.expr("xxhash64(*) AS _tie"))
-            .repartitionByRange(*ordering)
-            .sortWithinPartitions(*ordering)
-            .withColumns({_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-        )
-        return cls(materialize(blocks.drop("_tie")), tuple(keys))
+        in_order = rows.orderBy(*keys, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+        stored, seen = materialize_with(in_order, rows=F.count("*"))
+        blocks = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        block_rows = max(math.ceil(seen["rows"] / blocks), 1)
+        return cls(stored.withColumn(_BLOCK, F.expr(f"{_PLACE} div {block_rows}")), tuple(keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -60,13 +51,17 @@ class Sequences:
         return self.running_sums(**{name: F.lit(1)})
 
     def running_sums(self, **terms: ColumnOrName) -> "Sequences":
-        """Add the sum of each term, which must not be null, over the rows up to and with this one."""
+        """Add the sum of each term, which must not be null, up to and including this row."""
         return self._running(terms, F.sum, lambda own, carried: own + F.zeroifnull(carried), 0)
 
     def greatest_before(self, **terms: ColumnOrName) -> "Sequences":
         """Add the greatest value of each term over the rows before this one."""
         return self._running(terms, F.max, F.greatest, -1)
 
+    def least_before(self, **terms: ColumnOrName) -> "Sequences":
+        """Add the least value of each term over the rows before this one."""
+        return self._running(terms, F.min, F.least, -1)
+
     def looking_back(self, reach: int, **columns: Callable[[WindowSpec], Column]) -> "Sequences":
         """Add window columns, such as lags or moving sums, that look at most ``reach`` rows back.
 
@@ -89,15 +84,6 @@ class Sequences:
         )
         return replace(self, _blocks=blocks)
 
-    def numbered_runs(self, name: str, alike: Sequence[str]) -> "Sequences":
-        """Add the number, from 1, of each row's run: a stretch of rows equal in ``alike``."""
-        value = F.struct(*alike)
-        marked = self.looking_back(
-            1, _opens_run=lambda window: ~value.eqNullSafe(F.lag(value).over(window))
-        )
-        numbered = marked.running_sums(**{name: F.col("_opens_run").cast("int")})
-        return replace(self, _blocks=numbered._blocks.drop("_opens_run"))
-
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, _BLOCK).orderBy(_PLACE)
 
@@ -108,13 +94,15 @@ class Sequences:
         combine: Callable[[Column, Column], Column],
         last_row: int,
     ) -> "Sequences":
+        """``aggregate`` each term within its block, and ``combine`` that with earlier blocks'."""
         piece = [*self._keys, _BLOCK]
         start = Window.unboundedPreceding
         so_far = self._within_block().rowsBetween(start, last_row)
         earlier_blocks = Window.partitionBy(*self._keys).orderBy(_BLOCK).rowsBetween(start, -1)
 
+        # Only a block's first key can have begun earlier. So there is at most one carry per block,
+        # and the number of blocks depends on the number of shuffle partitions alone.
         carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in terms))
-        # Only a block's first key can have begun earlier, so this has at most one row per block.
         carries = (
             self._blocks.groupBy(*piece)
             .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
@@ -123,15 +111,6 @@ class Sequences:
             .select(*piece, "_carried")
         )
         own = {name: aggregate(term).over(so_far) for name, term in terms.items()}
-        whole = {name: combine(F.col(name), F.col(f"_carried.{name}")) for name in terms}
+        whole = {name: combine(F.col(name), F.col("_carried")[name]) for name in terms}
         blocks = self._blocks.withColumns(own).join(F.broadcast(carries), piece, "left")
         return replace(self, _blocks=blocks.withColumns(whole).drop("_carried"))
-
-
-def with_next(
-    rows: DataFrame, keys: Sequence[str], number: str, value: str, name: str
-) -> DataFrame:
-    """Add, as ``name``, the ``value`` of the key's row whose ``number`` is one higher."""
-    rows = materialize(rows)
-    following = rows.selectExpr(*keys, f"{number} - 1 AS {number}", f"{value} AS {name}")
-    return rows.join(following, [*keys, number], "left")

@@ -1,32 +1,34 @@
 """Extracting a roster from the web service: accounts, then match lists, then matches."""
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.bronze.accounts import requested_handles, resolved_profiles
+from matchlake.bronze.calls import all_calls
 from matchlake.bronze.ingest import wanted_matches
 from matchlake.bronze.responses import NEWEST, REQUEST_KEYS, SHAPES, screened
-from matchlake.functions.urls import Service
-from matchlake.operators.joins import union_by_name
+from matchlake.functions.urls import DEFAULT_SERVICE, Service
 from matchlake.operators.ranking import latest_per_key
+from matchlake.schemas import INT, STRING, extended
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Table
 from matchlake.sources.web import NOT_FOUND
-from matchlake.sources.workspace import materialize_with
+from matchlake.sources.workspace import materialize, materialize_with, work_folder
+
+logger = logging.getLogger(__name__)
 
 _LOG_SCHEMAS = {
     "account": schemas.ACCOUNT_RESPONSES,
     "matchlist": schemas.MATCHLIST_RESPONSES,
     "match": schemas.MATCH_RESPONSES,
 }
-_CALL_DETAILS = schemas.struct_of(url=schemas.STRING, tries=schemas.INT, error=schemas.STRING)
 
 # Asking again would bring nothing new.
 _IS_SETTLED = f"error IS NULL OR status <=> {NOT_FOUND}"
@@ -38,13 +40,14 @@ class Extraction:
 
     ``fetch`` is normally the method of a ``Client``, which holds the token and the quota. The logs
     are the only state: running the extraction again, with a new token if need be, asks for exactly
-    what they do not settle yet.
+    what they do not settle yet. Answers are stored after about every ``calls_per_write`` calls, so
+    a stop wastes no more of the quota than that.
     """
 
     lake: Lake
     name: str
     fetch: Callable[[DataFrame], DataFrame]
-    service: Service = Service()
+    service: Service = DEFAULT_SERVICE
     calls_per_write: int = 50_000
 
     def run(self, roster: DataFrame) -> bool:
@@ -54,7 +57,7 @@ class Extraction:
         """
         if not self._ask("account", requested_handles(roster)):
             return False
-        players = resolved_profiles(roster, self._log("account").read())
+        players = materialize(resolved_profiles(roster, self._log("account").read()))
         if not self._ask("matchlist", players):
             return False
         return self._ask("match", wanted_matches(players, self._log("matchlist").read()))
@@ -65,31 +68,41 @@ class Extraction:
 
     def requests(self) -> DataFrame:
         """The latest outcome of every request made, and whether it ``is_settled``."""
-        calls = union_by_name(
-            log.select(F.lit(endpoint).alias("endpoint"), "url", "tries", "status", "error", *NEWEST)
-            for endpoint, log in self.logs().by_endpoint().items()
-        )
+        calls = all_calls(self.logs(), "url", "tries", "status", "error", *NEWEST)
         latest = latest_per_key(calls, ["endpoint", "url"], NEWEST).drop(*NEWEST)
         return latest.withColumn("is_settled", F.expr(_IS_SETTLED))
 
     def _log(self, endpoint: str) -> Table:
-        schema = StructType([*_LOG_SCHEMAS[endpoint], *_CALL_DETAILS])
+        schema = extended(_LOG_SCHEMAS[endpoint], url=STRING, tries=INT, error=STRING)
         return self.lake.table(f"extractions/{self.name}/{endpoint}_responses", schema)
 
     def _ask(self, endpoint: str, wanted: DataFrame) -> bool:
-        """Make the unsettled requests in portions, storing each, so that a stop wastes few calls."""
+        """Make the unsettled requests; false if the client left some of them unasked."""
         log, keys = self._log(endpoint), list(REQUEST_KEYS[endpoint])
-        settled = log.read().where(_IS_SETTLED)
-        unsettled = wanted.select(*keys).distinct().join(settled, keys, "left_anti")
-        requests, seen = materialize_with(
-            unsettled.withColumn("url", self.service.url(endpoint)), count="count(*)"
-        )
-        portions = math.ceil(seen["count"] / self.calls_per_write)
-        for number in range(portions):
-            portion = requests.where(F.pmod(F.xxhash64("url"), F.lit(portions)) == number)
-            answers = screened(self.fetch(portion), SHAPES[endpoint]).withColumns(
+        requests = wanted.select(*keys).distinct()
+        if log.exists():
+            requests = requests.join(log.read().where(_IS_SETTLED), keys, "left_anti")
+        for portion, size in self._portions(requests):
+            answers = self.fetch(portion.withColumn("url", self.service.url(endpoint)))
+            judged = screened(answers, SHAPES[endpoint]).withColumns(
                 {"response_id": F.xxhash64("url", "fetched_at"), "error": F.col("reason")}
             )
-            if log.append(answers.select(*log.schema.names)).rows_added < portion.count():
+            if log.append(judged.select(*log.schema.names)).rows_added < size:
+                logger.warning("Extraction %s stopped among the %s requests", self.name, endpoint)
                 return False
         return True
+
+    def _portions(self, requests: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+        """The requests in parts of about ``calls_per_write``, each with its size."""
+        requests, seen = materialize_with(requests, count=F.count("*"))
+        portions = math.ceil(seen["count"] / self.calls_per_write)
+        if portions == 1:
+            yield requests, seen["count"]
+        elif portions:
+            queue = Table(self.lake.spark, work_folder(self.lake.spark, "requests"))
+            number = F.pmod(F.xxhash64(*requests.columns), F.lit(portions))
+            queue.write(requests.withColumn("portion", number), partition_by="portion")
+            queued = queue.read()
+            for number in range(portions):
+                portion = queued.where(F.col("portion") == number).drop("portion")
+                yield portion, portion.count()

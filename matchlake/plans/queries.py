@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from matchlake.bronze.accounts import resolved_profiles
 from matchlake.bronze.match_lists import PLAYER_MATCH
 from matchlake.bronze.matches import seats
-from matchlake.bronze.upkeep import describe_conflicts
+from matchlake.bronze.upkeep import describe_conflicts, fetched_before, fetched_since
+from matchlake.functions.clock import wall_time
 from matchlake.operators.joins import union_by_name
 from matchlake.operators.merging import AmbiguousMergeError, Condition, Match, new_rows
-from matchlake.plans.refresh import adopt, refresh
-from matchlake.silver.loading import fetched_before, fetched_since
+from matchlake.plans.refresh import refresh, start_lake
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import insert_new, upsert
@@ -31,7 +32,7 @@ SAME_GAME_BY_TIME = Match(equal=["puuid", "championName"], near="gameCreation",
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from typed handles to each player's figures, through bronze, silver and gold."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "full_refresh")
-    adopt(lake, inputs.bronze, inputs.profiles)
+    start_lake(lake, inputs.files_of("bronze_matches"), inputs.files_of("stored_profiles"))
     return refresh(lake, inputs.roster, inputs.logs).players
 
 
@@ -45,7 +46,7 @@ def write_modes(
     bronze = Inputs(spark, data_dir).bronze
     old, new = fetched_before(bronze, stored_until), fetched_since(bronze, stored_until)
     lake = Lake(spark, work_folder(spark, "write_modes"), options=options)
-    is_old = F.col("fetched_at") < F.lit(stored_until).cast("timestamp_ntz")
+    is_old = F.col("fetched_at") < wall_time(stored_until)
 
     def outcome(mode: str, target_state: str) -> DataFrame:
         table, refused = lake.table(f"{mode}_{target_state}"), False
@@ -63,8 +64,8 @@ def write_modes(
             F.count_if(~is_old).alias("new_rows"),
         )
 
-    cases = [partial(outcome, mode, state) for mode in WRITE_MODES for state in ("missing", "present")]
-    return union_by_name(side_by_side(spark, *cases))
+    cases = product(WRITE_MODES, ["missing", "present"])
+    return union_by_name(side_by_side(spark, *(partial(outcome, *case) for case in cases)))
 
 
 def merge_insert_only(
@@ -82,31 +83,40 @@ def merge_insert_only(
     )
 
 
-def merge_upsert(spark: SparkSession, data_dir: str, condition: Condition = SAME_PLAYER) -> DataFrame:
+def merge_upsert(
+    spark: SparkSession, data_dir: str, condition: Condition = SAME_PLAYER
+) -> DataFrame:
     """Bring stored profiles up to date and add new players, without dropping anyone."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "merge_upsert")
-    lake.profiles.write(inputs.profiles)
-    upsert(lake.profiles, resolved_profiles(inputs.roster, inputs.account_responses), condition)
+    _, fresh = side_by_side(
+        spark,
+        lambda: lake.profiles.adopt(inputs.files_of("stored_profiles")),
+        lambda: materialize(resolved_profiles(inputs.roster, inputs.account_responses)),
+    )
+    upsert(lake.profiles, fresh, condition)
     return lake.profiles.read()
 
 
-def upsert_conflicts(spark: SparkSession, data_dir: str, stored_until: str = STORED_UNTIL) -> DataFrame:
+def upsert_conflicts(
+    spark: SparkSession, data_dir: str, stored_until: str = STORED_UNTIL
+) -> DataFrame:
     """Try to upsert refetched games into bronze, and list the keys for which that is refused."""
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "upsert_conflicts")
     lake.bronze.write(fetched_before(bronze, stored_until))
     stored, refetched = lake.bronze.read(), fetched_since(bronze, stored_until)
     try:
         upsert(lake.bronze, refetched, SAME_MATCH)
-        conflicts = refetched.selectExpr(*PLAYER_MATCH, "0L AS source_rows").where(F.lit(False))
     except AmbiguousMergeError as refusal:
         conflicts = refusal.conflicts
+    else:
+        conflicts = refetched.selectExpr(*PLAYER_MATCH, "0L AS source_rows").where("false")
     return describe_conflicts(conflicts, refetched, stored)
 
 
 def new_rows_anti_join(
     spark: SparkSession, data_dir: str, condition: Condition = SAME_GAME_BY_TIME
 ) -> DataFrame:
-    """Find fetched participants that bronze lacks, going by start time where ids cannot be trusted."""
+    """Find fetched participants that bronze lacks, going by start time instead of match ids."""
     inputs = Inputs(spark, data_dir)
     fetched = materialize(seats(inputs.match_responses, ["puuid", "championName"]))
     unknown = new_rows(fetched, inputs.bronze, condition)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from matchlake.bronze.ingest import IngestReport, ingest
 from matchlake.gold.report import analyse
-from matchlake.silver.cleaning import Rules
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules
 from matchlake.silver.loading import catch_up, rows_added
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load
-from matchlake.sources.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -23,18 +22,18 @@ class RefreshReport:
     players: DataFrame
 
 
-def adopt(lake: Lake, bronze: DataFrame, profiles: DataFrame, rules: Rules = Rules()) -> Load:
-    """Start a lake from existing bronze rows and profiles. A lake that has them is left as it is."""
-    side_by_side(
-        lake.spark,
-        lambda: lake.bronze.write(bronze, "ignore"),
-        lambda: lake.profiles.write(profiles, "ignore"),
-    )
+def start_lake(
+    lake: Lake, bronze_files: str, profile_files: str | None = None, rules: Rules = DEFAULT_RULES
+) -> Load:
+    """Start a new lake from existing bronze and profile files, in place, and build its silver."""
+    if profile_files:
+        lake.profiles.adopt(profile_files)
+    lake.bronze.adopt(bronze_files)
     return catch_up(lake, rules)
 
 
 def refresh(
-    lake: Lake, roster: DataFrame, logs: ResponseLogs, rules: Rules = Rules()
+    lake: Lake, roster: DataFrame, logs: ResponseLogs, rules: Rules = DEFAULT_RULES
 ) -> RefreshReport:
     """Take the roster's newest matches through all three layers.
 

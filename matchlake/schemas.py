@@ -33,6 +33,11 @@ def struct_of(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with more fields at its end."""
+    return T.StructType([*schema, *struct_of(**fields)])
+
+
 def _response_log(*keys: str) -> T.StructType:
     return struct_of(
         response_id=LONG,
@@ -108,5 +113,21 @@ SILVER = struct_of(
     gameCreation=LONG,
 )
 
+# Ranked bronze rows that silver cannot take, and the names of the counters that are to blame.
+BAD_COUNTERS = extended(
+    T.StructType([column for column in BRONZE if column.name not in NESTED_FIELDS]),
+    bad_counters=STRING,
+)
+
+UNUSABLE_RESPONSES = struct_of(
+    endpoint=STRING,
+    response_id=LONG,
+    asked_for=STRING,
+    fetched_at=TIMESTAMP,
+    status=INT,
+    reason=STRING,
+    body=STRING,
+)
+
 FIGURES = ("win_rate", "win_rate_delta", "kda", "kda_delta", "vision", "vision_delta")
 PLAYER_KPIS = struct_of(puuid=STRING, games=LONG, **dict.fromkeys(FIGURES, DOUBLE))

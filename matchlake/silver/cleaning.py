@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.arithmetic import match_kda
 from matchlake.functions.clock import LOCAL_ZONE, local_time
-from matchlake.schemas import COUNTERS, ITEM_SLOTS, SILVER
+from matchlake.schemas import COUNTERS, ITEM_SLOTS, NESTED_FIELDS, SILVER
 
 # The smallest types that hold ordinary values of each counter, for compact exports.
 NARROW_TYPES = {
@@ -33,12 +33,15 @@ class Rules:
     zone: str = LOCAL_ZONE
 
 
-def is_ranked(rules: Rules = Rules()) -> Column:
+DEFAULT_RULES = Rules()
+
+
+def is_ranked(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the game was played in a ranked queue; null if the queue is unknown."""
     return F.col("queueId").isin(*rules.ranked_queues)
 
 
-def has_usable_lane(rules: Rules = Rules()) -> Column:
+def has_usable_lane(rules: Rules = DEFAULT_RULES) -> Column:
     """False only for the placeholders. A bare ``NOT IN`` would also drop null lanes."""
     lane = F.col("lane")
     return lane.isNull() | ~lane.isin(*rules.junk_lanes)
@@ -46,25 +49,25 @@ def has_usable_lane(rules: Rules = Rules()) -> Column:
 
 def has_good_counters() -> Column:
     """Whether every counter is present and fits a 32-bit integer; never null."""
-    listed = ", ".join(COUNTERS)
-    # A bitwise OR is null if any operand is, and cannot overflow.
-    return F.expr(
-        f"({' | '.join(COUNTERS)}) IS NOT NULL"
-        f" AND least({listed}) >= {-(2**31)} AND greatest({listed}) < {2**31}"
-    )
+    return F.expr(" AND ".join(map(_is_good_sql, COUNTERS)))
 
 
-def ranked_rows(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The bronze rows that silver is about: ranked, and without a placeholder lane."""
-    return bronze.where(is_ranked(rules) & has_usable_lane(rules))
+def ranked_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The bronze rows that silver is about: ranked, and without a placeholder lane.
 
+    The nested values, which make up most of bronze's bytes, are left unread.
+    """
+    return bronze.where(is_ranked(rules) & has_usable_lane(rules)).drop(*NESTED_FIELDS)
 
-def bad_counter_rows(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The ranked rows that silver cannot take because of their counters, with all their columns."""
-    return ranked_rows(bronze, rules).where(~has_good_counters())
 
+def bad_counter_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ranked rows that silver cannot take, with the names of their ``bad_counters``."""
+    names = (F.expr(f"if({_is_good_sql(counter)}, NULL, '{counter}')") for counter in COUNTERS)
+    rejected = ranked_rows(bronze, rules).where(~has_good_counters())
+    return rejected.withColumn("bad_counters", F.concat_ws(",", *names))
 
-def typed_games(bronze: DataFrame, rules: Rules = Rules(), *also: str) -> DataFrame:
+
+def typed_games(bronze: DataFrame, rules: Rules = DEFAULT_RULES, *also: str) -> DataFrame:
     """The columns that silver copies, in its types, for each row that it accepts; repeats stay."""
     return (
         ranked_rows(bronze, rules)
@@ -81,7 +84,7 @@ def typed_games(bronze: DataFrame, rules: Rules = Rules(), *also: str) -> DataFr
     )
 
 
-def with_silver_columns(games: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def with_silver_columns(games: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add local time and KDA to ``typed_games`` and put the columns in silver's order."""
     derived = {
         "fecha_local": local_time("gameCreation", rules.zone),
@@ -90,7 +93,7 @@ def with_silver_columns(games: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return games.withColumns(derived).selectExpr(*SILVER.names)
 
 
-def clean(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def clean(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct silver rows of ``bronze``.
 
     The one shuffle is keyed by the whole row, so a busy player is spread over all partitions.
@@ -99,7 +102,7 @@ def clean(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return with_silver_columns(typed_games(bronze, rules).distinct(), rules)
 
 
-def cleaning_funnel(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def cleaning_funnel(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per fetch day, how many bronze rows each rule dropped and how many reached silver."""
     verdict = (
         F.when(~has_usable_lane(rules), "junk_lane")
@@ -107,14 +110,14 @@ def cleaning_funnel(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .when(~has_good_counters(), "bad_counter")
         .otherwise("clean")
     )
-    classes = ("junk_lane", "unranked", "bad_counter", "clean")
+    reasons = ("junk_lane", "unranked", "bad_counter")
     dated = bronze.withColumn("fetch_date", F.col("fetched_at").cast("date"))
     days = (
         dated.withColumn("verdict", verdict)
         .groupBy("fetch_date")
         .agg(
             F.count("*").alias("bronze_rows"),
-            *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in classes),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in (*reasons, "clean")),
         )
     )
     games = typed_games(dated, rules, "fetch_date")
@@ -127,5 +130,9 @@ def cleaning_funnel(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return (
         days.join(first_seen, "fetch_date", "left")
         .fillna({"kept": 0})
-        .selectExpr("fetch_date", "bronze_rows", *classes[:-1], "clean - kept AS repeated", "kept")
+        .selectExpr("fetch_date", "bronze_rows", *reasons, "clean - kept AS repeated", "kept")
     )
+
+
+def _is_good_sql(counter: str) -> str:
+    return f"({counter} IS NOT NULL AND {counter} >= {-(2**31)} AND {counter} < {2**31})"

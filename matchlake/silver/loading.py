@@ -4,71 +4,77 @@ Each load is one atomic append, and its marks are read from the stored table. A
 therefore simply be run again.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import local_time
 from matchlake.operators.joins import lookup_join
-from matchlake.operators.merging import Match, new_rows
-from matchlake.silver.cleaning import Rules, bad_counter_rows, clean, ranked_rows
+from matchlake.silver.cleaning import (
+    DEFAULT_RULES,
+    Rules,
+    bad_counter_rows,
+    typed_games,
+    with_silver_columns,
+)
 from matchlake.sources.lake import Lake
-from matchlake.sources.table import Load, Table
+from matchlake.sources.table import Load, Progress, Table
 from matchlake.sources.workspace import side_by_side
 
-Progress = Mapping[str, int] | None
-
 _IS_PENDING = "high_water IS NULL OR gameCreation > high_water"
 
 
-def rebuild(lake: Lake, bronze: DataFrame, rules: Rules = Rules()) -> Load:
-    """Replace silver by the cleaning of all of ``bronze``, and quarantine rows with bad counters."""
+def rebuild(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
+    """Replace silver by all the games of ``bronze``, and quarantine the rows with bad counters."""
     built, _ = side_by_side(
         lake.spark,
-        lambda: lake.silver.rewrite(_in_storage_order(clean(bronze, rules))),
+        lambda: lake.silver.rewrite(_as_stored(typed_games(bronze, rules).distinct(), rules)),
         lambda: lake.bad_counters.write(bad_counter_rows(bronze, rules)),
     )
     return built
 
 
-def load(lake: Lake, bronze: DataFrame, rules: Rules = Rules(), progress: Progress = None) -> Load:
+def load(
+    lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES, progress: Progress | None = None
+) -> Load:
     """Append the games of ``bronze`` that are newer than their player's newest stored game.
 
     The result reports silver's old and new row counts. Late games wait for a ``backfill``.
+
+    Rows that an earlier load has seen may be left out of ``bronze``. That changes nothing, because
+    each of the clean ones is by now at or below its player's mark.
     """
 
     def new_games() -> DataFrame:
-        state = lake.silver.state()
-        rows = ranked_rows(bronze, rules)
-        if state.rows:
-            rows = pending_rows(rows, lake.silver.read(state=state))
-        return _in_storage_order(clean(rows, rules))
+        games, stored = typed_games(bronze, rules), lake.silver.state()
+        return pending_rows(games, lake.silver.read(state=stored)) if stored.rows else games
 
-    # The quarantine is written first: once silver notes the progress, these rows are not read again.
+    # The quarantine comes first: once silver notes the progress, these rows are not read again.
     games, _ = side_by_side(
-        lake.spark, new_games, lambda: _quarantine(bad_counter_rows(bronze, rules), lake.bad_counters)
+        lake.spark,
+        new_games,
+        lambda: _quarantine(bad_counter_rows(bronze, rules), lake.bad_counters),
     )
-    return lake.silver.append(games, progress)
+    return lake.silver.append(_as_stored(games.distinct(), rules), progress)
 
 
-def catch_up(lake: Lake, rules: Rules = Rules()) -> Load:
-    """Run one ``load`` over the lake's bronze table.
-
-    Bronze loads that an earlier run has seen are not scanned again. That changes no result,
-    because each of their clean rows is by now at or below its player's mark.
-    """
+def catch_up(lake: Lake, rules: Rules = DEFAULT_RULES) -> Load:
+    """Run one ``load`` over the lake's bronze table, reading only what no earlier run has read."""
     bronze = lake.bronze.state()
     seen = lake.silver.state().progress.get("bronze", 0)
     unseen = lake.bronze.read(after_load=seen, state=bronze)
     return load(lake, unseen, rules, progress={"bronze": bronze.last_load})
 
 
-def backfill(lake: Lake, bronze: DataFrame, rules: Rules = Rules()) -> Load:
-    """Append the games that silver lacks altogether, however old. Stored games are not corrected."""
-    same_game = Match(equal=["puuid", "gameCreation"])
-    missing = new_rows(ranked_rows(bronze, rules), lake.silver.read(), same_game)
-    return lake.silver.append(_in_storage_order(clean(missing, rules)))
+def backfill(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
+    """Append the games that silver lacks altogether, however old; correct none that it has.
+
+    The two tables are compared by their keys alone, so only the few missing games move in full.
+    """
+    key = ["puuid", "gameCreation"]
+    games, stored = typed_games(bronze, rules), lake.silver.read().select(*key).distinct()
+    missing = games.select(*key).distinct().join(stored, key, "left_anti")
+    recovered = lookup_join(games, missing, key, "left_semi")
+    return lake.silver.append(_as_stored(recovered.distinct(), rules))
 
 
 def cluster_by_player(silver: Table) -> Load:
@@ -76,29 +82,16 @@ def cluster_by_player(silver: Table) -> Load:
 
     The ranges include the start time, so a very busy player fills several files of usual size.
     """
-    ranges = silver.read().repartitionByRange("puuid", "gameCreation", F.expr("xxhash64(*)"))
-    return silver.rewrite(_in_storage_order(ranges))
+    return silver.rewrite(silver.read().orderBy("puuid", F.desc("gameCreation"), "goldEarned"))
 
 
 def player_games(silver: Table, *puuids: str) -> DataFrame:
-    """Some players' stored games. Files are sorted by player, so the scan skips the others'."""
+    """Some players' stored games. Files are sorted by player, so the scan skips most others'."""
     return silver.read().where(F.col("puuid").isin(*puuids))
 
 
-def fetched_before(bronze: DataFrame, cut: str | None) -> DataFrame:
-    """Bronze as it stood at a UTC date or time; all of it for ``None``."""
-    if cut is None:
-        return bronze
-    return bronze.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
-
-
-def fetched_since(bronze: DataFrame, cut: str) -> DataFrame:
-    """The rows that ``fetched_before`` leaves out."""
-    return bronze.where(F.col("fetched_at") >= F.lit(cut).cast("timestamp_ntz"))
-
-
 def high_water_marks(silver: DataFrame) -> DataFrame:
-    """Each player's newest stored ``gameCreation``, as ``high_water``, and their ``silver_rows``."""
+    """Each player's newest ``gameCreation``, as ``high_water``, and their ``silver_rows``."""
     return silver.groupBy("puuid").agg(
         F.max("gameCreation").alias("high_water"), F.count("*").alias("silver_rows")
     )
@@ -110,13 +103,16 @@ def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return lookup_join(bronze, marks, ["puuid"], "left").where(_IS_PENDING).drop("high_water")
 
 
-def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per bronze player: the rows in each layer, the mark, and how many rows lie above it."""
     starts = bronze.select("puuid", "gameCreation")
     return (
         lookup_join(starts, high_water_marks(silver), ["puuid"], "left")
         .groupBy("puuid", "silver_rows", "high_water")
-        .agg(F.count("*").alias("bronze_rows"), F.expr(f"count_if({_IS_PENDING}) AS pending_rows"))
+        .agg(
+            F.count("*").alias("bronze_rows"),
+            F.count_if(F.expr(_IS_PENDING)).alias("pending_rows"),
+        )
         .select(
             "puuid",
             "bronze_rows",
@@ -124,7 +120,7 @@ def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = Rules())
             "high_water",
             local_time("high_water", rules.zone).alias("high_water_local"),
             "pending_rows",
-            F.expr("pending_rows > 0 AS has_pending"),
+            (F.col("pending_rows") > 0).alias("has_pending"),
         )
     )
 
@@ -134,19 +130,19 @@ def rows_added(table: Table, by: Load, name: str) -> DataFrame:
     return table.read(after_load=by.id - 1).groupBy("puuid").agg(F.count("*").alias(name))
 
 
-def audited_load(lake: Lake, bronze: DataFrame, audit: Table, rules: Rules = Rules()) -> Load:
+def audited_load(lake: Lake, bronze: DataFrame, audit: Table, rules: Rules = DEFAULT_RULES) -> Load:
     """Run one ``load`` and append to ``audit`` what it found and added for each player."""
     before = lake.silver.read()
     outcome, waiting = side_by_side(
         lake.spark, lambda: load(lake, bronze, rules), lambda: pending_check(bronze, before, rules)
     )
     audit.append(
-        waiting.join(rows_added(lake.silver, outcome, "rows_added"), "puuid", "left").selectExpr(
-            f"{outcome.id} AS load_number",
+        waiting.join(rows_added(lake.silver, outcome, "rows_added"), "puuid", "left").select(
+            F.lit(outcome.id).alias("load_number"),
             "puuid",
-            "silver_rows AS rows_before",
-            "pending_rows AS rows_pending",
-            "coalesce(rows_added, 0) AS rows_added",
+            F.col("silver_rows").alias("rows_before"),
+            F.col("pending_rows").alias("rows_pending"),
+            F.zeroifnull("rows_added").alias("rows_added"),
         )
     )
     return outcome
@@ -157,9 +153,11 @@ def _quarantine(rows: DataFrame, table: Table) -> Load:
     state = table.state()
     if state.rows:
         fetch = ["puuid", "matchId", "fetched_at"]
-        rows = rows.join(table.read(state=state).select(*fetch).distinct(), fetch, "left_anti")
+        known = table.read(state=state).select(*fetch).distinct()
+        rows = lookup_join(rows, known, fetch, "left_anti")
     return table.append(rows)
 
 
-def _in_storage_order(games: DataFrame) -> DataFrame:
-    return games.sortWithinPartitions("puuid", F.desc("gameCreation"))
+def _as_stored(games: DataFrame, rules: Rules) -> DataFrame:
+    """Distinct ``typed_games`` as silver rows, with each player's together and newest first."""
+    return with_silver_columns(games, rules).sortWithinPartitions("puuid", F.desc("gameCreation"))

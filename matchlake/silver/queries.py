@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.accounts import most_requested_account
+from matchlake.bronze.upkeep import Cuts, arrivals, fetched_before
 from matchlake.functions.clock import month_of
 from matchlake.operators import casting
 from matchlake.operators.joins import lookup_join
@@ -18,8 +19,6 @@ from matchlake.sources.workspace import side_by_side
 # The default schedule of the jobs that replay history: two past runs, then one over everything.
 LOAD_CUTS = ("2024-03-01", "2024-05-01", None)
 
-Cuts = Sequence[str | None]
-
 
 def ranked_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of the folder's bronze table, cleaned on the fly and not stored."""
@@ -43,7 +42,7 @@ def load_audit(spark: SparkSession, data_dir: str, cuts: Cuts = (*LOAD_CUTS, Non
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "load_audit")
     audit = lake.table("silver/load_audit")
     for cut in cuts:
-        loading.audited_load(lake, loading.fetched_before(bronze, cut), audit)
+        loading.audited_load(lake, fetched_before(bronze, cut), audit)
     return audit.read()
 
 
@@ -53,13 +52,14 @@ def silver_backfill(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS)
     marks = loading.high_water_marks(lake.silver.read())
     added = loading.backfill(lake, Inputs(spark, data_dir).bronze)
     recovered = lookup_join(lake.silver.read(after_load=added.id - 1), marks, ["puuid"], "left")
-    return recovered.selectExpr(*SILVER.names, "try_subtract(high_water, gameCreation) AS behind_ms")
+    behind = F.try_subtract("high_water", "gameCreation")
+    return recovered.select(*SILVER.names, behind.alias("behind_ms"))
 
 
 def pending_check(spark: SparkSession, data_dir: str, last_run: str = "2024-05-01") -> DataFrame:
     """Tell per player how far a silver table built at ``last_run`` has got and what is waiting."""
     bronze = Inputs(spark, data_dir).bronze
-    return loading.pending_check(bronze, cleaning.clean(loading.fetched_before(bronze, last_run)))
+    return loading.pending_check(bronze, cleaning.clean(fetched_before(bronze, last_run)))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def cast_columns(
     spark: SparkSession, data_dir: str, types: Mapping[str, str] = cleaning.NARROW_TYPES
 ) -> DataFrame:
     """Narrow the counters by a type map. A value that does not fit becomes null and is counted."""
-    counters = Inputs(spark, data_dir).bronze.selectExpr("puuid", "matchId", "fetched_at", *COUNTERS)
+    counters = Inputs(spark, data_dir).bronze.select("puuid", "matchId", "fetched_at", *COUNTERS)
     return casting.cast_columns(counters, types, count_losses_as="overflows")
 
 
@@ -94,7 +94,7 @@ def partitioned_write(
 
 
 def player_scan(spark: SparkSession, data_dir: str, puuid: str | None = None) -> DataFrame:
-    """Serve one player's games from stored silver; by default those of the most requested account."""
+    """Serve one player's games from stored silver; by default the most requested account's."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "player_scan")
 
     def players() -> list[str]:
@@ -108,6 +108,6 @@ def player_scan(spark: SparkSession, data_dir: str, puuid: str | None = None) ->
 
 def _replayed(spark: SparkSession, data_dir: str, cuts: Cuts) -> Lake:
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "incremental_silver")
-    for cut in cuts:
-        loading.load(lake, loading.fetched_before(bronze, cut))
+    for batch in arrivals(bronze, cuts):
+        loading.load(lake, batch)
     return lake

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.bronze.upkeep import fetched_before
 from matchlake.functions import arithmetic, clock
 from matchlake.operators.joins import union_by_name
 from matchlake.silver import cleaning, loading
@@ -64,15 +65,15 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start of each player's newest silver game. Repeats cannot move it, so none are dropped."""
+    """The start of each player's newest silver game. Repeats cannot move it, so they stay in."""
     games = cleaning.typed_games(Inputs(spark, data_dir).bronze)
     return loading.high_water_marks(games).select("puuid", "high_water")
 
 
 def high_water_join(spark: SparkSession, data_dir: str, last_run: str = "2024-05-01") -> DataFrame:
-    """The bronze rows that lie above their player's mark in a silver table built at ``last_run``."""
+    """The bronze rows above their player's mark in a silver table built at ``last_run``."""
     bronze = Inputs(spark, data_dir).bronze
-    stored = cleaning.typed_games(loading.fetched_before(bronze, last_run))
+    stored = cleaning.typed_games(fetched_before(bronze, last_run))
     return loading.pending_rows(bronze.select(*_FETCH, "gameCreation"), stored)
 
 

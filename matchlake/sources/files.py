@@ -1,10 +1,16 @@
 """Folder listings and small text files on any storage that Spark can reach."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Escape ``path`` for Spark's readers, which take every path as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The Hadoop file system that holds ``path``, with storage options applied."""
 
@@ -15,15 +21,12 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(configuration)
 
-    def exists(self, path: str) -> bool:
-        """False only if the storage says so; any other trouble raises."""
-        return self._system.exists(self._path(path))
-
     def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries; none if it is missing."""
-        if not self.exists(folder):
+        """The names of a folder's entries; none if it is missing. Any other trouble raises."""
+        path = self._path(folder)
+        if not self._system.exists(path):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        return [entry.getPath().getName() for entry in self._system.listStatus(path)]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,12 +1,12 @@
 """The six input tables, read from one folder as batches or as streams."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
+from matchlake.sources.files import literal_pattern
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,12 @@ class Inputs:
         """The profile table as the last run left it."""
         return self._read("stored_profiles", schemas.STORED_PROFILES)
 
+    def files_of(self, table: str) -> str:
+        """Where a table lies, as a pattern for Spark's readers."""
+        return f"{literal_pattern(str(self.folder).rstrip('/'))}/{table}.parquet"
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder).rstrip("/"))
         if self.streaming:
             # A stream refuses the path of a single file, but takes a pattern that matches it.
-            return self.spark.readStream.schema(schema).parquet(f"{folder}/{{{table}}}.parquet")
-        return self.spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
+            return self.spark.readStream.schema(schema).parquet(self.files_of(f"{{{table}}}"))
+        return self.spark.read.schema(schema).parquet(self.files_of(table))

@@ -11,18 +11,21 @@ from matchlake.sources.workspace import work_folder
 
 
 class Lake:
-    """Names the tables under ``root``. Each is created by its first write."""
+    """Names the tables under ``root``. Each is created by its first write.
+
+    ``options`` are storage options, such as the ``fs.s3a.*`` settings of an object store.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        format: str = "parquet",
+        file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.format = format
+        self.file_format = file_format
         self.options = dict(options or {})
 
         self.profiles = self.table("bronze/profiles", schemas.ACCOUNT)
@@ -30,8 +33,8 @@ class Lake:
         self.silver = self.table("silver/matches", schemas.SILVER)
 
         self.invalid_handles = self.table("quarantine/invalid_handles", schemas.ROSTER)
-        self.unusable_responses = self.table("quarantine/unusable_responses")
-        self.bad_counters = self.table("quarantine/bad_counters", schemas.BRONZE)
+        self.unusable_responses = self.table("quarantine/responses", schemas.UNUSABLE_RESPONSES)
+        self.bad_counters = self.table("quarantine/bad_counters", schemas.BAD_COUNTERS)
 
         self.player_kpis = self.table("gold/player_kpis", schemas.PLAYER_KPIS)
         self.kpi_cards = self.table("gold/kpi_cards")
@@ -46,4 +49,4 @@ class Lake:
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The table at ``name`` under the root, with the lake's format and storage options."""
-        return Table(self.spark, f"{self.root}/{name}", schema, self.format, self.options)
+        return Table(self.spark, f"{self.root}/{name}", schema, self.file_format, self.options)

@@ -1,6 +1,6 @@
 """Merging a batch into a stored table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.joins import lookup_join
 from matchlake.operators.merging import Condition, new_rows, upserted
 from matchlake.operators.ranking import latest_per_key
-from matchlake.sources.table import LOAD_ID, Load, Table
-from matchlake.sources.workspace import materialize
+from matchlake.sources.table import LOAD_ID, Load, Progress, Table
 
 
 def insert_new(
@@ -21,21 +20,23 @@ def insert_new(
 ) -> Load:
     """Append the source rows that match no stored row; create the table if it is missing.
 
-    Stored files are not rewritten, and merging the same source again adds nothing.
+    Stored files are not rewritten, and merging the same source again adds nothing. The source is
+    read twice, so ``materialize`` one that is costly or can change.
     """
     if table.exists():
-        source = new_rows(materialize(source), table.read(), condition)
+        source = new_rows(source, table.read(), condition)
     return table.write(source, "append", partition_by)
 
 
 def upsert(table: Table, source: DataFrame, condition: Condition) -> Load:
     """Update matched rows and insert the others; create the table if it is missing.
 
-    The result is written as a new version, so a stop leaves the old table whole, and so does the
-    ``AmbiguousMergeError`` raised when several source rows match one stored row.
+    The result is written beside the old rows, so a stop leaves those whole, and so does the
+    ``AmbiguousMergeError`` raised when several source rows match one stored row. The source is
+    read twice, so ``materialize`` one that is costly or can change.
     """
     if table.exists():
-        source = upserted(materialize(source), table.read(), condition)
+        source = upserted(source, table.read(), condition)
     return table.rewrite(source)
 
 
@@ -45,7 +46,7 @@ class KeyedTable:
 
     An upsert appends only the changed rows, and the row from the latest load counts. The table is
     rewritten with just the current rows once it has ``max_loads`` loads. A key is removed by
-    upserting a row for which the SQL condition ``is_deleted`` holds.
+    upserting a row for which the SQL condition ``is_deleted`` holds. Keys must not be null.
     """
 
     table: Table
@@ -58,18 +59,19 @@ class KeyedTable:
         state = self.table.state()
         rows = self.table.read(with_load_id=True, state=state)
         if only is not None and state.rows:
-            rows = lookup_join(rows, only.distinct(), only.columns, "left_semi").select(rows.columns)
+            wanted = lookup_join(rows, only.distinct(), only.columns, "left_semi")
+            rows = wanted.select(rows.columns)
         if len(state.loads) > 1:
             rows = latest_per_key(rows, self.keys, [LOAD_ID])
         return rows.where(f"NOT ({self.is_deleted})").drop(LOAD_ID)
 
-    def upsert(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Load:
+    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> Load:
         """Insert or replace ``rows``, which must hold each key at most once."""
         if len(self.table.state().loads) >= self.max_loads:
             self.table.rewrite(self.read())
         return self.table.append(rows, progress)
 
-    def add(self, amounts: DataFrame, progress: Mapping[str, int] | None = None) -> Load:
+    def add(self, amounts: DataFrame, progress: Progress | None = None) -> Load:
         """Add ``amounts`` to the stored rows, in a table whose other columns are all sums."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
         stored = self.read(only=amounts.select(*self.keys))

@@ -1,30 +1,40 @@
 """Stored tables whose writes take effect whole or not at all.
 
-Every write is an ordinary Spark write into a new folder, ``v<version>/load_id=<n>``, followed by
-a small receipt. Readers skip folders without one, so a job that stops midway changes nothing. An
-append adds a load to the current version, and an overwrite starts a new version, which is why a
-table can be rewritten from its own rows. Nothing is ever deleted. Use one writer per table.
+Spark's file writes are not atomic: an overwrite empties the folder first, and an append that stops
+midway leaves some of its files behind. So each write here is an ordinary Spark write into a new
+folder, ``load_id=<n>``, followed by a small receipt that lists the loads which now make up the
+table. Readers go by the newest receipt. Nothing is ever deleted. Use one writer per table.
 """
 
 import json
+import logging
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from matchlake.functions.columns import quoted
-from matchlake.sources.files import Files
+from matchlake.schemas import INT, STRING
+from matchlake.sources.files import Files, literal_pattern
+
+logger = logging.getLogger(__name__)
 
 WRITE_MODES = ("overwrite", "append", "error", "ignore")
 LOAD_ID = "load_id"
-_RECEIPT = "_receipt.json"
+
+# How far a writer has read each of its sources.
+Progress = Mapping[str, int]
+
+_RECEIPT = re.compile(r"_receipt_(\d+)\.json")
+_ANY_ATTEMPT = re.compile(rf"(?:{LOAD_ID}=|_receipt_)(\d+).*")
 
 
 class TableExistsError(Exception):
-    """A write in ``error`` mode found the table present."""
+    """A table that had to be new was present."""
 
 
 class TableMissingError(Exception):
@@ -47,18 +57,18 @@ class Load:
 
 @dataclass(frozen=True)
 class TableState:
-    """A table as its newest receipt describes it. The defaults describe a missing table."""
+    """The content of a receipt. The defaults describe a missing table."""
 
-    version: int = 0
-    loads: tuple[int, ...] = ()
+    loads: Sequence[int] = ()
     rows: int = 0
-    schema: T.StructType | None = None
-    partition_by: tuple[str, ...] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
+    schema: StructType | None = None
+    partition_by: Sequence[str] = ()
+    adopted_from: str | None = None
+    progress: Progress = field(default_factory=dict)
 
     @property
     def last_load(self) -> int:
-        """The id of the newest load, 0 without one. Ids only grow, also across versions."""
+        """The id of the newest load, 0 without one. Ids only grow, also across overwrites."""
         return max(self.loads, default=0)
 
 
@@ -72,33 +82,21 @@ class Table:
 
     spark: SparkSession
     path: str
-    schema: T.StructType | None = None
-    format: str = "parquet"
+    schema: StructType | None = None
+    file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def state(self) -> TableState:
         """Look the table up. Only an absent or unwritten folder counts as missing."""
-        for version in reversed(self._numbered(self.path, "v")):
-            loads = tuple(
-                load
-                for load in self._started_loads(version)
-                if self._files.exists(self._receipt(version, load))
-            )
-            if loads:
-                receipt = json.loads(self._files.read_text(self._receipt(version, loads[-1])))
-                return TableState(
-                    version,
-                    loads,
-                    receipt["rows"],
-                    T.StructType.fromJson(receipt["schema"]),
-                    tuple(receipt["partition_by"]),
-                    receipt["progress"],
-                )
-        return TableState()
+        newest = self._greatest_id(_RECEIPT)
+        if not newest:
+            return TableState()
+        receipt = json.loads(self._files.read_text(self._receipt(newest)))
+        return TableState(**receipt | {"schema": StructType.fromJson(receipt["schema"])})
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.state().loads)
+        return self._greatest_id(_RECEIPT) > 0
 
     def read(
         self, after_load: int = 0, with_load_id: bool = False, state: TableState | None = None
@@ -111,29 +109,33 @@ class Table:
         schema = state.schema or self.schema
         if schema is None:
             raise TableMissingError(self.path)
-        columns = [quoted(name) for name in schema.names] + ([LOAD_ID] if with_load_id else [])
-        schema = T.StructType([*schema, T.StructField(LOAD_ID, T.IntegerType())])
-        reader = self.spark.read.format(self.format).options(**self.options).schema(schema)
-        folders = [self._folder(state.version, load) for load in state.loads if load > after_load]
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/v{state.version}")
-        return reader.load(folders).selectExpr(*columns)
+
+        own_loads = state.loads[1:] if state.adopted_from else state.loads
+        folders = [literal_pattern(self._folder(load)) for load in own_loads if load > after_load]
+        reader = self._reader().schema(StructType([*schema, StructField(LOAD_ID, INT)]))
+        rows = reader.load(folders, basePath=self.path) if folders else reader.load([])
+        if state.adopted_from and state.loads[0] > after_load:
+            adopted = self._reader().schema(schema).load(state.adopted_from)
+            adopted = adopted.withColumn(LOAD_ID, F.lit(state.loads[0]))
+            rows = adopted.unionByName(rows) if folders else adopted
+        columns = [*schema.names, LOAD_ID] if with_load_id else schema.names
+        return rows.selectExpr(*map(quoted, columns))
 
     def write(
         self,
         rows: DataFrame,
         mode: str = "overwrite",
         partition_by: str | Sequence[str] | None = None,
-        progress: Mapping[str, int] | None = None,
+        progress: Progress | None = None,
     ) -> Load:
         """Write ``rows``. A missing table is created in every mode; a present one is
 
-        - replaced, with its columns, by ``overwrite``;
+        - replaced, with its columns, by ``overwrite``, which may read from the table itself;
         - extended by ``append``, which lines columns up by name and adds the new ones;
         - left alone by ``ignore``, and by ``error``, which raises ``TableExistsError``.
 
-        ``progress`` notes how far the writer has read its sources. It is stored with the rows in
-        one step, so a restarted job can tell exactly what is left to do.
+        ``progress`` is stored with the rows in one step, so a restarted job can tell exactly what
+        is left to do.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -146,100 +148,115 @@ class Table:
         kept = state if mode == "append" else TableState()
         partition_by = _partition_columns(partition_by, kept)
         rows, schema = _line_up(rows, kept.schema)
-        load = self._next_load()
-        version = kept.version or load
-
         if partition_by:
             # Rebalancing gives a small folder one file and splits a large one among many tasks.
             rows = _refusing_empty_text(rows, partition_by).hint("rebalance", *partition_by)
-        written = Observation()
-        rows = rows.observe(written, F.expr("count(*) AS rows"))
-        writer = rows.write.format(self.format).options(**self.options)
-        writer.save(self._folder(version, load), partitionBy=list(partition_by) or None)
-
-        outcome = Load(load, kept.rows, written.get["rows"])
-        receipt = {
-            "rows": outcome.rows_stored,
-            "partition_by": partition_by,
-            "progress": {**state.progress, **(progress or {})},
-            "schema": schema.jsonValue(),
-        }
-        self._files.publish_text(self._receipt(version, load), json.dumps(receipt))
-        return outcome
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Load:
+        load, written = self._greatest_id(_ANY_ATTEMPT) + 1, Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.options)
+        writer.save(self._folder(load), self.file_format, partitionBy=partition_by or None)
+
+        progress = {**state.progress, **(progress or {})}
+        kept = replace(kept, schema=schema, partition_by=partition_by, progress=progress)
+        return self._record(Load(load, kept.rows, written.get["rows"]), kept)
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> Load:
         """Add rows and leave the stored ones as they are."""
         return self.write(rows, "append", progress=progress)
 
-    def rewrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Load:
+    def rewrite(self, rows: DataFrame, progress: Progress | None = None) -> Load:
         """Replace the rows and keep the table's partitioning."""
         return self.write(rows, partition_by=self.state().partition_by, progress=progress)
 
-    def superseded_folders(self) -> list[str]:
-        """Earlier versions, which the table's owner may remove once nobody reads them."""
-        current = self.state().version
-        return [f"{self.path}/v{old}" for old in self._numbered(self.path, "v") if old < current]
+    def adopt(self, files: str) -> Load:
+        """Start the table from the existing files at a path or pattern, without copying them.
+
+        The files are only ever read, and must stay as they are until the table is overwritten.
+        Adopting the same files again changes nothing.
+        """
+        state = self.state()
+        if state.adopted_from == files:
+            return Load(state.last_load, state.rows, 0)
+        if state.loads:
+            raise TableExistsError(self.path)
+        found = self._reader().load(files, mergeSchema=True)
+        declared = {column.name: column for column in self.schema or ()}
+        schema = StructType([declared.get(column.name, column) for column in found.schema])
+        load = Load(self._greatest_id(_ANY_ATTEMPT) + 1, 0, found.count())
+        return self._record(load, TableState(schema=schema, adopted_from=files))
+
+    def unused_folders(self) -> list[str]:
+        """Overwritten and unfinished loads, which the owner may remove once no job is running."""
+        in_use = {self._folder(load) for load in self.state().loads}
+        names = self._files.names_in(self.path)
+        folders = {f"{self.path}/{name}" for name in names if name.startswith(f"{LOAD_ID}=")}
+        return sorted(folders - in_use)
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path, self.options)
 
-    def _folder(self, version: int, load: int) -> str:
-        return f"{self.path}/v{version}/{LOAD_ID}={load}"
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**self.options)
 
-    def _receipt(self, version: int, load: int) -> str:
-        return f"{self._folder(version, load)}/{_RECEIPT}"
+    def _folder(self, load: int) -> str:
+        return f"{self.path}/{LOAD_ID}={load}"
 
-    def _started_loads(self, version: int) -> list[int]:
-        return self._numbered(f"{self.path}/v{version}", f"{LOAD_ID}=")
+    def _receipt(self, load: int) -> str:
+        return f"{self.path}/_receipt_{load}.json"
 
-    def _next_load(self) -> int:
-        """An id above those of all loads, the unfinished ones included."""
-        versions = self._numbered(self.path, "v")
-        current = self.state().version
-        started = self._started_loads(current) if current else []
-        return max(versions + started, default=0) + 1
+    def _record(self, load: Load, state: TableState) -> Load:
+        """Publish the receipt that adds ``load`` to ``state``."""
+        receipt = vars(state) | {
+            "loads": [*state.loads, load.id],
+            "rows": load.rows_stored,
+            "schema": state.schema.jsonValue(),
+        }
+        self._files.publish_text(self._receipt(load.id), json.dumps(receipt))
+        logger.info("%s: %d rows kept, %d added", self.path, load.rows_before, load.rows_added)
+        return load
 
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        numbers = []
-        for name in self._files.names_in(folder):
-            if name.startswith(prefix) and name[len(prefix) :].isdecimal():
-                numbers.append(int(name[len(prefix) :]))
-            elif not name.startswith(("_", ".")):
-                raise ValueError(f"{folder} is not part of a table: it holds {name!r}")
-        return sorted(numbers)
+    def _greatest_id(self, pattern: re.Pattern) -> int:
+        names = self._files.names_in(self.path)
+        for name in names:
+            if not name.startswith((f"{LOAD_ID}=", "_", ".")):
+                raise ValueError(f"{self.path} is not a table: it holds {name!r}")
+        return max((int(found[1]) for found in map(pattern.fullmatch, names) if found), default=0)
 
 
-def _partition_columns(asked: str | Sequence[str] | None, kept: TableState) -> tuple[str, ...]:
+def _partition_columns(asked: str | Sequence[str] | None, kept: TableState) -> list[str]:
+    stored = list(kept.partition_by)
     if asked is None:
-        return kept.partition_by
-    columns = (asked,) if isinstance(asked, str) else tuple(asked)
-    if kept.loads and columns != kept.partition_by:
-        raise ValueError(f"The table is partitioned by {kept.partition_by}, not by {columns}")
+        return stored
+    columns = [asked] if isinstance(asked, str) else list(asked)
+    if kept.loads and columns != stored:
+        raise ValueError(f"The table is partitioned by {stored}, not by {columns}")
     return columns
 
 
-def _line_up(rows: DataFrame, stored: T.StructType | None) -> tuple[DataFrame, T.StructType]:
+def _line_up(rows: DataFrame, stored: StructType | None) -> tuple[DataFrame, StructType]:
     """Spell the batch's columns as the table does, and return the schema of both together."""
     fields = {column.name.lower(): column for column in stored or ()}
     names = []
     for column in rows.schema.toNullable():
         if column.name.lower() == LOAD_ID:
             raise ValueError(f"The column name {LOAD_ID} is reserved")
-        known = fields.setdefault(column.name.lower(), column)
+        known = fields.setdefault(column.name.lower(), StructField(column.name, column.dataType))
         if known.dataType != column.dataType:
             raise TypeError(
                 f"Column {known.name} is stored as {known.dataType.simpleString()}, "
                 f"but the batch has {column.dataType.simpleString()}"
             )
         names.append(known.name)
-    return rows if names == rows.columns else rows.toDF(*names), T.StructType([*fields.values()])
+    if names != rows.columns:
+        rows = rows.toDF(*names)
+    return rows, StructType(list(fields.values()))
 
 
 def _refusing_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Fail on an empty partition value, which Spark would silently read back as null."""
     for name in partition_by:
-        if isinstance(rows.schema[name].dataType, T.StringType):
+        if rows.schema[name].dataType == STRING:
             value = F.col(quoted(name))
             refusal = F.raise_error(f"Partition column {name} holds empty text")
             rows = rows.withColumn(name, F.when(value == "", refusal).otherwise(value))

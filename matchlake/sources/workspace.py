@@ -1,14 +1,14 @@
 """The cluster's shared folder, and results that are kept there to survive a lost executor."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from tempfile import TemporaryDirectory
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,9 +16,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="matchlake-")
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,13 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate some SQL aggregates over them in the same pass."""
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate some aggregates over them in the same pass."""
     observed, observation = _observed(rows, aggregates)
     return materialize(observed), observation.get
 
 
-def store_step(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def store_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize_with``, but through a Parquet table, for the state of a loop with joins.
 
     A checkpoint inherits its plan's size estimate, which such a loop multiplies at every step until
@@ -64,7 +64,19 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def _observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder of this process's own, which goes away when it exits."""
+    return TemporaryDirectory(prefix="matchlake-", ignore_cleanup_errors=True)
+
+
+def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
+    metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return rows.observe(observation, *metrics), observation

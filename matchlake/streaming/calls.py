@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.bronze.calls import all_calls
 from matchlake.bronze.match_lists import ever_listed
 from matchlake.functions.clock import epoch_microseconds
-from matchlake.operators.joins import union_by_name
 from matchlake.schemas import LONG, STRING, TIMESTAMP, struct_of
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
-from matchlake.sources.table import Table
+from matchlake.sources.table import Load, Progress
 from matchlake.sources.web import OK, THROTTLED, TOKEN_REFUSED
-from matchlake.streaming.trigger import run_trigger
+from matchlake.streaming.trigger import append_arrived, run_trigger
 
+_WINDOW = {"endpoint": STRING, "window_start": TIMESTAMP}
 _CALL_COUNTS = {
     "calls": "true",
     "ok": f"status <=> {OK}",
@@ -21,7 +22,7 @@ _CALL_COUNTS = {
     "refused": f"status <=> {TOKEN_REFUSED}",
     "unanswered": "status IS NULL",
 }
-_CALL_HEALTH = struct_of(endpoint=STRING, window_start=TIMESTAMP, **dict.fromkeys(_CALL_COUNTS, LONG))
+_CALL_HEALTH = struct_of(**_WINDOW, **dict.fromkeys(_CALL_COUNTS, LONG))
 
 _MICROSECONDS = 1_000_000
 
@@ -30,23 +31,27 @@ def stream_call_health(
     lake: Lake, logs: ResponseLogs, length: str = "10 minutes", slide: str = "5 minutes"
 ) -> KeyedTable:
     """Keep counts of calls and of each kind of trouble per endpoint and sliding window."""
-    health = KeyedTable(lake.table("live/call_health", _CALL_HEALTH), ["endpoint", "window_start"])
-    calls = union_by_name(
-        log.select(F.lit(endpoint).alias("endpoint"), "fetched_at", "status")
-        for endpoint, log in logs.by_endpoint().items()
-    )
-    in_windows = calls.withColumn("period", F.window("fetched_at", length, slide)).selectExpr(
-        "endpoint",
-        "period.start AS window_start",
-        *(f"bigint({condition}) AS {name}" for name, condition in _CALL_COUNTS.items()),
-    )
-    run_trigger(lake, "call_health", in_windows, (health.table, health.add))
+    health = KeyedTable(lake.table("live/call_health", _CALL_HEALTH), list(_WINDOW))
+
+    def publish(calls: DataFrame, progress: Progress) -> Load:
+        counted = calls.withColumn("period", F.window("fetched_at", length, slide)).selectExpr(
+            "endpoint",
+            "period.start AS window_start",
+            *(f"bigint({condition}) AS {name}" for name, condition in _CALL_COUNTS.items()),
+        )
+        return health.add(counted, progress)
+
+    calls = all_calls(logs, "fetched_at", "status")
+    run_trigger(lake, "call_health", calls, (health.table, publish))
     return health
 
 
 def stream_fetch_lag(
-    lake: Lake, matchlist_responses: DataFrame, match_responses: DataFrame, max_lag_seconds: int = 600
-) -> Table:
+    lake: Lake,
+    matchlist_responses: DataFrame,
+    match_responses: DataFrame,
+    max_lag_seconds: int = 600,
+) -> DataFrame:
     """Append a row for each listed match that is answered within ``max_lag_seconds`` of the list.
 
     The two streams are joined on the match and on a stretch of time as long as the greatest lag, so
@@ -54,24 +59,24 @@ def stream_fetch_lag(
     """
     max_lag = max_lag_seconds * _MICROSECONDS
     lists = ever_listed(matchlist_responses).select(
-        F.col("response_id").alias("list_response_id"), "puuid", "matchId", epoch_microseconds("fetched_at").alias("listed")
+        F.col("response_id").alias("list_response_id"),
+        "puuid",
+        "matchId",
+        epoch_microseconds("fetched_at").alias("listed"),
     )
     answers = match_responses.where(F.col("status") == OK).select(
-        F.col("response_id").alias("match_response_id"), "matchId", epoch_microseconds("fetched_at").alias("answered")
+        F.col("response_id").alias("match_response_id"),
+        "matchId",
+        epoch_microseconds("fetched_at").alias("answered"),
     )
-    stretches_reached = f"sequence((answered - {max_lag}) div {max_lag}, answered div {max_lag})"
+    own_stretch = F.expr(f"listed div {max_lag}")
+    reached = F.expr(f"sequence((answered - {max_lag}) div {max_lag}, answered div {max_lag})")
+    lag = F.col("answered") - F.col("listed")
     pairs = (
-        lists.withColumn("stretch", F.expr(f"listed div {max_lag}"))
-        .join(answers.withColumn("stretch", F.expr(f"explode({stretches_reached})")), ["matchId", "stretch"])
-        .where(f"answered - listed BETWEEN 0 AND {max_lag}")
-        .selectExpr(
-            "list_response_id",
-            "match_response_id",
-            "puuid",
-            "matchId",
-            f"(answered - listed) / {_MICROSECONDS} AS lag_seconds",
-        )
+        lists.withColumn("stretch", own_stretch)
+        .join(answers.withColumn("stretch", F.explode(reached)), ["matchId", "stretch"])
+        .where(lag.between(0, max_lag))
+        .withColumn("lag_seconds", lag / _MICROSECONDS)
+        .select("list_response_id", "match_response_id", "puuid", "matchId", "lag_seconds")
     )
-    lags = lake.table("live/fetch_lag")
-    run_trigger(lake, "fetch_lag", pairs, (lags, lags.append))
-    return lags
+    return append_arrived(lake, "fetch_lag", pairs)

@@ -5,89 +5,54 @@ all partitions. Each batch of new games is then aggregated and combined with the
 just the keys that it touches. A table's newest load holds exactly the rows that changed.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from matchlake.gold.champions import with_champion
-from matchlake.gold.figures import (
-    RECENCY_COLUMNS,
-    RECENT_GAMES,
-    TERMS,
-    figures_with_deltas,
-    newest_first,
-    summed_totals,
-    totals,
-)
+from matchlake.gold.figures import RECENCY_COLUMNS
+from matchlake.gold.form import PLAYER_FORM, updated_form
 from matchlake.gold.history import SESSION_GAP_MS
-from matchlake.operators.ranking import top_per_key
 from matchlake.operators.sequences import Sequences
-from matchlake.schemas import DATE, DOUBLE, FIGURES, LONG, SILVER, STRING, struct_of
-from matchlake.silver.cleaning import Rules, clean
+from matchlake.schemas import DATE, LONG, STRING, struct_of
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules, clean
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
-from matchlake.sources.table import Table
-from matchlake.streaming.trigger import run_trigger
+from matchlake.sources.table import Load, Progress
+from matchlake.streaming.trigger import append_arrived, run_trigger
 
 _GAME = ["puuid", "matchId", "gameCreation"]
 
-_PLAYER_FORM = struct_of(
-    puuid=STRING,
-    **dict.fromkeys(TERMS, LONG),
-    **dict.fromkeys(FIGURES, DOUBLE),
-    newest_games=ArrayType(StructType([SILVER[name] for name in RECENCY_COLUMNS])),
-)
+_DAY = {"local_date": DATE, "championName": STRING}
 _DAILY_TOTALS = {
     "games": "1L",
     "wins": "bigint(win)",
     "total_kills": "bigint(kills)",
     "total_deaths": "bigint(deaths)",
 }
-_CHAMPION_DAYS = struct_of(local_date=DATE, championName=STRING, **dict.fromkeys(_DAILY_TOTALS, LONG))
+_CHAMPION_DAYS = struct_of(**_DAY, **dict.fromkeys(_DAILY_TOTALS, LONG))
 _SESSIONS = struct_of(puuid=STRING, first_game=LONG, last_game=LONG, games=LONG)
 
 
-def stream_new_games(lake: Lake, bronze: DataFrame) -> Table:
-    """Append each player's game to a table once, in the trigger that first brings it."""
-    announced = lake.table("live/new_games")
-    run_trigger(lake, "new_games", bronze.select(*_GAME).distinct(), (announced, announced.append))
-    return announced
+def stream_new_games(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Append each player's game to the output once, in the trigger that first brings it."""
+    return append_arrived(lake, "new_games", bronze.select(*_GAME).distinct())
 
 
-def stream_player_kpis(
-    lake: Lake, bronze: DataFrame, rules: Rules = Rules(), recent_games: int = RECENT_GAMES
-) -> KeyedTable:
-    """Keep each player's KPIs current.
+def stream_player_kpis(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> KeyedTable:
+    """Keep each player's KPIs current. A late game counts, and takes its place by its start."""
+    form = KeyedTable(lake.table("live/player_kpis", PLAYER_FORM), ["puuid"])
 
-    Their totals and newest games are stored beside the figures. That is all an update needs, so no
-    history is ever read again.
-    """
-    form = KeyedTable(lake.table("live/player_kpis", _PLAYER_FORM), ["puuid"])
-
-    def publish(games: DataFrame, progress: Mapping[str, int]) -> None:
-        stored = form.read(only=games.select("puuid"))
-        added = games.selectExpr("puuid", *(f"{term} AS {name}" for name, term in TERMS.items()))
-        overall = added.unionByName(stored.select(added.columns)).groupBy("puuid").agg(*summed_totals())
-
-        contenders = games.unionByName(stored.select("puuid", F.inline("newest_games")))
-        recent = (
-            top_per_key(contenders, ["puuid"], newest_first(), recent_games, "recency_rank")
-            .groupBy("puuid")
-            .agg(*totals("recent_"), F.collect_list(F.struct(*RECENCY_COLUMNS)).alias("newest_games"))
-        )
-        players = overall.join(recent, "puuid")
-        form.upsert(players.select("puuid", *TERMS, *figures_with_deltas(), "newest_games"), progress)
+    def publish(games: DataFrame, progress: Progress) -> Load:
+        return form.upsert(updated_form(form.read(only=games.select("puuid")), games), progress)
 
     games = clean(bronze, rules).select("puuid", *RECENCY_COLUMNS)
     run_trigger(lake, "player_kpis", games, (form.table, publish))
     return form
 
 
-def stream_champion_days(lake: Lake, bronze: DataFrame, rules: Rules = Rules()) -> KeyedTable:
+def stream_champion_days(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> KeyedTable:
     """Keep each champion's daily totals current. A late game updates its own day."""
-    days = KeyedTable(lake.table("live/champion_days", _CHAMPION_DAYS), ["local_date", "championName"])
+    days = KeyedTable(lake.table("live/champion_days", _CHAMPION_DAYS), list(_DAY))
     games = clean(with_champion(bronze), rules).selectExpr(
         "date(fecha_local) AS local_date",
         "championName",
@@ -106,9 +71,9 @@ def stream_play_sessions(lake: Lake, bronze: DataFrame, gap_ms: int = SESSION_GA
     table = lake.table("live/play_sessions", _SESSIONS)
     sessions = KeyedTable(table, ["puuid", "first_game"], is_deleted="games = 0")
 
-    def publish(games: DataFrame, progress: Mapping[str, int]) -> None:
+    def publish(games: DataFrame, progress: Progress) -> Load:
         stored = sessions.read(only=games.select("puuid"))
-        sessions.upsert(_session_changes(stored, games, gap_ms), progress)
+        return sessions.upsert(_session_changes(stored, games, gap_ms), progress)
 
     games = bronze.select(*_GAME).distinct().drop("matchId")
     run_trigger(lake, "play_sessions", games, (table, publish))
@@ -118,26 +83,31 @@ def stream_play_sessions(lake: Lake, bronze: DataFrame, gap_ms: int = SESSION_GA
 def _session_changes(stored: DataFrame, games: DataFrame, gap_ms: int) -> DataFrame:
     """Merge new games, as sittings of no length, with stored sittings, and keep what differs."""
     moments = games.groupBy("puuid", F.col("gameCreation").alias("first_game")).agg(
-        F.max("gameCreation").alias("last_game"), F.count("*").alias("games"), F.lit(True).alias("is_new")
+        F.max("gameCreation").alias("last_game"),
+        F.count("*").alias("games"),
+        F.lit(True).alias("is_new"),
     )
     spans = moments.unionByName(stored.withColumn("is_new", F.lit(False)))
-    opens_session = f"coalesce(try_subtract(first_game, played_until) > {gap_ms}, true)"
+    pause = F.try_subtract("first_game", "played_until")
+    opens_session = pause.isNull() | (pause > gap_ms)
     numbered = (
         Sequences.of(spans, ["puuid"], ["first_game", "is_new"])
         .greatest_before(played_until="last_game")
-        .running_sums(session=F.expr(f"int({opens_session})"))
+        .running_sums(session=opens_session.cast("int"))
         .rows
     )
     # A stored sitting that no longer opens one also forms a group of its own, to be withdrawn.
-    roles = f"if(is_new OR {opens_session}, array(NULL), array(NULL, first_game))"
+    is_absorbed = ~F.col("is_new") & ~opens_session
+    groups = F.when(is_absorbed, F.array(F.lit(None), "first_game")).otherwise(F.array(F.lit(None)))
+    is_withdrawal = F.col("withdrawn").isNotNull()
     return (
-        numbered.withColumn("withdrawn", F.expr(f"explode({roles})"))
+        numbered.withColumn("withdrawn", F.explode(groups))
         .groupBy("puuid", "session", "withdrawn")
         .agg(
             F.min("first_game").alias("first_game"),
             F.max("last_game").alias("last_game"),
-            F.expr("if(withdrawn IS NULL, sum(games), 0) AS games"),
-            F.expr("withdrawn IS NOT NULL OR bool_or(is_new) AS has_changed"),
+            F.when(is_withdrawal, 0).otherwise(F.sum("games")).alias("games"),
+            (is_withdrawal | F.bool_or("is_new")).alias("has_changed"),
         )
         .where("has_changed")
         .select(*_SESSIONS.names)

@@ -1,37 +1,34 @@
 """Keeping the profile, bronze and silver tables current from streams."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchlake.bronze.accounts import HANDLE, account_answers
 from matchlake.bronze.ingest import MATCH_COLUMNS, as_bronze_rows, with_player
-from matchlake.bronze.matches import one_row_per_participant
-from matchlake.bronze.responses import NEWEST, match_shape, problems, screened
+from matchlake.bronze.matches import one_row_per_participant, screened_matches
+from matchlake.bronze.responses import NEWEST, match_shape, problems
 from matchlake.operators.joins import lookup_join
 from matchlake.operators.ranking import latest_per_key
-from matchlake.schemas import ACCOUNT, LONG, STRING, TIMESTAMP, struct_of
-from matchlake.silver.cleaning import Rules, ranked_rows
+from matchlake.schemas import ACCOUNT, LONG, STRING, TIMESTAMP, extended
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules, ranked_rows
 from matchlake.silver.loading import load
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
-from matchlake.sources.table import Table
+from matchlake.sources.table import Load, Progress, Table
 from matchlake.sources.workspace import materialize
 from matchlake.streaming.trigger import run_trigger
 
 
 def stream_profiles(lake: Lake, account_responses: DataFrame) -> KeyedTable:
     """Upsert each account's newest answer. An older one that arrives later changes nothing."""
-    schema = StructType([*ACCOUNT, *struct_of(fetched_at=TIMESTAMP, response_id=LONG)])
+    schema = extended(ACCOUNT, fetched_at=TIMESTAMP, response_id=LONG)
     profiles = KeyedTable(lake.table("live/profiles", schema), ["puuid"])
 
-    def publish(answers: DataFrame, progress: Mapping[str, int]) -> None:
+    def publish(answers: DataFrame, progress: Progress) -> Load:
         stored = profiles.read(only=answers.select("puuid")).withColumn("is_new", F.lit(False))
         contenders = stored.unionByName(answers.withColumn("is_new", F.lit(True)))
         newest = latest_per_key(contenders, ["puuid"], NEWEST)
-        profiles.upsert(newest.where("is_new").drop("is_new"), progress)
+        return profiles.upsert(newest.where("is_new").drop("is_new"), progress)
 
     answers = account_answers(account_responses).drop(*HANDLE)
     run_trigger(lake, "profiles", answers, (profiles.table, publish))
@@ -41,33 +38,32 @@ def stream_profiles(lake: Lake, account_responses: DataFrame) -> KeyedTable:
 def stream_bronze(lake: Lake, match_responses: DataFrame, profiles: DataFrame) -> Table:
     """Append the records of the players in ``profiles`` to bronze, and quarantine bad responses."""
 
-    def publish_records(verdicts: DataFrame, progress: Mapping[str, int]) -> None:
-        documents = verdicts.selectExpr("matchId", *NEWEST, "document.info.*")
+    def publish_records(verdicts: DataFrame, progress: Progress) -> Load:
+        documents = verdicts.select("matchId", *NEWEST, "document.info.*")
         participants = with_player(one_row_per_participant(documents))
-        tracked = lookup_join(participants, profiles.select("puuid").distinct(), ["puuid"], "left_semi")
+        players = profiles.select("puuid").distinct()
+        tracked = lookup_join(participants, players, ["puuid"], "left_semi")
         records = materialize(tracked.select("response_id", "seat", *MATCH_COLUMNS, "participant"))
-        lake.bronze.append(as_bronze_rows(records, lake.bronze.state().schema), progress)
+        return lake.bronze.append(as_bronze_rows(records, lake.bronze.state().schema), progress)
 
-    def publish_problems(verdicts: DataFrame, progress: Mapping[str, int]) -> None:
-        lake.unusable_responses.append(problems(verdicts, "match"), progress)
+    def publish_problems(verdicts: DataFrame, progress: Progress) -> Load:
+        return lake.unusable_responses.append(problems(verdicts, "match"), progress)
 
-    verdicts = screened(match_responses, match_shape(STRING))
     run_trigger(
         lake,
         "match_documents",
-        verdicts.withColumn("body", F.expr("if(document IS NULL, body, NULL)")),
+        screened_matches(match_responses, match_shape(STRING)),
         (lake.bronze, publish_records),
         (lake.unusable_responses, publish_problems),
     )
     return lake.bronze
 
 
-def stream_silver(lake: Lake, bronze: DataFrame, rules: Rules = Rules()) -> Table:
+def stream_silver(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Table:
     """Run one incremental silver load over the bronze files that no earlier trigger has read."""
-    run_trigger(
-        lake,
-        "ranked_rows",
-        ranked_rows(bronze, rules),
-        (lake.silver, lambda rows, progress: load(lake, rows, rules, progress)),
-    )
+
+    def publish(rows: DataFrame, progress: Progress) -> Load:
+        return load(lake, rows, rules, progress)
+
+    run_trigger(lake, "ranked_rows", ranked_rows(bronze, rules), (lake.silver, publish))
     return lake.silver

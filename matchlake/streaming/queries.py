@@ -12,13 +12,17 @@ from matchlake.sources.lake import Lake
 from matchlake.streaming import calls, games, layers
 
 
-def streaming_profile_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def streaming_profile_upsert(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Each account's profile from its newest answer, in whatever order the answers arrive."""
     arriving, lake = _setting(spark, data_dir, lake)
     return layers.stream_profiles(lake, arriving.account_responses).read()
 
 
-def streaming_bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def streaming_bronze_ingest(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """The bronze rows of all players with a stored profile, appended as match documents arrive."""
     arriving, lake = _setting(spark, data_dir, lake)
     bronze = layers.stream_bronze(lake, arriving.match_responses, Inputs(spark, data_dir).profiles)
@@ -33,30 +37,38 @@ def streaming_silver(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 
 
 def streaming_new_games(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Each player's games, announced once each, no matter how often or how late they are fetched."""
+    """Each player's games, announced once each, however often or late they are fetched."""
     arriving, lake = _setting(spark, data_dir, lake)
-    return games.stream_new_games(lake, arriving.bronze).read()
+    return games.stream_new_games(lake, arriving.bronze)
 
 
-def streaming_player_kpis(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def streaming_player_kpis(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Each player's figures and five-game changes, updated from arriving bronze rows."""
     arriving, lake = _setting(spark, data_dir, lake)
     return games.stream_player_kpis(lake, arriving.bronze).read().select(*PLAYER_KPIS.names)
 
 
-def streaming_champion_daily(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def streaming_champion_daily(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Each champion's games, wins, kills and deaths per day, updated from arriving bronze rows."""
     arriving, lake = _setting(spark, data_dir, lake)
     return games.stream_champion_days(lake, arriving.bronze).read()
 
 
-def streaming_play_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def streaming_play_sessions(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Each player's sittings, extended and joined as their games arrive."""
     arriving, lake = _setting(spark, data_dir, lake)
     return games.stream_play_sessions(lake, arriving.bronze).read()
 
 
-def streaming_call_health(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def streaming_call_health(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Quota hits, token refusals and timeouts per endpoint, in sliding ten-minute windows."""
     arriving, lake = _setting(spark, data_dir, lake)
     return calls.stream_call_health(lake, arriving.logs).read()
@@ -65,7 +77,7 @@ def streaming_call_health(spark: SparkSession, data_dir: str, lake: Lake | None
 def streaming_fetch_lag(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """How long after being listed each match was fetched, for lags of up to ten minutes."""
     arriving, lake = _setting(spark, data_dir, lake)
-    return calls.stream_fetch_lag(lake, arriving.matchlist_responses, arriving.match_responses).read()
+    return calls.stream_fetch_lag(lake, arriving.matchlist_responses, arriving.match_responses)
 
 
 def _setting(spark: SparkSession, data_dir: str, lake: Lake | None) -> tuple[Inputs, Lake]:

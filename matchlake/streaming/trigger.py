@@ -6,57 +6,75 @@ trigger that it has taken in, in the same write as the rows, so whichever step a
 the next trigger finishes it.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.sources.lake import Lake
-from matchlake.sources.table import Table
+from matchlake.sources.table import Load, Progress, Table
+from matchlake.sources.workspace import side_by_side
 
 # Takes the new rows and the progress note, and must write both to its table in one step.
-Publisher = Callable[[DataFrame, Mapping[str, int]], object]
+Publisher = Callable[[DataFrame, Progress], Load]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows a heap, so it goes to disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-def run_trigger(lake: Lake, name: str, stream: DataFrame, *outputs: tuple[Table, Publisher]) -> None:
-    """Process all that has arrived on ``stream`` as one batch, and publish it to each output."""
-    published = [table.state().progress.get(name, 0) for table, _ in outputs]
-    trigger = max(published) + 1
-    stamped = stream.withColumn("trigger", F.lit(trigger))
-    journal = f"{lake.root}/streams/{name}/journal"
-
-    writer = stamped.writeStream.options(**lake.options).trigger(availableNow=True)
-    with _state_on_disk(lake.spark):
+def append_arrived(
+    lake: Lake, name: str, stream: DataFrame, partition_by: str | None = None
+) -> DataFrame:
+    """Append all that has arrived on ``stream`` to its output folder, and return all rows there."""
+    output = f"{lake.root}/streams/{name}/output"
+    writer = stream.writeStream.options(**lake.options).trigger(availableNow=True)
+    with _state_defaults(lake.spark):
         query = writer.start(
-            journal,
+            output,
             format="parquet",
-            partitionBy="trigger",
+            partitionBy=partition_by,
             checkpointLocation=f"{lake.root}/streams/{name}/checkpoint",
         )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return lake.spark.read.options(**lake.options).schema(stream.schema).parquet(output)
+
 
-    written = lake.spark.read.options(**lake.options).schema(stamped.schema).parquet(journal)
-    for (_, publish), last in zip(outputs, published):
-        arrived = written.where(F.col("trigger") > last).drop("trigger")
+def run_trigger(
+    lake: Lake, name: str, stream: DataFrame, *outputs: tuple[Table, Publisher]
+) -> None:
+    """Take all that has arrived on ``stream`` as one batch, and publish it to each output table."""
+    published = [table.state().progress.get(name, 0) for table, _ in outputs]
+    trigger = max(published) + 1
+    journal = append_arrived(lake, name, stream.withColumn("trigger", F.lit(trigger)), "trigger")
+
+    def catch_up(publish: Publisher, last: int) -> None:
+        arrived = journal.where(F.col("trigger") > last).drop("trigger")
+        # The first batch creates the table even if it is empty.
         if not last or not arrived.isEmpty():
             publish(arrived, {name: trigger})
 
+    updates = (partial(catch_up, publish, last) for (_, publish), last in zip(outputs, published))
+    side_by_side(lake.spark, *updates)
+
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session names a state store, use RocksDB: state without a watermark outgrows a heap."""
-    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE, _ON_DISK)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults just while a stream starts, which is when it copies the settings."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
