@@ -1,4 +1,4 @@
-"""Planning calls to the web service, and reviewing how past ones went."""
+"""Planning and making calls to the web service, and reviewing how past ones went."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from matchlake.functions.urls import DEFAULT_SERVICE, Service
 from matchlake.operators.joins import union_by_name
 from matchlake.operators.sequences import Sequences
 from matchlake.sources.inputs import ResponseLogs
-from matchlake.sources.web import OK, TOKEN_REFUSED
+from matchlake.sources.table import Table
+from matchlake.sources.web import OK, TOKEN_REFUSED, Fetch
 
 
 def request_urls(
@@ -29,6 +30,21 @@ def request_urls(
     )
 
 
+def fetch_matches(
+    wanted: DataFrame, fetch: Fetch, answers: Table, service: Service = DEFAULT_SERVICE
+) -> DataFrame:
+    """Ask once for each ``matchId`` in ``wanted``, and report how each request went.
+
+    ``fetch`` is normally the method of a ``Client``. The last answer to each request is appended to
+    ``answers`` with its body, and the report is read from there, so using it repeats no call.
+    """
+    requests = wanted.select("matchId").distinct().withColumn("url", service.url("match"))
+    stored = answers.append(fetch(requests))
+    return answers.read(after_load=stored.id - 1).select(
+        "matchId", "tries", "status", F.length("body").alias("body_chars"), "error"
+    )
+
+
 def all_calls(logs: ResponseLogs, *columns: str) -> DataFrame:
     """``columns`` from all three logs, with the ``endpoint`` that each row came from."""
     return union_by_name(

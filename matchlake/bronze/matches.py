@@ -52,7 +52,7 @@ def match_details(verdicts: DataFrame) -> DataFrame:
 
 
 def one_row_per_participant(documents: DataFrame) -> DataFrame:
-    """Unnest ``participants`` into ``participant`` and its ``seat`` from 1, keeping match fields."""
+    """Unnest ``participants`` into ``participant`` and its ``seat`` from 1."""
     unnested = documents.selectExpr("*", "posexplode(participants) AS (seat, participant)")
     return unnested.withColumn("seat", F.col("seat") + 1).drop("participants")
 

@@ -44,7 +44,7 @@ SHAPES = {"account": ACCOUNT_SHAPE, "matchlist": MATCHLIST_SHAPE, "match": MATCH
 
 
 def usable(responses: DataFrame, shape: Shape) -> DataFrame:
-    """The responses with status 200 and a whole body of the right shape, decoded as ``document``."""
+    """The responses with status 200 and a whole body of the right shape, as ``document``."""
     answered = responses.where(f"status = {OK}")
     decoded = with_parsed(answered, "document", "body", shape.schema)
     return decoded.where(shape.is_complete).drop("body")

@@ -42,5 +42,6 @@ def jobs() -> dict[str, Job]:
         name: job
         for module in _MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__
+        if not name.startswith("_")
     }

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import LOCAL_ZONE, local_time
+from matchlake.functions.columns import ColumnOrName
 from matchlake.functions.items import carried_items, items_text
 from matchlake.gold.champions import with_champion
 from matchlake.schemas import BUILD_SLOTS, STATS
@@ -34,17 +35,17 @@ def daily_sketches(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def players_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """One row with the distinct ``players`` of a date range, from ``daily_sketches`` alone."""
     days = sketches.where(F.col("local_date").between(first_day, last_day))
-    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"))
+    return days.agg(_united("sketch").alias("players"))
 
 
 def active_players(sketches: DataFrame, days: int = 28) -> DataFrame:
     """For each day with games, its distinct players and those of the ``days`` ending with it."""
     return (
-        sketches.withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("local_date", "age").alias("local_date"))
         .agg(
-            F.expr("hll_sketch_estimate(hll_union_agg(if(age = 0, sketch, NULL))) AS daily_players"),
-            F.expr(f"hll_sketch_estimate(hll_union_agg(sketch)) AS players_{days}d"),
+            _united(F.when(F.col("age") == 0, F.col("sketch"))).alias("daily_players"),
+            _united("sketch").alias(f"players_{days}d"),
         )
         .where("daily_players > 0")
     )
@@ -76,9 +77,10 @@ def popular_builds(games: DataFrame, error: float = 0.001) -> DataFrame:
     """
     build = F.nullif(items_text(carried_items(BUILD_SLOTS)), F.lit(""))
     most = math.ceil(1 / error)
+    top = F.expr(f"approx_top_k(build, {most}, {10 * most})")
     return (
         games.select(build.alias("build"))
-        .agg(F.expr(f"approx_top_k(build, {most}, {10 * most}) AS top"), F.count("*").alias("total"))
+        .agg(top.alias("top"), F.count("*").alias("total"))
         .selectExpr("total", "inline(top) AS (build, games)")
         .where(F.col("build").isNotNull() & (F.col("games") >= 1.5 * error * F.col("total")))
         .drop("total")
@@ -88,3 +90,7 @@ def popular_builds(games: DataFrame, error: float = 0.001) -> DataFrame:
 def _players() -> Column:
     # The sketch would skip an empty id, but not its hash.
     return F.hll_sketch_agg(F.xxhash64("puuid"), _REGISTER_BITS)
+
+
+def _united(sketch: ColumnOrName) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

@@ -26,7 +26,7 @@ CONTRIBUTION_FIELDS = (
 
 
 def contested_seats(seats: DataFrame, identity: str) -> DataFrame:
-    """Ranked seats with a known ``identity`` and result, in matches that have some on both teams."""
+    """Ranked seats with a known ``identity`` and result, in matches with some on both teams."""
     known = seats.where(is_ranked() & F.col("teamId").isin(*TEAMS)).dropna(subset=[identity, "win"])
     match = Window.partitionBy("matchId")
     has_both_teams = F.min("teamId").over(match) != F.max("teamId").over(match)
@@ -38,7 +38,7 @@ def contested_seats(seats: DataFrame, identity: str) -> DataFrame:
 
 
 def champion_matchups(seats: DataFrame) -> DataFrame:
-    """How often each champion met each opponent in a lane of a ranked game, and how often it won."""
+    """How often each champion met each opponent in a lane of a ranked game, and its win rate."""
     laners = (
         seats.where(is_ranked() & F.col("lane").isin(*LANES))
         .dropna(subset=["teamId", "championName"])

@@ -9,7 +9,7 @@ from matchlake.models import anomalies, champions, outcomes, playstyles, recomme
 from matchlake.silver.queries import ranked_games
 from matchlake.sources.inputs import Inputs
 
-# By default, predictions are learned from games before this local date, so later ones can test them.
+# By default, models learn from games before this local date, so that later ones can test them.
 TRAIN_BEFORE = "2024-05-01"
 
 
@@ -24,7 +24,7 @@ def next_game_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lapse_model(spark: SparkSession, data_dir: str, today: str = TRAIN_BEFORE) -> DataFrame:
-    """How likely each active player is to stop, so that calls can be spent on those who will not."""
+    """How likely each active player is to stop, so that calls can be spent on the others."""
     return outcomes.lapse_model(ranked_games(spark, data_dir), today)
 
 

@@ -46,7 +46,7 @@ def _links(duos: DataFrame) -> DataFrame:
 
 
 def _named(members: Lookup, by: str, name: str) -> DataFrame:
-    """Each ``node`` with the smallest node and the size of its set, which the column ``by`` tells."""
+    """Each ``node`` with the smallest node and the size of the set that column ``by`` names."""
     sets = members.rows.groupBy(by).agg(
         F.min("node").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
     )

@@ -24,11 +24,12 @@ def top_per_key(
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Each key's whole row with the greatest ``by`` columns, and ``aggregates`` over all its rows."""
-    values = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
+    """Each key's row with the greatest ``by`` columns, and ``aggregates`` over all its rows."""
+    kept = [name for name in rows.columns if name not in aggregates]
+    values = F.struct(*(quoted(name) for name in kept if name not in keys))
     latest = rows.groupBy(*map(quoted, keys)).agg(
         F.max_by(values, F.struct(*map(quoted, by))).alias("_latest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    columns = [quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns]
+    columns = [quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in kept]
     return latest.selectExpr(*columns, *aggregates)

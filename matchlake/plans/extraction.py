@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from matchlake.schemas import INT, STRING, extended
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Table
-from matchlake.sources.web import NOT_FOUND
+from matchlake.sources.web import NOT_FOUND, Fetch
 from matchlake.sources.workspace import materialize, materialize_with, work_folder
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ class Extraction:
 
     lake: Lake
     name: str
-    fetch: Callable[[DataFrame], DataFrame]
+    fetch: Fetch
     service: Service = DEFAULT_SERVICE
     calls_per_write: int = 50_000
 

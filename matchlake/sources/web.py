@@ -23,6 +23,9 @@ NOT_FOUND = 404
 TOKEN_REFUSED = 403
 THROTTLED = 429
 
+# Takes requests, each with its ``url``, and adds their answers as ``Client.fetch`` does.
+Fetch = Callable[[DataFrame], DataFrame]
+
 _OUTCOME = struct_of(tries=INT, status=INT, body=STRING, fetched_at=TIMESTAMP)
 # Bodies can be large, so they leave a task in small batches.
 _ANSWERS_PER_BATCH = 256
@@ -78,9 +81,10 @@ class Client:
     """How to call the service.
 
     ``params`` and ``headers`` go only to the transport, so an access token reaches no column.
-    ``calls_per_second`` is the quota of the whole job; each of the ``workers`` tasks keeps to its
-    share. With ``give_up_after_refusals``, a task that sees that many refusals in a row takes the
-    token to be spent and leaves its other requests unasked.
+    ``calls_per_second`` is the quota of the whole job. Each of the ``workers`` tasks, by default
+    one per core of the cluster, keeps to its share. With ``give_up_after_refusals``, a task that
+    sees that many refusals in a row takes the token to be spent and leaves its other requests
+    unasked.
     """
 
     transport: Callable[[Call], Answer] = http_get
@@ -90,7 +94,7 @@ class Client:
     max_tries: int = 3
     backoff_seconds: float = 1.0
     calls_per_second: float | None = None
-    workers: int = 8
+    workers: int | None = None
     give_up_after_refusals: int | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
@@ -99,9 +103,11 @@ class Client:
         The added columns are ``tries``, ``status``, ``body``, ``fetched_at`` and ``error``. Every
         action on the result calls the service again, so write it once and read that table.
         """
-        schema = StructType([*requests.schema, *_OUTCOME])
-        answers = requests.repartition(self.workers, "url").mapInArrow(
-            lambda batches: _Worker(self).answer_all(batches), schema
+        workers = self.workers or requests.sparkSession.sparkContext.defaultParallelism
+        interval = workers / self.calls_per_second if self.calls_per_second else 0
+        answers = requests.repartition(workers, "url").mapInArrow(
+            lambda batches: _Worker(self, interval).answer_all(batches),
+            StructType([*requests.schema, *_OUTCOME]),
         )
         return answers.withColumn("error", call_error())
 
@@ -116,11 +122,11 @@ def call_error() -> Column:
 
 
 class _Worker:
-    """Makes one task's calls, one at a time and within its share of the quota."""
+    """Makes one task's calls, one at a time and at least ``interval`` seconds apart."""
 
-    def __init__(self, client: Client):
+    def __init__(self, client: Client, interval: float):
         self._client = client
-        self._interval = client.workers / client.calls_per_second if client.calls_per_second else 0
+        self._interval = interval
         # The task before this one may have made a call just now.
         self._next_call = time.monotonic() + self._interval
         self._refusals = 0
@@ -142,11 +148,10 @@ class _Worker:
         return limit is not None and self._refusals >= limit
 
     def _ask(self, request: Mapping[str, Any]) -> tuple[int, int | None, str | None, datetime]:
-        client = self._client
+        client, url = self._client, request["url"]
         for attempt in range(1, client.max_tries + 1):
-            answer = self._call(
-                Call(request["url"], client.params, client.headers, client.timeout, attempt, request)
-            )
+            call = Call(url, client.params, client.headers, client.timeout, attempt, request)
+            answer = self._call(call)
             if not answer.is_worth_retrying:
                 break
             pause = max(answer.retry_after, client.backoff_seconds * 2 ** (attempt - 1))

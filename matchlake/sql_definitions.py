@@ -11,12 +11,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """The statement ``name``, ready to run over views of the input tables."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return with_definitions(path.read_text(encoding="utf-8"))
-
-
-def with_definitions(statement: str) -> str:
-    """Replace each ``{{name}}`` in ``statement`` by that definition, as a subquery."""
+    statement = path.read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{sql_definition(found[1])})", statement)

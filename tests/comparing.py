@@ -5,48 +5,52 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "roster",
-    "account_responses",
-    "matchlist_responses",
-    "match_responses",
-    "bronze_matches",
-    "stored_profiles",
-)
+from matchlake.sql_definitions import sql_definition
+from tests.building import INPUT_SCHEMAS
 
 
 def run_sql(statement, data_dir):
     """Run a DuckDB statement over the input tables of a folder and return an Arrow table."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in INPUT_SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
+def by_sql(name, data_dir):
+    """The result of a SQL definition as a pandas frame, for checks that work it out by hand."""
+    return run_sql(sql_definition(name), data_dir).to_pandas()
+
+
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples in a fixed order."""
-    if hasattr(result, "toArrow"):
+    if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
     return sorted(map(tuple, result), key=_order)
 
 
+def values_of(result, column):
+    """One column's values, in a fixed order."""
+    return [value for (value,) in rows_of(result.select(column))]
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often; floats may differ by summation order."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame, statement, data_dir):
-    """The DataFrame has the columns, types and rows that the statement gives."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(actual, statement, data_dir):
+    """The Arrow table has the columns, types and rows that the statement gives."""
+    expected = run_sql(statement, data_dir)
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(actual, expected)
 
@@ -56,8 +60,10 @@ def _layout(table):
 
 
 def _order(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    floats_last = sorted(row, key=lambda value: isinstance(value, float))
+    return [
+        (0, value) if isinstance(value, int | float) else (1, str(value)) for value in floats_last
+    ]
 
 
 def _agree(got, wanted):
