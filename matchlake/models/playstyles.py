@@ -22,11 +22,13 @@ def playstyle_clusters(
         games.groupBy("puuid")
         .agg(F.count("*").alias("games"), *(F.avg(stat).alias(stat) for stat in STATS))
         .where(F.col("games") >= min_games),
-        players=F.count("*"),
+        points=F.approx_count_distinct(F.xxhash64(*STATS)),
         **{f"mean_{stat}": F.avg(stat) for stat in STATS},
         **{f"spread_{stat}": F.stddev_pop(stat) for stat in STATS},
     )
-    if not seen["players"]:
+    # MLlib fails when it is asked for more clusters than there are different points.
+    styles = min(styles, seen["points"])
+    if styles < 2:
         return players.selectExpr("puuid", "games", "0 AS playstyle")
 
     def standardised(stat: str) -> Column:

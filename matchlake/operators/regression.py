@@ -1,11 +1,12 @@
 """Logistic regression by Newton's method, with one distributed pass over the examples per step.
 
-Newton's method reaches the optimum to machine precision in about six passes, where gradient
-methods need dozens to come near it. On a large table the passes are the whole cost.
+Newton's method reaches the optimum to machine precision in about six passes, where MLlib's gradient
+method needs dozens to come near it. On a large table the passes are the whole cost.
 """
 
 import logging
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,9 +25,11 @@ logger = logging.getLogger(__name__)
 # optimum is the same, but takes more steps, so put the most common features first.
 DENSE_SLOTS = 512
 
+# With such slots, this many earlier steps make up for the missing part of the Hessian (L-BFGS).
+_REMEMBERED_STEPS = 10
 _MAX_STEPS = 200
 # The fit ends with a step that promises less than this reduction of the summed loss.
-_LEAST_GAIN = 1e-10
+_LEAST_GAIN = 1e-11
 # The summed loss is known only to about this relative precision.
 _LOSS_NOISE = 1e-12
 
@@ -41,18 +44,23 @@ def fit_weights(examples: DataFrame, penalties: Sequence[float]) -> np.ndarray:
     width = len(penalties)
     dense = min(width, DENSE_SLOTS)
     ends = np.cumsum([1, width, width, dense**2])
-    weights, step, best_loss = np.zeros(width), np.zeros(width), np.inf
+    earlier_steps = deque(maxlen=_REMEMBERED_STEPS if dense < width else 0)
+    weights, step, slope = np.zeros((3, width))
+    best_loss = np.inf
     for _ in range(_MAX_STEPS):
         trial = weights + step
         sums = sum_over_batches(examples, partial(_derivatives, trial, dense), ends[-1])
-        (loss,), slope, curvature, hessian = np.split(sums, ends[:-1])
+        (loss,), new_slope, curvature, hessian = np.split(sums, ends[:-1])
         loss += penalties @ trial**2
+        new_slope += 2 * penalties * trial
         if loss > best_loss * (1 + _LOSS_NOISE):
-            step /= 2
+            step = step / 2
             continue
-        weights, best_loss = trial, loss
-        slope = slope + 2 * penalties * weights
-        step = _newton_step(slope, curvature + 2 * penalties, hessian.reshape(dense, dense))
+        if step.any():
+            earlier_steps.append((step, new_slope - slope))
+        weights, slope, best_loss = trial, new_slope, loss
+        solve = partial(_solve, curvature + 2 * penalties, hessian.reshape(dense, dense))
+        step = -_solve_corrected(solve, list(earlier_steps), slope)
         if -slope @ step < _LEAST_GAIN:
             return weights + step
     logger.warning("The fit had not settled after %d steps", _MAX_STEPS)
@@ -106,12 +114,26 @@ def _derivatives(weights: np.ndarray, dense: int, batch: pa.RecordBatch) -> np.n
     )
 
 
-def _newton_step(slope: np.ndarray, curvature: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """Solve in units of each feature's curvature, so that the features' scales do not matter."""
+def _solve(curvature: np.ndarray, hessian: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Divide by the Hessian, in units of each feature's curvature so that scales do not matter."""
     unit = np.sqrt(np.where(curvature > 0, curvature, 1))
-    step = -slope / unit
+    solution = vector / unit
     dense = len(hessian)
     scaled = hessian / np.outer(unit[:dense], unit[:dense])
     np.fill_diagonal(scaled, 1)
-    step[:dense] = np.linalg.lstsq(scaled, step[:dense])[0]
-    return step / unit
+    solution[:dense] = np.linalg.lstsq(scaled, solution[:dense])[0]
+    return solution / unit
+
+
+def _solve_corrected(
+    solve: Callable[[np.ndarray], np.ndarray],
+    earlier_steps: list[tuple[np.ndarray, np.ndarray]],
+    vector: np.ndarray,
+) -> np.ndarray:
+    """``solve`` after a BFGS update for each earlier step and the change of slope it brought."""
+    if not earlier_steps:
+        return solve(vector)
+    *older, (step, change) = earlier_steps
+    along_step = step @ vector / (step @ change)
+    rest = _solve_corrected(solve, older, vector - along_step * change)
+    return rest + (along_step - change @ rest / (step @ change)) * step

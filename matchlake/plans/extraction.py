@@ -19,8 +19,8 @@ from matchlake.schemas import INT, STRING, extended
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Table
-from matchlake.sources.web import NOT_FOUND, Fetch
-from matchlake.sources.workspace import materialize, materialize_with, work_folder
+from matchlake.sources.web import NOT_FOUND, TOKEN_REFUSED, Fetch
+from matchlake.sources.workspace import materialize, materialize_with, observed, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Extraction:
     def run(self, roster: DataFrame) -> bool:
         """Ask for each account, list and match once, however many players share it.
 
-        Returns false if the client gave up, as it does when the token has run out.
+        Returns false if the token has run out: the client gave up, or a whole portion was refused.
         """
         if not self._ask("account", requested_handles(roster)):
             return False
@@ -77,7 +77,7 @@ class Extraction:
         return self.lake.table(f"extractions/{self.name}/{endpoint}_responses", schema)
 
     def _ask(self, endpoint: str, wanted: DataFrame) -> bool:
-        """Make the unsettled requests; false if the client left some of them unasked."""
+        """Make the unsettled requests, and tell whether the token lasted."""
         log, keys = self._log(endpoint), list(REQUEST_KEYS[endpoint])
         requests = wanted.select(*keys).distinct()
         if log.exists():
@@ -87,7 +87,9 @@ class Extraction:
             judged = screened(answers, SHAPES[endpoint]).withColumns(
                 {"response_id": F.xxhash64("url", "fetched_at"), "error": F.col("reason")}
             )
-            if log.append(judged.select(*log.schema.names)).rows_added < size:
+            counted, seen = observed(judged, refused=F.count_if(F.col("status") == TOKEN_REFUSED))
+            asked = log.append(counted.select(*log.schema.names)).rows_added
+            if asked < size or 0 < asked == seen.get["refused"]:
                 logger.warning("Extraction %s stopped among the %s requests", self.name, endpoint)
                 return False
         return True

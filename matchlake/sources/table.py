@@ -13,13 +13,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from matchlake.functions.columns import quoted
 from matchlake.schemas import INT, STRING
 from matchlake.sources.files import Files, literal_pattern
+from matchlake.sources.workspace import observed
 
 logger = logging.getLogger(__name__)
 
@@ -152,8 +153,9 @@ class Table:
             # Rebalancing gives a small folder one file and splits a large one among many tasks.
             rows = _refusing_empty_text(rows, partition_by).hint("rebalance", *partition_by)
 
-        load, written = self._greatest_id(_ANY_ATTEMPT) + 1, Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.options)
+        load = self._greatest_id(_ANY_ATTEMPT) + 1
+        rows, written = observed(rows, rows=F.count("*"))
+        writer = rows.write.options(**self.options)
         writer.save(self._folder(load), self.file_format, partitionBy=partition_by or None)
 
         progress = {**state.progress, **(progress or {})}

@@ -1,7 +1,7 @@
 """The cluster's shared folder, and results that are kept there to survive a lost executor."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from tempfile import TemporaryDirectory
@@ -35,10 +35,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that has ``aggregates`` once an action has run on them."""
+    observation = Observation()
+    metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *metrics), observation
+
+
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate some aggregates over them in the same pass."""
-    observed, observation = _observed(rows, aggregates)
-    return materialize(observed), observation.get
+    rows, observation = observed(rows, **aggregates)
+    return materialize(rows), observation.get
 
 
 def store_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,8 +56,8 @@ def store_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dic
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    observed, observation = _observed(rows, aggregates)
-    observed.write.parquet(path)
+    rows, observation = observed(rows, **aggregates)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
@@ -74,9 +81,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _local_folder() -> TemporaryDirectory:
     """A folder of this process's own, which goes away when it exits."""
     return TemporaryDirectory(prefix="matchlake-", ignore_cleanup_errors=True)
-
-
-def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.observe(observation, *metrics), observation

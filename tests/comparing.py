@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with the SQL definitions."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def values_of(result, column):
     return [value for (value,) in rows_of(result.select(column))]
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often; floats may differ by summation order."""
     actual, expected = rows_of(actual), rows_of(expected)
