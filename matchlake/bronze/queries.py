@@ -1,7 +1,6 @@
 """Bronze jobs over a folder of input tables. Those that write do so in a new scratch lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlake.bronze import accounts, calls, ingest, match_lists, matches, responses, upkeep
 from matchlake.functions.json_text import is_well_formed, top_level_field
@@ -109,9 +108,7 @@ def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
     flattened = flattening.flatten_documents(bodies, "body")
     table = Lake.scratch(spark, "flatten_json").table("bronze/flat_matches")
     table.write(flattening.spread_cells(flattened, reserved=[LOAD_ID]))
-    return flattened.select("matchId", F.inline("cells")).selectExpr(
-        "matchId", "path AS column_name", "if(kind = 'ARRAY', NULL, text) AS value_text", "elements"
-    )
+    return flattening.list_cells(flattened)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +134,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.column_profile(Inputs(spark, data_dir).bronze)
 
 
+def game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that later fetches changed, which is why silver can hold a game twice."""
+    return upkeep.corrections(Inputs(spark, data_dir).bronze)
+
+
 def token_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when an expired token blocked extraction, and when it worked again."""
     return calls.token_outages(Inputs(spark, data_dir).logs)

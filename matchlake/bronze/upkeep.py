@@ -12,7 +12,7 @@ from matchlake.functions.clock import month_of, wall_time
 from matchlake.functions.columns import quoted
 from matchlake.operators.joins import Lookup
 from matchlake.operators.ranking import latest_per_key
-from matchlake.schemas import LONG
+from matchlake.schemas import LONG, NESTED_FIELDS
 from matchlake.sources.table import Load, Table
 
 # The UTC dates or times at which runs took place. ``None`` stands for a run that sees everything.
@@ -61,6 +61,30 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
+def corrections(bronze: DataFrame) -> DataFrame:
+    """Each plain value that differs between the first and the latest fetch of a player's match."""
+    compared = bronze.drop(*PLAYER_MATCH, *NESTED_FIELDS, "fetched_at").columns
+    values, first, latest = F.struct(*map(quoted, compared)), F.col("first"), F.col("latest")
+    changes = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            first[name].cast("string").alias("old_value"),
+            latest[name].cast("string").alias("new_value"),
+        )
+        for name in compared
+    ]
+    return (
+        bronze.groupBy(*PLAYER_MATCH)
+        .agg(
+            F.min_by(values, "fetched_at").alias("first"),
+            F.max_by(values, "fetched_at").alias("latest"),
+        )
+        .where(first != latest)
+        .select(*PLAYER_MATCH, F.inline(F.array(*changes)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def describe_conflicts(conflicts: DataFrame, source: DataFrame, target: DataFrame) -> DataFrame:
     """Explain the keys for which an upsert of refetched games was refused.
 

@@ -38,8 +38,11 @@ def wall_time(text: str) -> Column:
 
 
 def month_of(time: ColumnOrName) -> Column:
-    """The month as ``yyyy-MM``."""
-    return F.date_format(as_column(time).cast("date"), "yyyy-MM")
+    """The month as ``yyyy-MM``, at a fraction of the cost of ``date_format``."""
+    day = as_column(time).cast("date")
+    year = F.year(day).cast("string")
+    padded_year = F.lpad(year, F.greatest(F.length(year), F.lit(4)), "0")
+    return F.concat(padded_year, F.lit("-"), F.lpad(F.month(day).cast("string"), 2, "0"))
 
 
 def week_of(time: ColumnOrName) -> Column:

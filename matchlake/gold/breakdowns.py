@@ -45,19 +45,25 @@ def performance_cube(games: DataFrame) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 for the champion, lane and month that a row sums over, which
     tells a subtotal's nulls from real ones.
+
+    ``DataFrame.cube`` would shuffle eight copies of its input to count distinct players. Here each
+    player's totals are brought together first, so their copies are counted where they are made.
     """
-    dimensions = ["championName", "lane", "game_month"]
+    flags = {"championName": 4, "lane": 2, "game_month": 1}
+    unless_rolled_up = {
+        name: F.when(F.col("rolled_up").bitwiseAND(flag) == 0, F.col(name))
+        for name, flag in flags.items()
+    }
     return (
         games.withColumn("game_month", month_of("fecha_local"))
-        .groupBy("puuid", *dimensions)
+        .groupBy("puuid", *flags)
         .agg(*totals())
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("puuid").alias("players"),
-            *summed_totals(),
-        )
-        .select("rolled_up", *dimensions, "players", "games", *figure_columns())
+        .repartition("puuid")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(flags))))))
+        .withColumns(unless_rolled_up)
+        .groupBy("rolled_up", *flags)
+        .agg(F.count_distinct("puuid").alias("players"), *summed_totals())
+        .select("rolled_up", *flags, "players", "games", *figure_columns())
     )
 
 

@@ -22,11 +22,17 @@ def player_ratings(seats: DataFrame, steps: int = 10) -> DataFrame:
 
     A player gains when their teams won more often than the teams' mean ratings predicted.
     """
-    played = materialize(contested_seats(seats, "puuid"))
+    # Every step sorts the seats by match, which is much quicker by a number than by the match's id.
+    number = F.min("seat_number").over(Window.partitionBy("matchId"))
+    played = materialize(
+        contested_seats(seats, "puuid")
+        .withColumn("seat_number", F.monotonically_increasing_id())
+        .select(number.alias("match"), "teamId", "puuid", "win")
+    )
     games = F.count("*").alias("games")
     start = Lookup.of(played.groupBy("puuid").agg(games, F.lit(START_RATING).alias("rating")))
     # Broadcast ratings leave the seats where they are, so the steps can share one shuffle by match.
-    by_player = Skewed(played.repartition("matchId") if start.is_small else played, ["puuid"])
+    by_player = Skewed(played.repartition("match") if start.is_small else played, ["puuid"])
 
     surprise = F.col("win").cast("double") - _expected_result()
     updated = F.max("rating") + RATING_SCALE * F.sum("surprise") / (F.count("*") + PRIOR_GAMES)
@@ -45,7 +51,7 @@ def player_ratings(seats: DataFrame, steps: int = 10) -> DataFrame:
 
 def _expected_result() -> Column:
     """A seat's chance of winning, from the mean ``rating`` of each team in its match."""
-    team, match = F.col("teamId"), Window.partitionBy("matchId")
+    team, match = F.col("teamId"), Window.partitionBy("match")
     first, second = (F.avg(F.when(team == side, F.col("rating"))).over(match) for side in TEAMS)
     deficit = (second - first) * F.when(team == TEAMS[0], 1).otherwise(-1)
     return 1 / (1 + F.pow(10.0, deficit / RATING_SCALE))

@@ -17,48 +17,59 @@ _LEVELS_PER_PASS = 6
 def flatten_documents(documents: DataFrame, text: str) -> DataFrame:
     """Replace the JSON objects in ``text`` by ``cells``: their non-null leaves, by dotted path.
 
-    Objects are opened to any depth and arrays stay whole. A cell has its ``path``, its ``kind``,
-    its ``text`` and, for an array, its number of ``elements``. Each document is flattened within
-    its row, so nothing is shuffled.
+    Objects are opened to any depth and arrays stay whole. A cell has its ``path``, its ``value`` as
+    a variant, the number of ``elements`` if that is an array, and its ``kind``. Each document is
+    flattened within its row, so nothing is shuffled.
     """
-    root = _cell(F.lit(None).cast("string"), F.lit("OBJECT"), F.col(text))
+    root = _node(F.lit(None).cast("string"), F.try_parse_json(text))
     flattened = documents.withColumn("cells", F.array(root)).drop(text)
     has_objects = True
     while has_objects:
         flattened, seen = materialize_with(
-            flattened.withColumn("cells", F.flatten(F.transform("cells", _opened))),
+            flattened.withColumn("cells", _opened(F.col("cells"))),
             has_objects=F.bool_or(F.array_contains("cells.kind", "OBJECT")),
         )
         has_objects = seen["has_objects"]
 
     # A key with a dot in it can repeat the path of a nested key. The first of the two is kept.
     def is_first(cell: Column, index: Column) -> Column:
-        return F.array_position("paths", cell["path"]) == index + 1
+        return F.array_position("cells.path", cell["path"]) == index + 1
 
-    with_paths = flattened.withColumn("paths", F.col("cells.path"))
-    return with_paths.withColumn("cells", F.filter("cells", is_first)).drop("paths")
+    has_repeats = F.size(F.array_distinct("cells.path")) < F.size("cells")
+    distinct = F.when(has_repeats, F.filter("cells", is_first)).otherwise(F.col("cells"))
+    return flattened.withColumn("cells", distinct)
 
 
 def spread_cells(flattened: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
-    """The wide form of ``flatten_documents``: one typed column for each path found."""
-    others = [name for name in flattened.columns if name != "cells"]
+    """The wide form: one typed column for each path found. Paths with arrays stay variants."""
+    others = flattened.drop("cells").columns
     kinds = collect_kinds(flattened.select(F.inline("cells")).selectExpr("path AS key", "kind"))
-    columns = [
-        F.col("cells")[field.key].try_cast(field.type).alias(field.column)
-        for field in plan_fields(kinds, reserved=[*others, *reserved])
-    ]
-    by_path = flattened.withColumn("cells", F.map_from_arrays("cells.path", "cells.text"))
+    columns = []
+    for field in plan_fields(kinds, reserved=[*others, *reserved]):
+        value = F.col("cells")[field.key]
+        typed = value if "ARRAY" in kinds[field.key] else value.cast(field.type)
+        columns.append(typed.alias(field.column))
+    by_path = flattened.withColumn("cells", F.map_from_arrays("cells.path", "cells.value"))
     return by_path.select(*map(quoted, others), *columns)
 
 
-def _opened(cell: Column) -> Column:
-    """The cells within an object's cell, or any other cell by itself."""
-    nodes = F.array(_node(cell["path"], F.try_parse_json(cell["text"])))
+def list_cells(flattened: DataFrame) -> DataFrame:
+    """The long form: a row per cell, with a scalar's ``value_text`` or an array's ``elements``."""
+    others = [quoted(name) for name in flattened.drop("cells").columns]
+    return flattened.select(*others, F.explode("cells").alias("cell")).select(
+        *others,
+        F.col("cell.path").alias("column_name"),
+        F.when(F.col("cell.kind") != "ARRAY", scalar_text("cell.value")).alias("value_text"),
+        "cell.elements",
+    )
+
+
+def _opened(nodes: Column) -> Column:
+    """The cells that result from opening the objects among ``nodes`` for one pass."""
     for _ in range(_LEVELS_PER_PASS):
         nodes = F.flatten(F.transform(nodes, _children))
-    nodes = F.transform(nodes, lambda node: node.withField("json", F.to_json(node["value"])))
-    cells = F.transform(F.filter(nodes, lambda node: node["json"] != "null"), _as_cell)
-    return F.when(cell["kind"] == "OBJECT", cells).otherwise(F.array(cell))
+    cells = F.transform(F.transform(nodes, _with_elements), _with_kind)
+    return F.filter(cells, lambda cell: cell["kind"] != "VOID")
 
 
 def _children(node: Column) -> Column:
@@ -67,26 +78,18 @@ def _children(node: Column) -> Column:
         F.map_entries(node["value"].try_cast("map<string,variant>")),
         lambda child: _node(F.concat_ws(".", node["path"], child["key"]), child["value"]),
     )
-    return F.coalesce(children, F.array(node))
+    return F.coalesce(children, F.array(_node(node["path"], node["value"])))
 
 
-def _as_cell(node: Column) -> Column:
-    path, value, json = node["path"], node["value"], node["json"]
-    return (
-        F.when(json.startswith("{"), _cell(path, F.lit("OBJECT"), json))
-        .when(json.startswith("["), _cell(path, F.lit("ARRAY"), json, F.json_array_length(json)))
-        .otherwise(_cell(path, kind_of(value), scalar_text(value)))
-    )
+def _with_elements(node: Column) -> Column:
+    return node.withField("elements", F.array_size(node["value"].try_cast("array<variant>")))
 
 
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
+def _with_kind(node: Column) -> Column:
+    # Asking for an array's kind would work out the schema of everything in it.
+    kind = F.when(node["elements"].isNotNull(), "ARRAY").otherwise(kind_of(node["value"]))
+    return node.withField("kind", kind)
 
 
-def _cell(path: Column, kind: Column, text: Column, elements: Column | None = None) -> Column:
-    return F.struct(
-        path.alias("path"),
-        kind.alias("kind"),
-        text.alias("text"),
-        F.lit(elements).cast("int").alias("elements"),
-    )
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))

@@ -7,8 +7,9 @@ therefore simply be run again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.clock import local_time
+from matchlake.functions.clock import epoch_to_timestamp, local_time
 from matchlake.operators.joins import lookup_join
+from matchlake.operators.sequences import Sequences
 from matchlake.silver.cleaning import (
     DEFAULT_RULES,
     Rules,
@@ -77,6 +78,29 @@ def backfill(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Loa
     return lake.silver.append(_as_stored(recovered.distinct(), rules))
 
 
+def late_arrivals(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many clean games were first fetched how many UTC days after they began.
+
+    A game was ``overtaken`` if a newer one of its player had been fetched before it, so that a
+    ``load`` in between would have left it to a ``backfill``.
+    """
+    arrived = (
+        typed_games(bronze, rules, "fetched_at")
+        .groupBy("puuid", "gameCreation")
+        .agg(F.min("fetched_at").alias("fetched_at"))
+    )
+    played_on = epoch_to_timestamp("gameCreation").cast("date")
+    return (
+        Sequences.of(arrived, ["puuid"], ["fetched_at", "gameCreation"])
+        .greatest_before(newest_so_far="gameCreation")
+        .rows.groupBy(F.datediff(F.col("fetched_at").cast("date"), played_on).alias("days_late"))
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(F.col("newest_so_far") > F.col("gameCreation")).alias("overtaken"),
+        )
+    )
+
+
 def cluster_by_player(silver: Table) -> Load:
     """Rewrite silver so that each file holds one range of players, for fast ``player_games``.
 

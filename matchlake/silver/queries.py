@@ -67,6 +67,17 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(Inputs(spark, data_dir).bronze)
 
 
+def bad_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranked rows that a load would quarantine, with the counters that are to blame."""
+    rejected = cleaning.bad_counter_rows(Inputs(spark, data_dir).bronze)
+    return rejected.select("puuid", "matchId", "fetched_at", "bad_counters")
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late games arrive and how many come out of order, to plan the backfills by."""
+    return loading.late_arrivals(Inputs(spark, data_dir).bronze)
+
+
 def cast_columns(
     spark: SparkSession, data_dir: str, types: Mapping[str, str] = cleaning.NARROW_TYPES
 ) -> DataFrame:

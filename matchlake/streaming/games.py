@@ -8,16 +8,18 @@ just the keys that it touches. A table's newest load holds exactly the rows that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.clock import local_time
 from matchlake.gold.champions import with_champion
 from matchlake.gold.figures import RECENCY_COLUMNS
 from matchlake.gold.form import PLAYER_FORM, updated_form
 from matchlake.gold.history import SESSION_GAP_MS
 from matchlake.operators.sequences import Sequences
 from matchlake.schemas import DATE, LONG, STRING, struct_of
-from matchlake.silver.cleaning import DEFAULT_RULES, Rules, clean
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules, typed_games
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
 from matchlake.sources.table import Load, Progress
+from matchlake.streaming.repeats import first_arrivals
 from matchlake.streaming.trigger import append_arrived, run_trigger
 
 _GAME = ["puuid", "matchId", "gameCreation"]
@@ -35,7 +37,7 @@ _SESSIONS = struct_of(puuid=STRING, first_game=LONG, last_game=LONG, games=LONG)
 
 def stream_new_games(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Append each player's game to the output once, in the trigger that first brings it."""
-    return append_arrived(lake, "new_games", bronze.select(*_GAME).distinct())
+    return append_arrived(lake, "new_games", first_arrivals(bronze.select(*_GAME)))
 
 
 def stream_player_kpis(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> KeyedTable:
@@ -45,7 +47,7 @@ def stream_player_kpis(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RUL
     def publish(games: DataFrame, progress: Progress) -> Load:
         return form.upsert(updated_form(form.read(only=games.select("puuid")), games), progress)
 
-    games = clean(bronze, rules).select("puuid", *RECENCY_COLUMNS)
+    games = first_arrivals(typed_games(bronze, rules)).select("puuid", *RECENCY_COLUMNS)
     run_trigger(lake, "player_kpis", games, (form.table, publish))
     return form
 
@@ -53,10 +55,10 @@ def stream_player_kpis(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RUL
 def stream_champion_days(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> KeyedTable:
     """Keep each champion's daily totals current. A late game updates its own day."""
     days = KeyedTable(lake.table("live/champion_days", _CHAMPION_DAYS), list(_DAY))
-    games = clean(with_champion(bronze), rules).selectExpr(
-        "date(fecha_local) AS local_date",
+    games = first_arrivals(typed_games(with_champion(bronze), rules)).select(
+        local_time("gameCreation", rules.zone).cast("date").alias("local_date"),
         "championName",
-        *(f"{term} AS {name}" for name, term in _DAILY_TOTALS.items()),
+        *(F.expr(term).alias(name) for name, term in _DAILY_TOTALS.items()),
     )
     run_trigger(lake, "champion_days", games, (days.table, days.add))
     return days
@@ -75,7 +77,7 @@ def stream_play_sessions(lake: Lake, bronze: DataFrame, gap_ms: int = SESSION_GA
         stored = sessions.read(only=games.select("puuid"))
         return sessions.upsert(_session_changes(stored, games, gap_ms), progress)
 
-    games = bronze.select(*_GAME).distinct().drop("matchId")
+    games = first_arrivals(bronze.select(*_GAME)).drop("matchId")
     run_trigger(lake, "play_sessions", games, (table, publish))
     return sessions
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Every job here is tiny, so quick compilation pays more than fast code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.shuffle.partitions": "4",
             # Neither UTC nor the reports' zone, so that any reliance on it shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",

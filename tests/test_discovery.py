@@ -3,10 +3,10 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlake.bronze import steps
 from matchlake.operators import discovery, flattening
+from matchlake.operators.casting import nested_to_text
 from matchlake.schemas import DOUBLE, LONG, NESTED_FIELDS, struct_of
 from matchlake.sql_definitions import sql_definition
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -73,10 +73,10 @@ def test_flattening_opens_objects_to_any_depth_and_keeps_arrays_whole(spark):
     flattened = flattening.flatten_documents(texts_of(spark, document | deep), "text")
 
     assert_same_rows(
-        flattened.select(F.inline("cells")).drop("kind"),
+        flattening.list_cells(flattened).drop("id"),
         [
             ("a.b", "1", None),
-            ("a.list", '[{"inner":1},null]', 2),
+            ("a.list", None, 2),
             ("numbers.tiny", "0.0000001", None),
             ("numbers.huge", "1" + "0" * 21, None),
             ("numbers.long", "9223372036854775807", None),
@@ -90,11 +90,16 @@ def test_flattening_opens_objects_to_any_depth_and_keeps_arrays_whole(spark):
 
 
 def test_the_wide_table_has_one_typed_column_per_path(spark):
-    documents = texts_of(spark, {"a": {"b": 1}, "a.b": 1, "c": [1, 2]}, {"a": {"x": 0.5}}, {})
+    first = {"a": {"b": 1}, "a.b": 1, "c": [{"d": 1}, None]}
+    documents = texts_of(spark, first, {"a": {"x": 0.5}}, {})
     wide = flattening.spread_cells(flattening.flatten_documents(documents, "text"))
 
-    assert wide.dtypes == [("id", "int"), ("a.b", "bigint"), ("a.x", "double"), ("c", "string")]
-    assert rows_of(wide) == [(0, 1, None, "[1,2]"), (1, None, 0.5, None), (2, None, None, None)]
+    assert wide.dtypes == [("id", "int"), ("a.b", "bigint"), ("a.x", "double"), ("c", "variant")]
+    assert rows_of(nested_to_text(wide, ["c"])) == [
+        (0, 1, None, '[{"d":1},null]'),
+        (1, None, 0.5, None),
+        (2, None, None, None),
+    ]
 
 
 def test_nested_values_survive_the_round_trip_through_text(spark, data_dir):

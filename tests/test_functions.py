@@ -57,7 +57,8 @@ def test_probabilities_never_reach_their_bounds(spark):
 def test_local_time_follows_the_zones_history(spark, instants):
     instants += [0, 1_200_000_000_000, 1_205_632_799_999, 1_205_632_800_000]
     utc = [datetime(1970, 1, 1, tzinfo=UTC) + timedelta(milliseconds=ms) for ms in instants]
-    for expression, zone in [(clock.local_time, clock.LOCAL_ZONE), (clock.epoch_to_timestamp, "UTC")]:
+    zones = {clock.local_time: clock.LOCAL_ZONE, clock.epoch_to_timestamp: "UTC"}
+    for expression, zone in zones.items():
         expected = [time.astimezone(ZoneInfo(zone)).replace(tzinfo=None) for time in utc]
         assert evaluate(spark, expression("x"), instants, "long") == expected
 

@@ -14,7 +14,7 @@ TABLES = {"sample_dir": "spark", "odd_dir": "big_spark", "empty_dir": "spark"}
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The selected cases' results. Jobs this small leave most cores idle, so several run at once."""
+    """The selected cases' results. Jobs this small leave cores idle, so several run at once."""
 
     def run(name, session, folder):
         return jobs()[name](session, folder).toArrow()

@@ -31,7 +31,7 @@ def test_only_passing_failures_are_retried_and_none_stops_another_request(spark,
         return tries[call.request["matchId"]][call.attempt - 1]
 
     client = Client(transport, {"count": "20"}, {"X-Token": "made-up"}, backoff_seconds=0)
-    wanted = spark.createDataFrame([(name,) for name in [*tries, "fine", "unreachable"]], ["matchId"])
+    wanted = spark.createDataFrame([*tries, "fine", "unreachable"], "string").toDF("matchId")
     answers = lake.table("answers")
 
     assert_same_rows(
@@ -72,7 +72,7 @@ def test_the_default_transport_reports_refusals_as_answers(monkeypatch):
 
 
 def service(call_log, refused=None):
-    """A ``fetch`` for six players, who all list three matches. It logs the calls that it answers."""
+    """A ``fetch`` for six players who all list three matches. It logs the calls it answers."""
     players = [f"p{number}" for number in range(6)]
     bodies = {f"/by-handle/{puuid}/x": {"puuid": puuid} for puuid in players}
     bodies["/ids"] = ["M0", "M1", "M2"]

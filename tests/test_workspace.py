@@ -31,7 +31,7 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder():
 
 
 def test_a_failure_is_raised_only_after_the_other_actions_have_finished(spark):
-    finished = []
+    counts = []
     with pytest.raises(ZeroDivisionError):
-        workspace.side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
-    assert finished == [3]
+        workspace.side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]
