@@ -39,23 +39,29 @@ class IngestReport:
 def ingest(lake: Lake, roster: DataFrame, logs: ResponseLogs) -> IngestReport:
     """Replace the profiles and append the roster's recent matches to bronze, stored or not.
 
-    Invalid handles and unusable responses go to the lake's quarantine and stop nobody else.
+    Invalid handles and unusable responses go to the lake's quarantine and stop nobody else. Players
+    who leave the roster lose their profile, but stay among the lake's known players.
     """
-
-    def store_matches() -> tuple[Load, Load]:
-        profiles = replace_profiles(lake, roster, logs.account)
-        wanted = wanted_matches(lake.profiles.read(), logs.matchlist)
-        records = own_records(wanted, logs.match).select(*MATCH_COLUMNS, "participant")
-        rows = as_bronze_rows(materialize(records), lake.bronze.state().schema)
-        return profiles, lake.bronze.append(rows)
-
-    stored, handles, responses = side_by_side(
+    profiles, handles, responses = side_by_side(
         lake.spark,
-        store_matches,
+        lambda: replace_profiles(lake, roster, logs.account),
         lambda: lake.invalid_handles.write(invalid_handles(roster)),
         lambda: quarantine_responses(all_problems(logs), lake.unusable_responses),
     )
-    return IngestReport(*stored, handles, responses)
+    players = lake.profiles.read()
+    bronze, _ = side_by_side(
+        lake.spark,
+        lambda: append_matches(lake, players, logs),
+        lambda: lake.known_players.upsert(players.withColumn("seen_in", F.lit(profiles.id))),
+    )
+    return IngestReport(profiles, bronze, handles, responses)
+
+
+def append_matches(lake: Lake, players: DataFrame, logs: ResponseLogs) -> Load:
+    """Append each player's own record from every match on their newest list."""
+    wanted = wanted_matches(players, logs.matchlist)
+    records = materialize(own_records(wanted, logs.match).select(*MATCH_COLUMNS, "participant"))
+    return lake.bronze.append(as_bronze_rows(records, lake.bronze.state().schema))
 
 
 def replace_profiles(lake: Lake, roster: DataFrame, account_responses: DataFrame) -> Load:

@@ -15,6 +15,7 @@ from matchlake.catalog import jobs
 from matchlake.functions.clock import LOCAL_ZONE
 from matchlake.functions.urls import Service
 from matchlake.gold.dashboard import player_dashboard
+from matchlake.gold.form import refresh_kpis
 from matchlake.gold.report import analyse
 from matchlake.plans.extraction import Extraction
 from matchlake.plans.refresh import refresh, start_lake
@@ -24,6 +25,7 @@ from matchlake.silver import loading
 from matchlake.silver.cleaning import Rules
 from matchlake.sources.inputs import Inputs, ResponseLogs
 from matchlake.sources.lake import Lake
+from matchlake.sources.table import TableMissingError
 from matchlake.sources.web import Client
 
 # The environment variable that holds the web service's access token.
@@ -60,7 +62,10 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Append to silver the bronze games that are newer than each player's last."""
-    loading.catch_up(_lake(arguments), _rules(arguments))
+    lake = _lake(arguments)
+    loading.catch_up(lake, _rules(arguments))
+    if arguments.update_kpis:
+        refresh_kpis(lake)
 
 
 def _analyse(arguments: argparse.Namespace) -> None:
@@ -88,6 +93,8 @@ def _show(arguments: argparse.Namespace) -> None:
         page = player_dashboard(_lake(arguments), arguments.handle)
     except (ValueError, LookupError) as problem:
         raise SystemExit(problem) from problem
+    except TableMissingError as problem:
+        raise SystemExit("There are no report tables yet. Run analyse first") from problem
     for table in (page.cards, page.champion_pool, page.games):
         table.show(arguments.rows, truncate=False)
 
@@ -194,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--profiles", help="a path or pattern of Parquet files")
     add("refresh", _refresh, on_lake, fetching, cleaning)
     add("ingest", _ingest, on_lake, fetching)
-    add("load", _load, on_lake, cleaning)
+    load = add("load", _load, on_lake, cleaning)
+    load.add_argument("--update-kpis", action="store_true", help="also update gold/maintained_kpis")
     add("analyse", _analyse, on_lake)
     add("backfill", _backfill, on_lake, cleaning)
     add("compact", _compact, on_lake)

@@ -45,6 +45,14 @@ def two_decimals(value: ColumnOrName) -> Column:
     return round_scaled(value, 2).cast("decimal(38,2)").cast("string")
 
 
+def varies(value: ColumnOrName) -> Column:
+    """An aggregate that tells whether there are two different values.
+
+    A variance cannot tell: merging partitions leaves rounding errors even in that of a constant.
+    """
+    return F.min(value) < F.max(value)
+
+
 def weighted_sum(weights: Sequence[float], terms: Sequence[ColumnOrName]) -> Column:
     """The sum of each term times its weight."""
     return sum(float(weight) * as_column(term) for weight, term in zip(weights, terms, strict=True))

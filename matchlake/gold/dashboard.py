@@ -23,7 +23,7 @@ class Dashboard:
 
 def player_dashboard(lake: Lake, handle: str) -> Dashboard:
     """The page of the player with a ``nick#tag`` handle, as of the lake's last analysis."""
-    puuid = find_player(lake.profiles.read(), handle)
+    puuid = find_player(lake.known_players.read(), handle)
 
     def own(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("puuid") == puuid).drop("puuid")
@@ -37,18 +37,17 @@ def player_dashboard(lake: Lake, handle: str) -> Dashboard:
     )
 
 
-def find_player(profiles: DataFrame, handle: str) -> str:
-    """The puuid of the profile with a handle. Letter case only decides between several."""
+def find_player(known_players: DataFrame, handle: str) -> str:
+    """The puuid of whoever had a handle last. Letter case only decides between several."""
     if SEPARATOR not in handle:
         raise ValueError(f"A handle has the form nick{SEPARATOR}tag, unlike {handle!r}")
     nick, tag = nick_and_tag(F.lit(handle))
     name, line = F.col("gameName"), F.col("tagLine")
     found = (
-        profiles.where((F.lower(name) == F.lower(nick)) & (F.lower(line) == F.lower(tag)))
-        .dropna(subset=["puuid"])
-        .orderBy((name != nick) | (line != tag), "puuid")
+        known_players.where((F.lower(name) == F.lower(nick)) & (F.lower(line) == F.lower(tag)))
+        .orderBy((name != nick) | (line != tag), F.desc("seen_in"), "puuid")
         .first()
     )
     if found is None:
-        raise LookupError(f"No stored profile has the handle {handle!r}")
+        raise LookupError(f"No known player has the handle {handle!r}")
     return found["puuid"]

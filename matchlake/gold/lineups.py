@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.arithmetic import percent
 from matchlake.schemas import BOT_PUUID
-from matchlake.silver.cleaning import is_ranked
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules, is_ranked
 
 LANES = ("TOP", "JUNGLE", "MIDDLE", "BOTTOM")
 TEAMS = (100, 200)
@@ -25,22 +25,23 @@ CONTRIBUTION_FIELDS = (
 )
 
 
-def contested_seats(seats: DataFrame, identity: str) -> DataFrame:
+def contested_seats(seats: DataFrame, identity: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ranked seats with a known ``identity`` and result, in matches with some on both teams."""
-    known = seats.where(is_ranked() & F.col("teamId").isin(*TEAMS)).dropna(subset=[identity, "win"])
     match = Window.partitionBy("matchId")
     has_both_teams = F.min("teamId").over(match) != F.max("teamId").over(match)
     return (
-        known.withColumn("has_both_teams", has_both_teams)
+        seats.where(is_ranked(rules) & F.col("teamId").isin(*TEAMS))
+        .dropna(subset=[identity, "win"])
+        .withColumn("has_both_teams", has_both_teams)
         .where("has_both_teams")
         .select("matchId", "teamId", identity, "win")
     )
 
 
-def champion_matchups(seats: DataFrame) -> DataFrame:
+def champion_matchups(seats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each champion met each opponent in a lane of a ranked game, and its win rate."""
     laners = (
-        seats.where(is_ranked() & F.col("lane").isin(*LANES))
+        seats.where(is_ranked(rules) & F.col("lane").isin(*LANES))
         .dropna(subset=["teamId", "championName"])
         .groupBy("matchId", "lane", "teamId", "championName")
         .agg(F.count("*").alias("seats"), F.count_if("win").alias("wins"))
@@ -60,9 +61,9 @@ def champion_matchups(seats: DataFrame) -> DataFrame:
     )
 
 
-def team_contribution(seats: DataFrame) -> DataFrame:
+def team_contribution(seats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each human player's part in their ranked teams' kills, damage and gold."""
-    amounts = seats.where(is_ranked() & F.col("teamId").isNotNull()).selectExpr(
+    amounts = seats.where(is_ranked(rules) & F.col("teamId").isNotNull()).selectExpr(
         "matchId",
         "teamId",
         "puuid",

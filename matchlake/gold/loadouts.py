@@ -11,7 +11,7 @@ from matchlake.functions.json_text import number_in, with_double_quotes, with_en
 from matchlake.gold.champions import with_champion
 from matchlake.operators.joins import Lookup, lookup_join, union_by_name
 from matchlake.schemas import BUILD_SLOTS, ITEM_SLOTS
-from matchlake.silver.cleaning import is_ranked
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules, is_ranked
 from matchlake.sources.workspace import materialize, materialize_with
 
 
@@ -90,7 +90,7 @@ def challenge_stats(bronze: DataFrame) -> DataFrame:
     )
 
 
-def perk_win_rates(bronze: DataFrame) -> DataFrame:
+def perk_win_rates(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ranked games and win rate for each champion's choices of primary and secondary style.
 
     Games are counted per perk text first, so each champion's distinct texts are parsed once.
@@ -102,7 +102,7 @@ def perk_win_rates(bronze: DataFrame) -> DataFrame:
 
     games = with_champion(latest_fetches(bronze, ["queueId", "championName", "win", "perks"]))
     by_text = (
-        games.where(is_ranked())
+        games.where(is_ranked(rules))
         .groupBy("championName", "perks")
         .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
     )

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.arithmetic import weighted_sum
+from matchlake.functions.arithmetic import varies, weighted_sum
 from matchlake.schemas import STATS
 from matchlake.sources.workspace import materialize
 
@@ -32,14 +32,17 @@ def unusual_games(games: DataFrame, threshold: float = 30) -> DataFrame:
 
 
 def _moments(lines: DataFrame) -> tuple[list[float], np.ndarray]:
-    """The stats' means and sample covariance, which is all zero with fewer than two games."""
+    """The stats' means and sample covariance. That is all zero if any stat is constant."""
     pairs = combinations_with_replacement(STATS, 2)
-    means, upper = lines.agg(
-        F.array(*map(F.avg, STATS)), F.array(*(F.zeroifnull(F.covar_samp(*pair)) for pair in pairs))
+    means, varying, upper_half = lines.agg(
+        F.array(*map(F.avg, STATS)),
+        F.array(*map(varies, STATS)),
+        F.array(*(F.covar_samp(*pair) for pair in pairs)),
     ).first()
     covariance = np.zeros((len(STATS), len(STATS)))
-    rows, columns = np.triu_indices(len(STATS))
-    covariance[rows, columns] = covariance[columns, rows] = upper
+    if all(varying):
+        rows, columns = np.triu_indices(len(STATS))
+        covariance[rows, columns] = covariance[columns, rows] = upper_half
     return means, covariance
 
 

@@ -5,11 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.arithmetic import varies
 from matchlake.gold.champions import with_champion
 from matchlake.gold.lineups import TEAMS, contested_seats
 from matchlake.operators.joins import Lookup
 from matchlake.operators.regression import fit_weights
 from matchlake.operators.sequences import Sequences
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules
 from matchlake.sources.workspace import materialize
 
 STRENGTH_FIELDS = ("championName", "teamId", "win")
@@ -24,8 +26,6 @@ def champion_slots(champions: DataFrame) -> Lookup:
 def expected_damage(games: DataFrame, min_games: int = 10) -> DataFrame:
     """Each champion's least-squares line of damage on gold, and how well it fits."""
     damage, gold = "totalDamageDealtToChampions", "goldEarned"
-    # Unlike regr_r2, this is null where the damage is constant.
-    r_squared = F.try_divide(F.covar_pop(damage, gold) ** 2, F.var_pop(damage) * F.var_pop(gold))
     return (
         with_champion(games)
         .groupBy("championName")
@@ -33,22 +33,24 @@ def expected_damage(games: DataFrame, min_games: int = 10) -> DataFrame:
             F.count("*").alias("games"),
             F.regr_slope(damage, gold).alias("slope"),
             F.regr_intercept(damage, gold).alias("intercept"),
-            r_squared.alias("r_squared"),
-            (F.min(gold) < F.max(gold)).alias("gold_varies"),
+            F.when(varies(damage) & varies(gold), F.regr_r2(damage, gold)).alias("r_squared"),
+            varies(gold).alias("gold_varies"),
         )
         .where((F.col("games") >= min_games) & F.col("gold_varies"))
         .drop("gold_varies")
     )
 
 
-def champion_strength(seats: DataFrame, penalty: float = 1.0) -> DataFrame:
+def champion_strength(
+    seats: DataFrame, penalty: float = 1.0, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The factor by which each champion multiplies its team's odds, given everyone else present.
 
     This is a ridge logistic regression of each match's winner on the difference of its line-ups.
     """
     on_first_team = F.col("teamId") == TEAMS[0]
     picks = materialize(
-        contested_seats(seats, "championName")
+        contested_seats(seats, "championName", rules)
         .groupBy("matchId", "championName")
         .agg(
             F.count("*").alias("seats"),

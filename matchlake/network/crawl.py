@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.bronze.matches import seats
 from matchlake.bronze.responses import MATCHLIST_SHAPE, usable
-from matchlake.operators.joins import Lookup
+from matchlake.operators.joins import Lookup, Skewed
 from matchlake.schemas import BOT_PUUID
 from matchlake.sources.workspace import materialize, side_by_side
 
@@ -34,12 +34,13 @@ def snowball_crawl(
         lambda: Lookup.of(start.where(is_player).select("puuid").distinct()),
     )
 
+    by_player, by_match = Skewed(listed, ["puuid"]), Skewed(line_ups, ["matchId"])
     hops = 0
     reached = frontier.rows.withColumn("hops", F.lit(hops))
     while frontier.count:
         hops += 1
-        matches = frontier.join_to(listed, ["puuid"], "left_semi").select("matchId").distinct()
-        met = line_ups.join(matches, "matchId", "left_semi").select("puuid").distinct()
+        matches = Lookup.of(by_player.join(frontier, "left_semi").select("matchId").distinct())
+        met = by_match.join(matches, "left_semi").select("puuid").distinct()
         frontier = Lookup.of(met.join(reached, "puuid", "left_anti"))
         reached = reached.unionByName(frontier.rows.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_PER_CUT == 0:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.gold.lineups import TEAMS, contested_seats
 from matchlake.operators.graphs import STEPS_PER_CUT
 from matchlake.operators.joins import Lookup, Skewed
+from matchlake.silver.cleaning import DEFAULT_RULES, Rules
 from matchlake.sources.workspace import materialize
 
 RATING_FIELDS = ("puuid", "teamId", "win")
@@ -17,7 +18,7 @@ RATING_SCALE = 400
 PRIOR_GAMES = 10
 
 
-def player_ratings(seats: DataFrame, steps: int = 10) -> DataFrame:
+def player_ratings(seats: DataFrame, steps: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Elo-style ratings, all updated at once in each step from all ranked games.
 
     A player gains when their teams won more often than the teams' mean ratings predicted.
@@ -25,7 +26,7 @@ def player_ratings(seats: DataFrame, steps: int = 10) -> DataFrame:
     # Every step sorts the seats by match, which is much quicker by a number than by the match's id.
     number = F.min("seat_number").over(Window.partitionBy("matchId"))
     played = materialize(
-        contested_seats(seats, "puuid")
+        contested_seats(seats, "puuid", rules)
         .withColumn("seat_number", F.monotonically_increasing_id())
         .select(number.alias("match"), "teamId", "puuid", "win")
     )

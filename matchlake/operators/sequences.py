@@ -19,6 +19,7 @@ from matchlake.sources.workspace import materialize_with, shuffle_partitions
 
 _BLOCK = "_block"
 _PLACE = "_place"
+_ONLY_KEY = "_only_key"
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,9 @@ class Sequences:
         the blocks would differ if it ran again.
         """
         in_order = rows.orderBy(*keys, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+        if not keys:
+            # Otherwise Spark warns that all data goes to one task, where only block summaries do.
+            in_order, keys = in_order.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY]
         stored, seen = materialize_with(in_order, rows=F.count("*"))
         blocks = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         block_rows = max(math.ceil(seen["rows"] / blocks), 1)
@@ -44,7 +48,7 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._blocks.drop(_BLOCK, _PLACE)
+        return self._blocks.drop(_BLOCK, _PLACE, _ONLY_KEY)
 
     def numbered(self, name: str) -> "Sequences":
         """Add each row's place in its sequence, from 1."""

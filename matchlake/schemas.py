@@ -54,7 +54,9 @@ MATCHLIST_RESPONSES = _response_log("puuid")
 MATCH_RESPONSES = _response_log("matchId")
 
 ACCOUNT = struct_of(puuid=STRING, gameName=STRING, tagLine=STRING)
-STORED_PROFILES = struct_of(puuid=STRING, gameName=STRING, tagLine=STRING, shard=STRING)
+STORED_PROFILES = extended(ACCOUNT, shard=STRING)
+# Every account ever resolved, and the load of the profile table that it was last part of.
+KNOWN_PLAYERS = extended(ACCOUNT, seen_in=INT)
 MATCH_IDS = T.ArrayType(STRING)
 
 # Nested participant values. Declaring them as strings makes Spark's parser keep their JSON text.

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
+from matchlake.sources.merges import KeyedTable
 from matchlake.sources.table import Table
 from matchlake.sources.workspace import work_folder
 
@@ -29,6 +30,8 @@ class Lake:
         self.options = dict(options or {})
 
         self.profiles = self.table("bronze/profiles", schemas.ACCOUNT)
+        known_players = self.table("bronze/known_players", schemas.KNOWN_PLAYERS)
+        self.known_players = KeyedTable(known_players, ["puuid"])
         self.bronze = self.table("bronze/matches", schemas.BRONZE)
         self.silver = self.table("silver/matches", schemas.SILVER)
 

@@ -6,10 +6,11 @@ from functools import partial
 import pytest
 
 from matchlake import cli
+from matchlake.gold.form import maintained_kpis
 from matchlake.sources.web import Answer, Client
 from tests.building import game, match_document, participant, write_inputs
 from tests.comparing import values_of
-from tests.test_refresh import a_weeks_inputs
+from tests.worked_example import a_weeks_inputs
 
 
 @pytest.fixture
@@ -27,14 +28,18 @@ def test_each_layer_can_be_run_alone(run, lake, tmp_path):
     run("ingest", lake.root, "--inputs", inputs)
     assert (lake.bronze.state().rows, lake.silver.state().rows) == (5, 1)
 
-    run("load", lake.root)
+    run("load", lake.root, "--update-kpis")
+    assert values_of(maintained_kpis(lake).read(), "games") == [1, 3]
+
     run("backfill", lake.root)
     assert f"{lake.silver.path}/load_id=1" in run("compact", lake.root)
     assert (lake.bronze.state().rows, lake.silver.state().rows) == (4, 4)
 
+    with pytest.raises(SystemExit, match="analyse first"):
+        run("show", lake.root, "ana#1")
     run("analyse", lake.root)
     assert "100.00%" in run("show", lake.root, "ana#1")
-    with pytest.raises(SystemExit, match="No stored profile"):
+    with pytest.raises(SystemExit, match="No known player"):
         run("show", lake.root, "nobody#1")
 
 

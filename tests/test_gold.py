@@ -5,7 +5,7 @@ import pytest
 from matchlake.gold import champions, form, kpis
 from matchlake.gold.dashboard import find_player, player_dashboard
 from matchlake.gold.report import analyse
-from matchlake.schemas import PLAYER_KPIS
+from matchlake.schemas import KNOWN_PLAYERS, PLAYER_KPIS
 from matchlake.silver import loading
 from matchlake.silver.cleaning import clean
 from tests.building import bronze_of, frame, game
@@ -53,6 +53,7 @@ def test_the_champion_pool_counts_no_assists_and_has_no_ratio_without_deaths(gam
 
 def test_a_players_dashboard(spark, lake):
     lake.profiles.write(profiles_of(spark, ("A", "Ana", "007"), ("C", "Idle", "1")))
+    lake.known_players.upsert(lake.profiles.read().selectExpr("*", "1 AS seen_in"))
     loading.load(lake, bronze_of(spark, *EXAMPLE))
     report = analyse(lake).select("puuid", "has_data", "champions", "top_champion")
     page = player_dashboard(lake, " ana # 007")
@@ -69,14 +70,15 @@ def test_a_players_dashboard(spark, lake):
     assert player_dashboard(lake, "Idle#1").cards.isEmpty()
 
 
-def test_a_handle_finds_the_profile_that_is_spelled_most_like_it(spark):
-    profiles = profiles_of(spark, ("1", "ANA", "x"), ("2", "Ana", "x"), (None, "ana", "x"))
+def test_a_handle_finds_its_latest_owner_among_those_spelled_most_like_it(spark):
+    owners = [("1", "Ana", "x", 1), ("2", "Ana", "x", 2), ("3", "ANA", "x", 3)]
+    known = spark.createDataFrame(owners, KNOWN_PLAYERS)
 
-    assert [find_player(profiles, handle) for handle in ["Ana#x", "ana#x"]] == ["2", "1"]
+    assert [find_player(known, handle) for handle in ["Ana#x", "ana#x"]] == ["2", "3"]
     with pytest.raises(LookupError):
-        find_player(profiles, "An#ax")
+        find_player(known, "An#ax")
     with pytest.raises(ValueError):
-        find_player(profiles, "Ana")
+        find_player(known, "Ana")
 
 
 def test_without_silver_every_known_player_is_reported_without_data(spark, lake):

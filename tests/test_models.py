@@ -4,7 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from matchlake.models import anomalies, outcomes, playstyles, queries, recommendations, takeovers
+from matchlake.models import (
+    anomalies,
+    champions,
+    outcomes,
+    playstyles,
+    queries,
+    recommendations,
+    takeovers,
+)
 from matchlake.operators import regression
 from matchlake.schemas import STATS
 from matchlake.silver.cleaning import clean
@@ -126,14 +134,26 @@ def test_unusual_games_match_the_textbook_distance(spark, data_dir):
     assert_same_rows(queries.unusual_games(spark, data_dir), expected.values)
 
 
-@pytest.mark.parametrize("assists", [lambda kills, deaths: 3, lambda kills, deaths: kills + deaths])
+def random_games(spark, **stats):
+    """Games in many partitions, whose merged moments have rounding errors, with some set stats."""
+    drawn = {stat: f"pmod(xxhash64(id, '{stat}'), 20)" for stat in STATS} | stats
+    return spark.range(0, 1000, numPartitions=23).selectExpr(
+        "'a' AS puuid",
+        "id AS gameCreation",
+        "string(id % 7) AS championName",
+        *(f"int({value}) AS {stat}" for stat, value in drawn.items()),
+    )
+
+
+@pytest.mark.parametrize("assists", ["0", "7", "23", "29", "kills + deaths"])
 def test_no_game_is_unusual_if_one_stat_follows_from_the_others(spark, assists):
-    lines = [dict(zip(STATS, line)) for line in np.random.default_rng(0).poisson(9, (60, 7))]
-    rows = [
-        game("a", hour, **line | {"assists": assists(line["kills"], line["deaths"])})
-        for hour, line in enumerate(lines)
-    ]
-    assert anomalies.unusual_games(games_of(spark, *rows), threshold=0).isEmpty()
+    assert anomalies.unusual_games(random_games(spark, assists=assists), threshold=0).isEmpty()
+
+
+def test_constant_damage_has_a_flat_line_and_no_r_squared(spark):
+    games = random_games(spark, totalDamageDealtToChampions="58 + id % 7")
+    expected = [(str(n), 142 + (n < 6), 0.0, 58.0 + n, None) for n in range(7)]
+    assert_same_rows(champions.expected_damage(games), expected)
 
 
 def test_playstyles_are_tight_clusters(spark, data_dir):

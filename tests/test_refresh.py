@@ -5,47 +5,12 @@ import json
 import pytest
 
 from matchlake.bronze.ingest import ingest
+from matchlake.gold.dashboard import find_player
 from matchlake.plans.refresh import refresh, start_lake
 from matchlake.sources.inputs import Inputs
-from tests.building import (
-    account,
-    game,
-    match_document,
-    participant,
-    request,
-    response,
-    write_inputs,
-)
 from tests.comparing import rows_of, values_of
 from tests.stopping import stopping_at
-
-
-def a_weeks_inputs(folder, **anas_fields):
-    """Ana has one game stored and plays two more, one of them with Bo. Much else goes wrong."""
-    ana, bo = participant("ana", **anas_fields), participant("bo", win=False)
-    return write_inputs(
-        folder,
-        roster=map(request, ["Ana#1", " Ana # 1", "Bo#2", "Nobody#3", "no separator"]),
-        account_responses=[
-            account("ana", "Ana#1"),
-            account("bo", "Bo#2"),
-            account(None, "Nobody#3", status=404),
-        ],
-        matchlist_responses=[
-            response(["M2", "M1", "M1", "M0", "cut"], puuid="ana"),
-            response(["M1", "M2"], puuid="bo"),
-            response({}, minute=1, puuid="bo"),
-        ],
-        match_responses=[
-            response(match_document(0, ana), matchId="M0"),
-            response(match_document(1, ana, bo, participant("stranger")), matchId="M1"),
-            response(match_document(2, ana), matchId="M2"),
-            response(None, minute=1, status=None, matchId="M2"),
-            response(json.dumps(match_document(3, ana))[:-1], matchId="cut"),
-        ],
-        bronze_matches=[game("ana", 0)],
-        stored_profiles=[{"puuid": "gone", "shard": "north"}],
-    )
+from tests.worked_example import a_weeks_inputs
 
 
 @pytest.fixture
@@ -85,6 +50,14 @@ def test_a_stopped_refresh_can_simply_be_run_again(lake, inputs, table):
     assert rows_of(players.select("puuid", "games", "win_rate")) == [("ana", 3, 100), ("bo", 1, 0)]
 
 
+def test_a_player_who_leaves_the_roster_can_still_be_looked_up(lake, inputs):
+    ingest(lake, inputs.roster, inputs.logs)
+    ingest(lake, inputs.roster.where("handle = 'Bo#2'"), inputs.logs)
+
+    assert values_of(lake.profiles.read(), "puuid") == ["bo"]
+    assert find_player(lake.known_players.read(), "Ana#1") == "ana"
+
+
 def test_bronze_keeps_every_field_and_grows_columns_for_new_ones(spark, lake, inputs, tmp_path):
     ingest(lake, inputs.roster, inputs.logs)
     assert "styles" not in lake.bronze.read().columns

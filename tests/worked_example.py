@@ -1,6 +1,16 @@
-"""Eleven made-up bronze rows whose results can be worked out by hand."""
+"""Made-up inputs whose results can be worked out by hand."""
 
-from tests.building import game
+import json
+
+from tests.building import (
+    account,
+    game,
+    match_document,
+    participant,
+    request,
+    response,
+    write_inputs,
+)
 
 _COLUMNS = ("queueId", "lane", "championName", "win", "kills", "deaths", "assists", "visionScore")
 _ROWS = [
@@ -18,3 +28,31 @@ _ROWS = [
 ]
 
 EXAMPLE = [game(puuid, hour, **dict(zip(_COLUMNS, values))) for puuid, hour, *values in _ROWS]
+
+
+def a_weeks_inputs(folder, **anas_fields):
+    """Ana has one game stored and plays two more, one of them with Bo. Much else goes wrong."""
+    ana, bo = participant("ana", **anas_fields), participant("bo", win=False)
+    return write_inputs(
+        folder,
+        roster=map(request, ["Ana#1", " Ana # 1", "Bo#2", "Nobody#3", "no separator"]),
+        account_responses=[
+            account("ana", "Ana#1"),
+            account("bo", "Bo#2"),
+            account(None, "Nobody#3", status=404),
+        ],
+        matchlist_responses=[
+            response(["M2", "M1", "M1", "M0", "cut"], puuid="ana"),
+            response(["M1", "M2"], puuid="bo"),
+            response({}, minute=1, puuid="bo"),
+        ],
+        match_responses=[
+            response(match_document(0, ana), matchId="M0"),
+            response(match_document(1, ana, bo, participant("stranger")), matchId="M1"),
+            response(match_document(2, ana), matchId="M2"),
+            response(None, minute=1, status=None, matchId="M2"),
+            response(json.dumps(match_document(3, ana))[:-1], matchId="cut"),
+        ],
+        bronze_matches=[game("ana", 0)],
+        stored_profiles=[{"puuid": "gone", "shard": "north"}],
+    )
