@@ -42,19 +42,20 @@ def ingest(lake: Lake, roster: DataFrame, logs: ResponseLogs) -> IngestReport:
     Invalid handles and unusable responses go to the lake's quarantine and stop nobody else. Players
     who leave the roster lose their profile, but stay among the lake's known players.
     """
-    profiles, handles, responses = side_by_side(
+
+    def store_players_and_matches() -> tuple[Load, Load]:
+        profiles = replace_profiles(lake, roster, logs.account)
+        players = lake.profiles.read()
+        lake.known_players.upsert(players.withColumn("seen_in", F.lit(profiles.id)))
+        return profiles, append_matches(lake, players, logs)
+
+    stored, handles, responses = side_by_side(
         lake.spark,
-        lambda: replace_profiles(lake, roster, logs.account),
+        store_players_and_matches,
         lambda: lake.invalid_handles.write(invalid_handles(roster)),
         lambda: quarantine_responses(all_problems(logs), lake.unusable_responses),
     )
-    players = lake.profiles.read()
-    bronze, _ = side_by_side(
-        lake.spark,
-        lambda: append_matches(lake, players, logs),
-        lambda: lake.known_players.upsert(players.withColumn("seen_in", F.lit(profiles.id))),
-    )
-    return IngestReport(profiles, bronze, handles, responses)
+    return IngestReport(*stored, handles, responses)
 
 
 def append_matches(lake: Lake, players: DataFrame, logs: ResponseLogs) -> Load:

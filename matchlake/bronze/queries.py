@@ -95,11 +95,11 @@ def explode_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store participant records under whatever keys they have, and report on each column."""
     records = materialize(matches.participant_records(Inputs(spark, data_dir).match_responses))
-    kinds = discovery.value_kinds(records, "record")
-    fields = discovery.plan_fields(kinds, reserved=["fetched_at", LOAD_ID])
+    usage = materialize(discovery.key_usage(records, "record", "fetched_at"))
+    fields = discovery.plan_fields(discovery.collect_kinds(usage), reserved=["fetched_at", LOAD_ID])
     table = Lake.scratch(spark, "records_to_table").table("bronze/participants")
-    table.write(discovery.spread_records(records, "record", fields))
-    return discovery.fill_report(table.read(), fields, "fetched_at")
+    stored = table.write(discovery.spread_records(records, "record", fields))
+    return discovery.fill_report(usage, stored.rows_added)
 
 
 def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from matchlake.functions.columns import quoted
 from matchlake.functions.json_text import kind_of, with_entries
-from matchlake.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
+from matchlake.schemas import BOOLEAN, DOUBLE, LONG, STRING
 
 # More fields than this mean that keys are being used as data, which no table layout can hold.
 MAX_COLUMNS = 10_000
@@ -44,14 +44,13 @@ def value_kinds(records: DataFrame, text: str, skip: Collection[str] = ()) -> Ki
     if skip:
         other_keys = F.array_except(F.json_object_keys(text), F.lit(list(skip)))
         records = records.where(F.size(other_keys) > 0)
-    entries = with_entries(records.select(F.try_parse_json(text).alias("record")), "record")
-    found = collect_kinds(entries.select("key", kind_of("value").alias("kind")))
+    found = collect_kinds(_entries(records.select(text), text))
     return {key: kinds for key, kinds in found.items() if key not in skip}
 
 
 def collect_kinds(entries: DataFrame) -> Kinds:
     """Gather a table of ``key`` and ``kind``, failing if it has more keys than a table can hold."""
-    kinds = entries.distinct().groupBy("key").agg(F.collect_set("kind"))
+    kinds = entries.select("key", "kind").distinct().groupBy("key").agg(F.collect_set("kind"))
     found = kinds.orderBy("key").limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The documents have more than {MAX_COLUMNS} different fields")
@@ -92,32 +91,32 @@ def spread_records(records: DataFrame, text: str, fields: Sequence[Field]) -> Da
     return spread.toDF(*others, *(field.column for field in fields))
 
 
-def fill_report(table: DataFrame, fields: Sequence[Field], time: str) -> DataFrame:
-    """Per field: the rows with and without a value, and the first and last ``time`` with one."""
-    if not fields:
-        moment = table.schema[time].dataType
-        layout = struct_of(
-            column_name=STRING,
-            filled_rows=LONG,
-            null_rows=LONG,
-            first_seen=moment,
-            last_seen=moment,
-        )
-        return table.sparkSession.createDataFrame([], layout)
-    summaries = []
-    for field in fields:
-        is_filled = F.col(quoted(field.column)).isNotNull()
-        seen_at = F.when(is_filled, F.col(time))
-        summaries.append(
-            F.struct(
-                F.lit(field.key).alias("column_name"),
-                F.count_if(is_filled).alias("filled_rows"),
-                F.count_if(~is_filled).alias("null_rows"),
-                F.min(seen_at).alias("first_seen"),
-                F.max(seen_at).alias("last_seen"),
-            )
-        )
-    return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+def key_usage(records: DataFrame, text: str, time: str) -> DataFrame:
+    """Per top-level ``key`` and ``kind`` of value: its records, and their first and last time."""
+    by_kind = _entries(records.select(text, time), text).groupBy("key", "kind")
+    return by_kind.agg(
+        F.count("*").alias("records"), F.min(time).alias("first"), F.max(time).alias("last")
+    )
+
+
+def fill_report(usage: DataFrame, records: int) -> DataFrame:
+    """From ``key_usage``: how many of all ``records`` have a value under each key, and when."""
+
+    def if_filled(column: str) -> Column:
+        return F.when(F.col("kind") != "VOID", F.col(column))
+
+    filled = F.zeroifnull(F.sum(if_filled("records")))
+    return usage.groupBy(F.col("key").alias("column_name")).agg(
+        filled.alias("filled_rows"),
+        (records - filled).alias("null_rows"),
+        F.min(if_filled("first")).alias("first_seen"),
+        F.max(if_filled("last")).alias("last_seen"),
+    )
+
+
+def _entries(records: DataFrame, text: str) -> DataFrame:
+    parsed = records.withColumn(text, F.try_parse_json(text))
+    return with_entries(parsed, text).withColumn("kind", kind_of("value"))
 
 
 def _holds(column_type: DataType, kinds: set[str]) -> bool:

@@ -37,31 +37,50 @@ def rebuild(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Load
 def load(
     lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES, progress: Progress | None = None
 ) -> Load:
-    """Append the games of ``bronze`` that are newer than their player's newest stored game.
+    """Append the new games of ``bronze`` to silver, and its bad rows to the quarantine.
 
-    The result reports silver's old and new row counts. Late games wait for a ``backfill``.
-
-    Rows that an earlier load has seen may be left out of ``bronze``. That changes nothing, because
-    each of the clean ones is by now at or below its player's mark.
+    The result reports silver's old and new row counts. Rows that an earlier load has seen may be
+    left out of ``bronze``. That changes nothing, because each of the clean ones is by now at or
+    below its player's mark.
     """
-
-    def new_games() -> DataFrame:
-        games, stored = typed_games(bronze, rules), lake.silver.state()
-        return pending_rows(games, lake.silver.read(state=stored)) if stored.rows else games
-
-    # The quarantine comes first: once silver notes the progress, these rows are not read again.
-    games, _ = side_by_side(
+    appended, _ = side_by_side(
         lake.spark,
-        new_games,
-        lambda: _quarantine(bad_counter_rows(bronze, rules), lake.bad_counters),
+        lambda: append_new_games(lake, bronze, rules, progress),
+        lambda: quarantine_bad_rows(lake, bronze, rules, progress),
     )
+    return appended
+
+
+def append_new_games(
+    lake: Lake, bronze: DataFrame, rules: Rules, progress: Progress | None
+) -> Load:
+    """Append the games that are newer than their player's newest stored game, the *mark*.
+
+    Games that arrive later than a newer one wait for a ``backfill``.
+    """
+    games, stored = typed_games(bronze, rules), lake.silver.state()
+    if stored.rows:
+        games = pending_rows(games, lake.silver.read(state=stored))
     return lake.silver.append(_as_stored(games.distinct(), rules), progress)
 
 
+def quarantine_bad_rows(
+    lake: Lake, bronze: DataFrame, rules: Rules, progress: Progress | None
+) -> Load:
+    """Append the rows with bad counters, except those that an earlier load has set aside."""
+    rows, stored = bad_counter_rows(bronze, rules), lake.bad_counters.state()
+    if stored.rows:
+        fetch = ["puuid", "matchId", "fetched_at"]
+        known = lake.bad_counters.read(state=stored).select(*fetch).distinct()
+        rows = lookup_join(rows, known, fetch, "left_anti")
+    return lake.bad_counters.append(rows, progress)
+
+
 def catch_up(lake: Lake, rules: Rules = DEFAULT_RULES) -> Load:
-    """Run one ``load`` over the lake's bronze table, reading only what no earlier run has read."""
+    """Run one ``load`` over the lake's bronze table, reading only what no finished run has read."""
     bronze = lake.bronze.state()
-    seen = lake.silver.state().progress.get("bronze", 0)
+    outputs = (lake.silver, lake.bad_counters)
+    seen = min(table.state().progress.get("bronze", 0) for table in outputs)
     unseen = lake.bronze.read(after_load=seen, state=bronze)
     return load(lake, unseen, rules, progress={"bronze": bronze.last_load})
 
@@ -172,16 +191,6 @@ def audited_load(lake: Lake, bronze: DataFrame, audit: Table, rules: Rules = DEF
     return outcome
 
 
-def _quarantine(rows: DataFrame, table: Table) -> Load:
-    """Append the rows that are not there yet: a load may see the same bad rows again."""
-    state = table.state()
-    if state.rows:
-        fetch = ["puuid", "matchId", "fetched_at"]
-        known = table.read(state=state).select(*fetch).distinct()
-        rows = lookup_join(rows, known, fetch, "left_anti")
-    return table.append(rows)
-
-
 def _as_stored(games: DataFrame, rules: Rules) -> DataFrame:
     """Distinct ``typed_games`` as silver rows, with each player's together and newest first."""
     return with_silver_columns(games, rules).sortWithinPartitions("puuid", F.desc("gameCreation"))

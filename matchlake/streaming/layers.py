@@ -11,7 +11,7 @@ from matchlake.operators.joins import lookup_join
 from matchlake.operators.ranking import latest_per_key
 from matchlake.schemas import ACCOUNT, LONG, STRING, TIMESTAMP, extended
 from matchlake.silver.cleaning import DEFAULT_RULES, Rules, ranked_rows
-from matchlake.silver.loading import load
+from matchlake.silver.loading import append_new_games, quarantine_bad_rows
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
 from matchlake.sources.table import Load, Progress, Table
@@ -61,9 +61,11 @@ def stream_bronze(lake: Lake, match_responses: DataFrame, profiles: DataFrame) -
 
 def stream_silver(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Table:
     """Run one incremental silver load over the bronze files that no earlier trigger has read."""
-
-    def publish(rows: DataFrame, progress: Progress) -> Load:
-        return load(lake, rows, rules, progress)
-
-    run_trigger(lake, "ranked_rows", ranked_rows(bronze, rules), (lake.silver, publish))
+    run_trigger(
+        lake,
+        "ranked_rows",
+        ranked_rows(bronze, rules),
+        (lake.silver, lambda rows, note: append_new_games(lake, rows, rules, note)),
+        (lake.bad_counters, lambda rows, note: quarantine_bad_rows(lake, rows, rules, note)),
+    )
     return lake.silver

@@ -5,11 +5,14 @@ import json
 import pytest
 
 from matchlake.bronze import steps
+from matchlake.bronze.matches import participant_records
 from matchlake.operators import discovery, flattening
 from matchlake.operators.casting import nested_to_text
 from matchlake.schemas import DOUBLE, LONG, NESTED_FIELDS, struct_of
+from matchlake.sources.inputs import Inputs
+from matchlake.sources.table import LOAD_ID
 from matchlake.sql_definitions import sql_definition
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, by_sql, rows_of, run_sql
 
 
 def texts_of(spark, *documents):
@@ -35,6 +38,19 @@ def test_columns_are_the_union_of_the_keys_in_the_narrowest_types(spark):
     ]
 
 
+def test_no_value_is_lost_on_the_way_into_a_stored_table(spark, lake, data_dir):
+    records = participant_records(Inputs(spark, data_dir).match_responses)
+    kinds = discovery.value_kinds(records, "record")
+    fields = discovery.plan_fields(kinds, reserved=["fetched_at", LOAD_ID])
+    table = lake.table("participants")
+    table.write(discovery.spread_records(records, "record", fields))
+
+    filled, expected = table.read().toPandas().count(), by_sql("records_to_table", data_dir)
+    assert {field.key: filled[field.column] for field in fields} == dict(
+        zip(expected.column_name, expected.filled_rows)
+    )
+
+
 def test_keys_whose_names_are_taken_keep_their_values_under_other_names(spark):
     records = texts_of(spark, {"Kills": 1, "kills": 2, "id": 3, "": 4})
     fields = discovery.plan_fields(discovery.value_kinds(records, "text"), reserved=["id"])
