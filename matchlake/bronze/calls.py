@@ -40,7 +40,7 @@ def fetch_matches(
     """
     requests = wanted.select("matchId").distinct().withColumn("url", service.url("match"))
     stored = answers.append(fetch(requests))
-    return answers.read(after_load=stored.id - 1).select(
+    return answers.rows_of(stored).select(
         "matchId", "tries", "status", F.length("body").alias("body_chars"), "error"
     )
 

@@ -114,11 +114,11 @@ def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the roster's recent matches to the stored bronze table and return the new rows."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "bronze_ingest")
-    earlier = lake.bronze.adopt(inputs.files_of("bronze_matches"))
-    ingest.ingest(lake, inputs.roster, inputs.logs)
+    lake.bronze.adopt(inputs.files_of("bronze_matches"))
+    report = ingest.ingest(lake, inputs.roster, inputs.logs)
     columns = BRONZE.fieldNames()
     columns.insert(columns.index("challenges"), "objectiveSteals")
-    return lake.bronze.read(after_load=earlier.id).selectExpr(*columns)
+    return lake.bronze.rows_of(report.bronze).select(columns)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from matchlake.bronze.match_lists import PLAYER_MATCH
 from matchlake.functions.clock import month_of, wall_time
 from matchlake.functions.columns import quoted
 from matchlake.operators.joins import Lookup
-from matchlake.operators.ranking import latest_per_key
+from matchlake.operators.ranking import latest_per_key, top_per_key
 from matchlake.schemas import LONG, NESTED_FIELDS
 from matchlake.sources.table import Load, Table
 
@@ -38,7 +38,8 @@ def arrivals(bronze: DataFrame, cuts: Cuts) -> Iterator[DataFrame]:
 def latest_fetches(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` from the latest fetch of each player's match, which may correct earlier ones."""
     fetches = bronze.select(*PLAYER_MATCH, *columns, "fetched_at")
-    return latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"]).drop("fetched_at")
+    latest = top_per_key(fetches, PLAYER_MATCH, [F.desc("fetched_at")], 1, "fetch_rank")
+    return latest.drop("fetched_at", "fetch_rank")
 
 
 def compact(bronze: Table) -> Load:

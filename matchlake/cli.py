@@ -18,7 +18,9 @@ from matchlake.gold.dashboard import player_dashboard
 from matchlake.gold.form import refresh_kpis
 from matchlake.gold.report import analyse
 from matchlake.plans.extraction import Extraction
-from matchlake.plans.refresh import refresh, start_lake
+from matchlake.plans.migration import import_player_folders, start_lake
+from matchlake.plans.refresh import refresh
+from matchlake.plans.reports import REPORTS, publish_report
 from matchlake.schemas import ROSTER
 from matchlake.session import build_session
 from matchlake.silver import loading
@@ -47,6 +49,11 @@ def _start(arguments: argparse.Namespace) -> None:
     start_lake(_lake(arguments), arguments.bronze, arguments.profiles, _rules(arguments))
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    """Copy histories that were kept in one folder per handle into the shared tables."""
+    import_player_folders(_lake(arguments), arguments.folders, _rules(arguments))
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Run ingest, load and analyse in order."""
     lake = _lake(arguments)
@@ -69,10 +76,17 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _analyse(arguments: argparse.Namespace) -> None:
-    """Rewrite the report tables from silver."""
+    """Rewrite the dashboard's tables from silver."""
     analyse(_lake(arguments)).show(arguments.rows)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Rewrite further reports, each in its table under reports/."""
+    lake = _lake(arguments)
+    for name in arguments.names:
+        publish_report(lake, name).show(arguments.rows)
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Add to silver the late games that loads have skipped."""
     lake = _lake(arguments)
@@ -94,7 +108,7 @@ def _show(arguments: argparse.Namespace) -> None:
     except (ValueError, LookupError) as problem:
         raise SystemExit(problem) from problem
     except TableMissingError as problem:
-        raise SystemExit("There are no report tables yet. Run analyse first") from problem
+        raise SystemExit("There are no dashboard tables yet. Run analyse first") from problem
     for table in (page.cards, page.champion_pool, page.games):
         table.show(arguments.rows, truncate=False)
 
@@ -199,11 +213,14 @@ def _parser() -> argparse.ArgumentParser:
     start = add("start", _start, on_lake, cleaning)
     start.add_argument("--bronze", required=True, help="a path or pattern of Parquet files")
     start.add_argument("--profiles", help="a path or pattern of Parquet files")
+    add("import", _import, on_lake, cleaning).add_argument("folders", help="a pattern of folders")
     add("refresh", _refresh, on_lake, fetching, cleaning)
     add("ingest", _ingest, on_lake, fetching)
     load = add("load", _load, on_lake, cleaning)
     load.add_argument("--update-kpis", action="store_true", help="also update gold/maintained_kpis")
     add("analyse", _analyse, on_lake)
+    report = add("report", _report, on_lake)
+    report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     add("backfill", _backfill, on_lake, cleaning)
     add("compact", _compact, on_lake)
     add("show", _show, on_lake).add_argument("handle", help="nick#tag")

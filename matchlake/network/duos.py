@@ -40,14 +40,9 @@ def duo_win_rates(bronze: DataFrame, min_games: int = 2, rules: Rules = DEFAULT_
 
 
 def _games_in_teams(members: DataFrame) -> DataFrame:
-    return (
-        members.groupBy(*_TEAM)
-        .agg(F.sort_array(F.collect_list(F.struct("puuid", "win"))).alias("team"))
-        .selectExpr("team", "posexplode(team) AS (place, a)")
-        .selectExpr("a", "explode(slice(team, place + 2, size(team))) AS b")
-        .selectExpr("a.puuid AS puuid_a", "b.puuid AS puuid_b", "a.win AS win_a", "b.win AS win_b")
-        .transform(_as_games)
-    )
+    """No team here is a crowd, so each member has fewer than ``LARGEST_TEAM`` partners."""
+    teammates = _side(members, "a").join(_side(members, "b").hint("merge"), _TEAM)
+    return _as_games(teammates.where("puuid_a < puuid_b"))
 
 
 def _with_games_in_crowds(in_teams: DataFrame, crowded: DataFrame, min_games: int) -> DataFrame:

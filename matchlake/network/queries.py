@@ -13,7 +13,9 @@ def duo_win_rates(spark: SparkSession, data_dir: str, min_games: int = 2) -> Dat
     return duos.duo_win_rates(Inputs(spark, data_dir).bronze, min_games)
 
 
-def premade_groups(spark: SparkSession, data_dir: str, min_games: int = 5) -> DataFrame:
+def premade_groups(
+    spark: SparkSession, data_dir: str, min_games: int = teammates.PREMADE_GAMES
+) -> DataFrame:
     """The groups of players who are connected by regularly queueing together."""
     return teammates.premade_groups(duo_win_rates(spark, data_dir, min_games))
 

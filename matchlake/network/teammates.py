@@ -7,6 +7,9 @@ from matchlake.operators import graphs
 from matchlake.operators.joins import Lookup
 from matchlake.sources.workspace import materialize
 
+# With this many games together, a duo counts as queueing together on purpose.
+PREMADE_GAMES = 5
+
 
 def premade_groups(duos: DataFrame) -> DataFrame:
     """Each linked player's group, which is everyone they reach through any chain of duos."""

@@ -14,7 +14,8 @@ from matchlake.bronze.upkeep import describe_conflicts, fetched_before, fetched_
 from matchlake.functions.clock import wall_time
 from matchlake.operators.joins import union_by_name
 from matchlake.operators.merging import AmbiguousMergeError, Condition, Match, new_rows
-from matchlake.plans.refresh import refresh, start_lake
+from matchlake.plans.migration import start_lake
+from matchlake.plans.refresh import refresh
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import insert_new, upsert

@@ -22,16 +22,6 @@ class RefreshReport:
     players: DataFrame
 
 
-def start_lake(
-    lake: Lake, bronze_files: str, profile_files: str | None = None, rules: Rules = DEFAULT_RULES
-) -> Load:
-    """Start a new lake from existing bronze and profile files, in place, and build its silver."""
-    if profile_files:
-        lake.profiles.adopt(profile_files)
-    lake.bronze.adopt(bronze_files)
-    return catch_up(lake, rules)
-
-
 def refresh(
     lake: Lake, roster: DataFrame, logs: ResponseLogs, rules: Rules = DEFAULT_RULES
 ) -> RefreshReport:

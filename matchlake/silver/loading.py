@@ -170,7 +170,7 @@ def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = DEFAULT_R
 
 def rows_added(table: Table, by: Load, name: str) -> DataFrame:
     """Each player's number of rows, as ``name``, in the load that was just written to a table."""
-    return table.read(after_load=by.id - 1).groupBy("puuid").agg(F.count("*").alias(name))
+    return table.rows_of(by).groupBy("puuid").agg(F.count("*").alias(name))
 
 
 def audited_load(lake: Lake, bronze: DataFrame, audit: Table, rules: Rules = DEFAULT_RULES) -> Load:

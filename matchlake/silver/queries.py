@@ -51,7 +51,7 @@ def silver_backfill(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS)
     lake = _replayed(spark, data_dir, cuts)
     marks = loading.high_water_marks(lake.silver.read())
     added = loading.backfill(lake, Inputs(spark, data_dir).bronze)
-    recovered = lookup_join(lake.silver.read(after_load=added.id - 1), marks, ["puuid"], "left")
+    recovered = lookup_join(lake.silver.rows_of(added), marks, ["puuid"], "left")
     behind = F.try_subtract("high_water", "gameCreation")
     return recovered.select(*SILVER.names, behind.alias("behind_ms"))
 
@@ -118,6 +118,7 @@ def player_scan(spark: SparkSession, data_dir: str, puuid: str | None = None) ->
 
 
 def _replayed(spark: SparkSession, data_dir: str, cuts: Cuts) -> Lake:
+    """A lake after one load per cut. Rows that an earlier load saw would add nothing again."""
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "incremental_silver")
     for batch in arrivals(bronze, cuts):
         loading.load(lake, batch)

@@ -122,6 +122,10 @@ class Table:
         columns = [*schema.names, LOAD_ID] if with_load_id else schema.names
         return rows.selectExpr(*map(quoted, columns))
 
+    def rows_of(self, load: Load) -> DataFrame:
+        """The rows that the newest write added."""
+        return self.read(after_load=load.id - 1)
+
     def write(
         self,
         rows: DataFrame,
@@ -183,6 +187,8 @@ class Table:
             raise TableExistsError(self.path)
         found = self._reader().load(files, mergeSchema=True)
         declared = {column.name: column for column in self.schema or ()}
+        if missing := declared.keys() - set(found.columns):
+            raise ValueError(f"{files} lacks the columns {sorted(missing)}")
         schema = StructType([declared.get(column.name, column) for column in found.schema])
         load = Load(self._greatest_id(_ANY_ATTEMPT) + 1, 0, found.count())
         return self._record(load, TableState(schema=schema, adopted_from=files))

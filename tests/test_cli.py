@@ -8,7 +8,7 @@ import pytest
 from matchlake import cli
 from matchlake.gold.form import maintained_kpis
 from matchlake.sources.web import Answer, Client
-from tests.building import game, match_document, participant, write_inputs
+from tests.building import bronze_of, game, match_document, participant, write_inputs
 from tests.comparing import values_of
 from tests.worked_example import a_weeks_inputs
 
@@ -43,6 +43,14 @@ def test_each_layer_can_be_run_alone(run, lake, tmp_path):
         run("show", lake.root, "nobody#1")
 
 
+def test_a_report_is_stored_in_the_lake(spark, run, lake):
+    lake.bronze.append(bronze_of(spark, game("a", 0), game("a", 1)))
+    run("load", lake.root)
+    run("report", lake.root, "win_streaks")
+
+    assert values_of(lake.table("reports/win_streaks").read(), "longest_wins") == [2]
+
+
 def test_a_refresh_of_one_handle_from_the_service(run, lake, monkeypatch):
     bodies = {
         "https://europe.api.example/account/v1/accounts/by-handle/Ana/1": {"puuid": "ana"},

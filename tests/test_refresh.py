@@ -6,7 +6,8 @@ import pytest
 
 from matchlake.bronze.ingest import ingest
 from matchlake.gold.dashboard import find_player
-from matchlake.plans.refresh import refresh, start_lake
+from matchlake.plans.migration import start_lake
+from matchlake.plans.refresh import refresh
 from matchlake.sources.inputs import Inputs
 from tests.comparing import rows_of, values_of
 from tests.stopping import stopping_at
