@@ -10,7 +10,7 @@ from matchlake import schemas
 from matchlake.functions.json_text import with_parsed
 from matchlake.operators.joins import union_by_name
 from matchlake.sources.inputs import ResponseLogs
-from matchlake.sources.table import Load, Table
+from matchlake.sources.table import Load, Table, in_few_files
 from matchlake.sources.web import OK, call_error
 
 # Of two responses the newer is the one that is greater in these columns.
@@ -91,4 +91,4 @@ def quarantine_responses(found: DataFrame, quarantine: Table) -> Load:
     if quarantine.exists():
         response = ["endpoint", "response_id", "fetched_at"]
         found = found.join(quarantine.read(), response, "left_anti")
-    return quarantine.append(found)
+    return quarantine.append(in_few_files(found))

@@ -1,52 +1,67 @@
-"""How much a player's KDA could differ by the luck of which games they happened to play."""
+"""How much a player's KDA could differ by the luck of which games they happened to play.
 
-from statistics import NormalDist
+This is a bootstrap that never needs a player's games in one place. Spark sums the games in classes
+of like takedowns and deaths, of which a player has only a few. A redraw then picks how many games
+come from each class, and within a class, where no game stands out, takes the totals to be normal.
+"""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.gold.figures import figures, terms, totals
+from matchlake.functions.arithmetic import kda_ratio
+from matchlake.gold.figures import terms
 
-# The entries of the covariance matrix of the two totals in a KDA.
-_SCATTER = {
-    "takedown_variance": ("takedowns", "takedowns"),
-    "covariance": ("takedowns", "total_deaths"),
-    "death_variance": ("total_deaths", "total_deaths"),
-}
+# With this many redraws, chance moves each end by about 2% of the interval's width.
+_REDRAWS = 1000
+
+_TOTALS = ("games", "takedowns", "total_deaths")
 
 
 def kda_intervals(games: DataFrame, min_games: int = 30, level: float = 0.95) -> DataFrame:
-    """Each regular player's KDA with an estimate of its bootstrap interval.
-
-    Nothing is resampled. Redrawn totals of takedowns and deaths are close to jointly normal, so the
-    interval's ends are the KDAs at the two points of their confidence ellipse where the ratio is
-    least and greatest. That needs only sums, which are exact and so do not depend on row order.
-    """
-    exact = {name: term.cast("decimal(11)") for name, term in terms().items()}
-    products = [F.sum(exact[a] * exact[b]).alias(name) for name, (a, b) in _SCATTER.items()]
-    scatter = {
-        name: F.expr(f"double({name}) - {a} / games * {b}") for name, (a, b) in _SCATTER.items()
-    }
-    # The variance of takedowns - kda * deaths, whose sign tells on which side a redrawn KDA falls.
-    variance = F.expr("takedown_variance - 2 * kda * covariance + kda * kda * death_variance")
-    players = (
-        games.groupBy("puuid")
-        .agg(*totals(), *products)
+    """Each regular player's KDA with its bootstrap interval. The same games give the same ends."""
+
+    @F.arrow_udf("array<double>")
+    def interval(players: pa.Array) -> pa.Array:
+        ends = [_interval(np.array(classes), level) for classes in players.to_pylist()]
+        return pa.array(ends, pa.list_(pa.float64()))
+
+    # Sums of decimals are exact, and so do not depend on the order of the rows.
+    takedowns, deaths = (F.col(name).cast("decimal(11)") for name in ("takedowns", "total_deaths"))
+    moments = [*_TOTALS, takedowns * takedowns, takedowns * deaths, deaths * deaths]
+    totals = [F.sum(name).alias(name) for name in _TOTALS]
+    return (
+        games.withColumns(terms())
+        .groupBy("puuid", _size_class("takedowns"), _size_class("total_deaths"))
+        .agg(*totals, F.array(*(F.sum(term).cast("double") for term in moments)).alias("moments"))
+        .groupBy("puuid")
+        .agg(*totals, F.sort_array(F.collect_list("moments")).alias("classes"))
         .where(F.col("games") >= min_games)
-        .withColumns({"kda": figures()["kda"], **scatter})
-        .withColumn("spread", F.sqrt(F.greatest(variance, F.lit(0))))
+        .withColumns({"kda": kda_ratio("takedowns", "total_deaths"), "ends": interval("classes")})
+        .selectExpr("puuid", "games", "kda", "ends[0] AS kda_low", "ends[1] AS kda_high")
     )
-    deviations = NormalDist().inv_cdf((1 + level) / 2)
-    ends = _kda_at(-deviations), _kda_at(deviations)
-    low, high = F.least(*ends).alias("kda_low"), F.greatest(*ends).alias("kda_high")
-    return players.select("puuid", "games", "kda", low, high)
-
-
-def _kda_at(deviations: float) -> Column:
-    """The KDA of the likeliest totals that lie ``deviations`` spreads from the observed ones."""
-    shift = F.zeroifnull(F.try_divide(F.lit(deviations), "spread"))
-    takedowns = F.col("takedowns") + shift * F.expr("takedown_variance - kda * covariance")
-    deaths = F.col("total_deaths") + shift * F.expr("covariance - kda * death_variance")
-    # KDA reads no deaths as one, so the divisor never comes closer to zero than that.
-    sign = F.when(F.col("total_deaths") < 0, -1).otherwise(1)
-    return takedowns / (sign * F.greatest(sign * deaths, F.lit(1)))
+
+
+def _size_class(count: str) -> Column:
+    """0 for 0, 1 for 1 to 7, 2 for 8 to 63 and so on, with the count's sign: 23 classes in all."""
+    return F.sign(count) * F.length(F.conv(F.abs(count), 10, 8))
+
+
+def _interval(classes: np.ndarray, level: float) -> np.ndarray:
+    """The central ``level`` of the KDAs of one player's redrawn games."""
+    games, takedowns, deaths, takedown_squares, products, death_squares = classes.T
+    dice = np.random.default_rng(0)
+    times_drawn = dice.multinomial(int(games.sum()), games / games.sum(), _REDRAWS) / games
+
+    takedown_variance = times_drawn @ (takedown_squares - takedowns**2 / games)
+    covariance = times_drawn @ (products - takedowns * deaths / games)
+    death_spread = np.sqrt((times_drawn @ (death_squares - deaths**2 / games)).clip(0))
+    shared_spread = covariance / np.where(death_spread, death_spread, np.inf)
+    own_spread = np.sqrt((takedown_variance - shared_spread**2).clip(0))
+
+    shared_luck, own_luck = dice.standard_normal((2, _REDRAWS))
+    drawn_deaths = np.rint(times_drawn @ deaths + death_spread * shared_luck)
+    drawn_takedowns = times_drawn @ takedowns + shared_spread * shared_luck + own_spread * own_luck
+    kdas = np.rint(drawn_takedowns) / np.where(drawn_deaths, drawn_deaths, 1)
+    return np.quantile(kdas, [(1 - level) / 2, (1 + level) / 2])

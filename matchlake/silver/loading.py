@@ -18,7 +18,7 @@ from matchlake.silver.cleaning import (
     with_silver_columns,
 )
 from matchlake.sources.lake import Lake
-from matchlake.sources.table import Load, Progress, Table
+from matchlake.sources.table import Load, Progress, Table, in_few_files
 from matchlake.sources.workspace import side_by_side
 
 _IS_PENDING = "high_water IS NULL OR gameCreation > high_water"
@@ -29,7 +29,7 @@ def rebuild(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Load
     built, _ = side_by_side(
         lake.spark,
         lambda: lake.silver.rewrite(_as_stored(typed_games(bronze, rules).distinct(), rules)),
-        lambda: lake.bad_counters.write(bad_counter_rows(bronze, rules)),
+        lambda: lake.bad_counters.write(in_few_files(bad_counter_rows(bronze, rules))),
     )
     return built
 
@@ -73,7 +73,7 @@ def quarantine_bad_rows(
         fetch = ["puuid", "matchId", "fetched_at"]
         known = lake.bad_counters.read(state=stored).select(*fetch).distinct()
         rows = lookup_join(rows, known, fetch, "left_anti")
-    return lake.bad_counters.append(rows, progress)
+    return lake.bad_counters.append(in_few_files(rows), progress)
 
 
 def catch_up(lake: Lake, rules: Rules = DEFAULT_RULES) -> Load:

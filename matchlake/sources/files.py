@@ -21,6 +21,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(configuration)
 
+    def absolute(self, path: str) -> str:
+        """``path`` in a form that means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it is missing. Any other trouble raises."""
         path = self._path(folder)

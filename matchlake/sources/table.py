@@ -180,7 +180,7 @@ class Table:
         The files are only ever read, and must stay as they are until the table is overwritten.
         Adopting the same files again changes nothing.
         """
-        state = self.state()
+        state, files = self.state(), Files(self.spark, files, self.options).absolute(files)
         if state.adopted_from == files:
             return Load(state.last_load, state.rows, 0)
         if state.loads:
@@ -232,6 +232,11 @@ class Table:
         return max((int(found[1]) for found in map(pattern.fullmatch, names) if found), default=0)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that are rare in their input, or each task would write a tiny file."""
+    return rows.hint("rebalance")
+
+
 def _partition_columns(asked: str | Sequence[str] | None, kept: TableState) -> list[str]:
     stored = list(kept.partition_by)
     if asked is None:

@@ -101,7 +101,8 @@ class Client:
         """Call each row's ``url`` and add the last answer. A failed request stops no other.
 
         The added columns are ``tries``, ``status``, ``body``, ``fetched_at`` and ``error``. Every
-        action on the result calls the service again, so write it once and read that table.
+        action on the result calls the service again, so write it once and read that table. Keep
+        ``spark.speculation`` off, since a second copy of a task would exceed the quota.
         """
         workers = self.workers or requests.sparkSession.sparkContext.defaultParallelism
         interval = workers / self.calls_per_second if self.calls_per_second else 0

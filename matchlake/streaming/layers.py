@@ -14,7 +14,7 @@ from matchlake.silver.cleaning import DEFAULT_RULES, Rules, ranked_rows
 from matchlake.silver.loading import append_new_games, quarantine_bad_rows
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
-from matchlake.sources.table import Load, Progress, Table
+from matchlake.sources.table import Load, Progress, Table, in_few_files
 from matchlake.sources.workspace import materialize
 from matchlake.streaming.trigger import run_trigger
 
@@ -47,7 +47,7 @@ def stream_bronze(lake: Lake, match_responses: DataFrame, profiles: DataFrame) -
         return lake.bronze.append(as_bronze_rows(records, lake.bronze.state().schema), progress)
 
     def publish_problems(verdicts: DataFrame, progress: Progress) -> Load:
-        return lake.unusable_responses.append(problems(verdicts, "match"), progress)
+        return lake.unusable_responses.append(in_few_files(problems(verdicts, "match")), progress)
 
     run_trigger(
         lake,

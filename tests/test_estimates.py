@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from matchlake.estimates import neighbours, queries, sketches
+from matchlake.estimates import intervals, neighbours, queries, sketches
 from matchlake.functions.clock import LOCAL_ZONE
 from matchlake.operators import bloom
 from matchlake.schemas import STATS
@@ -121,21 +121,47 @@ def test_a_lone_regular_has_no_neighbours(spark):
     assert neighbours.similar_players(games).isEmpty()
 
 
+def agrees_with_resampling(games, ends):
+    """Whether both ends are within a quarter of the width of the interval that redrawing gives."""
+    lines = games[["kills", "deaths", "assists"]].to_numpy("int64")
+    kills, deaths, assists = np.random.default_rng(0).choice(lines, (4000, len(lines))).sum(1).T
+    low, high = np.quantile((kills + assists) / np.where(deaths, deaths, 1), [0.025, 0.975])
+    return ends == pytest.approx([low, high], abs=(high - low) / 4)
+
+
 def test_kda_intervals_agree_with_resampling(spark, sample_dir):
     players = by_sql("silver_matches", sample_dir).groupby("puuid")
     kpis = by_sql("player_kpis", sample_dir).set_index("puuid").query("games >= 30")
     found = rows_of(queries.approx_kda_intervals(spark, sample_dir))
 
     assert [row[:3] for row in found] == rows_of(kpis[["games", "kda"]].itertuples())
-    dice, close = np.random.default_rng(0), []
-    for puuid, games, _, *ends in found:
-        lines = players.get_group(puuid)[["kills", "deaths", "assists"]].to_numpy("int64")
-        kills, deaths, assists = dice.choice(lines, (4000, games)).sum(axis=1).T
-        low, high = np.quantile((kills + assists) / np.where(deaths, deaths, 1), [0.025, 0.975])
-        close.append(ends == pytest.approx([low, high], abs=(high - low) / 4))
+    close = [agrees_with_resampling(players.get_group(puuid), ends) for puuid, _, _, *ends in found]
     assert np.mean(close) >= 0.95
 
 
+def test_kda_intervals_of_odd_players_agree_with_resampling(spark):
+    kills_and_deaths = {
+        "constant": [(4, 2)] * 30,
+        "never dies": [(number % 9, 0) for number in range(30)],
+        "never kills": [(0, number % 9) for number in range(30)],
+        "seldom dies": [(number % 9, int(number % 3 == 0)) for number in range(60)],
+        "one great game": [(3, 4), (5, 2)] * 20 + [(60, 0)],
+        "one broken counter": [(3, 4), (5, 2)] * 20 + [(2**31 - 1, 1)],
+        "one disaster": [(3, 4), (5, 2)] * 20 + [(0, 500)],
+        "died twice": [(number % 9, int(number < 2)) for number in range(30)],
+    }
+    rows = [
+        game(puuid, hour, kills=kills, deaths=deaths)
+        for puuid, lines in kills_and_deaths.items()
+        for hour, (kills, deaths) in enumerate(lines)
+    ]
+    players = pd.DataFrame(rows).groupby("puuid")
+    found = rows_of(intervals.kda_intervals(clean(bronze_of(spark, *rows))))
+
+    close = {row[0] for row in found if agrees_with_resampling(players.get_group(row[0]), row[3:])}
+    assert close == set(kills_and_deaths)
+
+
 def test_kda_intervals_hold_the_kda_and_repeat_exactly(spark, big_spark, odd_dir):
     found = rows_of(queries.approx_kda_intervals(spark, odd_dir))
 

@@ -215,6 +215,18 @@ def test_recommendations_beat_popularity_on_later_games(spark, sample_dir):
     assert hits(found) >= 1.25 * hits(obvious.explode().reset_index())
 
 
+def test_recommendations_find_the_champion_held_out_of_each_players_taste(spark):
+    tastes = ["ABCD", "EFGH", "IJKL"]
+    players = {f"p{number}": (tastes[number % 3], number % 4) for number in range(24)}
+    rows = [
+        game(puuid, hour, championName=champion if hour != held_out else None)
+        for puuid, (taste, held_out) in players.items()
+        for hour, champion in enumerate(taste)
+    ]
+    found = recommendations.champion_recommendations(games_of(spark, *rows), count=1)
+    assert_same_rows(found, [(puuid, 1, taste[place]) for puuid, (taste, place) in players.items()])
+
+
 def test_champions_outside_the_model_are_suggested_last_by_popularity(spark):
     pools = {"a": "VWXYZ", "b": "VWXY", "c": "VWX", "d": "V"}
     rows = [

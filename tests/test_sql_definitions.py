@@ -33,6 +33,7 @@ def results(request):
 @pytest.mark.parametrize("tables", TABLES)
 def test_job_matches_its_sql(request, results, name, tables):
     actual = results[name, tables].result()
+    assert actual.num_rows or tables == "empty_dir", "the tables do not exercise this job"
     assert_matches_sql(actual, sql_definition(name), request.getfixturevalue(tables))
 
 
