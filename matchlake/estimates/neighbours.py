@@ -17,6 +17,7 @@ from matchlake.gold.champions import champion_totals
 from matchlake.operators.matrices import SparseRows
 from matchlake.operators.ranking import top_per_key
 from matchlake.operators.sequences import Sequences
+from matchlake.sources.workspace import shuffle_partitions
 
 _FAVOURITES = 5
 
@@ -51,6 +52,8 @@ def similar_players(
             "pool.champion AS slots",
             "pool.games AS amounts",
         )
+        # The rows are few for the work they bring, so their partitions must not be merged.
+        .repartition(shuffle_partitions(games.sparkSession), "ordering", "stretch")
         .groupBy("ordering", "stretch")
         .applyInArrow(
             lambda players: _nearest(players, neighbours),

@@ -6,6 +6,7 @@ trigger that it has taken in, in the same write as the rows, so whichever step a
 the next trigger finishes it.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -20,13 +21,15 @@ from matchlake.sources.workspace import side_by_side
 # Takes the new rows and the progress note, and must write both to its table in one step.
 Publisher = Callable[[DataFrame, Progress], Load]
 
-# State without a watermark outgrows a heap, so it goes to disk unless the session says otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# State without a watermark outgrows a heap, so it goes to disk unless the session names a store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then opens one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_settings_lock = threading.Lock()
 
 
 def append_arrived(
@@ -35,7 +38,7 @@ def append_arrived(
     """Append all that has arrived on ``stream`` to its output folder, and return all rows there."""
     output = f"{lake.root}/streams/{name}/output"
     writer = stream.writeStream.options(**lake.options).trigger(availableNow=True)
-    with _state_defaults(lake.spark):
+    with _state_on_disk(lake.spark):
         query = writer.start(
             output,
             format="parquet",
@@ -68,13 +71,15 @@ def run_trigger(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults just while a stream starts, which is when it copies the settings."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings just while a stream starts, which is when it copies the session's."""
+    with _settings_lock:
+        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        applied = unset if _STATE_STORE in unset else []
+        for key in applied:
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)

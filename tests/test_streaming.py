@@ -119,9 +119,12 @@ def test_a_late_game_joins_two_sittings(spark, lake, arrive):
     ]
 
 
-def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_path, arrive):
-    session = spark.newSession()
+@pytest.mark.parametrize("own_store", [False, True])
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_path, arrive, own_store):
+    session, store = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if own_store:
+        session.conf.set(store, session.conf.get(store))
     before = session.conf.getAll
-    queries.streaming_new_games(session, arrive(), Lake(session, tmp_path / "lake"))
+    queries.streaming_fetch_lag(session, arrive(), Lake(session, tmp_path / "lake"))
 
     assert session.conf.getAll == before and not session.streams.active
