@@ -1,56 +1,14 @@
-"""Checking and compacting the append-only bronze table."""
-
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+"""Checks of the data in bronze: empty and out-of-range values, corrections and conflicts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from matchlake.bronze.match_lists import PLAYER_MATCH
-from matchlake.functions.clock import month_of, wall_time
+from matchlake.functions.clock import month_of
 from matchlake.functions.columns import quoted
 from matchlake.operators.joins import Lookup
-from matchlake.operators.ranking import latest_per_key, top_per_key
 from matchlake.schemas import LONG, NESTED_FIELDS
-from matchlake.sources.table import Load, Table
-
-# The UTC dates or times at which runs took place. ``None`` stands for a run that sees everything.
-Cuts = Sequence[str | None]
-
-
-def fetched_before(bronze: DataFrame, cut: str | None) -> DataFrame:
-    """Bronze as it stood at a UTC date or time; all of it for ``None``."""
-    return bronze if cut is None else bronze.where(F.col("fetched_at") < wall_time(cut))
-
-
-def fetched_since(bronze: DataFrame, cut: str | None) -> DataFrame:
-    """The rows fetched from a UTC date or time on; all of them for ``None``."""
-    return bronze if cut is None else bronze.where(F.col("fetched_at") >= wall_time(cut))
-
-
-def arrivals(bronze: DataFrame, cuts: Cuts) -> Iterator[DataFrame]:
-    """For each run in turn, the rows that were fetched since the run before it."""
-    for since, until in pairwise([None, *cuts]):
-        yield fetched_before(fetched_since(bronze, since), until)
-
-
-def latest_fetches(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` from the latest fetch of each player's match, which may correct earlier ones."""
-    fetches = bronze.select(*PLAYER_MATCH, *columns, "fetched_at")
-    latest = top_per_key(fetches, PLAYER_MATCH, [F.desc("fetched_at")], 1, "fetch_rank")
-    return latest.drop("fetched_at", "fetch_rank")
-
-
-def compact(bronze: Table) -> Load:
-    """Rewrite bronze with only the latest fetch of each player's match.
-
-    ``copies`` tells how many appended rows each stands for, also after several compactions.
-    """
-    fetches = bronze.read()
-    earlier_copies = F.col("copies") if "copies" in fetches.columns else F.lit(None)
-    copies = F.sum(F.coalesce(earlier_copies, F.lit(1)))
-    return bronze.rewrite(latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"], copies=copies))
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:

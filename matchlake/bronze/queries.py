@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.bronze import accounts, calls, ingest, match_lists, matches, responses, upkeep
+from matchlake.bronze import accounts, calls, ingest, match_lists, matches, quality, responses
+from matchlake.bronze.fetches import compact
 from matchlake.functions.json_text import is_well_formed, top_level_field
 from matchlake.functions.urls import DEFAULT_SERVICE, Service
 from matchlake.operators import discovery, flattening
@@ -125,18 +126,18 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink stored bronze to the latest fetch of each player's match, and read it back."""
     lake = Lake.scratch(spark, "bronze_compaction")
     lake.bronze.adopt(Inputs(spark, data_dir).files_of("bronze_matches"))
-    upkeep.compact(lake.bronze)
+    compact(lake.bronze)
     return lake.bronze.read()
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month which bronze columns were empty or out of range."""
-    return upkeep.column_profile(Inputs(spark, data_dir).bronze)
+    return quality.column_profile(Inputs(spark, data_dir).bronze)
 
 
 def game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that later fetches changed, which is why silver can hold a game twice."""
-    return upkeep.corrections(Inputs(spark, data_dir).bronze)
+    return quality.corrections(Inputs(spark, data_dir).bronze)
 
 
 def token_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.bronze import upkeep
+from matchlake.bronze.fetches import compact
 from matchlake.bronze.ingest import ingest
 from matchlake.catalog import jobs
 from matchlake.functions.clock import LOCAL_ZONE
@@ -96,7 +96,7 @@ def _backfill(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     """Drop repeated fetches from bronze, sort silver by player, and list the unused folders."""
     lake = _lake(arguments)
-    upkeep.compact(lake.bronze)
+    compact(lake.bronze)
     loading.cluster_by_player(lake.silver)
     print(*lake.bronze.unused_folders(), *lake.silver.unused_folders(), sep="\n")
 

@@ -4,6 +4,8 @@ Each is a ratio of totals. Totals add up and subtract, so Spark can combine them
 and the figures of "all games but some" need no second pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,13 +42,12 @@ def summed_totals() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in TERMS]
 
 
-def figures(total: str = "{}") -> dict[str, Column]:
-    """The figures by name. ``total`` is SQL in which ``{}`` stands for the name of each total."""
-    games, wins, takedowns, deaths, vision = (F.expr(total.replace("{}", name)) for name in TERMS)
+def figures(total: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The figures by name. ``total`` gives each total by its name."""
     return {
-        "win_rate": percent(wins, games),
-        "kda": kda_ratio(takedowns, deaths),
-        "vision": F.try_divide(vision, games),
+        "win_rate": percent(total("wins"), total("games")),
+        "kda": kda_ratio(total("takedowns"), total("total_deaths")),
+        "vision": F.try_divide(total("total_vision"), total("games")),
     }
 
 
@@ -61,7 +62,7 @@ def figures_with_deltas() -> list[Column]:
     The delta is the figure over all games minus the figure over the baseline of older games. It is
     null if there are no older games.
     """
-    baseline = figures("{} - recent_{}")
+    baseline = figures(lambda name: F.col(name) - F.col(f"recent_{name}"))
     has_baseline = F.expr("games > recent_games")
     columns = []
     for name, overall in figures().items():

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from matchlake.bronze.upkeep import latest_fetches
+from matchlake.bronze.fetches import latest_fetches
 from matchlake.functions.arithmetic import percent
 from matchlake.functions.items import carried_items, items_text
 from matchlake.functions.json_text import number_in, with_double_quotes, with_entries, with_parsed

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.bronze.fetches import Cuts, arrivals
 from matchlake.bronze.matches import seats
-from matchlake.bronze.upkeep import Cuts, arrivals
 from matchlake.gold import breakdowns, champions, form, history, kpis, lineups, loadouts, report
 from matchlake.schemas import PLAYER_KPIS
 from matchlake.silver import loading

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.bronze.upkeep import latest_fetches
+from matchlake.bronze.fetches import latest_fetches
 from matchlake.functions.arithmetic import percent
 from matchlake.operators.joins import Lookup, lookup_join, union_by_name
 from matchlake.operators.ranking import top_per_key

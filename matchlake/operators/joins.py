@@ -46,7 +46,10 @@ class Lookup:
         return cls(stored, seen["_count"], is_small, {name: seen[name] for name in measures})
 
     def same_size(self, rows: DataFrame) -> "Lookup":
-        """A lookup of ``rows`` that are known to be no larger, such as a loop's next state."""
+        """A lookup of ``rows`` that are known to be no larger, such as a loop's next state.
+
+        They are neither stored nor measured, so ``count`` is only an upper bound.
+        """
         return replace(self, rows=rows)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

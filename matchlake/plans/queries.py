@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.accounts import resolved_profiles
+from matchlake.bronze.fetches import fetched_before, fetched_since
 from matchlake.bronze.match_lists import PLAYER_MATCH
 from matchlake.bronze.matches import seats
-from matchlake.bronze.upkeep import describe_conflicts, fetched_before, fetched_since
+from matchlake.bronze.quality import describe_conflicts
 from matchlake.functions.clock import wall_time
 from matchlake.operators.joins import union_by_name
 from matchlake.operators.merging import AmbiguousMergeError, Condition, Match, new_rows

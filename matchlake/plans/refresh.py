@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from matchlake.bronze.ingest import IngestReport, ingest
 from matchlake.gold.report import analyse
+from matchlake.silver.audit import rows_added
 from matchlake.silver.cleaning import DEFAULT_RULES, Rules
-from matchlake.silver.loading import catch_up, rows_added
+from matchlake.silver.loading import catch_up
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load

@@ -5,24 +5,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from matchlake.bronze import upkeep
+from matchlake.bronze import quality
 from matchlake.estimates import intervals, neighbours, sketches
 from matchlake.gold import breakdowns, champions, history, kpis, loadouts
 from matchlake.models import anomalies, outcomes, playstyles, recommendations, takeovers
 from matchlake.models.champions import expected_damage
 from matchlake.network import teammates
 from matchlake.network.duos import duo_win_rates
-from matchlake.silver import cleaning, loading
+from matchlake.silver import audit, cleaning
 from matchlake.sources.lake import Lake
 
 Step = Callable[[DataFrame], DataFrame]
 
 # For each report, the layer that it reads and the steps that it takes from there.
 REPORTS: dict[str, tuple[str, list[Step]]] = {
-    "bronze_column_profile": ("bronze", [upkeep.column_profile]),
-    "game_corrections": ("bronze", [upkeep.corrections]),
+    "bronze_column_profile": ("bronze", [quality.column_profile]),
+    "game_corrections": ("bronze", [quality.corrections]),
     "cleaning_funnel": ("bronze", [cleaning.cleaning_funnel]),
-    "late_arrivals": ("bronze", [loading.late_arrivals]),
+    "late_arrivals": ("bronze", [audit.late_arrivals]),
     "challenge_stats": ("bronze", [loadouts.challenge_stats]),
     "perk_win_rates": ("bronze", [loadouts.perk_win_rates]),
     "duo_win_rates": ("bronze", [duo_win_rates]),

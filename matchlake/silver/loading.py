@@ -1,15 +1,13 @@
-"""Writing silver: full builds, incremental loads, backfills, and the checks around them.
+"""Writing silver: full builds, incremental loads and backfills.
 
 Each load is one atomic append, and its marks are read from the stored table. A job that stops can
 therefore simply be run again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.clock import epoch_to_timestamp, local_time
 from matchlake.operators.joins import lookup_join
-from matchlake.operators.sequences import Sequences
 from matchlake.silver.cleaning import (
     DEFAULT_RULES,
     Rules,
@@ -21,8 +19,6 @@ from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load, Progress, Table, in_few_files
 from matchlake.sources.workspace import side_by_side
 
-_IS_PENDING = "high_water IS NULL OR gameCreation > high_water"
-
 
 def rebuild(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
     """Replace silver by all the games of ``bronze``, and quarantine the rows with bad counters."""
@@ -97,29 +93,6 @@ def backfill(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Loa
     return lake.silver.append(_as_stored(recovered.distinct(), rules))
 
 
-def late_arrivals(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How many clean games were first fetched how many UTC days after they began.
-
-    A game was ``overtaken`` if a newer one of its player had been fetched before it, so that a
-    ``load`` in between would have left it to a ``backfill``.
-    """
-    arrived = (
-        typed_games(bronze, rules, "fetched_at")
-        .groupBy("puuid", "gameCreation")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-    )
-    played_on = epoch_to_timestamp("gameCreation").cast("date")
-    return (
-        Sequences.of(arrived, ["puuid"], ["fetched_at", "gameCreation"])
-        .greatest_before(newest_so_far="gameCreation")
-        .rows.groupBy(F.datediff(F.col("fetched_at").cast("date"), played_on).alias("days_late"))
-        .agg(
-            F.count("*").alias("games"),
-            F.count_if(F.col("newest_so_far") > F.col("gameCreation")).alias("overtaken"),
-        )
-    )
-
-
 def cluster_by_player(silver: Table) -> Load:
     """Rewrite silver so that each file holds one range of players, for fast ``player_games``.
 
@@ -140,55 +113,15 @@ def high_water_marks(silver: DataFrame) -> DataFrame:
     )
 
 
+def is_pending() -> Column:
+    """Whether a row lies above its player's ``high_water`` mark, or the player has none."""
+    return F.col("high_water").isNull() | (F.col("gameCreation") > F.col("high_water"))
+
+
 def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The bronze rows above their player's mark, and all rows of players without one."""
     marks = high_water_marks(silver).drop("silver_rows")
-    return lookup_join(bronze, marks, ["puuid"], "left").where(_IS_PENDING).drop("high_water")
-
-
-def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per bronze player: the rows in each layer, the mark, and how many rows lie above it."""
-    starts = bronze.select("puuid", "gameCreation")
-    return (
-        lookup_join(starts, high_water_marks(silver), ["puuid"], "left")
-        .groupBy("puuid", "silver_rows", "high_water")
-        .agg(
-            F.count("*").alias("bronze_rows"),
-            F.count_if(F.expr(_IS_PENDING)).alias("pending_rows"),
-        )
-        .select(
-            "puuid",
-            "bronze_rows",
-            F.zeroifnull("silver_rows").alias("silver_rows"),
-            "high_water",
-            local_time("high_water", rules.zone).alias("high_water_local"),
-            "pending_rows",
-            (F.col("pending_rows") > 0).alias("has_pending"),
-        )
-    )
-
-
-def rows_added(table: Table, by: Load, name: str) -> DataFrame:
-    """Each player's number of rows, as ``name``, in the load that was just written to a table."""
-    return table.rows_of(by).groupBy("puuid").agg(F.count("*").alias(name))
-
-
-def audited_load(lake: Lake, bronze: DataFrame, audit: Table, rules: Rules = DEFAULT_RULES) -> Load:
-    """Run one ``load`` and append to ``audit`` what it found and added for each player."""
-    before = lake.silver.read()
-    outcome, waiting = side_by_side(
-        lake.spark, lambda: load(lake, bronze, rules), lambda: pending_check(bronze, before, rules)
-    )
-    audit.append(
-        waiting.join(rows_added(lake.silver, outcome, "rows_added"), "puuid", "left").select(
-            F.lit(outcome.id).alias("load_number"),
-            "puuid",
-            F.col("silver_rows").alias("rows_before"),
-            F.col("pending_rows").alias("rows_pending"),
-            F.zeroifnull("rows_added").alias("rows_added"),
-        )
-    )
-    return outcome
+    return lookup_join(bronze, marks, ["puuid"], "left").where(is_pending()).drop("high_water")
 
 
 def _as_stored(games: DataFrame, rules: Rules) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.accounts import most_requested_account
-from matchlake.bronze.upkeep import Cuts, arrivals, fetched_before
+from matchlake.bronze.fetches import Cuts, arrivals, fetched_before
 from matchlake.functions.clock import month_of
 from matchlake.operators import casting
 from matchlake.operators.joins import lookup_join
 from matchlake.schemas import COUNTERS, SILVER
-from matchlake.silver import cleaning, loading
+from matchlake.silver import audit, cleaning, loading
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from matchlake.sources.workspace import side_by_side
@@ -40,10 +40,10 @@ def incremental_silver(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUT
 def load_audit(spark: SparkSession, data_dir: str, cuts: Cuts = (*LOAD_CUTS, None)) -> DataFrame:
     """Record per run and player the rows held, pending and added; the last run is a repeat."""
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "load_audit")
-    audit = lake.table("silver/load_audit")
+    log = lake.table("silver/load_audit")
     for cut in cuts:
-        loading.audited_load(lake, fetched_before(bronze, cut), audit)
-    return audit.read()
+        audit.audited_load(lake, fetched_before(bronze, cut), log)
+    return log.read()
 
 
 def silver_backfill(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS) -> DataFrame:
@@ -59,7 +59,7 @@ def silver_backfill(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS)
 def pending_check(spark: SparkSession, data_dir: str, last_run: str = "2024-05-01") -> DataFrame:
     """Tell per player how far a silver table built at ``last_run`` has got and what is waiting."""
     bronze = Inputs(spark, data_dir).bronze
-    return loading.pending_check(bronze, cleaning.clean(fetched_before(bronze, last_run)))
+    return audit.pending_check(bronze, cleaning.clean(fetched_before(bronze, last_run)))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def bad_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late games arrive and how many come out of order, to plan the backfills by."""
-    return loading.late_arrivals(Inputs(spark, data_dir).bronze)
+    return audit.late_arrivals(Inputs(spark, data_dir).bronze)
 
 
 def cast_columns(

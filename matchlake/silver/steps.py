@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.bronze.upkeep import fetched_before
+from matchlake.bronze.fetches import fetched_before
 from matchlake.functions import arithmetic, clock
 from matchlake.operators.joins import union_by_name
 from matchlake.silver import cleaning, loading

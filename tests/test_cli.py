@@ -1,11 +1,14 @@
 """The command line, run in this process. The token is made up."""
 
 import json
+import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from matchlake import cli
+from matchlake.catalog import jobs
 from matchlake.gold.form import maintained_kpis
 from matchlake.sources.web import Answer, Client
 from tests.building import bronze_of, game, match_document, participant, write_inputs
@@ -74,6 +77,11 @@ def test_a_refresh_of_one_handle_from_the_service(run, lake, monkeypatch):
     assert "Arn" in run(*command)
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(jobs())
+
+
 def test_a_job_can_be_listed_run_stored_and_resumed(spark, run, lake, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", bronze_matches=[game("a", 0)])
     assert "champion_pool" in run("jobs")

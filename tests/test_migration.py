@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from matchlake.bronze.upkeep import compact
+from matchlake.bronze.fetches import compact
 from matchlake.plans.migration import import_player_folders, start_lake
 from matchlake.silver.loading import catch_up
 from tests.building import bronze_of, game, participant, start_of

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from matchlake.bronze.upkeep import arrivals, compact, fetched_before
+from matchlake.bronze.fetches import arrivals, compact, fetched_before
 from matchlake.schemas import SILVER
 from matchlake.silver import loading
 from matchlake.silver.cleaning import Rules, clean
