@@ -44,9 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         luckiest = F.min(F.least(_lot("node", len(levels)), _lot("other", len(levels))))
         leaders = Lookup.of(links.groupBy("node").agg(luckiest["node"].alias("leader")))
         levels.append(leaders)
-        for _ in range(2):
-            links = leaders.join_to(links, ["node"]).selectExpr("other AS node", "leader AS other")
-        links, seen = store_step(links.where("node != other").distinct(), links=F.count("*"))
+        contracted = _renamed_ends(links.select("node", "other"), leaders).where("node != other")
+        links, seen = store_step(contracted.distinct(), links=F.count("*"))
         links_left = seen["links"] > 0
 
     components = levels.pop()
@@ -77,14 +76,41 @@ def page_rank(links: DataFrame, steps: int = 10, base_score: float = 0.15) -> Da
     return scores.select("node", "score")
 
 
-def communities(links: DataFrame, resolution: float = 1.0, max_steps: int = 10) -> DataFrame:
-    """Each ``node`` with the ``label`` of its community, found by raising modularity greedily.
+def communities(
+    links: DataFrame, resolution: float = 1.0, levels: int = 2, max_steps: int = 8
+) -> DataFrame:
+    """Each ``node`` with the ``label`` of its community, by the Louvain method.
 
     Nodes start alone. They move to the neighbouring community whose links with them most exceed
-    what the two sides' strengths would give by chance, as in the first phase of the Louvain method
-    (Blondel et al., 2008). A hub's links are just what its strength predicts, so it fuses nothing.
-    A higher ``resolution`` gives smaller communities.
+    what the two sides' strengths would give by chance, and at each further level, whole communities
+    do the same (Blondel et al., 2008). A hub's links are just what its strength predicts, so it
+    fuses nothing. A higher ``resolution`` or fewer ``levels`` give smaller communities.
     """
+    labels = _settled_labels(links, resolution, max_steps)
+    if levels == 1:
+        return labels
+    members = Lookup.of(labels)
+    between, seen = store_step(
+        _renamed_ends(links, members).groupBy("node", "other").agg(F.sum("weight").alias("weight")),
+        crossing=F.expr("count_if(node != other)"),
+    )
+    if not seen["crossing"]:
+        return members.rows
+    merged = communities(between, resolution, levels - 1, max_steps).toDF("label", "merged")
+    followed = members.same_size(merged).join_to(members.rows, ["label"])
+    return followed.selectExpr("node", "merged AS label")
+
+
+def _renamed_ends(links: DataFrame, names: Lookup) -> DataFrame:
+    """The links with both ends replaced by the second column of ``names``."""
+    for end in ("node", "other"):
+        named = names.same_size(names.rows.toDF(end, "name")).join_to(links, [end])
+        links = named.withColumn(end, F.col("name")).drop("name")
+    return links
+
+
+def _settled_labels(links: DataFrame, resolution: float, max_steps: int) -> DataFrame:
+    """One level of ``communities``. A link from a node to itself counts only as strength."""
     strength = F.sum("weight")
     start = Lookup.of(
         links.groupBy("node").agg(
@@ -99,7 +125,8 @@ def communities(links: DataFrame, resolution: float = 1.0, max_steps: int = 10)
     # Through a weightless link to itself, each node also hears about its own community.
     loops = start.rows.selectExpr("node", "node AS other", "0L AS weight")
     listeners = start.same_size(start.rows.selectExpr("node AS other", "strength AS own_strength"))
-    outgoing = Skewed(materialize(listeners.join_to(links.unionByName(loops), ["other"])), ["node"])
+    with_loops = links.where("node != other").unionByName(loops)
+    outgoing = Skewed(materialize(listeners.join_to(with_loops, ["other"])), ["node"])
 
     nodes = news = start.rows
     for step in range(max_steps):

@@ -1 +1 @@
-"""Jobs of several steps that span layers: extraction, the full refresh and table upkeep."""
+"""Jobs of several steps that span layers: extraction, the full refresh, migration and reports."""

@@ -33,6 +33,17 @@ def test_a_shared_account_does_not_merge_communities(any_spark):
     }
 
 
+def test_inseparable_duos_that_play_with_each_other_form_one_community(spark):
+    # No single player would leave their partner, so only whole duos can come together.
+    pairs = [
+        (f"{circle}{first}", f"{circle}{second}", 20 if first // 2 == second // 2 else 4)
+        for circle in "abcdef"
+        for first, second in combinations(range(4), 2)
+    ]
+    found = teammates.teammate_communities(duos_of(spark, pairs)).toPandas()
+    assert set(zip(found.community_id, found.community_size)) == {(f"{c}0", 4) for c in "abcdef"}
+
+
 def test_communities_keep_more_games_inside_than_chance_would(spark, data_dir):
     links = by_sql("teammate_links", data_dir)
     found = queries.teammate_communities(spark, data_dir).toPandas().set_index("puuid").sort_index()
