@@ -1,5 +1,6 @@
 """The cluster's shared folder, and results that are kept there to survive a lost executor."""
 
+import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,18 +11,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from matchlake.sources.files import Files, literal_pattern
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = _local_folder().name
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        # The context keeps to its folder, also after the session has named another.
+        if not f"{in_use}/".startswith(f"{Files(spark, named, {}).absolute(named)}/"):
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
+    if in_use:
+        return in_use
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(_local_folder().name)
+    return _local_folder().name
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,17 +55,22 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(rows), observation.get
 
 
-def store_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize_with``, but through a Parquet table, for the state of a loop with joins.
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table, for bulky rows and for loops with joins.
 
     A checkpoint inherits its plan's size estimate, which such a loop multiplies at every step until
-    planning stalls. A table has its true size.
+    planning stalls. A table has its true size, is compressed, and can be read column by column.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    rows, observation = observed(rows, **aggregates)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    return spark.read.schema(rows.schema).parquet(literal_pattern(path))
+
+
+def store_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` and evaluate some aggregates over them in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return store(rows), observation.get
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

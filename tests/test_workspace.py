@@ -24,6 +24,17 @@ def test_results_are_stored_in_the_folder_that_the_session_names(spark, store):
     assert set(shared.glob("*/*")) - before
 
 
+@pytest.mark.parametrize("store", [workspace.materialize, workspace.store])
+def test_results_follow_the_session_to_another_folder(spark, tmp_path, store):
+    store(spark.range(1))
+    moved = spark.newSession()
+    moved.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    moved.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    assert store(moved.range(5)).count() == 5
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_only_a_local_session_falls_back_on_a_temporary_folder():
     assert Path(workspace.shared_folder(session_without_a_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
