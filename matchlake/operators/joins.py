@@ -6,22 +6,27 @@ The joins here measure the per-key side. They broadcast it if it is small enough
 the other side's heavy keys.
 """
 
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import quoted
-from matchlake.sources.workspace import materialize_with, shuffle_partitions
+from matchlake.sources.workspace import materialize_with, observed, shuffle_partitions
 
 # A heavy key is cut into pieces of at most this fraction of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
+# A key with no more rows than this is never worth cutting.
+LEAST_PIECE_ROWS = 100
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -75,7 +80,7 @@ class Skewed:
         """Broadcast a small ``lookup``; repeat a large one's rows for each salt of their key."""
         if lookup.is_small:
             return self._rows.join(F.broadcast(lookup.rows), self._on, how)
-        if self._heavy_keys is None:
+        if not self._heavy_keys:
             return self._rows.join(lookup.rows.hint("merge"), self._on, how)
         # A retried task has the same partition id, and copies of one row need not share theirs.
         salted = self._with_salt(self._rows, F.pmod(F.spark_partition_id(), "_salts"))
@@ -83,25 +88,26 @@ class Skewed:
         return salted.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
     @cached_property
-    def _heavy_keys(self) -> DataFrame | None:
-        """How many salts each heavy key needs, or ``None`` if no key is heavy.
+    def _heavy_keys(self) -> dict[int, int]:
+        """How many salts each heavy key needs, by the key's hash.
 
-        Fewer than ``pieces`` keys can each exceed 1/``pieces`` of the rows, so the size of this
-        table depends on the number of shuffle partitions alone and it is safe to broadcast.
+        Fewer than ``pieces`` keys can each exceed 1/``pieces`` of the rows, so their number depends
+        on the number of shuffle partitions alone and they are safe to collect and to broadcast.
         """
         pieces = PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        counts = self._rows.groupBy(self._key_hash()).count()
-        counts, seen = materialize_with(counts, rows=F.sum("count"))
-        piece_rows = max((seen["rows"] or 0) / pieces, 1)
-        salts = F.ceil(F.col("count") / piece_rows).cast("int").alias("_salts")
-        heavy = counts.select("_key_hash", salts).where("_salts > 1")
-        heavy, seen = materialize_with(heavy, keys=F.count("*"))
-        return heavy if seen["keys"] else None
+        rows, seen = observed(self._rows.select(self._key_hash()), rows=F.count("*"))
+        heaviest = rows.groupBy("_key_hash").count().orderBy(F.desc("count")).take(pieces)
+        if not heaviest:
+            return {}
+        piece_rows = max(seen.get["rows"] / pieces, LEAST_PIECE_ROWS)
+        return {key: math.ceil(count / piece_rows) for key, count in heaviest if count > piece_rows}
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        heavy = pa.table([list(self._heavy_keys), list(self._heavy_keys.values())], ["key", "salts"])
+        salts = rows.sparkSession.createDataFrame(heavy, "_key_hash long, _salts int")
         return (
             rows.select("*", self._key_hash())
-            .join(F.broadcast(self._heavy_keys), "_key_hash", "left")
+            .join(F.broadcast(salts), "_key_hash", "left")
             .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
             .withColumn("_salt", salt)
             .drop("_key_hash", "_salts")
