@@ -6,7 +6,11 @@ task, and the state is stored in the shared folder as the loop goes.
 """
 
 import logging
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ logger = logging.getLogger(__name__)
 # A loop of fixed length stores its state after this many steps, which keeps its plans short.
 STEPS_PER_CUT = 4
 
+# A contracted graph of at most this many links takes a few megabytes.
+LAST_LINKS = 200_000
+
 # Communities count as settled once no more than this share of the nodes would still move.
 _SETTLED_SHARE = 0.01
 
@@ -31,22 +38,26 @@ def in_both_directions(pairs: DataFrame, first: str, second: str, weight: str) -
     return pairs.select(F.inline(F.array(*ends)), F.col(weight).alias("weight"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of the component's nodes.
 
     At each level every node joins whichever of its neighbours, or itself, has the least hash, and
     the graph is contracted. It shrinks by a constant factor each time, so even one long chain needs
-    only logarithmically many levels (Bögeholz, Brand and Todor, 2020).
+    only logarithmically many levels (Bögeholz, Brand and Todor, 2020). Once it has shrunk to
+    ``last_links``, one task does in a moment what would take many more levels.
     """
     levels: list[Lookup] = []
-    links_left = True
-    while links_left:
+    links_left = math.inf
+    while links_left > last_links:
         luckiest = F.min(F.least(_lot("node", len(levels)), _lot("other", len(levels))))
         leaders = Lookup.of(links.groupBy("node").agg(luckiest["node"].alias("leader")))
         levels.append(leaders)
         contracted = _renamed_ends(links.select("node", "other"), leaders).where("node != other")
         links, seen = store_step(contracted.distinct(), links=F.count("*"))
-        links_left = seen["links"] > 0
+        links_left = seen["links"]
+    if links_left:
+        last = links.coalesce(1).mapInArrow(_contracted_fully, links.schema)
+        levels.append(Lookup.of(last.toDF("node", "leader")))
 
     components = levels.pop()
     for leaders in reversed(levels):
@@ -57,6 +68,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components.rows.toDF("node", "component")
 
 
+def least_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Within a task: the least number that each number below ``count`` reaches over some links."""
+    roots = np.arange(count)
+    while len(ones):
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        is_open = roots[ones] != roots[others]
+        ones, others = roots[ones[is_open]], roots[others[is_open]]
+    return roots
+
+
 def page_rank(links: DataFrame, steps: int = 10, base_score: float = 0.15) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``, ``steps`` steps after a score of 1."""
     outgoing = Skewed(links, ["node"])
@@ -101,6 +124,13 @@ def communities(
     return followed.selectExpr("node", "merged AS label")
 
 
+def _contracted_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.concat_batches(list(batches))
+    ends = pa.concat_arrays(links.columns).dictionary_encode()
+    nodes, numbers = ends.dictionary, ends.indices.to_numpy().astype(int).reshape(2, -1)
+    yield pa.record_batch([nodes, nodes.take(least_connected(len(nodes), *numbers))], links.schema)
+
+
 def _renamed_ends(links: DataFrame, names: Lookup) -> DataFrame:
     """The links with both ends replaced by the second column of ``names``."""
     for end in ("node", "other"):

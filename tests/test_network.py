@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from matchlake.network import crawl, duos, queries, teammates
+from matchlake.operators import graphs
 from tests.building import bronze_of, frame, game, match_document, participant, response
 from tests.comparing import by_sql, rows_of
 
@@ -21,6 +22,16 @@ def test_a_long_chain_is_one_group(spark):
     assert sorted(found.puuid[found.partners == 1]) == ["c000", "c150", "x", "y"]
 
 
+@pytest.mark.parametrize("last_links", [0, 20])
+def test_components_are_the_same_however_many_levels_it_takes(spark, last_links):
+    chains = spark.range(90).where("id % 30 > 0").selectExpr("id", "id - 1 AS previous", "1 AS games")
+    links = graphs.in_both_directions(chains, "id", "previous", "games")
+    found = graphs.connected_components(links, last_links).toPandas()
+
+    assert sorted(found.node) == list(range(90)) and found.component.nunique() == 3
+    assert (found.node // 30 == found.component // 30).all()
+
+
 def test_a_shared_account_does_not_merge_communities(any_spark):
     circles = [[f"{circle}{member}" for member in range(5)] for circle in "abcdef"]
     pairs = [(*pair, 6) for circle in circles for pair in combinations(circle, 2)]
