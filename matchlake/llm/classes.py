@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.graphs import connected_components
-from matchlake.operators.joins import lookup_join
 from matchlake.sources.workspace import store
 
 
@@ -20,8 +19,11 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def with_class_figures(nodes: DataFrame, components: DataFrame, **figures: Column) -> DataFrame:
-    """Add some aggregates over the nodes of each node's component, however large that is."""
-    labelled = store(with_components(nodes, components))
-    named = (figure.alias(name) for name, figure in figures.items())
-    return lookup_join(labelled, labelled.groupBy("component").agg(*named), ["component"])
+def class_figures(nodes: DataFrame, components: DataFrame, **figures: Column) -> DataFrame:
+    """Each ``node`` that has links, with some aggregates over the ``nodes`` of its component.
+
+    Both sides of the join are stored tables, so Spark can split a large component's partition.
+    """
+    linked = nodes.join(components, "node")
+    per_class = linked.groupBy("component").agg(*(one.alias(name) for name, one in figures.items()))
+    return components.join(store(per_class), "component").drop("component")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.batches import Shipped, whole_groups
 from matchlake.llm.binary_codes import Quantiser, unit_vectors
-from matchlake.llm.classes import components_of, with_class_figures
+from matchlake.llm.classes import class_figures, components_of
 from matchlake.llm.corpus import bounded_sample
+from matchlake.operators.graphs import least_connected
 from matchlake.operators.joins import PIECES_PER_PARTITION, lookup_join
 from matchlake.sources.workspace import shuffle_partitions, store
 
@@ -68,12 +69,14 @@ def link_embeddings(
 
     components = components_of(found.where("node != other").select("node", "other").distinct())
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = nodes.select("node", "key", "copies", "least_id").join(degrees, "node", "left")
-    classes = with_class_figures(counted, components, least=F.min("least_id")).selectExpr(
-        "key", "copies - 1 + zeroifnull(links) AS n_links", "least"
+    classes = (
+        nodes.join(degrees, "node", "left")
+        .join(class_figures(nodes, components, least=F.min("least_id")), "node", "left")
+        .selectExpr("key", "copies - 1 + zeroifnull(links) n_links", "nvl(least, least_id) least")
     )
     return (
-        lookup_join(store(rows.select("vec_id", "key")), classes, ["key"], "left")
+        rows.select("vec_id", "key")
+        .join(classes, "key", "left")
         .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "nvl(least, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
@@ -187,19 +190,6 @@ def _reranked(
         rows, columns = rows[is_link], columns[is_link]
         np.add.at(links[tile], rows, copies[tile][columns])
         np.add.at(links[tile], columns, copies[tile][rows])
-        least = np.argsort(nodes[tile])
-        ranks = np.argsort(least)
-        leaders[tile] = nodes[tile][least[_roots(len(units), ranks[rows], ranks[columns])[ranks]]]
+        in_order, ranks = np.unique(nodes[tile], return_inverse=True)
+        leaders[tile] = in_order[least_connected(len(ranks), ranks[rows], ranks[columns])[ranks]]
     return pa.record_batch({"node": nodes, "links": links, "other": leaders}).filter(links > 0)
-
-
-def _roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The least number that each number reaches over the links between ``ones`` and ``others``."""
-    roots = np.arange(count)
-    while len(ones):
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-        is_open = roots[ones] != roots[others]
-        ones, others = roots[ones[is_open]], roots[others[is_open]]
-    return roots

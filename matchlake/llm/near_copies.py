@@ -9,6 +9,9 @@ those that aligning every pair of every bucket would give, but few pairs are eve
    and rules out texts that merely share a passage, however many they are.
 3. Each text is aligned with one leader per bucket. This connects a large family in linear time.
 4. What is left are the pairs in a bucket that are not connected yet and still within the bound.
+
+Any text, bucket or k-mer may be very common. What is known per key is therefore stored before it is
+joined back, which is the form of join whose large partitions adaptive execution splits.
 """
 
 from collections.abc import Iterator
@@ -23,10 +26,10 @@ from pyspark.sql import functions as F
 from matchlake.llm.alignment import aligned_similarity
 from matchlake.llm.arrays import owners_of
 from matchlake.llm.batches import per_text, slices
-from matchlake.llm.classes import components_of, with_class_figures, with_components
+from matchlake.llm.classes import class_figures, components_of, with_components
 from matchlake.llm.corpus import matching, row_key, whole_text
 from matchlake.llm.order_minhash import OrderMinHash
-from matchlake.operators.joins import Lookup, lookup_join
+from matchlake.operators.joins import Lookup
 from matchlake.sources.workspace import store, store_step
 
 SIMILARITY = 0.8
@@ -69,11 +72,11 @@ class NearCopies:
         members = _in_shared_buckets(texts)
         search = _Search(_bodies(docs, texts, members), hasher, similarity)
         keeper = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row"))
-        classes = with_class_figures(
-            texts.select("node", "row"), search.components(members), keeper=keeper
+        keepers = class_figures(texts, search.components(members), keeper=keeper)
+        classes = texts.join(keepers, "node", "left").selectExpr(
+            "row.digest", "coalesce(keeper, row) AS keeper"
         )
-        keyed = rows.select("row", "row.digest")
-        return cls(docs, lookup_join(keyed, classes.select("row.digest", "keeper"), ["digest"]))
+        return cls(docs, rows.select("row", "row.digest").join(classes, "digest"))
 
     @property
     def classes(self) -> DataFrame:
@@ -101,7 +104,7 @@ class NearCopies:
 def _in_shared_buckets(texts: DataFrame) -> DataFrame:
     members = texts.select("node", "kmers", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return store(lookup_join(members, shared, ["bucket"], "left_semi"))
+    return store(members.join(store(shared), "bucket", "left_semi"))
 
 
 def _bodies(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -123,9 +126,8 @@ class _Search:
         members = self._within_reach(members, self._shared_with_other_texts(members))
         # The text that has least of its own is likely to be the one that the others came from.
         leader = F.min_by(_outline(), F.struct(F.expr("kmers - shared"), "node"))
-        leaders = members.groupBy("bucket").agg(leader.alias("other"))
-        led = lookup_join(members, leaders, ["bucket"]).where("node != other.node")
-        followers = store(led)
+        leaders = store(members.groupBy("bucket").agg(leader.alias("other")))
+        followers = members.join(leaders, "bucket").where("node != other.node")
         components = components_of(self._links(followers)[0])
 
         open_pairs = self._open_pairs(store(with_components(followers.drop("other"), components)))
@@ -144,7 +146,7 @@ class _Search:
         kmers = self._kmers(store(self.bodies.join(nodes, "node")))
         is_shared = F.expr("min(component) < max(component) AS is_shared")
         shared = kmers.groupBy("kmer").agg(is_shared).where("is_shared").select("kmer")
-        held = lookup_join(kmers, shared, ["kmer"], "left_semi")
+        held = kmers.join(store(shared), "kmer", "left_semi")
         return held.groupBy("node").agg(F.count("*").alias("shared"))
 
     def _within_reach(self, members: DataFrame, shared: DataFrame) -> DataFrame:
@@ -160,12 +162,12 @@ class _Search:
             F.expr("sum(count) AS size"),
             F.expr("sum(count) - max(count) AS outside"),
         )
-        divided = Lookup.of(
+        divided, seen = store_step(
             buckets.where("outside > 0"),
             pairs_per_text=F.expr("coalesce(sum(double(size) * outside) / sum(size), 0)"),
         )
-        members = store(divided.join_to(members, ["bucket"]))
-        if divided.measures["pairs_per_text"] > PAIRS_PER_TEXT:
+        members = store(members.join(divided, "bucket"))
+        if seen["pairs_per_text"] > PAIRS_PER_TEXT:
             members = self._within_reach(members, self._shared_with_other_components(members))
 
         salts = F.ceil(F.col("size") / TEXTS_PER_SALT)
