@@ -103,8 +103,8 @@ class Skewed:
         return {key: math.ceil(count / piece_rows) for key, count in heaviest if count > piece_rows}
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        heavy = pa.table([list(self._heavy_keys), list(self._heavy_keys.values())], ["key", "salts"])
-        salts = rows.sparkSession.createDataFrame(heavy, "_key_hash long, _salts int")
+        heavy = {"_key_hash": list(self._heavy_keys), "_salts": list(self._heavy_keys.values())}
+        salts = rows.sparkSession.createDataFrame(pa.table(heavy))
         return (
             rows.select("*", self._key_hash())
             .join(F.broadcast(salts), "_key_hash", "left")
