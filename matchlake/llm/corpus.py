@@ -1,11 +1,16 @@
 """Column expressions and joins that the operators on documents have in common."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import Lookup
 from matchlake.sources.inputs import Inputs
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``folder``."""
@@ -40,6 +45,19 @@ def bounded_sample(rows: DataFrame, key: str, total: int, limit: int) -> DataFra
     return rows.where(lot * total < 2 * limit + 100).orderBy(lot, key).limit(limit)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files once its result is stored, and not at the end."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     """The type of a column as it is written in a schema."""
     return rows.select(column).schema[0].dataType.simpleString()

@@ -27,7 +27,7 @@ from matchlake.llm.alignment import aligned_similarity
 from matchlake.llm.arrays import owners_of
 from matchlake.llm.batches import per_text, slices
 from matchlake.llm.classes import class_figures, components_of, with_components
-from matchlake.llm.corpus import matching, row_key, whole_text
+from matchlake.llm.corpus import freeing_shuffles, matching, row_key, whole_text
 from matchlake.llm.order_minhash import OrderMinHash
 from matchlake.operators.joins import Lookup
 from matchlake.sources.workspace import store, store_step
@@ -62,17 +62,13 @@ class NearCopies:
         """Link texts whose ``alignment.aligned_similarity`` is at least ``similarity``."""
         kind = "struct<kmers long, buckets array<long>>"
         sketch = per_text(docs.sparkSession, hasher, OrderMinHash.sketch, kind)
-        rows = store(docs.select(row_key().alias("row"), sketch.alias("sketch")))
-        texts = store(
-            rows.groupBy("row.digest")
-            .agg(F.min("row.doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
-            .select(F.struct("doc_id", "digest").alias("row"), "sketch.*")
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        members = _in_shared_buckets(texts)
-        search = _Search(_bodies(docs, texts, members), hasher, similarity)
         keeper = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row"))
-        keepers = class_figures(texts, search.components(members), keeper=keeper)
+        with freeing_shuffles(docs.sparkSession):
+            rows = store(docs.select(row_key().alias("row"), sketch.alias("sketch")))
+            texts = _distinct_texts(rows)
+            members = _in_shared_buckets(texts)
+            search = _Search(_bodies(docs, texts, members), hasher, similarity)
+            keepers = class_figures(texts, search.components(members), keeper=keeper)
         classes = texts.join(keepers, "node", "left").selectExpr(
             "row.digest", "coalesce(keeper, row) AS keeper"
         )
@@ -101,6 +97,16 @@ class NearCopies:
         return single.union(once.select("document.*"))
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """One ``node`` per text, with its sketch and the ``row`` that has its least id."""
+    return store(
+        rows.groupBy("row.digest")
+        .agg(F.min("row.doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+        .select(F.struct("doc_id", "digest").alias("row"), "sketch.*")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _in_shared_buckets(texts: DataFrame) -> DataFrame:
     members = texts.select("node", "kmers", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
