@@ -42,7 +42,7 @@ class Quantiser:
         """Learn codes from a ``sample`` of unit vectors, for a search among ``compared`` vectors.
 
         Half of the sample is held out and given neighbours at exactly the ``cosine``. Tables and
-        radius are the least that find the share ``recall`` of them; nearer ones are found more often.
+        radius are the least that find the share ``recall`` of them. Nearer ones do better.
         """
         random = np.random.default_rng(0)
         learning, held_out = sample[::2], sample[min(1, len(sample) - 1) :: 2]
@@ -101,7 +101,7 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
 def _pairs_at(
     cosine: float, units: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of the sample, and the same ones turned towards others until they are at ``cosine``."""
+    """Vectors of the sample, and the same ones turned towards others as far as ``cosine``."""
     starts, goals = units[random.integers(len(units), size=(2, _TRIALS))]
     goals = goals + 1e-6 * random.standard_normal(goals.shape)
     sideways = _normalised(goals - starts * np.sum(starts * goals, axis=1, keepdims=True))

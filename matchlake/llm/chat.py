@@ -47,7 +47,7 @@ def format_chats(
 
     Gives ``conv_id``, ``part`` (from 0), ``copies`` (equal conversations, itself included),
     ``n_turns``, ``text`` and ``reply_spans``. These are the code points, end exclusive, of each
-    reply with its end marker. They follow from the turns, so markers within a text cannot forge one.
+    reply with its end marker. They follow from the turns, so no marker in a text can forge one.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     order = F.struct("turn", role.alias("role"), digest(text).alias("digest"))
@@ -79,8 +79,8 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     }
     summed = Sequences.of(turns, ["conv_id"], ["key"]).numbered("place").running_sums(**terms)
     before = F.struct(*((F.col(lane) - term).alias(lane) for lane, term in terms.items()))
-    after = F.struct(*_LANES)
-    return summed.rows.select("conv_id", "key", "place", before.alias("before"), after.alias("after"))
+    hashes = before.alias("before"), F.struct(*_LANES).alias("after")
+    return summed.rows.select("conv_id", "key", "place", *hashes)
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ benchmark. Windows that fail this bound need no fingerprint, and skipping them c
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -152,14 +152,13 @@ class ItemIndex:
         self._items = WeightedShingles.of(items["text"].combine_chunks())
         self._known = Sieve.of(self._items.shingles.hashes)
         self._similarity = closeness.similarity
-        bounds, by_size = self._items.shingles.bounds, defaultdict(dict)
-        for item in np.flatnonzero(np.diff(bounds)).tolist():
-            places = np.arange(bounds[item], bounds[item + 1])
-            by_size[len(places)][item] = fingerprints(self._items.votes(places)[-1])[0]
-        self._by_size = {
-            size: (np.array(list(own)), HammingIndex.of(np.array([*own.values()]), closeness.radius))
-            for size, own in by_size.items()
-        }
+        bounds = self._items.shingles.bounds
+        sizes, self._by_size = np.diff(bounds), {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            numbers = np.flatnonzero(sizes == size)
+            votes = (self._items.votes(first + np.arange(size))[-1] for first in bounds[numbers])
+            prints = np.concatenate([fingerprints(own) for own in votes])
+            self._by_size[size] = numbers, HammingIndex.of(prints, closeness.radius)
 
     def scan(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The best window of each text of ``batch`` for each item that it contains."""

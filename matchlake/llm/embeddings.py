@@ -77,13 +77,13 @@ def link_embeddings(
     return (
         rows.select("vec_id", "key")
         .join(classes, "key", "left")
-        .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "nvl(least, vec_id) AS component_id")
+        .selectExpr("vec_id", "zeroifnull(n_links) n_links", "nvl(least, vec_id) component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
 
 def _search(nodes: DataFrame, cosine: float, recall: float, sample_size: int) -> DataFrame:
-    """Per tile, each linked ``node``, its ``links`` there, and the ``other`` that leads its part."""
+    """Per tile, each linked ``node``, its ``links`` there, and an ``other`` that it reaches."""
     groups = nodes.groupBy("label", "size").count()
     count, compared, size = groups.selectExpr(
         "sum(count)", "sum(double(count) * count) / sum(count)", "max_by(size, (count, size))"
@@ -152,7 +152,9 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
 
 
 def _tile_by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).sortWithinPartitions(_TILE)
+    """Tiles take much time for their bytes, so their partitions are not left to be merged."""
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+    return dealt.sortWithinPartitions(_TILE)
 
 
 def _hamming_neighbours(

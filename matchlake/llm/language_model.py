@@ -32,7 +32,7 @@ _COUNTING_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` table ``(key, count)``, the number of ``tokens`` seen, and the ``tree``."""
+    """The ``vocabulary`` table ``(key, count)``, the number of ``tokens``, and the ``tree``."""
 
     vocabulary: DataFrame
     tokens: int

@@ -76,7 +76,7 @@ class NearCopies:
 
     @property
     def classes(self) -> DataFrame:
-        """Every row's ``doc_id``, the ``class_id`` that stays in its place, and whether it is ``kept``.
+        """Every row's ``doc_id``, the ``class_id`` that stays for it, and whether it is ``kept``.
 
         Repeated rows give repeated results.
         """

@@ -2,7 +2,7 @@
 
 A k-mer is a run of k words, and it is labelled with the number of its earlier occurrences in the
 text. Each band takes the few labelled k-mers with the least hashes and keeps them in the order of
-the text. So two texts agree in a band only if they have these k-mers as often and in the same order.
+the text. So two texts agree in a band only if they have these k-mers as often and in that order.
 """
 
 from dataclasses import dataclass, replace

@@ -16,6 +16,8 @@ from matchlake.operators.joins import lookup_join
 
 MASK = "[SECRET]"
 
+_SECRETS = "array<struct<kind string, start long, end long>>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -100,36 +102,40 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
     candidates = search(index.withColumn("doc_id", key), queries).toDF("key", "hits")
     rows = lookup_join(docs.select(key, F.struct("*").alias("row")), candidates, ["key"], "left")
 
-    found = []
+    text, cut = F.col("row.text"), []
     for number, (rule, query) in enumerate(zip(rules, queries)):
-        is_candidate = F.lit(True) if query == ANYTHING else F.getbit("hits", F.lit(number)) == 1
-        has_match = is_candidate & F.col("row.text").rlike(rule.pattern)
-        found.append(F.when(has_match, _spans(F.col("row.text"), rule, number)))
-    kinds = F.lit([rule.kind for rule in rules])
+        is_candidate = F.expr("true" if query == ANYTHING else f"getbit(hits, {number}) = 1")
+        cut.append(F.when(is_candidate & text.rlike(rule.pattern), _cut_by(rule, text)))
+    spans = F.flatten(F.array_compact(F.transform(F.array(*cut), _spans)))
     secrets = F.transform(
-        F.sort_array(F.flatten(F.array_compact(F.array(*found)))),
-        lambda span: F.struct(
-            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
+        F.sort_array(spans), lambda span: F.struct(span["kind"], span["start"], span["end"])
     )
-    return rows.select("row", secrets.alias("secrets"))
+    return rows.select("row", secrets.cast(_SECRETS).alias("secrets"))
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """Spark does not tell where matches are, but the lengths of matches and gaps add up to that."""
+def _cut_by(rule: Rule, text: Column) -> Column:
+    pattern = F.lit(rule.pattern)
+    return F.struct(
+        F.lit(rule.kind).alias("kind"),
+        F.lit(max(rule.min_length, 1)).alias("min_length"),
+        F.split(text, pattern).alias("gaps"),
+        F.regexp_extract_all(text, pattern, 0).alias("matches"),
+        F.regexp_extract_all(text, pattern, rule.group).alias("secrets"),
+    )
 
-    def lengths(strings: Column) -> Column:
-        return F.transform(strings, lambda string: F.length(string))
 
-    def span(end: Column, length: Column) -> Column:
-        parts = (end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end")
-        return F.when(length >= max(rule.min_length, 1), F.struct(*parts))
+def _spans(cut: Column, rule: Column) -> Column:
+    """Spark does not tell where matches are, but the lengths of matches and gaps add up to that."""
+
+    def span(end: Column, secret: Column) -> Column:
+        length = F.length(secret)
+        parts = {"start": end - length, "rule": rule, "end": end, "kind": cut["kind"]}
+        named = F.struct(*(part.alias(name) for name, part in parts.items()))
+        return F.when(length >= cut["min_length"], named)
 
-    gaps = lengths(F.split(text, rule.pattern))
-    matches = lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0))
-    secrets = lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group))
-    ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: gap + match))
-    return F.array_compact(F.zip_with(ends, F.array_prepend(secrets, 0), span))
+    steps = F.zip_with(cut["gaps"], cut["matches"], lambda gap, hit: F.length(gap) + F.length(hit))
+    spans = F.zip_with(running_totals(steps), F.array_prepend(cut["secrets"], ""), span)
+    return F.when(cut.isNotNull(), F.array_compact(spans))
 
 
 def _masked(text: Column, secrets: Column, mask: str) -> Column:

@@ -23,7 +23,7 @@ END = 0
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One ``END``, then the hashed words and the ``END`` of each text; and the texts' bounds.
 
-    The bounds do not count the first ``END``. Words lie between ASCII white space, with A-Z lowered.
+    The bounds leave out the first ``END``. Words lie between ASCII white space, with A-Z lowered.
     """
     words = Texts.of(pc.ascii_lower(texts)).between_spaces()
     tokens = np.insert(words.hashes.view(np.int64), words.bounds, END)

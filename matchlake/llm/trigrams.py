@@ -5,7 +5,6 @@ of ``swo``, ``wor`` and ``ord``. The documents that satisfy such a query are the
 expression need be run on (Cox, 2012). Trigrams are of printable ASCII, folded to lower case.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -32,7 +31,7 @@ class Query:
 
     @classmethod
     def of(cls, pattern: str) -> "Query":
-        """What every text with a match of ``pattern`` satisfies; ``ANYTHING`` if nothing is known."""
+        """What every text with a match of ``pattern`` satisfies, which may be ``ANYTHING``."""
         return _of_sequence(_parser.parse(pattern))
 
     def trigrams(self) -> set[str]:

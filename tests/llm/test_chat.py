@@ -60,7 +60,8 @@ def test_a_long_conversation_is_rendered_whole_in_parts(big_spark):
 
 def test_nulls_ties_and_repeats_follow_the_sql_definition(big_spark):
     dice = random.Random(0)
-    choices = [None, *range(150)], [None, 0, 1, 2], [None, "user", "assistant"], [None, "", "a", "é"]
+    values = range(150), range(3), ["user", "assistant"], ["", "a", "é"]
+    choices = [[None, *column] for column in values]
     log = log_of([list(map(dice.choice, choices)) for _ in range(300)] * 2)
     found = format_chats(with_clashing_columns(big_spark.createDataFrame(log))).toArrow()
 

@@ -109,7 +109,7 @@ def test_empty_tables(spark):
 
 def test_the_job_finds_every_quoted_item_of_the_sample_and_no_clean_text(spark, sample_dir):
     docs, items = (
-        dict(zip(*pq.read_table(f"{sample_dir}/{name}.parquet").select([0, 1]).to_pydict().values()))
+        dict(rows_of(pq.read_table(f"{sample_dir}/{name}.parquet").select([0, 1])))
         for name in ("documents", "benchmark")
     )
     found = rows_of(benchmark_leaks(spark, sample_dir).drop("distance"))

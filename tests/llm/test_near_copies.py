@@ -39,7 +39,8 @@ def is_link(one, other):
 
 
 def class_ids(spark, texts):
-    return [row["class_id"] for row in dicts_of(NearCopies.of(corpus(spark, texts)).classes, "doc_id")]
+    classes = NearCopies.of(corpus(spark, texts)).classes
+    return [row["class_id"] for row in dicts_of(classes, "doc_id")]
 
 
 @pytest.fixture

@@ -52,8 +52,8 @@ def test_odd_rows(big_spark):
 
 
 def test_without_labels_every_text_stays_and_without_documents_none(spark):
-    no_labels = labels_of(spark, [])
-    assert values_of(resample_like_labelled(corpus(spark, ["a", ""]), no_labels).kept, "text") == ["a"]
+    docs, no_labels = corpus(spark, ["a", ""]), labels_of(spark, [])
+    assert values_of(resample_like_labelled(docs, no_labels).kept, "text") == ["a"]
     assert resample_like_labelled(corpus(spark, []), no_labels).decisions.collect() == []
     with pytest.raises(ValueError, match="share"):
         Resample.of(corpus(spark, []), ImportanceModel(np.zeros(1)), share=2)

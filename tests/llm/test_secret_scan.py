@@ -16,14 +16,15 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import corpus, dicts_of, with_clashing_columns
 
 PARTS = [
-    *["PassWord", "passwd", "secret", "token", "API_KEY", "apikey", "toKen", "AKIA", "akia"],
-    *["=", ": ", ' = "', "'", " ", "\n", "😀", "é", "﻿", "short", "A1B2C3", "0123456789abcdef"],
+    *["PassWord", "passwd", "secret", "token", "API_KEY", "apikey", "to\u212aen", "AKIA", "akia"],
+    *["=", ": ", ' = "', "'", " ", "\n", "😀", "é", "\ufeff", "short", "A1B2C3", "0123456789abcdef"],
     *["token=", "0123456789abcdef" * 2, "ghp_" + "x" * 36, "xoxb-", "sk_live_", "AIza"],
     *["eyJaaaaaaaa.eyJbbbbbbbb.", "PRIVATE KEY-----\n"],
 ]
 PATTERNS = [
     *(rule.pattern for rule in BASE_RULES),
-    *["ab(cd|ef)+gh?i", "(abc)*def", "x(ab){2,3}[yz]", r"\bkey[-_ ]?\d+|pin(?=x)", "abc|d", "é(?i:abc)"],
+    *["ab(cd|ef)+gh?i", "(abc)*def", "x(ab){2,3}[yz]"],
+    *[r"\bkey[-_ ]?\d+|pin(?=x)", "abc|d", "é(?i:abc)"],
 ]
 
 
@@ -67,9 +68,9 @@ def test_queries_need_the_trigrams_that_every_match_has():
 
 def test_a_full_index_narrows_the_search_and_gives_the_same_secrets(spark):
     docs = corpus(spark, ["token=abcdefgh", "tok, spoken", "toke", "AKIA", None])
-    index = build_index(docs)
+    index, queries = build_index(docs), [Query.of("token"), Query.of("AKIA.")]
 
-    assert rows_of(search(index, [Query.of("token"), Query.of("AKIA.")])) == [(0, 1), (1, 1), (3, 2)]
+    assert rows_of(search(index, queries)) == [(0, 1), (1, 1), (3, 2)]
     assert_same_rows(find_secrets(docs, index=index), find_secrets(docs))
 
 
@@ -82,7 +83,7 @@ def test_scan_and_masks_equal_those_of_plain_expressions(big_spark):
 
     assert found == list(map(secrets_in, texts))
     assert {secret["kind"] for secrets in found for secret in secrets} == {r.kind for r in RULES}
-    assert [row["text"] for row in dicts_of(mask_secrets(docs), "doc_id")] == list(map(masked, texts))
+    assert rows_of(mask_secrets(docs)) == list(enumerate(map(masked, texts)))
 
 
 def test_odd_rows(spark):
@@ -91,9 +92,8 @@ def test_odd_rows(spark):
     hidden = mask_secrets(with_clashing_columns(docs))
 
     assert hidden.columns == with_clashing_columns(docs).columns
-    assert_same_rows(
-        hidden.select("doc_id", "text"), [(id_, text and masked(text)) for id_, text in rows_of(docs)]
-    )
+    expected = [(id_, text and masked(text)) for id_, text in rows_of(docs)]
+    assert_same_rows(hidden.select("doc_id", "text"), expected)
     assert_same_rows(find_secrets(docs), [(id_, secrets_in(text)) for id_, text in rows_of(docs)])
     assert find_secrets(corpus(spark, [])).collect() == []
 

@@ -16,7 +16,7 @@ from matchlake.llm.tokens import Vocabulary, count_tokens
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.texts import corpus, prose, with_clashing_columns
 
-PARTS = [*"as't1é!漢😀 \n\t\0\x1c\x85\xa0　́", "re", "ll", "  ", "<|", "<|endoftext|>"]
+PARTS = [*"as't1é!漢😀 \n\t\0\x1c\x85\xa0\u3000\u0301", "re", "ll", "  ", "<|", "<|endoftext|>"]
 TEXT = st.lists(st.sampled_from(PARTS)).map("".join) | st.text()
 
 

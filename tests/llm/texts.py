@@ -1,7 +1,7 @@
 """Builders of corpora. All texts here are made up for the tests."""
 
 import random
-import string
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ CLASHING_NAMES = (
 def words(count, seed):
     """Words that no other seed gives in the same order."""
     dice = random.Random(seed)
-    return ["".join(dice.choices(string.ascii_lowercase, k=dice.randint(2, 11))) for _ in range(count)]
+    return ["".join(dice.choices(ascii_lowercase, k=dice.randint(2, 11))) for _ in range(count)]
 
 
 def prose(count, seed):
