@@ -13,7 +13,7 @@ from matchlake.llm.decontamination import drop_leaks
 from matchlake.llm.near_copies import NearCopies
 from matchlake.llm.packing import cut_pieces, place_pieces
 from matchlake.llm.quality import resample_like_labelled
-from matchlake.llm.secret_scan import mask_secrets
+from matchlake.llm.secret_scan import MASK, mask_secrets
 from matchlake.llm.tokens import Vocabulary
 from matchlake.sources.workspace import store
 
@@ -34,9 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets and bring ``n_chars`` up to date. All rows stay, and null texts stay null."""
+    """Mask the secrets and correct ``n_chars`` for it. All rows stay, and null texts stay null."""
     masked = mask_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return masked
+    is_changed = F.col("text").contains(MASK)
+    return masked.withColumn("n_chars", F.coalesce(F.when(is_changed, F.length("text")), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
