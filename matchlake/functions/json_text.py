@@ -5,12 +5,14 @@ cut-off answer must not pass for a whole one, so the text is parsed inside an en
 only if it was exactly one value and the parser reached the envelope's end without complaint.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType, MapType
 
 from matchlake.functions.columns import ColumnOrName, as_column
-from matchlake.schemas import BOOLEAN, STRING, struct_of
+from matchlake.schemas import STRING, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,6 +20,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# The key before and after the text. No text can guess it, so none can close or reopen the envelope.
+_SEAL = secrets.token_hex(8)
+
 # Enough places to write any double without an exponent.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -26,7 +31,7 @@ def parse_whole(text: ColumnOrName, schema: DataType) -> Column:
     """The decoded value; null unless the whole text is well-formed JSON that fits ``schema``."""
     return F.transform(
         _in_envelope(text, schema),
-        lambda envelope: F.when(_is_intact(envelope), F.get(envelope["content"], 0)),
+        lambda envelope: F.when(_is_intact(envelope), F.map_values(envelope["content"])[0]),
     )[0]
 
 
@@ -79,10 +84,11 @@ def scalar_text(variant: ColumnOrName) -> Column:
 
 def _in_envelope(text: ColumnOrName, schema: DataType) -> Column:
     """The parsed envelope in a one-element array, so that a lambda can use it without reparsing."""
-    wrapped = F.concat(F.lit('{"content":['), as_column(text), F.lit('],"sealed":true}'))
-    envelope = struct_of(content=ArrayType(schema), sealed=BOOLEAN, damage=STRING)
+    opening, closing = f'{{"content":{{"{_SEAL}":', f',"{_SEAL}":null}}}}'
+    wrapped = F.concat(F.lit(opening), as_column(text), F.lit(closing))
+    envelope = struct_of(content=MapType(STRING, schema), damage=STRING)
     return F.array(F.from_json(wrapped, envelope, _STRICT))
 
 
 def _is_intact(envelope: Column) -> Column:
-    return envelope["sealed"] & envelope["damage"].isNull() & (F.size(envelope["content"]) == 1)
+    return envelope["damage"].isNull() & (F.map_keys(envelope["content"]) == F.lit([_SEAL] * 2))

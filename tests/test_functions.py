@@ -1,5 +1,7 @@
 """The column expressions against Python's own libraries and hand-picked cases."""
 
+import json
+import random
 from datetime import UTC, date, datetime, timedelta
 from urllib.parse import quote
 from zoneinfo import ZoneInfo
@@ -111,9 +113,30 @@ def test_only_one_whole_json_value_is_well_formed(spark):
     # Broken on purpose.
     bad = [None, "", " ", "{", '{"a":1', '{"a":1}}', "{} {}", "1,2", "[1,]", "{'a':1}", "{a:1}"]
     bad += ["NaN", "007", "nul", '"line\nbreak"', '"\\x"', "<html>", "1]", "/* note */ 1"]
+    bad += ['{"a":1}],"z":[1', '1],"sealed":true} <html>', '1,"z":2']
+    bad += ["1}} x", '1},"content":{"a":2']
     check(spark, json_text.is_well_formed("x"), {text: text in good for text in good + bad})
 
 
+def test_mutated_bodies_are_judged_as_a_strict_parser_judges_them(spark):
+    def is_json(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    # The bodies are corrupted on purpose.
+    dice, body = random.Random(0), '{"puuid":"a","n":[1.5,{"b":null}],"c":{}}'
+    inserts = [*'{}[]",: \\0e', "", "null", "}}", '],"z":[', ',"content":{"a":', body]
+    texts = [body, "[1]", '"a"', "1"]
+    for _ in range(4000):
+        text = dice.choice(texts[:200])
+        place = dice.choice([len(text), dice.randint(0, len(text))])
+        texts.append(text[:place] + dice.choice(inserts) + text[place + dice.randint(0, 1) :])
+    check(spark, json_text.is_well_formed("x"), {text: is_json(text) for text in texts})
+
+
 def test_nothing_is_taken_from_a_damaged_or_misshapen_body(spark):
     cases = {
         '{"other": {"puuid": "inner"}, "puuid": "\\u0061"}': "a",
