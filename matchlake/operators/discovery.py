@@ -1,7 +1,8 @@
 """Tables from JSON records whose fields are not known beforehand.
 
 Spark finds the field names and the kinds of value under each. Only that list, which becomes the
-table's schema, is collected.
+table's schema, is collected. Where keys are used as data and are too many for columns, the rare
+ones share a map column.
 """
 
 import zlib
@@ -10,14 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StructField, StructType
 
 from matchlake.functions.columns import quoted
 from matchlake.functions.json_text import kind_of, with_entries
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, STRING
 
-# More fields than this mean that keys are being used as data, which no table layout can hold.
-MAX_COLUMNS = 10_000
+# At most this many keys of a batch get columns of their own.
+MAX_COLUMNS = 1000
+
+# Stands for all keys that do not.
+OTHERS = None
 
 # The kinds of JSON value that each column type holds, narrowest first. Text holds all others.
 _KINDS_HELD = {
@@ -27,34 +31,42 @@ _KINDS_HELD = {
 }
 
 # The kinds of non-null value that were seen under each key.
-Kinds = Mapping[str, set[str]]
+Kinds = Mapping[str | None, set[str]]
 
 
 @dataclass(frozen=True)
 class Field:
     """A JSON key and the column that stores it."""
 
-    key: str
+    key: str | None
     column: str
     type: DataType
 
 
+OTHER_FIELDS = Field(OTHERS, "other_fields", MapType(STRING, STRING))
+
+
 def value_kinds(records: DataFrame, text: str, skip: Collection[str] = ()) -> Kinds:
     """The top-level keys, other than ``skip``, of the JSON objects in the column ``text``."""
     if skip:
         other_keys = F.array_except(F.json_object_keys(text), F.lit(list(skip)))
         records = records.where(F.size(other_keys) > 0)
-    found = collect_kinds(_entries(records.select(text), text))
-    return {key: kinds for key, kinds in found.items() if key not in skip}
+    return collect_kinds(_entries(records.select(text), text).where(~F.col("key").isin(*skip)))
 
 
 def collect_kinds(entries: DataFrame) -> Kinds:
-    """Gather a table of ``key`` and ``kind``, failing if it has more keys than a table can hold."""
-    kinds = entries.select("key", "kind").distinct().groupBy("key").agg(F.collect_set("kind"))
-    found = kinds.orderBy("key").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The documents have more than {MAX_COLUMNS} different fields")
-    return {key: set(seen) - {"VOID"} for key, seen in found}
+    """Gather a table of ``key`` and ``kind``, with a row per use or a count of ``records``.
+
+    Of more than ``MAX_COLUMNS`` keys, those that are clearly the most used are named, and the key
+    ``OTHERS`` stands for the rest.
+    """
+    uses = F.sum("records") if "records" in entries.columns else F.count("*")
+    kinds = entries.groupBy("key", "kind").agg(uses.alias("uses")).groupBy("key")
+    keys = kinds.agg(F.collect_set("kind").alias("kinds"), F.sum("uses").alias("uses"))
+    found = keys.orderBy(F.desc("uses"), "key").take(MAX_COLUMNS + 1)
+    too_few = found[-1].uses if len(found) > MAX_COLUMNS else 0
+    named = {row.key: set(row.kinds) - {"VOID"} for row in found if row.uses > too_few}
+    return named | ({OTHERS: {"OBJECT"}} if too_few else {})
 
 
 def plan_fields(
@@ -67,9 +79,10 @@ def plan_fields(
     so that no value is lost and later batches choose the same column.
     """
     stored_types = {field.name: field.dataType for field in stored or ()}
+    reserved = [*reserved, OTHER_FIELDS.column]
     taken = {"", *(name.lower() for name in [*stored_types, *reserved])}
     fields = []
-    for key in sorted(kinds):
+    for key in sorted(kinds.keys() - {OTHERS}):
         if key in stored_types and key not in reserved and _holds(stored_types[key], kinds[key]):
             fields.append(Field(key, key, stored_types[key]))
             continue
@@ -78,17 +91,27 @@ def plan_fields(
             column = f"{key}_{zlib.crc32((key + column_type.simpleString()).encode()):08x}"
         taken.add(column.lower())
         fields.append(Field(key, column, column_type))
-    return fields
+    return [*fields, OTHER_FIELDS] if OTHERS in kinds else fields
 
 
 def spread_records(records: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Replace the JSON objects in ``text`` by a column per field; nested values stay JSON text."""
-    if not fields:
+    if OTHER_FIELDS in fields:
+        every_key = F.from_json(text, OTHER_FIELDS.type)
+        records = records.withColumn(OTHER_FIELDS.column, without_column(every_key, fields))
+    named = [field for field in fields if field != OTHER_FIELDS]
+    if not named:
         return records.drop(text)
     others = [name for name in records.columns if name != text]
-    by_key = StructType([StructField(field.key, field.type) for field in fields])
+    by_key = StructType([StructField(field.key, field.type) for field in named])
     spread = records.select(*map(quoted, others), F.inline(F.array(F.from_json(text, by_key))))
-    return spread.toDF(*others, *(field.column for field in fields))
+    return spread.toDF(*others, *(field.column for field in named))
+
+
+def without_column(by_key: Column, fields: Sequence[Field]) -> Column:
+    """The entries of a map whose keys have none of ``fields`` to themselves."""
+    named = [field.key for field in fields if field != OTHER_FIELDS]
+    return F.map_filter(by_key, lambda key, _: ~key.isin(named))
 
 
 def key_usage(records: DataFrame, text: str, time: str) -> DataFrame:

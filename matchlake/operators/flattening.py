@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import quoted
 from matchlake.functions.json_text import kind_of, scalar_text
-from matchlake.operators.discovery import collect_kinds, plan_fields
+from matchlake.operators.discovery import (
+    OTHER_FIELDS,
+    Field,
+    collect_kinds,
+    plan_fields,
+    without_column,
+)
 from matchlake.sources.workspace import materialize_with
 
 # Documents that nest deeper than this take further passes.
@@ -18,8 +24,8 @@ def flatten_documents(documents: DataFrame, text: str) -> DataFrame:
     """Replace the JSON objects in ``text`` by ``cells``: their non-null leaves, by dotted path.
 
     Objects are opened to any depth and arrays stay whole. A cell has its ``path``, its ``value`` as
-    a variant, the number of ``elements`` if that is an array, and its ``kind``. Each document is
-    flattened within its row, so nothing is shuffled.
+    a variant, the number of ``elements`` if that is an array, its ``kind``, and its ``number``
+    among the cells of that path. Each document is flattened within its row, without a shuffle.
     """
     root = _node(F.lit(None).cast("string"), F.try_parse_json(text))
     flattened = documents.withColumn("cells", F.array(root)).drop(text)
@@ -31,32 +37,53 @@ def flatten_documents(documents: DataFrame, text: str) -> DataFrame:
         )
         has_objects = seen["has_objects"]
 
-    # A key with a dot in it can repeat the path of a nested key. The first of the two is kept.
-    def is_first(cell: Column, index: Column) -> Column:
-        return F.array_position("cells.path", cell["path"]) == index + 1
-
-    has_repeats = F.size(F.array_distinct("cells.path")) < F.size("cells")
-    distinct = F.when(has_repeats, F.filter("cells", is_first)).otherwise(F.col("cells"))
-    return flattened.withColumn("cells", distinct)
+    # A key with a dot in it can repeat the path of a nested key.
+    def numbered(cell: Column, index: Column) -> Column:
+        same = F.filter(F.slice("paths", 1, index + 1), lambda path: path == cell["path"])
+        return cell.withField("number", F.when(F.col("has_repeats"), F.size(same)).otherwise(1))
+
+    paths = F.col("cells.path")
+    has_repeats = (F.size(F.array_distinct(paths)) < F.size(paths)).alias("has_repeats")
+    # The output of a generator is computed once, and not again for every cell.
+    return (
+        flattened.select("*", F.inline(F.array(F.struct(paths.alias("paths"), has_repeats))))
+        .withColumn("cells", F.transform("cells", numbered))
+        .drop("paths", "has_repeats")
+    )
 
 
 def spread_cells(flattened: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
-    """The wide form: one typed column for each path found. Paths with arrays stay variants."""
+    """The wide form: one typed column for each path found. Paths with arrays stay variants.
+
+    A document's second cell with the same path goes to the column ``<path>#2``, and so on.
+    """
+
+    def key_of(cell: Column) -> Column:
+        needs_number = (cell["number"] > 1) | cell["path"].rlike(r"#\d+$")
+        return F.concat_ws("#", cell["path"], F.when(needs_number, cell["number"]))
+
     others = flattened.drop("cells").columns
-    kinds = collect_kinds(flattened.select(F.inline("cells")).selectExpr("path AS key", "kind"))
-    columns = []
-    for field in plan_fields(kinds, reserved=[*others, *reserved]):
+    cells = flattened.select(F.explode("cells").alias("cell"))
+    kinds = collect_kinds(cells.select(key_of(F.col("cell")).alias("key"), "cell.kind"))
+    fields = plan_fields(kinds, reserved=[*others, *reserved])
+
+    def column_of(field: Field) -> Column:
+        if field == OTHER_FIELDS:
+            return without_column(F.col("cells"), fields).cast(field.type)
         value = F.col("cells")[field.key]
-        typed = value if "ARRAY" in kinds[field.key] else value.cast(field.type)
-        columns.append(typed.alias(field.column))
-    by_path = flattened.withColumn("cells", F.map_from_arrays("cells.path", "cells.value"))
-    return by_path.select(*map(quoted, others), *columns)
+        return value if "ARRAY" in kinds[field.key] else value.cast(field.type)
+
+    by_key = F.map_from_arrays(F.transform("cells", key_of), "cells.value")
+    return flattened.withColumn("cells", by_key).select(
+        *map(quoted, others), *(column_of(field).alias(field.column) for field in fields)
+    )
 
 
 def list_cells(flattened: DataFrame) -> DataFrame:
-    """The long form: a row per cell, with a scalar's ``value_text`` or an array's ``elements``."""
+    """The long form: a row per path, with a scalar's ``value_text`` or an array's ``elements``."""
     others = [quoted(name) for name in flattened.drop("cells").columns]
-    return flattened.select(*others, F.explode("cells").alias("cell")).select(
+    cells = flattened.select(*others, F.explode("cells").alias("cell"))
+    return cells.where("cell.number = 1").select(
         *others,
         F.col("cell.path").alias("column_name"),
         F.when(F.col("cell.kind") != "ARRAY", scalar_text("cell.value")).alias("value_text"),

@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from matchlake.bronze import steps
 from matchlake.bronze.matches import participant_records
 from matchlake.operators import discovery, flattening
@@ -70,10 +68,17 @@ def test_later_batches_reuse_the_stored_columns_that_can_hold_them():
     assert discovery.plan_fields(kinds, stored.add(narrow.column, DOUBLE)) == [narrow, wide]
 
 
-def test_keys_that_are_really_data_are_refused_instead_of_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(discovery, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="different fields"):
-        discovery.value_kinds(texts_of(spark, {"a": 1, "b": 1}, {"c": 1}), "text")
+def test_keys_that_are_really_data_share_a_map_and_lose_no_value(spark):
+    many = {f"key{number}": str(number) for number in range(10_001)}
+    first, second = {"usual": 1, "other_fields": 3}, {"usual": 2, "other_fields": 4}
+    records = texts_of(spark, first | many, second)
+    fields = discovery.plan_fields(discovery.value_kinds(records, "text"))
+    spread = discovery.spread_records(records, "text", fields)
+    flat = flattening.spread_cells(flattening.flatten_documents(records, "text"))
+
+    for table in (spread, flat):
+        assert rows_of(table.drop("other_fields")) == [(0, 3, 1), (1, 4, 2)]
+        assert [row.other_fields for row in table.orderBy("id").collect()] == [many, {}]
 
 
 def test_flattening_opens_objects_to_any_depth_and_keeps_arrays_whole(spark):
@@ -106,15 +111,17 @@ def test_flattening_opens_objects_to_any_depth_and_keeps_arrays_whole(spark):
 
 
 def test_the_wide_table_has_one_typed_column_per_path(spark):
-    first = {"a": {"b": 1}, "a.b": 1, "c": [{"d": 1}, None]}
+    first = {"a": {"b": 1}, "a.b": 2, "a.b#2": 3, "c": [{"d": 1}, None]}
     documents = texts_of(spark, first, {"a": {"x": 0.5}}, {})
     wide = flattening.spread_cells(flattening.flatten_documents(documents, "text"))
 
-    assert wide.dtypes == [("id", "int"), ("a.b", "bigint"), ("a.x", "double"), ("c", "variant")]
+    assert dict(wide.dtypes) == {"id": "int", "a.x": "double", "c": "variant"} | dict.fromkeys(
+        ["a.b", "a.b#2", "a.b#2#1"], "bigint"
+    )
     assert rows_of(nested_to_text(wide, ["c"])) == [
-        (0, 1, None, '[{"d":1},null]'),
-        (1, None, 0.5, None),
-        (2, None, None, None),
+        (0, 1, 2, 3, None, '[{"d":1},null]'),
+        (1, None, None, None, 0.5, None),
+        (2, None, None, None, None, None),
     ]
 
 
