@@ -5,6 +5,7 @@ every link in both directions. Joins are salted or broadcast, so a hub's links n
 task, and the state is stored in the shared folder as the loop goes.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import Lookup, Skewed
-from matchlake.sources.workspace import materialize, store_step
+from matchlake.sources.workspace import materialize, store, store_step
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +26,11 @@ STEPS_PER_CUT = 4
 # A contracted graph of at most this many links takes a few megabytes.
 LAST_LINKS = 200_000
 
-# Communities count as settled once no more than this share of the nodes would still move.
-_SETTLED_SHARE = 0.01
+# At most this share of the nodes changes community in one step.
+_MOVING_SHARE = 0.75
+
+# A smaller change of modularity could come from the order of summation.
+_ROUNDING = 1e-13
 
 
 def in_both_directions(pairs: DataFrame, first: str, second: str, weight: str) -> DataFrame:
@@ -99,28 +103,22 @@ def page_rank(links: DataFrame, steps: int = 10, base_score: float = 0.15) -> Da
     return scores.select("node", "score")
 
 
-def communities(
-    links: DataFrame, resolution: float = 1.0, levels: int = 2, max_steps: int = 8
-) -> DataFrame:
+def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``node`` with the ``label`` of its community, by the Louvain method.
 
     Nodes start alone. They move to the neighbouring community whose links with them most exceed
     what the two sides' strengths would give by chance, and at each further level, whole communities
-    do the same (Blondel et al., 2008). A hub's links are just what its strength predicts, so it
-    fuses nothing. A higher ``resolution`` or fewer ``levels`` give smaller communities.
+    do the same (Blondel et al., 2008). Steps and levels go on until modularity stops rising. A
+    hub's links are just what its strength predicts, so it fuses nothing. A higher ``resolution``
+    gives smaller communities.
     """
-    labels = _settled_labels(links, resolution, max_steps)
-    if levels == 1:
+    labels, has_risen = _settled_labels(links, resolution)
+    if not has_risen:
         return labels
     members = Lookup.of(labels)
-    between, seen = store_step(
-        _renamed_ends(links, members).groupBy("node", "other").agg(F.sum("weight").alias("weight")),
-        crossing=F.expr("count_if(node != other)"),
-    )
-    if not seen["crossing"]:
-        return members.rows
-    merged = communities(between, resolution, levels - 1, max_steps).toDF("label", "merged")
-    followed = members.same_size(merged).join_to(members.rows, ["label"])
+    between = _renamed_ends(links, members).groupBy("node", "other").sum("weight")
+    merged = communities(store(between.toDF("node", "other", "weight")), resolution)
+    followed = members.same_size(merged.toDF("label", "merged")).join_to(members.rows, ["label"])
     return followed.selectExpr("node", "merged AS label")
 
 
@@ -139,8 +137,8 @@ def _renamed_ends(links: DataFrame, names: Lookup) -> DataFrame:
     return links
 
 
-def _settled_labels(links: DataFrame, resolution: float, max_steps: int) -> DataFrame:
-    """One level of ``communities``. A link from a node to itself counts only as strength."""
+def _settled_labels(links: DataFrame, resolution: float) -> tuple[DataFrame, bool]:
+    """One level of ``communities``, and whether it gained. Loops count only as strength."""
     strength = F.sum("weight")
     start = Lookup.of(
         links.groupBy("node").agg(
@@ -150,7 +148,7 @@ def _settled_labels(links: DataFrame, resolution: float, max_steps: int) -> Data
         ),
         strength=F.sum("strength"),
     )
-    chance = resolution / (start.measures["strength"] or 1)
+    total = start.measures["strength"] or 1
 
     # Through a weightless link to itself, each node also hears about its own community.
     loops = start.rows.selectExpr("node", "node AS other", "0L AS weight")
@@ -158,16 +156,33 @@ def _settled_labels(links: DataFrame, resolution: float, max_steps: int) -> Data
     with_loops = links.where("node != other").unionByName(loops)
     outgoing = Skewed(materialize(listeners.join_to(with_loops, ["other"])), ["node"])
 
-    nodes = news = start.rows
-    for step in range(max_steps):
-        heard = outgoing.join(start.same_size(news))
-        nodes, seen = store_step(_moved(heard, chance, step), restless=F.count_if("is_restless"))
-        logger.info("Step %d: %d of %d nodes would move", step, seen["restless"], start.count)
-        if seen["restless"] <= start.count * _SETTLED_SHARE:
-            break
+    def weighed(nodes: DataFrame) -> tuple[DataFrame, float, int]:
+        """The nodes with their wishes, modularity but for a constant, and how many would move."""
+        wishes, seen = store_step(
+            _wishes(outgoing.join(start.same_size(nodes)), resolution / total, _ROUNDING * total),
+            gain=F.zeroifnull(F.sum("gain")),
+            restless=F.expr("count_if(wish != label)"),
+        )
+        return wishes, seen["gain"] / total, seen["restless"]
+
+    # Neighbours that move at once can undo each other's gains. So only a share of the nodes moves,
+    # and a step that does harm is taken back and tried with fewer. A single move always gains.
+    best, modularity, restless = weighed(start.rows)
+    share, has_risen, steps = _MOVING_SHARE, False, itertools.count()
+    while restless:
+        luck = F.shiftrightunsigned(F.xxhash64("node", F.lit(str(next(steps)))), 11) / 2.0**53
+        label = F.when(luck < share, F.col("wish")).otherwise(F.col("label"))
+        nodes = best.select("node", "strength", label.alias("label"))
         labels = nodes.groupBy("label").agg(F.sum("strength").alias("label_strength"))
-        news = start.same_size(labels).join_to(nodes, ["label"])
-    return nodes.select("node", "label")
+        trial = weighed(start.same_size(labels).join_to(nodes, ["label"]))
+        rise = trial[1] - modularity
+        logger.info("%d of %d nodes would move; modularity %+.6f", restless, start.count, rise)
+        if rise > _ROUNDING:
+            (best, modularity, restless), has_risen = trial, True
+            share = min(2 * share, _MOVING_SHARE)
+        else:
+            share = max(share / 2, 0.5 / restless)
+    return best.select("node", "label"), has_risen
 
 
 def _lot(end: str, level: int) -> Column:
@@ -175,8 +190,8 @@ def _lot(end: str, level: int) -> Column:
     return F.struct(F.xxhash64(end, F.lit(str(level))).alias("luck"), F.col(end).alias("node"))
 
 
-def _moved(heard: DataFrame, chance: float, step: int) -> DataFrame:
-    """The nodes after all of them have weighed their options at once.
+def _wishes(heard: DataFrame, chance: float, least_gain: float) -> DataFrame:
+    """Each node's ``gain`` in its own community, and the one that is its ``wish``.
 
     In ``heard``, each link tells its ``other`` end about the community of its ``node``.
     """
@@ -191,11 +206,10 @@ def _moved(heard: DataFrame, chance: float, step: int) -> DataFrame:
     choices = options.groupBy("other", "own_strength").agg(
         F.max(option).alias("best"), F.max_by(option, "is_own").alias("own")
     )
-    # Neighbours that move at once can swap for ever. So a changing quarter of the nodes sits each
-    # step out, and of two single nodes only one may join the other.
-    sits_out = F.pmod(F.xxhash64("other", F.lit(str(step))), F.lit(4)) == 0
+    # Of two single nodes only one may join the other, or they would just swap.
     is_joined = F.expr("own.is_single AND best.is_single AND best.label < own.label")
-    label = F.when(sits_out | is_joined, F.col("own.label")).otherwise(F.col("best.label"))
-    return choices.select("other", "own_strength", label, ~F.col("best.is_own")).toDF(
-        "node", "strength", "label", "is_restless"
+    is_better = F.col("best.gain") - F.col("own.gain") > least_gain
+    wish = F.when(is_better & ~is_joined, F.col("best.label")).otherwise(F.col("own.label"))
+    return choices.select("other", "own_strength", "own.label", "own.gain", wish).toDF(
+        "node", "strength", "label", "gain", "wish"
     )

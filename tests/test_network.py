@@ -24,7 +24,7 @@ def test_a_long_chain_is_one_group(spark):
 
 @pytest.mark.parametrize("last_links", [0, 20])
 def test_components_are_the_same_however_many_levels_it_takes(spark, last_links):
-    chains = spark.range(90).where("id % 30 > 0").selectExpr("id", "id - 1 AS previous", "1 AS games")
+    chains = spark.range(90).where("id % 30 > 0").selectExpr("id", "id - 1 previous", "1 games")
     links = graphs.in_both_directions(chains, "id", "previous", "games")
     found = graphs.connected_components(links, last_links).toPandas()
 
@@ -55,6 +55,18 @@ def test_inseparable_duos_that_play_with_each_other_form_one_community(spark):
     assert set(zip(found.community_id, found.community_size)) == {(f"{c}0", 4) for c in "abcdef"}
 
 
+def test_communities_merge_over_as_many_levels_as_it_takes(spark):
+    # Duos form first, then fours, and only whole fours gain from coming together.
+    games = {1: 60, 2: 8, 3: 1}
+    pairs = [
+        (f"{circle}-{first}", f"{circle}-{second}", games[(first ^ second).bit_length()])
+        for circle in range(20)
+        for first, second in combinations(range(8), 2)
+    ]
+    found = teammates.teammate_communities(duos_of(spark, pairs)).toPandas()
+    assert (found.community_size == 8).all() and found.community_id.str.endswith("-0").all()
+
+
 def test_communities_keep_more_games_inside_than_chance_would(spark, data_dir):
     links = by_sql("teammate_links", data_dir)
     found = queries.teammate_communities(spark, data_dir).toPandas().set_index("puuid").sort_index()
