@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.bronze.matches import seats
 from matchlake.functions.clock import wall_time
 from matchlake.models import anomalies, champions, outcomes, playstyles, recommendations, takeovers
+from matchlake.silver.cleaning import clean
 from matchlake.silver.queries import ranked_games
 from matchlake.sources.inputs import Inputs
 
@@ -60,3 +61,8 @@ def unusual_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each established account's sharpest change in play, flagged if it looks like a takeover."""
     return takeovers.suspicious_accounts(ranked_games(spark, data_dir))
+
+
+def watched_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, when and how each of the watched accounts seems to have changed hands."""
+    return takeovers.suspicious_accounts(clean(Inputs(spark, data_dir).watched_games))

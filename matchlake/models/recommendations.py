@@ -1,7 +1,6 @@
 """Champions that a player would probably like, going by everyone's champion pools."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +12,20 @@ from matchlake.models.champions import champion_slots
 from matchlake.operators.matrices import SparseRows, sum_over_batches
 from matchlake.sources.workspace import materialize
 
-# Tastes are learned among this many of the most played champions, which bounds the model at 8 MB.
-# Rarer champions are suggested after those, by popularity.
-MODELLED_CHAMPIONS = 1024
+# Tastes have at most this many dimensions, which makes the model about a kilobyte per champion.
+RANK = 128
 
+_POWER_STEPS = 4
+_CELLS_AT_ONCE = 1 << 21
 
-def champion_recommendations(
-    games: DataFrame, count: int = 3, modelled: int = MODELLED_CHAMPIONS
-) -> DataFrame:
+
+def champion_recommendations(games: DataFrame, count: int = 3, rank: int = RANK) -> DataFrame:
     """For each player, ``count`` champions that they have not played, best first.
 
     The model predicts each champion's play from the other champions in a pool, by ridge regression
-    in closed form (Steck, "Embarrassingly shallow autoencoders", 2019). Fitting it takes one pass.
+    in closed form (Steck, "Embarrassingly shallow autoencoders", 2019). With up to ``rank``
+    champions it is exact and takes one pass. With more, it keeps the ``rank`` strongest directions
+    of taste, in which every champion has a part.
     """
     played = materialize(champion_totals(games).select("puuid", "championName", "games"))
     slots = champion_slots(played.groupBy("championName").agg(F.count("*").alias("uses")))
@@ -34,10 +35,9 @@ def champion_recommendations(
         .agg(F.collect_list(F.struct("slot", F.log1p("games").alias("liking"))).alias("pool"))
         .selectExpr("puuid", "pool.slot AS slots", "pool.liking AS amounts")
     )
-    champions = slots.count
-    affinity = _fit_affinity(pools, min(champions, modelled))
+    tastes = _fit_tastes(pools, slots.count, min(slots.count, rank))
     suggestions = pools.mapInArrow(
-        lambda batches: _suggest(batches, affinity, champions, count),
+        lambda batches: _suggest(batches, tastes, count),
         "puuid string, slots array<bigint>",
     )
     places = suggestions.selectExpr("puuid", "posexplode(slots) AS (offset, slot)")
@@ -45,31 +45,41 @@ def champion_recommendations(
     return named.selectExpr("puuid", "offset + 1 AS place", "championName")
 
 
-def _fit_affinity(pools: DataFrame, width: int) -> np.ndarray:
-    """How much playing the row's champion says about playing the column's."""
+def _fit_tastes(pools: DataFrame, champions: int, rank: int) -> np.ndarray:
+    """A row per champion, whose products say how much playing one tells about playing another."""
+
+    def co_play_along(directions: np.ndarray) -> np.ndarray:
+        def term(batch: pa.RecordBatch) -> np.ndarray:
+            parts = (rows.T @ (rows @ directions) for _, rows in _likings(batch, champions))
+            return sum(parts).ravel()
+
+        return sum_over_batches(pools, term, directions.size).reshape(directions.shape)
+
+    pulled = np.random.default_rng(0).standard_normal((champions, rank))
+    for _ in range(1 if rank == champions else _POWER_STEPS):
+        directions = np.linalg.qr(pulled)[0]
+        pulled = co_play_along(directions)
+    strengths, turn = np.linalg.eigh(directions.T @ pulled)
+    ridge = 2 * strengths.sum() / max(rank, 1)
+    return directions @ turn * np.sqrt(strengths.clip(0) / (strengths + ridge))
 
-    def co_play(batch: pa.RecordBatch) -> np.ndarray:
-        likings = SparseRows.of(batch).dense(width)
-        return (likings.T @ likings).ravel()
 
-    together = sum_over_batches(pools, co_play, width**2).reshape(width, width)
-    ridge = 2 * np.trace(together) / max(width, 1)
-    precision = np.linalg.inv(together + ridge * np.eye(width))
-    return -precision / precision.diagonal()
+def _likings(batch: pa.RecordBatch, champions: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Some players at a time, with their liking of every champion."""
+    at_once = max(_CELLS_AT_ONCE // champions, 1)
+    for first in range(0, len(batch), at_once):
+        part = batch.slice(first, at_once)
+        yield part["puuid"], SparseRows.of(part).dense(champions)
 
 
 def _suggest(
-    batches: Iterator[pa.RecordBatch], affinity: np.ndarray, champions: int, count: int
+    batches: Iterator[pa.RecordBatch], tastes: np.ndarray, count: int
 ) -> Iterator[pa.RecordBatch]:
-    width = len(affinity)
-    for batch in batches:
-        likings = SparseRows.of(batch).dense(width)
-        scores = np.where(likings > 0, -np.inf, likings @ affinity)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count].tolist()
-        unplayed = (likings == 0).sum(axis=1)
-        for row in np.flatnonzero(unplayed < count):
-            pool = set(batch["slots"][row].as_py())
-            rarer = (slot for slot in range(width, champions) if slot not in pool)
-            best[row][unplayed[row] :] = islice(rarer, count - unplayed[row])
-        slots = pa.array(best, pa.list_(pa.int64()))
-        yield pa.record_batch({"puuid": batch["puuid"], "slots": slots})
+    unexplained = 1 - np.sum(tastes**2, axis=1)
+    for players, likings in (part for batch in batches for part in _likings(batch, len(tastes))):
+        # Rounding lets true ties go to the lower slot, which is the more played champion.
+        scores = np.where(likings > 0, -np.inf, likings @ tastes @ tastes.T / unexplained).round(9)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        is_new = np.take_along_axis(likings, best, axis=1) == 0
+        slots = pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), best[is_new])
+        yield pa.record_batch({"puuid": players, "slots": slots})

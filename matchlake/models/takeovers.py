@@ -4,59 +4,71 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import week_of
+from matchlake.operators.joins import union_by_name
 from matchlake.operators.ranking import latest_per_key
+from matchlake.sources.workspace import materialize
 
-# Habits are compared as counts of games over groups of champions and over parts of the day.
-_CHAMPION_GROUPS = [f"champion_group_{number}" for number in range(16)]
-_DAY_PARTS = [f"day_part_{number}" for number in range(6)]
+# A habit is compared by how many games fall to each champion, or to each sixth of the day.
+_HABITS = {"pool": "upper(championName)", "hours": "hour(fecha_local) div 4"}
 
 _SHIFTS = ("skill_shift", "pool_shift", "hours_shift")
+_WEEK = ["puuid", "changed_week"]
 
 
-def suspicious_accounts(games: DataFrame, min_games: int = 10, threshold: float = 4.5) -> DataFrame:
+def suspicious_accounts(
+    games: DataFrame, min_games: int = 10, threshold: float = 4.5, lone_threshold: float = 5.0
+) -> DataFrame:
     """For each account, the week at which its play changed most, and whether that is suspicious.
 
     Every week with ``min_games`` games both before it and from it on is tried as the break. The two
     sides are compared in skill (log KDA), champions and hours of play. Each ``_shift`` is in
     standard deviations of what chance would give, and ``score`` is the length of the three
     together. An account ``is_suspicious`` if that exceeds ``threshold`` and more than one of the
-    three moved, since a new favourite champion or a new job changes only one.
+    three moved, or if one alone exceeds ``lone_threshold``.
     """
     shifts = _breaks(_weekly_totals(games), min_games).select(
-        "puuid",
-        "changed_week",
+        *_WEEK,
         F.col("earlier.games").cast("bigint").alias("games_before"),
         F.col("later.games").cast("bigint").alias("games_after"),
         _skill_shift().alias("skill_shift"),
-        _habit_shift(_CHAMPION_GROUPS).alias("pool_shift"),
-        _habit_shift(_DAY_PARTS).alias("hours_shift"),
+        *(_habit_shift(habit).alias(f"{habit}_shift") for habit in _HABITS),
     )
     scored = shifts.withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in _SHIFTS)))
     strongest = latest_per_key(scored, ["puuid"], ["score", "changed_week"])
-    second_shift = F.sort_array(F.array(*_SHIFTS), asc=False)[1]
-    is_suspicious = (F.col("score") > threshold) & (second_shift > threshold / 2)
-    return strongest.withColumn("is_suspicious", is_suspicious)
+    in_order = F.sort_array(F.array(*_SHIFTS), asc=False)
+    is_broad = (F.col("score") > threshold) & (in_order[1] > threshold / 2)
+    return strongest.withColumn("is_suspicious", is_broad | (in_order[0] > lone_threshold))
 
 
 def _weekly_totals(games: DataFrame) -> DataFrame:
-    described = games.dropna(subset=["fecha_local"]).withColumns(
-        {
-            "skill": F.expr("log1p(greatest(kda, 0))"),
-            "champions": F.expr(f"pmod(xxhash64(upper(championName)), {len(_CHAMPION_GROUPS)})"),
-            "hours": F.expr(f"hour(fecha_local) div {24 // len(_DAY_PARTS)}"),
-        }
-    )
-    counts = [
-        F.expr(f"count_if({habit} = {number}) AS {name}")
-        for habit, names in [("champions", _CHAMPION_GROUPS), ("hours", _DAY_PARTS)]
-        for number, name in enumerate(names)
-    ]
-    return described.groupBy("puuid", week_of("fecha_local").alias("changed_week")).agg(
-        F.count("*").cast("double").alias("games"),
-        F.sum("skill").alias("skill"),
-        F.sum(F.col("skill") ** 2).alias("skill_squared"),
-        *counts,
+    skill = F.expr("log1p(greatest(kda, 0))")
+    habits = (F.expr(value).alias(habit) for habit, value in _HABITS.items())
+    cells = materialize(
+        games.dropna(subset=["fecha_local"])
+        .groupBy("puuid", week_of("fecha_local").alias("changed_week"), *habits)
+        .agg(
+            F.count("*").cast("double").alias("games"),
+            F.sum(skill).alias("skill"),
+            F.sum(skill**2).alias("skill_squared"),
+        )
     )
+    terms = union_by_name([cells.drop(*_HABITS), *(_habit_terms(cells, name) for name in _HABITS)])
+    return terms.groupBy(*_WEEK).agg(*(F.sum(name).alias(name) for name in terms.columns[2:]))
+
+
+def _habit_terms(cells: DataFrame, habit: str) -> DataFrame:
+    """What each week adds to the two sums over a habit's values that its chi-squared needs.
+
+    One counts the values seen. The other adds up each value's games so far, squared and divided by
+    all its games. So no break has to be paired with every value, however many there are.
+    """
+    history = Window.partitionBy("puuid", habit)
+    games = F.col("games")
+    so_far = F.sum(games).over(history.orderBy("changed_week"))
+    squares = (so_far**2 - (so_far - games) ** 2) / F.sum(games).over(history)
+    is_first = (so_far == games).cast("int").alias(f"{habit}_values")
+    weeks = cells.groupBy(*_WEEK, habit).agg(F.sum(games).alias("games"))
+    return weeks.select(*_WEEK, squares.alias(f"{habit}_squares"), is_first)
 
 
 def _breaks(weeks: DataFrame, min_games: int) -> DataFrame:
@@ -89,15 +101,12 @@ def _skill_shift() -> Column:
     return F.abs(difference) / F.sqrt(variance * F.expr("1 / earlier.games + 1 / later.games"))
 
 
-def _habit_shift(counts: list[str]) -> Column:
-    """The chi-squared statistic of ``counts`` before and after the break, as a normal deviate."""
-    gaps = sum(
-        F.expr(f"pow(earlier.{name} * later.games - later.{name} * earlier.games, 2)")
-        / F.expr(f"greatest(earlier.{name} + later.{name}, 1)")
-        for name in counts
-    )
-    chi_squared = gaps / F.expr("earlier.games * later.games")
-    freedom = sum(F.expr(f"sign(earlier.{name} + later.{name})") for name in counts) - 1
+def _habit_shift(habit: str) -> Column:
+    """The chi-squared statistic of a habit before and after the break, as a normal deviate."""
+    earlier, later = F.col("earlier.games"), F.col("later.games")
+    total = earlier + later
+    chi_squared = (total * F.col(f"earlier.{habit}_squares") - earlier**2) * total / earlier / later
+    freedom = F.expr(f"earlier.{habit}_values + later.{habit}_values - 1")
     # Fisher's approximation.
-    deviate = F.sqrt(2 * chi_squared) - F.sqrt(F.greatest(2 * freedom - 1, F.lit(0)))
-    return F.greatest(deviate, F.lit(0))
+    found, usual = (F.sqrt(F.greatest(x, F.lit(0))) for x in (2 * chi_squared, 2 * freedom - 1))
+    return F.greatest(found - usual, F.lit(0))

@@ -4,7 +4,6 @@ Newton's method reaches the optimum to machine precision in about six passes, wh
 method needs dozens to come near it. On a large table the passes are the whole cost.
 """
 
-import logging
 from collections import deque
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -19,8 +18,6 @@ from matchlake.functions.columns import ColumnOrName, as_column
 from matchlake.operators.matrices import SparseRows, sum_over_batches
 from matchlake.sources.workspace import materialize_with
 
-logger = logging.getLogger(__name__)
-
 # Slots from this one on get only their own curvature, which bounds the size of the Hessian. The
 # optimum is the same, but takes more steps, so put the most common features first.
 DENSE_SLOTS = 512
@@ -38,7 +35,8 @@ def fit_weights(examples: DataFrame, penalties: Sequence[float]) -> np.ndarray:
     """The weights that minimise the summed log loss plus ``sum(penalties * weights ** 2)``.
 
     ``examples``, which is read once per step, has the features as arrays of distinct ``slots`` and
-    their ``amounts``, and says how many ``successes`` they had in how many ``trials``.
+    their ``amounts``, and says how many ``successes`` they had in how many ``trials``. A fit that
+    does not converge raises ``ArithmeticError``.
     """
     penalties = np.asarray(penalties, dtype=float)
     width = len(penalties)
@@ -63,8 +61,7 @@ def fit_weights(examples: DataFrame, penalties: Sequence[float]) -> np.ndarray:
         step = -_solve_corrected(solve, list(earlier_steps), slope)
         if -slope @ step < _LEAST_GAIN:
             return weights + step
-    logger.warning("The fit had not settled after %d steps", _MAX_STEPS)
-    return weights
+    raise ArithmeticError(f"The fit has not converged after {_MAX_STEPS} steps")
 
 
 def fit_probability(

@@ -104,6 +104,12 @@ BRONZE = struct_of(
     fetched_at=TIMESTAMP,
 )
 
+# The games of accounts that are watched for takeovers, with just the columns that cleaning needs.
+WATCHED_GAMES = T.StructType(
+    [BRONZE[name] for name in ("puuid", "gameCreation", "queueId", "championName", "lane", "win")]
+    + [BRONZE[name] for name in COUNTERS]
+)
+
 SILVER = struct_of(
     puuid=STRING,
     fecha_local=TIMESTAMP,

@@ -1,4 +1,4 @@
-"""The six input tables, read from one folder as batches or as streams."""
+"""The input tables, read from one folder as batches or as streams."""
 
 from dataclasses import dataclass
 
@@ -68,6 +68,11 @@ class Inputs:
         """The profile table as the last run left it."""
         return self._read("stored_profiles", schemas.STORED_PROFILES)
 
+    @property
+    def watched_games(self) -> DataFrame:
+        """The games of further accounts, which are watched for takeovers."""
+        return self._read("watched_games", schemas.WATCHED_GAMES)
+
     def files_of(self, table: str) -> str:
         """Where a table lies, as a pattern for Spark's readers."""
         return f"{literal_pattern(str(self.folder).rstrip('/'))}/{table}.parquet"

@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "match_responses": schemas.MATCH_RESPONSES,
     "bronze_matches": schemas.BRONZE,
     "stored_profiles": schemas.STORED_PROFILES,
+    "watched_games": schemas.WATCHED_GAMES,
 }
 
 NEW_YEAR = datetime(2024, 1, 1)

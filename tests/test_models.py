@@ -227,25 +227,35 @@ def test_recommendations_find_the_champion_held_out_of_each_players_taste(spark)
     assert_same_rows(found, [(puuid, 1, taste[place]) for puuid, (taste, place) in players.items()])
 
 
-def test_champions_outside_the_model_are_suggested_last_by_popularity(spark):
-    pools = {"a": "VWXYZ", "b": "VWXY", "c": "VWX", "d": "V"}
+def test_the_rarest_of_many_champions_are_modelled_too(spark):
+    # Twenty tastes of 60 champions each. The last is the least played.
+    players = {f"{taste}-{n}": (taste, n) for taste in range(20) for n in range(4 - taste // 19)}
     rows = [
-        game(puuid, hour, championName=champion)
-        for puuid, pool in pools.items()
-        for hour, champion in enumerate(pool)
+        game(puuid, place, championName=f"c{taste}-{place}")
+        for puuid, (taste, held_out) in players.items()
+        for place in range(60)
+        if place != held_out
     ]
-    found = recommendations.champion_recommendations(games_of(spark, *rows), modelled=2)
-    suggested = ["".join(map(str, row)) for row in rows_of(found)]
-    assert suggested == ["b1Z", "c1Y", "c2Z", "d1W", "d2X", "d3Y"]
+    found = recommendations.champion_recommendations(games_of(spark, *rows), count=1, rank=24)
+    assert_same_rows(found, [(puuid, 1, f"c{puuid}") for puuid in players])
+
+
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(regression, "_MAX_STEPS", 1)
+    examples = spark.sql("SELECT array(0) slots, array(1D) amounts, 9D successes, 10D trials")
+    with pytest.raises(ArithmeticError, match="converged"):
+        regression.fit_weights(examples, [0])
 
 
-def test_takeovers_are_told_from_steady_play_and_from_one_new_habit(spark):
+def test_a_sharp_change_in_any_respect_is_told_from_steady_play(spark):
     dice = np.random.default_rng(0)
     usual = {"kills": 4, "champions": ["Arn", "Cyr", "Eld"], "hour": 22}
     changes = {f"steady{number}": {} for number in range(30)} | {
         "sold": {"kills": 14, "champions": ["Fyr", "Gol"], "hour": 8},
-        "new_job": {"hour": 8},
-        "new_favourite": {"champions": ["Fyr"]},
+        "other_hours": {"hour": 8},
+        "other_pool": {"champions": ["Fyr"]},
+        "other_skill": {"kills": 30},
+        "steady_but_a_bit_later": {"hour": 23},
     }
 
     def played(puuid, day, kills, champions, hour):
@@ -261,9 +271,26 @@ def test_takeovers_are_told_from_steady_play_and_from_one_new_habit(spark):
     found = takeovers.suspicious_accounts(games_of(spark, *rows, game("newcomer", 0))).toPandas()
 
     assert set(found.puuid) == set(changes)
-    (flagged,) = found[found.is_suspicious].itertuples()
-    assert (flagged.puuid, str(flagged.changed_week)) == ("sold", "2024-02-12")
-    assert (flagged.games_before, flagged.games_after) == (42, 28)
+    flagged = found[found.is_suspicious]
+    assert set(flagged.puuid) == {"sold", "other_hours", "other_pool", "other_skill"}
+    breaks = zip(flagged.changed_week.map(str), flagged.games_before, flagged.games_after)
+    assert set(breaks) == {("2024-02-12", 42, 28)}
+
+
+def test_no_two_champions_are_taken_for_the_same(spark):
+    rows = [
+        game(f"p{number}", 24 * day + 12, championName="Arn" if day < 21 else f"c{number}")
+        for number in range(60)
+        for day in range(42)
+    ]
+    found = takeovers.suspicious_accounts(games_of(spark, *rows))
+    # With two champions that never overlap, chi-squared is the number of games.
+    assert values_of(found, "pool_shift") == pytest.approx([84**0.5 - 1] * 60)
+
+
+def test_many_watched_accounts_change_hands(spark, sample_dir):
+    found = queries.watched_takeovers(spark, sample_dir).toPandas()
+    assert found.puuid.is_unique and 0.3 < found.is_suspicious.mean() < 0.6
 
 
 def test_takeover_scores_are_finite_and_rarely_raise_the_alarm(spark, data_dir):
