@@ -5,6 +5,8 @@ of like takedowns and deaths, of which a player has only a few. A redraw then pi
 come from each class, and within a class, where no game stands out, takes the totals to be normal.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,12 @@ from matchlake.gold.figures import terms
 # With this many redraws, chance moves each end by about 2% of the interval's width.
 _REDRAWS = 1000
 
+# The games drawn from a class are Poisson up to this size, and normal beyond it.
+_FEW_GAMES = 40
+
+_DICE_SETS = 16
+_PLAYERS_AT_ONCE = 32
+
 _TOTALS = ("games", "takedowns", "total_deaths")
 
 
@@ -23,9 +31,12 @@ def kda_intervals(games: DataFrame, min_games: int = 30, level: float = 0.95) ->
     """Each regular player's KDA with its bootstrap interval. The same games give the same ends."""
 
     @F.arrow_udf("array<double>")
-    def interval(players: pa.Array) -> pa.Array:
-        ends = [_interval(np.array(classes), level) for classes in players.to_pylist()]
-        return pa.array(ends, pa.list_(pa.float64()))
+    def interval(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        redraws = _Redraws()
+        for players in batches:
+            firsts = range(0, len(players), _PLAYERS_AT_ONCE)
+            ends = [redraws.intervals(players.slice(k, _PLAYERS_AT_ONCE), level) for k in firsts]
+            yield pa.ListArray.from_arrays(2 * np.arange(len(players) + 1), np.vstack(ends).ravel())
 
     # Sums of decimals are exact, and so do not depend on the order of the rows.
     takedowns, deaths = (F.col(name).cast("decimal(11)") for name in ("takedowns", "total_deaths"))
@@ -48,20 +59,44 @@ def _size_class(count: str) -> Column:
     return F.sign(count) * F.length(F.conv(F.abs(count), 10, 8))
 
 
-def _interval(classes: np.ndarray, level: float) -> np.ndarray:
-    """The central ``level`` of the KDAs of one player's redrawn games."""
-    games, takedowns, deaths, takedown_squares, products, death_squares = classes.T
-    dice = np.random.default_rng(0)
-    times_drawn = dice.multinomial(int(games.sum()), games / games.sum(), _REDRAWS) / games
+class _Redraws:
+    """One set of dice for all players, so that a player's ends do not depend on anyone else."""
+
+    def __init__(self):
+        dice = np.random.default_rng(0)
+        sizes = np.arange(_FEW_GAMES + 1)[:, None, None]
+        self._few = dice.poisson(sizes, (_FEW_GAMES + 1, _DICE_SETS, _REDRAWS))
+        self._many = dice.standard_normal((_DICE_SETS, _REDRAWS))
+        self._shared_luck, self._own_luck = dice.standard_normal((2, _REDRAWS))
+
+    def intervals(self, players: pa.ListArray, level: float) -> np.ndarray:
+        """For each player's list of classes, the central ``level`` of the redrawn KDAs."""
+        counts = players.value_lengths().to_numpy()
+        places = np.arange(counts.max())
+        classes = np.zeros((len(players), len(places), 6))
+        classes[places < counts[:, None]] = players.flatten().flatten().to_numpy().reshape(-1, 6)
+        games, takedowns, deaths, takedown_squares, products, death_squares = classes.T
+        scatter = [
+            takedown_squares - takedowns**2 / games.clip(1),
+            products - takedowns * deaths / games.clip(1),
+            death_squares - deaths**2 / games.clip(1),
+        ]
+        per_game = np.array([games, takedowns, deaths, *scatter]) / games.clip(1)
 
-    takedown_variance = times_drawn @ (takedown_squares - takedowns**2 / games)
-    covariance = times_drawn @ (products - takedowns * deaths / games)
-    death_spread = np.sqrt((times_drawn @ (death_squares - deaths**2 / games)).clip(0))
-    shared_spread = covariance / np.where(death_spread, death_spread, np.inf)
-    own_spread = np.sqrt((takedown_variance - shared_spread**2).clip(0))
+        sizes, sets = games.T[..., None], places % _DICE_SETS
+        few = self._few[games.T.clip(0, _FEW_GAMES).astype(int), sets]
+        drawn = np.where(sizes > _FEW_GAMES, sizes + np.sqrt(sizes) * self._many[sets], few)
+        drawn_games, *sums = (per_game.transpose(2, 0, 1) @ drawn).transpose(1, 0, 2)
+        # The classes are drawn independently, and then scaled to the player's number of games.
+        takedowns, deaths, takedown_variance, covariance, death_variance = (
+            sums * sizes.sum(axis=1) / drawn_games.clip(1)
+        )
 
-    shared_luck, own_luck = dice.standard_normal((2, _REDRAWS))
-    drawn_deaths = np.rint(times_drawn @ deaths + death_spread * shared_luck)
-    drawn_takedowns = times_drawn @ takedowns + shared_spread * shared_luck + own_spread * own_luck
-    kdas = np.rint(drawn_takedowns) / np.where(drawn_deaths, drawn_deaths, 1)
-    return np.quantile(kdas, [(1 - level) / 2, (1 + level) / 2])
+        death_spread = np.sqrt(death_variance.clip(0))
+        shared_spread = covariance / np.where(death_spread, death_spread, np.inf)
+        own_spread = np.sqrt((takedown_variance - shared_spread**2).clip(0))
+        deaths = np.rint(deaths + death_spread * self._shared_luck)
+        takedowns = takedowns + shared_spread * self._shared_luck + own_spread * self._own_luck
+        kdas = np.sort(np.rint(takedowns) / np.where(deaths, deaths, 1))
+        tail = round((1 - level) / 2 * (_REDRAWS - 1))
+        return kdas[:, [tail, -1 - tail]]

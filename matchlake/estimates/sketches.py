@@ -15,6 +15,8 @@ from matchlake.schemas import BUILD_SLOTS, STATS
 _REGISTER_BITS = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
+# The partitions' sketches are merged in this many groups first, and only those in one task.
+_MERGERS = 256
 
 
 def champion_players(bronze: DataFrame) -> DataFrame:
@@ -77,10 +79,13 @@ def popular_builds(games: DataFrame, error: float = 0.001) -> DataFrame:
     """
     build = F.nullif(items_text(carried_items(BUILD_SLOTS)), F.lit(""))
     most = math.ceil(1 / error)
-    top = F.expr(f"approx_top_k(build, {most}, {10 * most})")
+    sketch = F.expr(f"approx_top_k_accumulate(build, {10 * most}) AS sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {10 * most}), {most}) AS top")
     return (
-        games.select(build.alias("build"))
-        .agg(top.alias("top"), F.count("*").alias("total"))
+        games.select(build.alias("build"), (F.spark_partition_id() % _MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(sketch, F.count("*").alias("total"))
+        .agg(top, F.sum("total").alias("total"))
         .selectExpr("total", "inline(top) AS (build, games)")
         .where(F.col("build").isNotNull() & (F.col("games") >= 1.5 * error * F.col("total")))
         .drop("total")
