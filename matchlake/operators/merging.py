@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import quoted
 from matchlake.operators.joins import Lookup, lookup_join, union_by_name
+from matchlake.sources.workspace import store
 
 # Each side's compared columns as one struct, in which nulls equal each other.
 _SOURCE_KEY = "_source_key"
@@ -42,6 +43,11 @@ class Match:
         if self.within < 0:
             raise ValueError("within must not be negative")
 
+    @property
+    def is_equality(self) -> bool:
+        """Whether the condition is nothing but ``equal``."""
+        return not (self.near or self.where)
+
     def columns_of(self, rows: DataFrame) -> list[str]:
         """The quoted columns of ``rows`` that the condition may look at."""
         named = " ".join([*self.equal, self.near or "", self.where or ""]).replace("``", "`")
@@ -70,6 +76,8 @@ class AmbiguousMergeError(Exception):
 def new_rows(source: DataFrame, target: DataFrame, condition: Condition) -> DataFrame:
     """The source rows, repeats included, that match no target row."""
     match = _as_match(condition)
+    if match.is_equality:
+        return _without_equal_keys(source, target, match.equal)
     compared = match.columns_of(source)
     key = _key(compared, _SOURCE_KEY)
     found = _meet(source.select(compared).distinct(), target, match, "left_semi").select(key)
@@ -84,6 +92,8 @@ def upserted(source: DataFrame, target: DataFrame, condition: Condition) -> Data
     rows match one target row, which is found out from the compared columns alone.
     """
     match = _as_match(condition)
+    if match.is_equality:
+        return _upserted_on_equal_keys(source, target, match.equal)
     source_key = _key(match.columns_of(source), _SOURCE_KEY)
     target_key = _key(match.columns_of(target), _TARGET_KEY)
 
@@ -98,6 +108,42 @@ def upserted(source: DataFrame, target: DataFrame, condition: Condition) -> Data
     return union_by_name([updated, changes.rows.where(is_insert).select("_offer.*")])
 
 
+def _without_equal_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's keys that matter are stored, so Spark can split the source's heavy ones."""
+    offered = Lookup.of(source.select(*map(quoted, keys)).distinct())
+    found = _also_in(target, offered, keys)
+    return source.join(store(found), list(keys), "left_anti").select(*map(quoted, source.columns))
+
+
+def _upserted_on_equal_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One stored row per source key serves the check for conflicts, the updates and the inserts."""
+    offered = Lookup.of(
+        source.groupBy(*map(quoted, keys)).agg(
+            F.count("*").alias("_rows"), F.first(F.struct("*")).alias("_offer")
+        ),
+        has_repeats=F.bool_or(F.col("_rows") > 1),
+    )
+    if offered.measures["has_repeats"]:
+        repeated = offered.same_size(offered.rows.where("_rows > 1").drop("_offer"))
+        conflicts = Lookup.of(_also_in(target, repeated, keys))
+        if conflicts.count:
+            described = conflicts.rows.withColumnRenamed("_rows", "source_rows")
+            raise AmbiguousMergeError(described, conflicts.count)
+        inserts = _without_equal_keys(source, target, keys)
+    else:
+        inserts = _also_in(target, offered, keys, "left_anti").select("_offer.*")
+    matched = offered.join_to(target, keys, "left")
+    updated = matched.select(_updated_columns(source.columns, target.columns))
+    return union_by_name([updated, inserts])
+
+
+def _also_in(
+    target: DataFrame, offered: Lookup, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    stored = offered.thin_out(target.select(*map(quoted, keys)), keys).distinct()
+    return offered.rows.join(stored, list(keys), how)
+
+
 def _matched_keys(source: DataFrame, target: DataFrame, match: Match) -> Lookup:
     """Each matched target key with the key of its one source row."""
     compared = match.columns_of(source)
