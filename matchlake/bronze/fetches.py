@@ -46,4 +46,4 @@ def compact(bronze: Table) -> Load:
     fetches = bronze.read()
     earlier_copies = F.col("copies") if "copies" in fetches.columns else F.lit(None)
     copies = F.sum(F.coalesce(earlier_copies, F.lit(1)))
-    return bronze.rewrite(latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"], copies=copies))
+    return bronze.write(latest_per_key(fetches, PLAYER_MATCH, ["fetched_at"], copies=copies))

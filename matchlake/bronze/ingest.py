@@ -1,5 +1,6 @@
 """The bronze job: follow handles to match documents and store each player's own records."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,17 @@ from pyspark.sql.types import StructType
 
 from matchlake.bronze.accounts import invalid_handles, resolved_profiles
 from matchlake.bronze.match_lists import PLAYER_MATCH, listed_matches
-from matchlake.bronze.matches import newest_documents, one_row_per_participant
-from matchlake.bronze.responses import all_problems, quarantine_responses
+from matchlake.bronze.matches import one_row_per_participant, screened_matches
+from matchlake.bronze.responses import NEWEST, all_problems, match_shape, quarantine_responses
+from matchlake.functions.columns import quoted
 from matchlake.operators.discovery import Field, plan_fields, spread_records, value_kinds
+from matchlake.operators.joins import Lookup, lookup_join
+from matchlake.operators.ranking import latest_per_key
 from matchlake.schemas import PARTICIPANT, STRING, participant_with
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import LOAD_ID, Load
-from matchlake.sources.workspace import materialize, side_by_side
+from matchlake.sources.workspace import materialize, side_by_side, store
 
 # The columns of a bronze row that come from its match, not from the participant.
 MATCH_COLUMNS = ("matchId", "gameCreation", "queueId", "fetched_at")
@@ -42,27 +46,51 @@ def ingest(lake: Lake, roster: DataFrame, logs: ResponseLogs) -> IngestReport:
     Invalid handles and unusable responses go to the lake's quarantine and stop nobody else. Players
     who leave the roster lose their profile, but stay among the lake's known players.
     """
+    return prepare_ingest(lake, roster, logs)()
 
-    def store_players_and_matches() -> tuple[Load, Load]:
+
+def prepare_ingest(lake: Lake, roster: DataFrame, logs: ResponseLogs) -> Callable[[], IngestReport]:
+    """Do the part of ``ingest`` that does not involve bronze, and return a function for the rest.
+
+    Each match document is parsed once, for bronze and for the quarantine alike.
+    """
+
+    def resolve_players() -> tuple[Load, DataFrame]:
         profiles = replace_profiles(lake, roster, logs.account)
-        players = lake.profiles.read()
-        lake.known_players.upsert(players.withColumn("seen_in", F.lit(profiles.id)))
-        return profiles, append_matches(lake, players, logs)
+        return profiles, materialize(wanted_matches(lake.profiles.read(), logs.matchlist))
 
-    stored, handles, responses = side_by_side(
+    (profiles, wanted), verdicts, handles = side_by_side(
         lake.spark,
-        store_players_and_matches,
+        resolve_players,
+        lambda: parsed_matches(logs.match),
         lambda: lake.invalid_handles.write(invalid_handles(roster)),
-        lambda: quarantine_responses(all_problems(logs), lake.unusable_responses),
     )
-    return IngestReport(*stored, handles, responses)
 
+    def append_matches() -> Load:
+        records = materialize(own_records(wanted, verdicts).select(*MATCH_COLUMNS, "participant"))
+        return lake.bronze.append(as_bronze_rows(records, lake.bronze.state().schema))
+
+    def finish() -> IngestReport:
+        players = lake.profiles.read().withColumn("seen_in", F.lit(profiles.id))
+        appended, responses, _ = side_by_side(
+            lake.spark,
+            append_matches,
+            lambda: quarantine_responses(all_problems(logs, verdicts), lake.unusable_responses),
+            lambda: lake.known_players.upsert(players),
+        )
+        return IngestReport(profiles, appended, handles, responses)
 
-def append_matches(lake: Lake, players: DataFrame, logs: ResponseLogs) -> Load:
-    """Append each player's own record from every match on their newest list."""
-    wanted = wanted_matches(players, logs.matchlist)
-    records = materialize(own_records(wanted, logs.match).select(*MATCH_COLUMNS, "participant"))
-    return lake.bronze.append(as_bronze_rows(records, lake.bronze.state().schema))
+    return finish
+
+
+def bronze_preview(lake: Lake) -> DataFrame:
+    """Each player of the roster with their ``stored_rows`` in bronze, and the last one fetched."""
+    players = Lookup.of(lake.profiles.read().select("puuid"))
+    theirs = players.thin_out(lake.bronze.read(), ["puuid"])
+    latest = latest_per_key(theirs, ["puuid"], ["fetched_at", "matchId"], stored_rows=F.count("*"))
+    shown = map(quoted, theirs.drop("puuid", "stored_rows").columns)
+    counted = F.zeroifnull("stored_rows").alias("stored_rows")
+    return players.rows.join(latest, "puuid", "left").select("puuid", counted, *shown)
 
 
 def replace_profiles(lake: Lake, roster: DataFrame, account_responses: DataFrame) -> Load:
@@ -76,14 +104,24 @@ def wanted_matches(players: DataFrame, matchlist_responses: DataFrame) -> DataFr
     return listed.select(*PLAYER_MATCH).distinct()
 
 
-def own_records(wanted: DataFrame, match_responses: DataFrame) -> DataFrame:
+def parsed_matches(match_responses: DataFrame) -> DataFrame:
+    """The stored ``screened_matches``, with each participant as JSON text."""
+    return store(screened_matches(match_responses, match_shape(STRING)))
+
+
+def own_records(wanted: DataFrame, verdicts: DataFrame) -> DataFrame:
     """For each wanted pair, the match's fields and the player's ``participant`` as JSON text.
 
-    Participants are unnested before the join, which is then on player and match together. A match
-    that many players list is thus neither a heavy key nor copied whole for each of them.
+    Which of the ``parsed_matches`` is newest, and who wants it, is settled on ids alone. The texts
+    then take part in one join, on response and player together, so a match that many players list
+    is neither a heavy key nor copied whole for each of them.
     """
-    participants = one_row_per_participant(newest_documents(match_responses, STRING))
-    return with_player(participants).join(wanted, PLAYER_MATCH, "left_semi")
+    usable = verdicts.where("reason IS NULL")
+    newest = latest_per_key(usable.select("matchId", *NEWEST), ["matchId"], NEWEST)
+    chosen = lookup_join(wanted, newest, ["matchId"]).select("response_id", "puuid")
+    documents = usable.selectExpr("matchId", *NEWEST, "document.info.*")
+    participants = with_player(one_row_per_participant(documents))
+    return lookup_join(participants, chosen, chosen.columns, "left_semi")
 
 
 def with_player(participants: DataFrame) -> DataFrame:

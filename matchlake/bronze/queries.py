@@ -11,7 +11,7 @@ from matchlake.schemas import BRONZE
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import LOAD_ID
-from matchlake.sources.workspace import materialize
+from matchlake.sources.workspace import materialize, side_by_side
 
 
 def split_handles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored profiles, columns included, by the roster's accounts; read them back."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "profile_snapshot")
-    lake.profiles.adopt(inputs.files_of("stored_profiles"))
+    lake.profiles.write(inputs.profiles)
     ingest.replace_profiles(lake, inputs.roster, inputs.account_responses)
     return lake.profiles.read()
 
@@ -114,18 +114,23 @@ def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the roster's recent matches to the stored bronze table and return the new rows."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "bronze_ingest")
-    lake.bronze.adopt(inputs.files_of("bronze_matches"))
-    report = ingest.ingest(lake, inputs.roster, inputs.logs)
-    columns = BRONZE.fieldNames()
-    columns.insert(columns.index("challenges"), "objectiveSteals")
-    return lake.bronze.rows_of(report.bronze).select(columns)
+    lake = Lake.scratch(spark, "bronze_ingest")
+    report = _ingest_after_history(lake, Inputs(spark, data_dir))
+    return lake.bronze.rows_of(report.bronze).select(_bronze_columns())
+
+
+def ingest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an ingest, show each of the roster's players how many rows bronze holds, and one."""
+    lake = Lake.scratch(spark, "ingest_preview")
+    _ingest_after_history(lake, Inputs(spark, data_dir))
+    puuid, *shown = _bronze_columns()
+    return ingest.bronze_preview(lake).select(puuid, "stored_rows", *shown)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink stored bronze to the latest fetch of each player's match, and read it back."""
     lake = Lake.scratch(spark, "bronze_compaction")
-    lake.bronze.adopt(Inputs(spark, data_dir).files_of("bronze_matches"))
+    lake.bronze.append(Inputs(spark, data_dir).bronze)
     compact(lake.bronze)
     return lake.bronze.read()
 
@@ -148,3 +153,19 @@ def token_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failed call and unreadable body of the three logs, with the reason."""
     return responses.all_problems(Inputs(spark, data_dir).logs)
+
+
+def _ingest_after_history(lake: Lake, inputs: Inputs) -> ingest.IngestReport:
+    """Ingest into a bronze table that starts as the folder's."""
+    finish, _ = side_by_side(
+        lake.spark,
+        lambda: ingest.prepare_ingest(lake, inputs.roster, inputs.logs),
+        lambda: lake.bronze.append(inputs.bronze),
+    )
+    return finish()
+
+
+def _bronze_columns() -> list[str]:
+    columns = BRONZE.fieldNames()
+    columns.insert(columns.index("challenges"), "objectiveSteals")
+    return columns

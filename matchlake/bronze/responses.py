@@ -78,12 +78,12 @@ def problems(screened_responses: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
-def all_problems(logs: ResponseLogs) -> DataFrame:
-    """The unusable responses of all three logs."""
-    return union_by_name(
-        problems(screened(log, SHAPES[endpoint]), endpoint)
-        for endpoint, log in logs.by_endpoint().items()
-    )
+def all_problems(logs: ResponseLogs, screened_matches: DataFrame | None = None) -> DataFrame:
+    """The unusable responses of all three logs, of which the matches may be screened already."""
+    verdicts = {name: screened(log, SHAPES[name]) for name, log in logs.by_endpoint().items()}
+    if screened_matches is not None:
+        verdicts["match"] = screened_matches
+    return union_by_name(problems(rows, endpoint) for endpoint, rows in verdicts.items())
 
 
 def quarantine_responses(found: DataFrame, quarantine: Table) -> Load:

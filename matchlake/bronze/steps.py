@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from matchlake.bronze.accounts import resolved_profiles
-from matchlake.bronze.ingest import MATCH_COLUMNS, own_records, wanted_matches
+from matchlake.bronze.ingest import MATCH_COLUMNS, own_records, parsed_matches, wanted_matches
 from matchlake.bronze.matches import newest_documents, one_row_per_participant
 from matchlake.operators import casting
 from matchlake.operators.joins import lookup_join
@@ -25,14 +25,14 @@ def participant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, of each listed match, only the participant who is the listing player."""
     inputs = Inputs(spark, data_dir)
     played = F.from_json("participant", participant_with("championName", "lane", "win"))
-    records = own_records(_wanted(inputs), inputs.match_responses)
+    records = own_records(_wanted(inputs), parsed_matches(inputs.match_responses))
     return records.select("puuid", "matchId", "seat", F.inline(F.array(played)))
 
 
 def attach_match_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id, start, queue and fetch time that each player's record takes from its match."""
     inputs = Inputs(spark, data_dir)
-    records = own_records(_wanted(inputs), inputs.match_responses)
+    records = own_records(_wanted(inputs), parsed_matches(inputs.match_responses))
     return records.select("puuid", "seat", *MATCH_COLUMNS)
 
 

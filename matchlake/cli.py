@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.bronze.fetches import compact
-from matchlake.bronze.ingest import ingest
+from matchlake.bronze.ingest import bronze_preview, ingest
 from matchlake.catalog import jobs
 from matchlake.functions.clock import LOCAL_ZONE
 from matchlake.functions.urls import Service
@@ -18,12 +18,14 @@ from matchlake.gold.dashboard import player_dashboard
 from matchlake.gold.form import refresh_kpis
 from matchlake.gold.report import analyse
 from matchlake.plans.extraction import Extraction
-from matchlake.plans.migration import import_player_folders, start_lake
+from matchlake.plans.migration import migrate_histories, read_player_folders, start_lake
 from matchlake.plans.refresh import refresh
 from matchlake.plans.reports import REPORTS, publish_report
+from matchlake.plans.restatement import restate
 from matchlake.schemas import ROSTER
 from matchlake.session import build_session
 from matchlake.silver import loading
+from matchlake.silver.audit import load_preview
 from matchlake.silver.cleaning import Rules
 from matchlake.sources.inputs import Inputs, ResponseLogs
 from matchlake.sources.lake import Lake
@@ -45,13 +47,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _start(arguments: argparse.Namespace) -> None:
-    """Start a lake from existing bronze and profile files, without copying them."""
+    """Start a lake from existing bronze and profile files."""
     start_lake(_lake(arguments), arguments.bronze, arguments.profiles, _rules(arguments))
 
 
 def _import(arguments: argparse.Namespace) -> None:
     """Copy histories that were kept in one folder per handle into the shared tables."""
-    import_player_folders(_lake(arguments), arguments.folders, _rules(arguments))
+    lake = _lake(arguments)
+    histories = read_player_folders(lake, arguments.folders)
+    migrate_histories(lake, histories, _rules(arguments)).players.show(arguments.rows)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -62,15 +66,22 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    """Fetch the roster's recent matches and append them to bronze."""
+    """Fetch the roster's recent matches, append them to bronze, and show what it holds."""
     lake = _lake(arguments)
-    ingest(lake, *_roster_and_logs(lake, arguments))
+    appended = ingest(lake, *_roster_and_logs(lake, arguments)).bronze
+    print(f"Bronze gained {appended.rows_added} rows and now has {appended.rows_stored}.")
+    bronze_preview(lake).show(arguments.rows)
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    """Append to silver the bronze games that are newer than each player's last."""
-    lake = _lake(arguments)
-    loading.catch_up(lake, _rules(arguments))
+    """Append to silver the bronze games that are newer than each player's last, and show them."""
+    lake, rules = _lake(arguments), _rules(arguments)
+    load = loading.catch_up(lake, rules)
+    if load.rows_added:
+        print(f"Silver gained {load.rows_added} rows and now has {load.rows_stored}.")
+        load_preview(lake.silver, load, rules).show(arguments.rows)
+    else:
+        print(f"Nothing is new. Silver has {load.rows_stored} rows.")
     if arguments.update_kpis:
         refresh_kpis(lake)
 
@@ -93,6 +104,12 @@ def _backfill(arguments: argparse.Namespace) -> None:
     loading.backfill(lake, lake.bronze.read(), _rules(arguments))
 
 
+def _restate(arguments: argparse.Namespace) -> None:
+    """Make silver hold just the latest fetch of each game, and update the affected KPIs."""
+    lake = _lake(arguments)
+    restate(lake, lake.bronze.read(), _rules(arguments)).show(arguments.rows)
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Drop repeated fetches from bronze, sort silver by player, and list the unused folders."""
     lake = _lake(arguments)
@@ -222,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report, on_lake)
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     add("backfill", _backfill, on_lake, cleaning)
+    add("restate", _restate, on_lake, cleaning)
     add("compact", _compact, on_lake)
     add("show", _show, on_lake).add_argument("handle", help="nick#tag")
     add("jobs", _jobs)

@@ -18,7 +18,7 @@ from matchlake.gold.figures import (
     terms,
     totals,
 )
-from matchlake.operators.joins import union_by_name
+from matchlake.operators.joins import lookup_join, union_by_name
 from matchlake.operators.ranking import top_per_key
 from matchlake.schemas import DOUBLE, FIGURES, INT, LONG, SILVER, STRING, extended, struct_of
 from matchlake.sources.lake import Lake
@@ -68,14 +68,25 @@ def refresh_kpis(lake: Lake) -> Load:
     loads it covers, so after a stop between a load and its refresh, the next refresh makes up.
     """
     kpis, silver = maintained_kpis(lake), lake.silver.state()
-    covered = kpis.table.state().progress.get("silver", 0)
+    held = kpis.table.state()
+    covered, progress = held.progress.get("silver", -1), {"silver": silver.last_load}
+    if covered == silver.last_load:
+        return Load(held.last_load + 1, held.rows, 0)
     added = lake.silver.read(after_load=covered, with_load_id=True, state=silver)
+    if covered in silver.loads:
+        return kpis.upsert(_refreshed(kpis.read(only=added.select("puuid")), added), progress)
+    # Silver is new or has been rewritten, so the added rows are all of it.
+    return kpis.upsert(_refreshed(kpis.read().limit(0), added), progress, dropping=kpis.read())
+
+
+def recount_players(lake: Lake, players: DataFrame) -> Load:
+    """After a rewrite of silver that changed only ``players``, work out just their KPIs anew."""
+    kpis, silver = maintained_kpis(lake), lake.silver.state()
+    games = lake.silver.read(with_load_id=True, state=silver)
+    theirs = lookup_join(games, players, ["puuid"], "left_semi")
     progress = {"silver": silver.last_load}
+    return kpis.upsert(_refreshed(kpis.read().limit(0), theirs), progress, dropping=players)
 
-    def refreshed(stored: DataFrame) -> DataFrame:
-        return updated_form(stored, added, refreshed_in=F.max(LOAD_ID))
 
-    if covered in silver.loads:
-        return kpis.upsert(refreshed(kpis.read(only=added.select("puuid"))), progress)
-    # Silver is new or has been rewritten, so the added rows are all of it.
-    return kpis.table.rewrite(refreshed(kpis.table.read().where("false")), progress)
+def _refreshed(stored: DataFrame, games: DataFrame) -> DataFrame:
+    return updated_form(stored, games, refreshed_in=F.max(LOAD_ID))

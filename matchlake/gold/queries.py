@@ -19,7 +19,7 @@ def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark,
         lambda: loading.rebuild(lake, inputs.bronze),
-        lambda: lake.profiles.adopt(inputs.files_of("stored_profiles")),
+        lambda: lake.profiles.write(inputs.profiles),
     )
     return report.analyse(lake)
 
@@ -27,8 +27,8 @@ def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_gold(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS) -> DataFrame:
     """Keep a KPI table current over several loads, refreshing only the players each changed."""
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "incremental_gold")
-    for batch in arrivals(bronze, cuts):
-        loading.load(lake, batch)
+    for number, batch in enumerate(arrivals(bronze, cuts), 1):
+        loading.load(lake, batch, number=number)
         form.refresh_kpis(lake)
     return form.maintained_kpis(lake).read().select(*PLAYER_KPIS.names, "refreshed_in")
 

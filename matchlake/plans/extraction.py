@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.bronze.accounts import requested_handles, resolved_profiles
-from matchlake.bronze.calls import all_calls
 from matchlake.bronze.ingest import wanted_matches
-from matchlake.bronze.responses import NEWEST, REQUEST_KEYS, SHAPES, screened
+from matchlake.bronze.responses import REQUEST_KEYS, SHAPES, screened
 from matchlake.functions.urls import DEFAULT_SERVICE, Service
+from matchlake.operators.joins import union_by_name
 from matchlake.operators.ranking import latest_per_key
-from matchlake.schemas import INT, STRING, extended
+from matchlake.schemas import BOOLEAN, INT, STRING, extended
+from matchlake.sources.folders import read_folder, write_folder
 from matchlake.sources.inputs import ResponseLogs
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Table
-from matchlake.sources.web import NOT_FOUND, TOKEN_REFUSED, Fetch
+from matchlake.sources.web import Fetch
 from matchlake.sources.workspace import materialize, materialize_with, observed, work_folder
 
 logger = logging.getLogger(__name__)
@@ -30,8 +31,8 @@ _LOG_SCHEMAS = {
     "match": schemas.MATCH_RESPONSES,
 }
 
-# Asking again would bring nothing new.
-_IS_SETTLED = f"error IS NULL OR status <=> {NOT_FOUND}"
+# Of a request's rows in a log, the one that is greatest in these columns tells how it stands.
+_FURTHEST = ("is_finished", "tries")
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,9 @@ class Extraction:
     """One named extraction, such as a day's, whose response logs are tables of the lake.
 
     ``fetch`` is normally the method of a ``Client``, which holds the token and the quota. The logs
-    are the only state: running the extraction again, with a new token if need be, asks for exactly
-    what they do not settle yet. Answers are stored after about every ``calls_per_write`` calls, so
-    a stop wastes no more of the quota than that.
+    are the only state: running the extraction again, with a new token if need be, goes on with
+    exactly the unfinished requests. Answers are stored after about every ``calls_per_write`` calls,
+    so a crash wastes no more of the quota than that.
     """
 
     lake: Lake
@@ -53,58 +54,86 @@ class Extraction:
     def run(self, roster: DataFrame) -> bool:
         """Ask for each account, list and match once, however many players share it.
 
-        Returns false if the token has run out: the client gave up, or a whole portion was refused.
+        Returns false if any request still waits for a try, because the token has run out.
         """
         if not self._ask("account", requested_handles(roster)):
             return False
-        players = materialize(resolved_profiles(roster, self._log("account").read()))
+        players = materialize(resolved_profiles(roster, self.logs().account))
         if not self._ask("matchlist", players):
             return False
-        return self._ask("match", wanted_matches(players, self._log("matchlist").read()))
+        return self._ask("match", wanted_matches(players, self.logs().matchlist))
 
     def logs(self) -> ResponseLogs:
         """The answers so far, in the form that the bronze job reads."""
-        return ResponseLogs(**{endpoint: self._log(endpoint).read() for endpoint in _LOG_SCHEMAS})
+        return ResponseLogs(
+            **{name: self._log(name).read().dropna(subset="fetched_at") for name in _LOG_SCHEMAS}
+        )
 
     def requests(self) -> DataFrame:
-        """The latest outcome of every request made, and whether it ``is_settled``."""
-        calls = all_calls(self.logs(), "url", "tries", "status", "error", *NEWEST)
-        latest = latest_per_key(calls, ["endpoint", "url"], NEWEST).drop(*NEWEST)
-        return latest.withColumn("is_settled", F.expr(_IS_SETTLED))
+        """Every request known so far, with its ``tries``, its last answer and its ``outcome``.
+
+        That is ``waiting`` for a try, ``ok``, ``failed``, or ``unlogged`` if it ended unanswered.
+        """
+        outcome = (
+            F.when(~F.col("is_finished"), "waiting")
+            .when(F.col("tries") == 0, "unlogged")
+            .when(F.col("error").isNull(), "ok")
+            .otherwise("failed")
+        )
+        return union_by_name(
+            self._standing(endpoint, "response_id", "status", "error").select(
+                F.lit(endpoint).alias("endpoint"),
+                F.concat_ws("#", *keys).alias("request_key"),
+                "tries",
+                "response_id",
+                "status",
+                outcome.alias("outcome"),
+            )
+            for endpoint, keys in REQUEST_KEYS.items()
+        )
 
     def _log(self, endpoint: str) -> Table:
-        schema = extended(_LOG_SCHEMAS[endpoint], url=STRING, tries=INT, error=STRING)
+        more = {"tries": INT, "failures": INT, "is_finished": BOOLEAN, "error": STRING}
+        schema = extended(_LOG_SCHEMAS[endpoint], **more)
         return self.lake.table(f"extractions/{self.name}/{endpoint}_responses", schema)
 
+    def _standing(self, endpoint: str, *columns: str) -> DataFrame:
+        keys = REQUEST_KEYS[endpoint]
+        rows = self._log(endpoint).read().select(*keys, *_FURTHEST, *columns)
+        return latest_per_key(rows, keys, _FURTHEST)
+
     def _ask(self, endpoint: str, wanted: DataFrame) -> bool:
-        """Make the unsettled requests, and tell whether the token lasted."""
+        """Go on with the unfinished requests, and tell whether all of them are finished now."""
         log, keys = self._log(endpoint), list(REQUEST_KEYS[endpoint])
-        requests = wanted.select(*keys).distinct()
-        if log.exists():
-            requests = requests.join(log.read().where(_IS_SETTLED), keys, "left_anti")
-        for portion, size in self._portions(requests):
+        waiting, seen = materialize_with(
+            wanted.select(*keys)
+            .distinct()
+            .join(self._standing(endpoint, "failures"), keys, "left")
+            .where("is_finished IS NOT TRUE")
+            .fillna({"tries": 0, "failures": 0, "is_finished": False}),
+            count=F.count("*"),
+        )
+        for portion in self._portions(waiting.drop("is_finished"), seen["count"]):
             answers = self.fetch(portion.withColumn("url", self.service.url(endpoint)))
-            judged = screened(answers, SHAPES[endpoint]).withColumns(
-                {"response_id": F.xxhash64("url", "fetched_at"), "error": F.col("reason")}
-            )
-            counted, seen = observed(judged, refused=F.count_if(F.col("status") == TOKEN_REFUSED))
-            asked = log.append(counted.select(*log.schema.names)).rows_added
-            if asked < size or 0 < asked == seen.get["refused"]:
+            judged = screened(answers, SHAPES[endpoint]).withColumn("error", F.col("reason"))
+            counted, left = observed(judged, waiting=F.count_if(~F.col("is_finished")))
+            log.append(counted.select(*log.schema.names))
+            if left.get["waiting"]:
+                unasked = waiting.join(log.read(), keys, "left_anti")
+                log.append(unasked, skip_empty=True)
                 logger.warning("Extraction %s stopped among the %s requests", self.name, endpoint)
                 return False
         return True
 
-    def _portions(self, requests: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-        """The requests in parts of about ``calls_per_write``, each with its size."""
-        requests, seen = materialize_with(requests, count=F.count("*"))
-        portions = math.ceil(seen["count"] / self.calls_per_write)
+    def _portions(self, requests: DataFrame, count: int) -> Iterator[DataFrame]:
+        """The ``count`` requests in parts of about ``calls_per_write``."""
+        portions = math.ceil(count / self.calls_per_write)
         if portions == 1:
-            yield requests, seen["count"]
+            yield requests
         elif portions:
-            queue = Table(self.lake.spark, work_folder(self.lake.spark, "requests"))
-            number = F.pmod(F.xxhash64(*requests.columns), F.lit(portions))
-            queue.write(requests.withColumn("portion", number), partition_by="portion")
-            queued = queue.read()
+            queue = work_folder(self.lake.spark, "requests")
+            numbered = requests.withColumn("portion", F.pmod(F.xxhash64("*"), F.lit(portions)))
+            write_folder(numbered, queue, partition_by="portion")
+            queued = read_folder(self.lake.spark, queue, numbered.schema)
             for number in range(portions):
-                portion = queued.where(F.col("portion") == number).drop("portion")
-                yield portion, portion.count()
+                yield queued.where(F.col("portion") == number).drop("portion")

@@ -1,42 +1,129 @@
 """Bringing existing history into a lake."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import epoch_to_timestamp
+from matchlake.functions.columns import quoted
 from matchlake.operators.casting import cast_columns, nested_to_text
+from matchlake.operators.joins import lookup_join, union_by_name
 from matchlake.schemas import BRONZE
 from matchlake.silver.cleaning import DEFAULT_RULES, Rules
-from matchlake.silver.loading import backfill, catch_up
+from matchlake.silver.loading import backfill, load, quarantine_bad_rows
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load
+from matchlake.sources.workspace import materialize, side_by_side, store
+
+# The column that tells which handle's folder a row of an old history comes from.
+FOLDER = "handle_folder"
+
+
+@dataclass(frozen=True)
+class Migration:
+    """What a migration added to each table, and in ``players`` where each player's rows were."""
+
+    bronze: Load
+    silver: Load
+    players: DataFrame
 
 
 def start_lake(
     lake: Lake, bronze_files: str, profile_files: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> Load:
-    """Start a new lake from existing bronze and profile files, in place, and build its silver."""
-    if profile_files:
-        lake.profiles.adopt(profile_files)
-    lake.bronze.adopt(bronze_files)
-    return catch_up(lake, rules)
+    """Fill a new lake from existing bronze and profile files, and build its silver.
+
+    Tables that are filled already stay as they are, so a start that stopped can be repeated.
+    """
+    reader = lake.spark.read.options(**lake.options, mergeSchema=True)
+    bronze = _in_bronze_types(reader.parquet(bronze_files))
+    if missing := set(BRONZE.names) - set(bronze.columns):
+        raise ValueError(f"{bronze_files} lacks the columns {sorted(missing)}")
+    if lake.bronze.state().last_load > 1:
+        raise FileExistsError(lake.bronze.path)
+
+    def copy_profiles() -> None:
+        if profile_files and not lake.profiles.exists():
+            lake.profiles.write(reader.parquet(profile_files))
+
+    built, *_ = side_by_side(
+        lake.spark,
+        lambda: load(lake, bronze, rules, progress={"bronze": 1}),
+        lambda: lake.bronze.exists() or lake.bronze.append(bronze),
+        copy_profiles,
+    )
+    return built
 
 
-def import_player_folders(lake: Lake, folders: str, rules: Rules = DEFAULT_RULES) -> Load:
-    """Copy histories that were kept in one folder per handle into bronze, and on into silver.
+def read_player_folders(lake: Lake, folders: str) -> DataFrame:
+    """The rows of histories that were kept in one folder per handle, each with its ``FOLDER``.
 
     ``folders`` is a pattern for folders of Parquet files, such as Delta tables that were only ever
-    appended to. Rows go by their own ``puuid``, so handles that shared a folder come apart again.
-    Where they lack a match id, the start of the game stands in for it, and where they lack a fetch
-    time, their file's does. The result tells what silver gained.
+    appended to. Their columns may differ. A row without a fetch time gets that of its file.
     """
     rows = lake.spark.read.options(**lake.options).parquet(folders, mergeSchema=True)
-    stand_ins = {
-        "matchId": F.concat(F.lit("started_"), "gameCreation"),
-        "fetched_at": epoch_to_timestamp(F.unix_millis("_metadata.file_modification_time")),
-    }
-    for name, stand_in in stand_ins.items():
-        rows = rows.withColumn(name, F.nvl(name, stand_in) if name in rows.columns else stand_in)
-    declared = {name: BRONZE[name].dataType.simpleString() for name in BRONZE.names}
-    types = {name: declared[name] for name in rows.columns if name in declared}
-    imported = lake.bronze.append(cast_columns(nested_to_text(rows, rows.columns), types))
-    return backfill(lake, lake.bronze.rows_of(imported), rules)
+    written = epoch_to_timestamp(F.unix_millis("_metadata.file_modification_time"))
+    return rows.withColumns(
+        {
+            FOLDER: F.regexp_extract("_metadata.file_path", "(.*)/", 1),
+            "fetched_at": F.nvl("fetched_at", written) if "fetched_at" in rows.columns else written,
+        }
+    )
+
+
+def migrate_histories(lake: Lake, histories: DataFrame, rules: Rules = DEFAULT_RULES) -> Migration:
+    """Copy each distinct row of per-handle ``histories`` into bronze once, and on into silver.
+
+    Rows go by their own ``puuid``, which separates players who shared a folder and unites those who
+    had several. The start of the game stands in for a missing match id or fetch time. Every step
+    adds only what is missing, so a repeated or restarted migration doubles nothing.
+    """
+    stored = lake.bronze.read()
+    rows = union_by_name([stored.limit(0), _in_bronze_types(histories.drop(FOLDER))]).withColumns(
+        {
+            "matchId": F.nvl("matchId", F.concat(F.lit("started_"), "gameCreation")),
+            "fetched_at": F.nvl("fetched_at", epoch_to_timestamp("gameCreation")),
+        }
+    )
+    values = [quoted(name) for name in rows.columns if name != "fetched_at"]
+    compared = store(
+        union_by_name([rows, stored.drop("fetched_at").withColumn("_is_stored", F.lit(True))])
+        .groupBy(*values)
+        .agg(F.max("fetched_at").alias("fetched_at"), F.max("_is_stored").alias("_is_stored"))
+        .where("fetched_at IS NOT NULL OR _is_stored IS NULL")
+    )
+    distinct = compared.select(*map(quoted, rows.columns))
+    missing = compared.where("_is_stored IS NULL").select(*map(quoted, rows.columns))
+    bronze, silver, _ = side_by_side(
+        lake.spark,
+        lambda: lake.bronze.append(missing, skip_empty=True),
+        lambda: backfill(lake, distinct, rules),
+        lambda: quarantine_bad_rows(lake, distinct, rules, None),
+    )
+    return Migration(bronze, silver, _whereabouts(lake, histories))
+
+
+def _whereabouts(lake: Lake, histories: DataFrame) -> DataFrame:
+    shares = materialize(histories.groupBy(FOLDER, "puuid").count())
+    folders = shares.groupBy(FOLDER).agg(F.expr("count(*) > 1 AS is_mixed"))
+    players = (
+        lookup_join(shares, folders, [FOLDER])
+        .groupBy("puuid")
+        .agg(
+            F.count("*").alias("folders"),
+            F.count_if("is_mixed").alias("mixed_folders"),
+            F.sum("count").alias("folder_rows"),
+        )
+    )
+    for name, table in {"bronze_rows": lake.bronze, "silver_rows": lake.silver}.items():
+        counts = table.read().groupBy("puuid").agg(F.count("*").alias(name))
+        players = players.join(counts, "puuid", "left").fillna({name: 0})
+    return players
+
+
+def _in_bronze_types(rows: DataFrame) -> DataFrame:
+    declared = {column.name: column.dataType.simpleString() for column in BRONZE}
+    flat = nested_to_text(rows, rows.columns)
+    other = {name: declared[name] for name, kind in flat.dtypes if declared.get(name, kind) != kind}
+    return cast_columns(flat, other)

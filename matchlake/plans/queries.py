@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.accounts import resolved_profiles
-from matchlake.bronze.fetches import fetched_before, fetched_since
+from matchlake.bronze.fetches import Cuts, arrivals, fetched_before, fetched_since
 from matchlake.bronze.match_lists import PLAYER_MATCH
 from matchlake.bronze.matches import seats
 from matchlake.bronze.quality import describe_conflicts
 from matchlake.functions.clock import wall_time
+from matchlake.gold.form import maintained_kpis
 from matchlake.operators.joins import union_by_name
 from matchlake.operators.merging import AmbiguousMergeError, Condition, Match, new_rows
 from matchlake.plans.migration import start_lake
 from matchlake.plans.refresh import refresh
+from matchlake.plans.restatement import restate
+from matchlake.schemas import PLAYER_KPIS
+from matchlake.silver.loading import load
+from matchlake.silver.queries import LOAD_CUTS
+from matchlake.sources.folders import WRITE_MODES, read_folder, write_folder
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import insert_new, upsert
-from matchlake.sources.table import WRITE_MODES, TableExistsError
 from matchlake.sources.workspace import materialize, side_by_side, work_folder
 
 # By default, bronze rows fetched before this date count as stored and the others as a new batch.
@@ -38,6 +43,16 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(lake, inputs.roster, inputs.logs).players
 
 
+def silver_restatement(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS) -> DataFrame:
+    """Make silver hold just each game's latest fetch, and give the affected players' figures."""
+    bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "silver_restatement")
+    for batch in arrivals(bronze, cuts):
+        load(lake, batch)
+    affected = restate(lake, bronze)
+    figures = maintained_kpis(lake).read().select(*PLAYER_KPIS.names)
+    return affected.join(figures, "puuid", "left").fillna({"games": 0})
+
+
 def write_modes(
     spark: SparkSession,
     data_dir: str,
@@ -47,18 +62,18 @@ def write_modes(
     """Show what writing the new batch does in each mode, to a missing and to a present table."""
     bronze = Inputs(spark, data_dir).bronze
     old, new = fetched_before(bronze, stored_until), fetched_since(bronze, stored_until)
-    lake = Lake(spark, work_folder(spark, "write_modes"), options=options)
+    root = work_folder(spark, "write_modes")
     is_old = F.col("fetched_at") < wall_time(stored_until)
 
     def outcome(mode: str, target_state: str) -> DataFrame:
-        table, refused = lake.table(f"{mode}_{target_state}"), False
+        target, refused = f"{root}/{mode}_{target_state}", False
         if target_state == "present":
-            table.write(old)
+            write_folder(old, target, options=options)
         try:
-            table.write(new, mode)
-        except TableExistsError:
+            write_folder(new, target, mode, options=options)
+        except FileExistsError:
             refused = True
-        return table.read().agg(
+        return read_folder(spark, target, options=options).agg(
             F.lit(mode).alias("write_mode"),
             F.lit(target_state).alias("target_state"),
             F.lit(refused).alias("refused"),
@@ -92,7 +107,7 @@ def merge_upsert(
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "merge_upsert")
     _, fresh = side_by_side(
         spark,
-        lambda: lake.profiles.adopt(inputs.files_of("stored_profiles")),
+        lambda: lake.profiles.write(inputs.profiles),
         lambda: materialize(resolved_profiles(inputs.roster, inputs.account_responses)),
     )
     upsert(lake.profiles, fresh, condition)
@@ -105,14 +120,14 @@ def upsert_conflicts(
     """Try to upsert refetched games into bronze, and list the keys for which that is refused."""
     bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "upsert_conflicts")
     lake.bronze.write(fetched_before(bronze, stored_until))
-    stored, refetched = lake.bronze.read(), fetched_since(bronze, stored_until)
+    refetched = fetched_since(bronze, stored_until)
     try:
         upsert(lake.bronze, refetched, SAME_MATCH)
     except AmbiguousMergeError as refusal:
         conflicts = refusal.conflicts
     else:
         conflicts = refetched.selectExpr(*PLAYER_MATCH, "0L AS source_rows").where("false")
-    return describe_conflicts(conflicts, refetched, stored)
+    return describe_conflicts(conflicts, refetched, lake.bronze.read())
 
 
 def new_rows_anti_join(

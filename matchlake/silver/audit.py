@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import epoch_to_timestamp, local_time
+from matchlake.gold.history import newest_games
 from matchlake.operators.joins import lookup_join
 from matchlake.operators.sequences import Sequences
 from matchlake.silver.cleaning import DEFAULT_RULES, Rules, typed_games
 from matchlake.silver.loading import high_water_marks, is_pending, load
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load, Table
-from matchlake.sources.workspace import materialize, side_by_side
 
 
 def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,17 +40,28 @@ def rows_added(table: Table, by: Load, name: str) -> DataFrame:
     return table.rows_of(by).groupBy("puuid").agg(F.count("*").alias(name))
 
 
+def load_preview(silver: Table, by: Load, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The newest games that a load brought each player, and their ``mark_local`` before it."""
+    marks = high_water_marks(silver.rows_before(by))
+    local_marks = marks.select("puuid", local_time("high_water", rules.zone).alias("mark_local"))
+    return local_marks.join(newest_games(silver.rows_of(by)), "puuid", "right")
+
+
 def audited_load(lake: Lake, bronze: DataFrame, log: Table, rules: Rules = DEFAULT_RULES) -> Load:
-    """Run one ``load`` and append to ``log`` what it found and added for each player."""
-    before = lake.silver.read()
-    outcome, waiting = side_by_side(
-        lake.spark,
-        lambda: load(lake, bronze, rules),
-        lambda: materialize(pending_check(bronze, before, rules)),
-    )
+    """Run one ``load`` and append to ``log`` what it found and added for each player.
+
+    Silver notes which entry of the log its load belongs to. If the job stopped before making that
+    entry, running it again on the same ``bronze`` makes up for it.
+    """
+    number, silver = log.state().last_load + 1, lake.silver.state()
+    outcome = load(lake, bronze, rules, {"audit": number})
+    if silver.progress.get("audit") == number and not outcome.rows_added:
+        added = lake.silver.read(after_load=silver.last_load - 1).count()
+        outcome = Load(silver.last_load, silver.rows - added, added)
+    waiting = pending_check(bronze, lake.silver.rows_before(outcome), rules)
     log.append(
         waiting.join(rows_added(lake.silver, outcome, "rows_added"), "puuid", "left").select(
-            F.lit(outcome.id).alias("load_number"),
+            F.lit(number).alias("load_number"),
             "puuid",
             F.col("silver_rows").alias("rows_before"),
             F.col("pending_rows").alias("rows_pending"),

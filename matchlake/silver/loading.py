@@ -4,10 +4,12 @@ Each load is one atomic append, and its marks are read from the stored table. A
 therefore simply be run again.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup_join
+from matchlake.operators.joins import Lookup, lookup_join
 from matchlake.silver.cleaning import (
     DEFAULT_RULES,
     Rules,
@@ -19,45 +21,56 @@ from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load, Progress, Table, in_few_files
 from matchlake.sources.workspace import side_by_side
 
+logger = logging.getLogger(__name__)
+
 
 def rebuild(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
     """Replace silver by all the games of ``bronze``, and quarantine the rows with bad counters."""
     built, _ = side_by_side(
         lake.spark,
-        lambda: lake.silver.rewrite(_as_stored(typed_games(bronze, rules).distinct(), rules)),
+        lambda: lake.silver.write(_as_stored(typed_games(bronze, rules).distinct(), rules)),
         lambda: lake.bad_counters.write(in_few_files(bad_counter_rows(bronze, rules))),
     )
     return built
 
 
 def load(
-    lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES, progress: Progress | None = None
+    lake: Lake,
+    bronze: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    progress: Progress | None = None,
+    number: int = 1,
 ) -> Load:
     """Append the new games of ``bronze`` to silver, and its bad rows to the quarantine.
 
-    The result reports silver's old and new row counts. Rows that an earlier load has seen may be
-    left out of ``bronze``. That changes nothing, because each of the clean ones is by now at or
-    below its player's mark.
+    The result reports silver's old and new row counts, under an id of at least ``number``. Rows
+    that an earlier load has seen may be left out of ``bronze``. That changes nothing, because each
+    of the clean ones is by now at or below its player's mark.
     """
     appended, _ = side_by_side(
         lake.spark,
-        lambda: append_new_games(lake, bronze, rules, progress),
+        lambda: append_new_games(lake, bronze, rules, progress, number),
         lambda: quarantine_bad_rows(lake, bronze, rules, progress),
     )
     return appended
 
 
 def append_new_games(
-    lake: Lake, bronze: DataFrame, rules: Rules, progress: Progress | None
+    lake: Lake, bronze: DataFrame, rules: Rules, progress: Progress | None, number: int = 1
 ) -> Load:
     """Append the games that are newer than their player's newest stored game, the *mark*.
 
-    Games that arrive later than a newer one wait for a ``backfill``.
+    If there are none, silver is not touched. Games that arrive later than a newer one wait for a
+    ``backfill``.
     """
     games, stored = typed_games(bronze, rules), lake.silver.state()
     if stored.rows:
         games = pending_rows(games, lake.silver.read(state=stored))
-    return lake.silver.append(_as_stored(games.distinct(), rules), progress)
+    rows = _as_stored(games.distinct(), rules)
+    appended = lake.silver.append(rows, progress, least_id=number, skip_empty=True)
+    if not appended.rows_added:
+        logger.info("Nothing is new; silver still has %d rows", appended.rows_stored)
+    return appended
 
 
 def quarantine_bad_rows(
@@ -69,14 +82,14 @@ def quarantine_bad_rows(
         fetch = ["puuid", "matchId", "fetched_at"]
         known = lake.bad_counters.read(state=stored).select(*fetch).distinct()
         rows = lookup_join(rows, known, fetch, "left_anti")
-    return lake.bad_counters.append(in_few_files(rows), progress)
+    return lake.bad_counters.append(in_few_files(rows), progress, skip_empty=not progress)
 
 
 def catch_up(lake: Lake, rules: Rules = DEFAULT_RULES) -> Load:
     """Run one ``load`` over the lake's bronze table, reading only what no finished run has read."""
     bronze = lake.bronze.state()
     outputs = (lake.silver, lake.bad_counters)
-    seen = min(table.state().progress.get("bronze", 0) for table in outputs)
+    seen = min(table.state().progress.get("bronze", -1) for table in outputs)
     unseen = lake.bronze.read(after_load=seen, state=bronze)
     return load(lake, unseen, rules, progress={"bronze": bronze.last_load})
 
@@ -90,19 +103,24 @@ def backfill(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Loa
     games, stored = typed_games(bronze, rules), lake.silver.read().select(*key).distinct()
     missing = games.select(*key).distinct().join(stored, key, "left_anti")
     recovered = lookup_join(games, missing, key, "left_semi")
-    return lake.silver.append(_as_stored(recovered.distinct(), rules))
+    return lake.silver.append(_as_stored(recovered.distinct(), rules), skip_empty=True)
 
 
-def cluster_by_player(silver: Table) -> Load:
-    """Rewrite silver so that each file holds one range of players, for fast ``player_games``.
+def by_player(games: DataFrame) -> DataFrame:
+    """Order games so that each file will hold one range of players, with their newest first.
 
     The ranges include the start time, so a very busy player fills several files of usual size.
     """
-    return silver.rewrite(silver.read().orderBy("puuid", F.desc("gameCreation"), "goldEarned"))
+    return games.orderBy("puuid", F.desc("gameCreation"), "goldEarned")
+
+
+def cluster_by_player(silver: Table) -> Load:
+    """Rewrite silver as one load, so that a player's games lie together and not in every load."""
+    return silver.write(by_player(silver.read()))
 
 
 def player_games(silver: Table, *puuids: str) -> DataFrame:
-    """Some players' stored games. Files are sorted by player, so the scan skips most others'."""
+    """Some players' stored games. The scan skips the files of all other ranges of players."""
     return silver.read().where(F.col("puuid").isin(*puuids))
 
 
@@ -118,12 +136,30 @@ def is_pending() -> Column:
     return F.col("high_water").isNull() | (F.col("gameCreation") > F.col("high_water"))
 
 
+def marks_for(batch: DataFrame, silver: DataFrame) -> Lookup:
+    """The marks that bear on a ``batch``: those of its players, and not before its oldest game.
+
+    The batch's ranges of players and of time reach the scan, which skips the files outside them.
+    """
+    players = Lookup.of(
+        batch.groupBy("puuid").agg(F.min("gameCreation").alias("oldest")),
+        first=F.min("puuid"),
+        last=F.max("puuid"),
+        oldest=F.min("oldest"),
+    )
+    first, last, oldest = players.measures.values()
+    in_range = F.col("puuid").between(first, last) & (F.col("gameCreation") >= oldest)
+    marks = high_water_marks(players.thin_out(silver.where(in_range), ["puuid"]))
+    if not players.is_small:
+        marks = marks.join(players.rows, "puuid", "left_semi")
+    return players.same_size(marks.drop("silver_rows"))
+
+
 def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The bronze rows above their player's mark, and all rows of players without one."""
-    marks = high_water_marks(silver).drop("silver_rows")
-    return lookup_join(bronze, marks, ["puuid"], "left").where(is_pending()).drop("high_water")
+    marked = marks_for(bronze, silver).join_to(bronze, ["puuid"], "left")
+    return marked.where(is_pending()).drop("high_water")
 
 
 def _as_stored(games: DataFrame, rules: Rules) -> DataFrame:
-    """Distinct ``typed_games`` as silver rows, with each player's together and newest first."""
-    return with_silver_columns(games, rules).sortWithinPartitions("puuid", F.desc("gameCreation"))
+    return with_silver_columns(by_player(games), rules)

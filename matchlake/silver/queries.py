@@ -9,12 +9,13 @@ from matchlake.bronze.accounts import most_requested_account
 from matchlake.bronze.fetches import Cuts, arrivals, fetched_before
 from matchlake.functions.clock import month_of
 from matchlake.operators import casting
-from matchlake.operators.joins import lookup_join
+from matchlake.operators.joins import lookup_join, union_by_name
 from matchlake.schemas import COUNTERS, SILVER
 from matchlake.silver import audit, cleaning, loading
+from matchlake.sources.folders import read_folder, write_folder
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
-from matchlake.sources.workspace import side_by_side
+from matchlake.sources.workspace import side_by_side, work_folder
 
 # The default schedule of the jobs that replay history: two past runs, then one over everything.
 LOAD_CUTS = ("2024-03-01", "2024-05-01", None)
@@ -46,6 +47,21 @@ def load_audit(spark: SparkSession, data_dir: str, cuts: Cuts = (*LOAD_CUTS, Non
     return log.read()
 
 
+def gated_load(spark: SparkSession, data_dir: str, cuts: Cuts = (*LOAD_CUTS, None)) -> DataFrame:
+    """Show per run each player's mark and newest new games, or that there was nothing to write."""
+    bronze, lake = Inputs(spark, data_dir).bronze, Lake.scratch(spark, "gated_load")
+
+    def run(number: int, cut: str | None) -> DataFrame:
+        load = loading.load(lake, fetched_before(bronze, cut), number=number)
+        shown = audit.load_preview(lake.silver, load)
+        if not load.rows_added:
+            shown = union_by_name([shown, spark.range(1).drop("id")])
+        skipped = F.lit(not load.rows_added).alias("skipped")
+        return shown.select(F.lit(number).alias("load_number"), skipped, "*")
+
+    return union_by_name(run(number, cut) for number, cut in enumerate(cuts, 1))
+
+
 def silver_backfill(spark: SparkSession, data_dir: str, cuts: Cuts = LOAD_CUTS) -> DataFrame:
     """Add the late games that incremental loads skipped, and show how far behind each one was."""
     lake = _replayed(spark, data_dir, cuts)
@@ -91,10 +107,10 @@ def partitioned_write(
 ) -> DataFrame:
     """Store silver in folders that readers can skip, and summarise it by month and lane."""
     games = ranked_games(spark, data_dir).withColumn("game_month", month_of("fecha_local"))
-    table = Lake.scratch(spark, "partitioned_write").table("silver/matches_by_folder")
-    table.write(games, partition_by=partition_by)
+    path = work_folder(spark, "partitioned_write")
+    write_folder(games, path, partition_by=partition_by)
     return (
-        table.read()
+        read_folder(spark, path, games.schema)
         .groupBy("game_month", "lane")
         .agg(
             F.count("*").alias("games"),

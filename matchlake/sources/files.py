@@ -1,7 +1,9 @@
-"""Folder listings and small text files on any storage that Spark can reach."""
+"""Folder listings, renames and small text files on any storage that Spark can reach."""
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,13 +42,30 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
+    def rename(self, folder: str, new_path: str) -> None:
+        """Give a folder a path that is not taken yet."""
+        target = self._path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(folder), target):
+            raise OSError(f"Could not rename {folder} to {new_path}")
+
+    @contextmanager
+    def scratch(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent``, which is removed afterwards with whatever is left in it."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

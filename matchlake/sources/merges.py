@@ -6,17 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup_join
+from matchlake.operators.joins import lookup_join, union_by_name
 from matchlake.operators.merging import Condition, new_rows, upserted
-from matchlake.operators.ranking import latest_per_key
-from matchlake.sources.table import LOAD_ID, Load, Progress, Table
+from matchlake.sources.table import Load, Progress, Table
+from matchlake.sources.workspace import materialize
+
+CHANGED_IN = "changed_in"
 
 
 def insert_new(
-    table: Table,
-    source: DataFrame,
-    condition: Condition,
-    partition_by: str | Sequence[str] | None = None,
+    table: Table, source: DataFrame, condition: Condition, partition_by: str | Sequence[str] = ()
 ) -> Load:
     """Append the source rows that match no stored row; create the table if it is missing.
 
@@ -25,7 +24,7 @@ def insert_new(
     """
     if table.exists():
         source = new_rows(source, table.read(), condition)
-    return table.write(source, "append", partition_by)
+    return table.append(source, partition_by=partition_by)
 
 
 def upsert(table: Table, source: DataFrame, condition: Condition) -> Load:
@@ -37,39 +36,45 @@ def upsert(table: Table, source: DataFrame, condition: Condition) -> Load:
     """
     if table.exists():
         source = upserted(source, table.read(), condition)
-    return table.rewrite(source)
+    return table.write(source)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key, for frequent upserts of a small share of the keys.
+    """A table of one row per key, such as a player's totals, that batches keep current.
 
-    An upsert appends only the changed rows, and the row from the latest load counts. The table is
-    rewritten with just the current rows once it has ``max_loads`` loads. A key is removed by
-    upserting a row for which the SQL condition ``is_deleted`` holds. Keys must not be null.
+    Each stored row also tells the load that it was last ``changed_in``. Keys must not be null.
     """
 
     table: Table
     keys: Sequence[str]
-    is_deleted: str = "false"
-    max_loads: int = 24
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of ``only`` on its key columns."""
+        """All rows, or those that agree with a row of ``only`` on its columns."""
+        state = self.table.state()
+        rows = self.table.read(state=state).drop(CHANGED_IN)
+        if only is None or not state.rows:
+            return rows
+        return lookup_join(rows, only.distinct(), only.columns, "left_semi").select(rows.columns)
+
+    def changed_since(self, load: int) -> DataFrame:
+        """The rows that were inserted or replaced after a load."""
+        return self.table.read().where(F.col(CHANGED_IN) > load).drop(CHANGED_IN)
+
+    def upsert(
+        self, rows: DataFrame, progress: Progress | None = None, dropping: DataFrame | None = None
+    ) -> Load:
+        """Remove the keys in ``dropping``, and insert or replace ``rows``, one for each key."""
         state = self.table.state()
-        rows = self.table.read(with_load_id=True, state=state)
-        if only is not None and state.rows:
-            wanted = lookup_join(rows, only.distinct(), only.columns, "left_semi")
-            rows = wanted.select(rows.columns)
-        if len(state.loads) > 1:
-            rows = latest_per_key(rows, self.keys, [LOAD_ID])
-        return rows.where(f"NOT ({self.is_deleted})").drop(LOAD_ID)
-
-    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> Load:
-        """Insert or replace ``rows``, which must hold each key at most once."""
-        if len(self.table.state().loads) >= self.max_loads:
-            self.table.rewrite(self.read())
-        return self.table.append(rows, progress)
+        rows = rows.withColumn(CHANGED_IN, F.lit(state.last_load + 1))
+        if state.rows:
+            rows = materialize(rows)
+            outdated = union_by_name(
+                part.select(*self.keys) for part in (rows, dropping) if part is not None
+            )
+            unchanged = self.table.read(state=state).join(outdated, list(self.keys), "left_anti")
+            rows = rows.unionByName(unchanged).hint("rebalance")
+        return self.table.write(rows, progress)
 
     def add(self, amounts: DataFrame, progress: Progress | None = None) -> Load:
         """Add ``amounts`` to the stored rows, in a table whose other columns are all sums."""

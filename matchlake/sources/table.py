@@ -1,41 +1,37 @@
-"""Stored tables whose writes take effect whole or not at all.
+"""Tables whose writes take effect whole or not at all, so that a stopped job can run again.
 
-Spark's file writes are not atomic: an overwrite empties the folder first, and an append that stops
-midway leaves some of its files behind. So each write here is an ordinary Spark write into a new
-folder, ``load_id=<n>``, followed by a small receipt that lists the loads which now make up the
-table. Readers go by the newest receipt. Nothing is ever deleted. Use one writer per table.
+A table is an ordinary folder with one partition, ``load_id=<n>``, per write, and any reader can
+open it. Spark writes each load beside the table, and a rename then publishes it: into the table for
+an append, in its place for an overwrite. Use one writer per table, and a file system that renames
+folders atomically.
 """
 
 import json
 import logging
-import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from matchlake.functions.columns import quoted
-from matchlake.schemas import INT, STRING
+from matchlake.schemas import INT, extended
 from matchlake.sources.files import Files, literal_pattern
+from matchlake.sources.folders import as_names, for_partitions, read_folder
 from matchlake.sources.workspace import observed
 
 logger = logging.getLogger(__name__)
 
-WRITE_MODES = ("overwrite", "append", "error", "ignore")
 LOAD_ID = "load_id"
 
 # How far a writer has read each of its sources.
 Progress = Mapping[str, int]
 
-_RECEIPT = re.compile(r"_receipt_(\d+)\.json")
-_ANY_ATTEMPT = re.compile(rf"(?:{LOAD_ID}=|_receipt_)(\d+).*")
-
-
-class TableExistsError(Exception):
-    """A table that had to be new was present."""
+# Lies in each load's folder, and so is published in the same step as the rows.
+_NOTE = "_load.json"
 
 
 class TableMissingError(Exception):
@@ -58,13 +54,12 @@ class Load:
 
 @dataclass(frozen=True)
 class TableState:
-    """The content of a receipt. The defaults describe a missing table."""
+    """A table's ``loads``, and what the newest noted. The defaults describe a missing table."""
 
     loads: Sequence[int] = ()
     rows: int = 0
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
-    adopted_from: str | None = None
     progress: Progress = field(default_factory=dict)
 
     @property
@@ -77,8 +72,8 @@ class TableState:
 class Table:
     """A table at ``path``, in any of Spark's file formats.
 
-    With a ``schema``, the table reads as empty until it is written. ``options`` go to the reader,
-    the writer and the file system, so they can carry storage endpoints and credentials.
+    With a ``schema``, the table reads as empty until it is written. A folder that was written
+    without loads reads as load 0. ``options`` go to the reader, the writer and the file system.
     """
 
     spark: SparkSession
@@ -88,21 +83,28 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def state(self) -> TableState:
-        """Look the table up. Only an absent or unwritten folder counts as missing."""
-        newest = self._greatest_id(_RECEIPT)
-        if not newest:
+        """Look the table up. Only an absent or empty folder counts as missing."""
+        names = self._files.names_in(self.path)
+        if not names and self._files.exists(self._beside("_next")):
+            self._finish_overwrite()
+            names = self._files.names_in(self.path)
+        loads = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD_ID}="))
+        if loads:
+            note = json.loads(self._files.read_text(f"{self._folder(loads[-1])}/{_NOTE}"))
+            return TableState(loads, **note | {"schema": StructType.fromJson(note["schema"])})
+        if all(name.startswith(("_", ".")) for name in names):
             return TableState()
-        receipt = json.loads(self._files.read_text(self._receipt(newest)))
-        return TableState(**receipt | {"schema": StructType.fromJson(receipt["schema"])})
+        plain = read_folder(self.spark, self.path, None, self.file_format, self.options)
+        return TableState([0], plain.count(), plain.schema)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._greatest_id(_RECEIPT) > 0
+        return bool(self.state().loads)
 
     def read(
-        self, after_load: int = 0, with_load_id: bool = False, state: TableState | None = None
+        self, after_load: int = -1, with_load_id: bool = False, state: TableState | None = None
     ) -> DataFrame:
-        """The rows as of now, or as of ``state``; later writes do not change the result.
+        """The rows of the loads that there are now, or in ``state``, until the next overwrite.
 
         ``after_load`` leaves out that load and the earlier ones without listing their files.
         """
@@ -110,126 +112,112 @@ class Table:
         schema = state.schema or self.schema
         if schema is None:
             raise TableMissingError(self.path)
-
-        own_loads = state.loads[1:] if state.adopted_from else state.loads
-        folders = [literal_pattern(self._folder(load)) for load in own_loads if load > after_load]
-        reader = self._reader().schema(StructType([*schema, StructField(LOAD_ID, INT)]))
-        rows = reader.load(folders, basePath=self.path) if folders else reader.load([])
-        if state.adopted_from and state.loads[0] > after_load:
-            adopted = self._reader().schema(schema).load(state.adopted_from)
-            adopted = adopted.withColumn(LOAD_ID, F.lit(state.loads[0]))
-            rows = adopted.unionByName(rows) if folders else adopted
-        columns = [*schema.names, LOAD_ID] if with_load_id else schema.names
-        return rows.selectExpr(*map(quoted, columns))
+        folders = [literal_pattern(self._folder(load)) for load in state.loads if load > after_load]
+        settings = {**self.options, **({"basePath": self.path} if folders else {})}
+        with_id = extended(schema, **{LOAD_ID: INT})
+        rows = self.spark.read.load(folders, self.file_format, with_id, **settings)
+        load_id = [f"coalesce({LOAD_ID}, 0) AS {LOAD_ID}"] if with_load_id else []
+        return rows.selectExpr(*map(quoted, schema.names), *load_id)
 
     def rows_of(self, load: Load) -> DataFrame:
-        """The rows that the newest write added."""
-        return self.read(after_load=load.id - 1)
+        """The rows that one write added."""
+        return self.read(load.id - 1, True).where(F.col(LOAD_ID) == load.id).drop(LOAD_ID)
 
-    def write(
+    def rows_before(self, load: Load) -> DataFrame:
+        """The rows that an append found."""
+        return self.read(with_load_id=True).where(F.col(LOAD_ID) < load.id).drop(LOAD_ID)
+
+    def append(
         self,
         rows: DataFrame,
-        mode: str = "overwrite",
-        partition_by: str | Sequence[str] | None = None,
         progress: Progress | None = None,
+        partition_by: str | Sequence[str] = (),
+        least_id: int = 1,
+        skip_empty: bool = False,
     ) -> Load:
-        """Write ``rows``. A missing table is created in every mode; a present one is
-
-        - replaced, with its columns, by ``overwrite``, which may read from the table itself;
-        - extended by ``append``, which lines columns up by name and adds the new ones;
-        - left alone by ``ignore``, and by ``error``, which raises ``TableExistsError``.
+        """Add ``rows``, and their new columns, and leave the stored files as they are.
 
-        ``progress`` is stored with the rows in one step, so a restarted job can tell exactly what
-        is left to do.
+        ``progress`` is noted with the rows, so a restarted job can tell exactly what is left to do.
+        With ``skip_empty``, a load without rows is not published.
         """
-        if mode not in WRITE_MODES:
-            raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
         state = self.state()
-        if state.loads and mode == "error":
-            raise TableExistsError(self.path)
-        if state.loads and mode == "ignore":
-            return Load(state.last_load, state.rows, 0)
-
-        kept = state if mode == "append" else TableState()
-        partition_by = _partition_columns(partition_by, kept)
-        rows, schema = _line_up(rows, kept.schema)
-        if partition_by:
-            # Rebalancing gives a small folder one file and splits a large one among many tasks.
-            rows = _refusing_empty_text(rows, partition_by).hint("rebalance", *partition_by)
-
-        load = self._greatest_id(_ANY_ATTEMPT) + 1
-        rows, written = observed(rows, rows=F.count("*"))
-        writer = rows.write.options(**self.options)
-        writer.save(self._folder(load), self.file_format, partitionBy=partition_by or None)
-
-        progress = {**state.progress, **(progress or {})}
-        kept = replace(kept, schema=schema, partition_by=partition_by, progress=progress)
-        return self._record(Load(load, kept.rows, written.get["rows"]), kept)
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> Load:
-        """Add rows and leave the stored ones as they are."""
-        return self.write(rows, "append", progress=progress)
-
-    def rewrite(self, rows: DataFrame, progress: Progress | None = None) -> Load:
-        """Replace the rows and keep the table's partitioning."""
-        return self.write(rows, partition_by=self.state().partition_by, progress=progress)
-
-    def adopt(self, files: str) -> Load:
-        """Start the table from the existing files at a path or pattern, without copying them.
-
-        The files are only ever read, and must stay as they are until the table is overwritten.
-        Adopting the same files again changes nothing.
+        if state.loads == [0]:
+            self.write(self.read())
+            state = self.state()
+        if partition_by and state.loads and as_names(partition_by) != state.partition_by:
+            raise ValueError(f"The table is partitioned by {state.partition_by}")
+        schema = rows.schema
+        if state.schema:
+            schema = _with_new_columns(self.read(state.last_load, state=state), rows)
+
+        layout = replace(state, schema=schema, partition_by=partition_by or state.partition_by)
+        number = max(state.last_load + 1, least_id)
+        with self._files.scratch(self._beside("_staged")) as staged:
+            added = self._stage(rows, staged, layout, progress)
+            if added or not skip_empty:
+                self._files.rename(staged, self._folder(number))
+        return Load(number, state.rows, added)
+
+    def write(self, rows: DataFrame, progress: Progress | None = None) -> Load:
+        """Replace the table's rows and columns by ``rows``, which may be read from it.
+
+        The old files are set aside, not deleted; see ``unused_folders``.
         """
-        state, files = self.state(), Files(self.spark, files, self.options).absolute(files)
-        if state.adopted_from == files:
-            return Load(state.last_load, state.rows, 0)
-        if state.loads:
-            raise TableExistsError(self.path)
-        found = self._reader().load(files, mergeSchema=True)
-        declared = {column.name: column for column in self.schema or ()}
-        if missing := declared.keys() - set(found.columns):
-            raise ValueError(f"{files} lacks the columns {sorted(missing)}")
-        schema = StructType([declared.get(column.name, column) for column in found.schema])
-        load = Load(self._greatest_id(_ANY_ATTEMPT) + 1, 0, found.count())
-        return self._record(load, TableState(schema=schema, adopted_from=files))
+        state = self.state()
+        partition_by = [name for name in state.partition_by if name in rows.columns]
+        layout = replace(state, rows=0, schema=rows.schema, partition_by=partition_by)
+        number = state.last_load + 1
+        with self._files.scratch(self._beside("_staged")) as staged:
+            added = self._stage(rows, f"{staged}/{LOAD_ID}={number}", layout, progress)
+            self._set_aside(self._beside("_next"))
+            self._files.rename(staged, self._beside("_next"))
+        self._finish_overwrite()
+        return Load(number, 0, added)
 
     def unused_folders(self) -> list[str]:
-        """Overwritten and unfinished loads, which the owner may remove once no job is running."""
-        in_use = {self._folder(load) for load in self.state().loads}
-        names = self._files.names_in(self.path)
-        folders = {f"{self.path}/{name}" for name in names if name.startswith(f"{LOAD_ID}=")}
-        return sorted(folders - in_use)
+        """What overwrites have replaced. The owner may remove it, or let it expire."""
+        replaced = self._beside("_replaced")
+        return sorted(f"{replaced}/{name}" for name in self._files.names_in(replaced))
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path, self.options)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).options(**self.options)
-
     def _folder(self, load: int) -> str:
-        return f"{self.path}/{LOAD_ID}={load}"
+        return f"{self.path}/{LOAD_ID}={load}" if load else self.path
 
-    def _receipt(self, load: int) -> str:
-        return f"{self.path}/_receipt_{load}.json"
+    def _beside(self, purpose: str) -> str:
+        parent, _, name = self._files.absolute(self.path).rpartition("/")
+        return f"{parent}/{purpose}/{name}"
 
-    def _record(self, load: Load, state: TableState) -> Load:
-        """Publish the receipt that adds ``load`` to ``state``."""
-        receipt = vars(state) | {
-            "loads": [*state.loads, load.id],
-            "rows": load.rows_stored,
-            "schema": state.schema.jsonValue(),
+    def _stage(
+        self, rows: DataFrame, folder: str, layout: TableState, progress: Progress | None
+    ) -> int:
+        """Write a load and its note, and return its number of rows."""
+        if LOAD_ID in map(str.lower, rows.columns):
+            raise ValueError(f"The column name {LOAD_ID} is reserved")
+        columns = as_names(layout.partition_by)
+        rows, written = observed(for_partitions(rows, columns), rows=F.count("*"))
+        rows.write.save(folder, self.file_format, partitionBy=columns or None, **self.options)
+        added = written.get["rows"]
+        note = {
+            "rows": layout.rows + added,
+            "schema": layout.schema.toNullable().jsonValue(),
+            "partition_by": columns,
+            "progress": {**layout.progress, **(progress or {})},
         }
-        self._files.publish_text(self._receipt(load.id), json.dumps(receipt))
-        logger.info("%s: %d rows kept, %d added", self.path, load.rows_before, load.rows_added)
-        return load
+        self._files.write_text(f"{folder}/{_NOTE}", json.dumps(note))
+        logger.info("%s: %d rows kept, %d added", self.path, layout.rows, added)
+        return added
 
-    def _greatest_id(self, pattern: re.Pattern) -> int:
-        names = self._files.names_in(self.path)
-        for name in names:
-            if not name.startswith((f"{LOAD_ID}=", "_", ".")):
-                raise ValueError(f"{self.path} is not a table: it holds {name!r}")
-        return max((int(found[1]) for found in map(pattern.fullmatch, names) if found), default=0)
+    def _finish_overwrite(self) -> None:
+        """After a stop between these two renames, the next look at the table does the second."""
+        self._set_aside(self.path)
+        self._files.rename(self._beside("_next"), self.path)
+
+    def _set_aside(self, folder: str) -> None:
+        if self._files.exists(folder):
+            self._files.rename(folder, f"{self._beside('_replaced')}/{uuid.uuid4().hex}")
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -237,40 +225,10 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def _partition_columns(asked: str | Sequence[str] | None, kept: TableState) -> list[str]:
-    stored = list(kept.partition_by)
-    if asked is None:
-        return stored
-    columns = [asked] if isinstance(asked, str) else list(asked)
-    if kept.loads and columns != stored:
-        raise ValueError(f"The table is partitioned by {stored}, not by {columns}")
-    return columns
-
-
-def _line_up(rows: DataFrame, stored: StructType | None) -> tuple[DataFrame, StructType]:
-    """Spell the batch's columns as the table does, and return the schema of both together."""
-    fields = {column.name.lower(): column for column in stored or ()}
-    names = []
-    for column in rows.schema.toNullable():
-        if column.name.lower() == LOAD_ID:
-            raise ValueError(f"The column name {LOAD_ID} is reserved")
-        known = fields.setdefault(column.name.lower(), StructField(column.name, column.dataType))
-        if known.dataType != column.dataType:
-            raise TypeError(
-                f"Column {known.name} is stored as {known.dataType.simpleString()}, "
-                f"but the batch has {column.dataType.simpleString()}"
-            )
-        names.append(known.name)
-    if names != rows.columns:
-        rows = rows.toDF(*names)
-    return rows, StructType(list(fields.values()))
-
-
-def _refusing_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Fail on an empty partition value, which Spark would silently read back as null."""
-    for name in partition_by:
-        if rows.schema[name].dataType == STRING:
-            value = F.col(quoted(name))
-            refusal = F.raise_error(f"Partition column {name} holds empty text")
-            rows = rows.withColumn(name, F.when(value == "", refusal).otherwise(value))
-    return rows
+def _with_new_columns(stored: DataFrame, rows: DataFrame) -> StructType:
+    """The schema of both together. Parquet cannot read one column in two types."""
+    types = {name.lower(): kind for name, kind in stored.dtypes}
+    for name, kind in rows.dtypes:
+        if types.get(name.lower(), kind) != kind:
+            raise TypeError(f"Column {name} is stored as {types[name.lower()]}, not as {kind}")
+    return stored.unionByName(rows, allowMissingColumns=True).schema

@@ -1,22 +1,26 @@
 """Calling a JSON web service for every row of a table of requests."""
 
+import logging
+import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
 from typing import Any
 from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchlake.functions.json_text import is_well_formed
-from matchlake.schemas import INT, STRING, TIMESTAMP, struct_of
+from matchlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct_of
+
+logger = logging.getLogger(__name__)
 
 OK = 200
 NOT_FOUND = 404
@@ -26,7 +30,16 @@ THROTTLED = 429
 # Takes requests, each with its ``url``, and adds their answers as ``Client.fetch`` does.
 Fetch = Callable[[DataFrame], DataFrame]
 
-_OUTCOME = struct_of(tries=INT, status=INT, body=STRING, fetched_at=TIMESTAMP)
+# What a request has been through. A request that is taken up again brings these columns along.
+_HISTORY = ("tries", "failures")
+_OUTCOME = struct_of(
+    **dict.fromkeys(_HISTORY, INT),
+    is_finished=BOOLEAN,
+    response_id=LONG,
+    status=INT,
+    body=STRING,
+    fetched_at=TIMESTAMP,
+)
 # Bodies can be large, so they leave a task in small batches.
 _ANSWERS_PER_BATCH = 256
 
@@ -45,18 +58,18 @@ class Call:
 
 @dataclass(frozen=True)
 class Answer:
-    """What a call brought; the default is no answer. ``final`` says that retrying is pointless."""
+    """What a call brought; the default is silence. ``final`` says that retrying is pointless."""
 
     status: int | None = None
     body: str | None = None
     retry_after: float = 0.0
     final: bool = False
+    response_id: int | None = None
 
     @property
-    def is_worth_retrying(self) -> bool:
+    def is_passing_failure(self) -> bool:
         """True after silence, a quota hit or a server error."""
-        passing = self.status in (None, THROTTLED) or 500 <= self.status <= 599
-        return passing and not self.final
+        return self.status in (None, THROTTLED) or 500 <= self.status <= 599
 
 
 def http_get(call: Call) -> Answer:
@@ -82,12 +95,15 @@ class Client:
 
     ``params`` and ``headers`` go only to the transport, so an access token reaches no column.
     ``calls_per_second`` is the quota of the whole job. Each of the ``workers`` tasks, by default
-    one per core of the cluster, keeps to its share. With ``give_up_after_refusals``, a task that
-    sees that many refusals in a row takes the token to be spent and leaves its other requests
-    unasked.
+    one per core of the cluster, keeps to its share.
+
+    A request ends after ``max_tries`` passing failures, or if the transport returns ``None`` to say
+    that there is nobody to ask. With ``give_up_after_refusals``, a refusal never ends it: the call
+    is repeated, and after that many refusals in a row the task takes the token to be spent and
+    returns its remaining requests as unfinished.
     """
 
-    transport: Callable[[Call], Answer] = http_get
+    transport: Callable[[Call], Answer | None] = http_get
     params: Mapping[str, str] = field(default_factory=dict, repr=False)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout: float = 10.0
@@ -100,17 +116,20 @@ class Client:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Call each row's ``url`` and add the last answer. A failed request stops no other.
 
-        The added columns are ``tries``, ``status``, ``body``, ``fetched_at`` and ``error``. Every
-        action on the result calls the service again, so write it once and read that table. Keep
-        ``spark.speculation`` off, since a second copy of a task would exceed the quota.
+        Every request gets ``tries``, ``failures`` and ``is_finished``. If it was asked, it also has
+        ``response_id``, ``status``, ``body`` and ``fetched_at``; ``error`` tells what went wrong.
+        Every action on the result calls the service again, so write it once and read that table.
+        Keep ``spark.speculation`` off, since a second copy of a task would exceed the quota.
         """
         workers = self.workers or requests.sparkSession.sparkContext.defaultParallelism
         interval = workers / self.calls_per_second if self.calls_per_second else 0
         answers = requests.repartition(workers, "url").mapInArrow(
             lambda batches: _Worker(self, interval).answer_all(batches),
-            StructType([*requests.schema, *_OUTCOME]),
+            StructType([*requests.drop(*_HISTORY).schema, *_OUTCOME]),
         )
-        return answers.withColumn("error", call_error())
+        own_id = F.when(F.col("fetched_at").isNotNull(), F.xxhash64("url", "fetched_at"))
+        numbered = answers.withColumn("response_id", F.nvl("response_id", own_id))
+        return numbered.withColumn("error", call_error())
 
 
 def call_error() -> Column:
@@ -133,39 +152,45 @@ class _Worker:
         self._refusals = 0
 
     def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int32(), pa.int32(), pa.string(), pa.timestamp("us"))
         for batch in batches:
+            given = [name for name in batch.column_names if name not in _HISTORY]
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 requests = batch.slice(start, _ANSWERS_PER_BATCH)
-                outcomes = [self._ask(row) for row in requests.to_pylist() if not self._gave_up()]
-                if outcomes:
-                    answered = requests.slice(0, len(outcomes))
-                    for name, values, kind in zip(_OUTCOME.names, zip(*outcomes), types):
-                        answered = answered.append_column(name, pa.array(values, kind))
-                    yield answered
-
-    def _gave_up(self) -> bool:
-        limit = self._client.give_up_after_refusals
-        return limit is not None and self._refusals >= limit
-
-    def _ask(self, request: Mapping[str, Any]) -> tuple[int, int | None, str | None, datetime]:
-        client, url = self._client, request["url"]
-        for attempt in range(1, client.max_tries + 1):
-            call = Call(url, client.params, client.headers, client.timeout, attempt, request)
-            answer = self._call(call)
-            if not answer.is_worth_retrying:
+                rows = [self._ask(request) for request in requests.to_pylist()]
+                outcomes = pa.RecordBatch.from_pylist(rows, to_arrow_schema(_OUTCOME))
+                columns = [*requests.select(given).columns, *outcomes.columns]
+                yield pa.record_batch(columns, names=[*given, *_OUTCOME.names])
+
+    def _ask(self, request: Mapping[str, Any]) -> dict[str, Any]:
+        client, patience = self._client, self._client.give_up_after_refusals
+        tries, failures = (request.get(name, 0) for name in _HISTORY)
+        last, is_finished = {}, False
+        while not is_finished and self._refusals < (patience or math.inf):
+            settings = client.params, client.headers, client.timeout
+            answer = self._call(Call(request["url"], *settings, tries + 1, request))
+            if answer is None:
+                is_finished = True
                 break
-            pause = max(answer.retry_after, client.backoff_seconds * 2 ** (attempt - 1))
-            self._next_call = max(self._next_call, time.monotonic() + pause)
-        self._refusals = self._refusals + 1 if answer.status == TOKEN_REFUSED else 0
-        return attempt, answer.status, answer.body, datetime.now(UTC).replace(tzinfo=None)
-
-    def _call(self, call: Call) -> Answer:
+            tries += 1
+            last = vars(answer) | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+            self._refusals = self._refusals + 1 if answer.status == TOKEN_REFUSED else 0
+            goes_on = bool(self._refusals and patience)
+            if answer.is_passing_failure:
+                pause = max(answer.retry_after, client.backoff_seconds * 2**failures)
+                self._next_call = max(self._next_call, time.monotonic() + pause)
+                failures += 1
+                goes_on = failures < client.max_tries
+            is_finished = answer.final or not goes_on
+        return last | {"tries": tries, "failures": failures, "is_finished": is_finished}
+
+    def _call(self, call: Call) -> Answer | None:
         wait = self._next_call - time.monotonic()
         if wait > 0:
             time.sleep(wait)
         self._next_call = time.monotonic() + self._interval
         try:
             return self._client.transport(call)
-        except (OSError, HTTPException):
+        except Exception as trouble:
+            # The message is left out, because it could quote the token.
+            logger.warning("A call to %s raised %s", call.url, type(trouble).__name__)
             return Answer()

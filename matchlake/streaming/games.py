@@ -2,7 +2,7 @@
 
 The streams only drop repeats, with state keyed by the whole game, which spreads a busy player over
 all partitions. Each batch of new games is then aggregated and combined with the stored rows of
-just the keys that it touches. A table's newest load holds exactly the rows that changed.
+just the keys that it touches. ``changed_since`` gives a table's rows that a batch changed.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from matchlake.silver.cleaning import DEFAULT_RULES, Rules, typed_games
 from matchlake.sources.lake import Lake
 from matchlake.sources.merges import KeyedTable
 from matchlake.sources.table import Load, Progress
+from matchlake.sources.workspace import materialize
 from matchlake.streaming.repeats import first_arrivals
 from matchlake.streaming.trigger import append_arrived, run_trigger
 
@@ -65,17 +66,14 @@ def stream_champion_days(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_R
 
 
 def stream_play_sessions(lake: Lake, bronze: DataFrame, gap_ms: int = SESSION_GAP_MS) -> KeyedTable:
-    """Keep each player's sittings current.
-
-    A late game can start a sitting earlier or bridge two. The rows that it makes obsolete are
-    published once more with no games, and are not among the table's current rows.
-    """
+    """Keep each player's sittings current. A late game can start one earlier, or bridge two."""
     table = lake.table("live/play_sessions", _SESSIONS)
-    sessions = KeyedTable(table, ["puuid", "first_game"], is_deleted="games = 0")
+    sessions = KeyedTable(table, ["puuid", "first_game"])
 
     def publish(games: DataFrame, progress: Progress) -> Load:
         stored = sessions.read(only=games.select("puuid"))
-        return sessions.upsert(_session_changes(stored, games, gap_ms), progress)
+        changes = materialize(_session_changes(stored, games, gap_ms))
+        return sessions.upsert(changes.where("games > 0"), progress, dropping=changes)
 
     games = first_arrivals(bronze.select(*_GAME)).drop("matchId")
     run_trigger(lake, "play_sessions", games, (table, publish))

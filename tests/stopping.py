@@ -1,6 +1,7 @@
 """Stopping a job just before one of its writes takes effect."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -13,14 +14,15 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at(table):
-    """Expect the job in the block to write ``table``'s files, and stop it before the receipt."""
-    publish_text = Files.publish_text
+    """Expect the job in the block to write a load of ``table``, and stop it before publishing."""
+    rename, name = Files.rename, Path(table.path).name
+    targets = f"{table.path}/", str(Path(table.path).parent / "_next" / name)
 
-    def publish_or_stop(files, path, text):
-        if path.startswith(f"{table.path}/"):
+    def rename_or_stop(files, folder, new_path):
+        if targets[0] in new_path or new_path.endswith(targets[1]):
             raise Stopped
-        publish_text(files, path, text)
+        rename(files, folder, new_path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Files, "publish_text", publish_or_stop)
+        patch.setattr(Files, "rename", rename_or_stop)
         yield

@@ -28,14 +28,15 @@ def run(spark, capsys):
 def test_each_layer_can_be_run_alone(run, lake, tmp_path):
     inputs = a_weeks_inputs(tmp_path / "inputs")
     run("start", lake.root, "--bronze", f"{inputs}/bronze_matches.parquet")
-    run("ingest", lake.root, "--inputs", inputs)
+    assert re.search(r"now has 5\..*ana\| +4\|", run("ingest", lake.root, "--inputs", inputs), re.S)
     assert (lake.bronze.state().rows, lake.silver.state().rows) == (5, 1)
 
-    run("load", lake.root, "--update-kpis")
+    assert re.search(r"now has 4\..*mark_local.*Arn", run("load", lake.root, "--update-kpis"), re.S)
+    assert run("load", lake.root) == "Nothing is new. Silver has 4 rows.\n"
     assert values_of(maintained_kpis(lake).read(), "games") == [1, 3]
 
     run("backfill", lake.root)
-    assert f"{lake.silver.path}/load_id=1" in run("compact", lake.root)
+    assert f"{lake.root}/silver/_replaced/matches/" in run("compact", lake.root)
     assert (lake.bronze.state().rows, lake.silver.state().rows) == (4, 4)
 
     with pytest.raises(SystemExit, match="analyse first"):

@@ -97,7 +97,7 @@ def test_a_refresh_writes_only_the_players_who_changed(spark, lake):
     loading.backfill(lake, bronze_of(spark, game("A", -5), game("A", 4.5, kills=30)))
     form.refresh_kpis(lake)
 
-    assert values_of(form.maintained_kpis(lake).table.read(after_load=first.id), "puuid") == ["A"]
+    assert values_of(form.maintained_kpis(lake).changed_since(first.id), "puuid") == ["A"]
     assert_kpis_are_current(lake)
     assert form.refresh_kpis(lake).rows_added == 0
 

@@ -114,11 +114,13 @@ def test_one_source_row_updates_every_target_row_in_its_range(spark):
         upserted(spark.createDataFrame([(9, "x"), (11, "y")], LAYOUT), target, near)
 
 
-def test_a_keyed_table_shows_each_keys_latest_row_across_compactions(spark, lake):
-    keyed = KeyedTable(lake.table("keyed", LAYOUT), ["id"], is_deleted="v IS NULL", max_loads=2)
-    for batch in [[(1, "a"), (2, "b"), (3, "c")], [(1, "A")], [(2, None)], [(4, "d")]]:
-        keyed.upsert(spark.createDataFrame(batch, LAYOUT))
+def test_a_keyed_table_holds_each_keys_latest_row_and_knows_what_changed(spark, lake):
+    keyed = KeyedTable(lake.table("keyed", LAYOUT), ["id"])
+    first = keyed.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], LAYOUT))
+    keyed.upsert(spark.createDataFrame([(1, "A")], LAYOUT))
+    keyed.upsert(spark.createDataFrame([(4, "d")], LAYOUT), dropping=spark.range(2, 3))
 
     assert rows_of(keyed.read()) == [(1, "A"), (3, "c"), (4, "d")]
+    assert_same_rows(spark.read.parquet(keyed.table.path).select("id", "v"), keyed.read())
     assert rows_of(keyed.read(only=spark.range(3))) == [(1, "A")]
-    assert len(keyed.table.state().loads) == 2
+    assert rows_of(keyed.changed_since(first.id)) == [(1, "A"), (4, "d")]

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake.bronze.fetches import compact
-from matchlake.plans.migration import import_player_folders, start_lake
+from matchlake.plans.migration import migrate_histories, read_player_folders, start_lake
 from matchlake.silver.loading import catch_up
 from tests.building import bronze_of, game, participant, start_of
 from tests.comparing import rows_of, values_of
+from tests.stopping import stopping_at
 
 
 @pytest.fixture
@@ -35,13 +36,28 @@ def test_old_histories_join_newer_games_and_survive_compaction(spark, lake, fold
     lake.bronze.append(bronze_of(spark, game("p1", 99)))
     catch_up(lake)
 
-    assert [import_player_folders(lake, folders).rows_added for _ in range(2)] == [4, 0]
+    first, second = (migrate_histories(lake, read_player_folders(lake, folders)) for _ in range(2))
+    assert (first.bronze.rows_added, first.silver.rows_added) == (4, 4)
+    assert (second.bronze.rows_added, second.silver.rows_added) == (0, 0)
+    assert rows_of(second.players) == [
+        ("p1", 1, 1, 3, 3, 3),
+        ("p2", 1, 1, 1, 1, 1),
+        ("p3", 1, 0, 1, 1, 1),
+    ]
     assert values_of(lake.silver.read(), "puuid") == ["p1", "p1", "p1", "p2", "p3"]
     assert compact(lake.bronze).rows_stored == 5
     imported = lake.bronze.read().where("puuid = 'p3'").select("kills", "goals", "fetched_at")
     assert rows_of(imported) == [(2, '{"a":1}', datetime(2024, 1, 2))]
 
 
-def test_files_without_match_ids_cannot_be_adopted_in_place(lake, folders):
+@pytest.mark.parametrize("table", ["bronze", "silver"])
+def test_a_stopped_migration_neither_loses_nor_doubles_rows(lake, folders, table):
+    with stopping_at(getattr(lake, table)):
+        migrate_histories(lake, read_player_folders(lake, folders))
+    migrate_histories(lake, read_player_folders(lake, folders))
+    assert lake.bronze.read().count() == lake.silver.read().count() == 4
+
+
+def test_a_lake_cannot_start_from_files_without_match_ids(lake, folders):
     with pytest.raises(ValueError, match="matchId"):
         start_lake(lake, folders)

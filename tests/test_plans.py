@@ -61,3 +61,11 @@ def test_json_is_parsed_once_and_in_the_jvm(final_plan, name):
 def test_whole_histories_are_windowed_by_block_and_not_by_player(final_plan, name):
     _, below_the_last_window = final_plan(name).split("Window", 1)
     assert "_block" in re.search(r"Exchange .*", below_the_last_window)[0]
+
+
+def test_participants_are_shuffled_at_most_once_and_no_body_is_parsed_again(final_plan):
+    plan = final_plan("participant_filter")
+    above_the_documents = plan.split("FileScan")[0]
+
+    assert above_the_documents.count("Exchange") == 1
+    assert not any("body" in columns for columns in columns_read(plan))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from matchlake.bronze.ingest import ingest
+from matchlake.bronze.ingest import bronze_preview, ingest
 from matchlake.gold.dashboard import find_player
 from matchlake.plans.migration import start_lake
 from matchlake.plans.refresh import refresh
@@ -59,6 +59,15 @@ def test_a_player_who_leaves_the_roster_can_still_be_looked_up(lake, inputs):
     assert find_player(lake.known_players.read(), "Ana#1") == "ana"
 
 
+def test_the_preview_counts_each_players_rows_and_shows_one_of_them(lake, inputs):
+    ingest(lake, inputs.roster, inputs.logs)
+    lake.profiles.append(lake.spark.sql("SELECT 'idle' AS puuid"))
+    preview, bronze = bronze_preview(lake), lake.bronze.read()
+
+    assert rows_of(preview.select("puuid", "stored_rows")) == [("ana", 4), ("bo", 1), ("idle", 0)]
+    assert preview.where("stored_rows > 0").select(bronze.columns).subtract(bronze).isEmpty()
+
+
 def test_bronze_keeps_every_field_and_grows_columns_for_new_ones(spark, lake, inputs, tmp_path):
     ingest(lake, inputs.roster, inputs.logs)
     assert "styles" not in lake.bronze.read().columns

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake.bronze.fetches import arrivals, compact, fetched_before
+from matchlake.gold.form import maintained_kpis
+from matchlake.plans.restatement import restate
 from matchlake.schemas import SILVER
-from matchlake.silver import loading
+from matchlake.silver import audit, loading
 from matchlake.silver.cleaning import Rules, clean
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
@@ -104,6 +106,53 @@ def test_unreadable_silver_stops_the_load(spark, lake):
     assert lake.silver.state().rows == 1
 
 
+def test_a_load_without_new_games_leaves_silver_untouched(spark, lake):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in Path(lake.silver.path).glob("**/*")}
+
+    loading.load(lake, bronze_of(spark, game("a", 5)))
+    before = files()
+    load = loading.load(lake, bronze_of(spark, game("a", 4), game("a", 6, kills=None)))
+
+    assert (load.rows_added, load.rows_stored) == (0, 1) and files() == before
+    assert lake.silver.rows_of(load).isEmpty()
+
+
+def test_marks_are_worked_out_only_for_the_players_of_the_batch(any_spark):
+    silver = clean(bronze_of(any_spark, *(game(puuid, 5) for puuid in "abcd"), game("e", 1)))
+    batch = bronze_of(any_spark, game("a", 3), game("c", 9), game("e", 9))
+    marks = loading.marks_for(batch, silver).rows
+    assert rows_of(marks) == [("a", start_of(5)), ("c", start_of(5))]
+
+
+def test_an_audit_entry_that_a_stop_left_out_is_made_up_for(spark, lake):
+    log, bronze = lake.table("audit"), bronze_of(spark, game("a", 0), game("a", 1))
+    audit.audited_load(lake, bronze_of(spark, game("a", 0)), log)
+    with stopping_at(log):
+        audit.audited_load(lake, bronze, log)
+    audit.audited_load(lake, bronze, log)
+    assert rows_of(log.read()) == [(1, "a", 0, 1, 1), (2, "a", 1, 1, 1)]
+
+
+@pytest.mark.parametrize("stop", [None, "silver", "kpis"])
+def test_a_restatement_keeps_only_latest_fetches_and_leaves_nobody_stale(spark, lake, stop):
+    stored = [game("fixed", 5), game("gone", 5), game("same", 5), game("late", 5)]
+    later = {"fetched_at": datetime(2024, 2, 1)}
+    news = [game("fixed", 5, visionScore=9, **later), game("gone", 5, kills=None, **later)]
+    bronze, kpis = bronze_of(spark, *stored, *news, game("late", 1)), maintained_kpis(lake)
+    loading.load(lake, bronze_of(spark, *stored))
+    assert restate(lake, bronze_of(spark, *stored)).isEmpty()
+    if stop:
+        with stopping_at({"silver": lake.silver, "kpis": kpis.table}[stop]):
+            restate(lake, bronze)
+    affected = rows_of(restate(lake, bronze))
+
+    assert affected == ([] if stop == "kpis" else [("fixed", 1, 1), ("gone", 1, 0), ("late", 0, 1)])
+    figures = kpis.read().select("puuid", "games", "vision")
+    assert rows_of(figures) == [("fixed", 1, 9), ("late", 2, 0), ("same", 1, 0)]
+    assert stop == "kpis" or values_of(kpis.changed_since(1), "puuid") == ["fixed", "late"]
+
+
 def test_backfill_adds_late_games_but_corrects_no_stored_one(spark, lake):
     loading.load(lake, bronze_of(spark, game("a", 5)))
     late = [game("a", 1), game("a", 1), game("a", 1, visionScore=9)]
@@ -122,7 +171,6 @@ def test_one_players_games_are_found_by_a_filter_on_sorted_files(big_spark, tmp_
     assert loading.player_games(lake.silver, "p07").isEmpty()
     rows = [game(f"p{number:02}", hour) for number in range(40) for hour in range(5)]
     loading.load(lake, bronze_of(big_spark, *rows))
-    loading.cluster_by_player(lake.silver)
     found = loading.player_games(lake.silver, "p07")
 
     assert values_of(found, "puuid") == ["p07"] * 5

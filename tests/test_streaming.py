@@ -105,7 +105,7 @@ def test_only_changed_players_are_published(spark, lake, arrive):
     arrive(bronze_matches=[game("a", 0), game("b", 1)])
     live = games.stream_player_kpis(lake, stream)
 
-    assert rows_of(live.table.read(after_load=published).select("puuid", "games")) == [("b", 2)]
+    assert rows_of(live.changed_since(published).select("puuid", "games")) == [("b", 2)]
 
 
 def test_a_late_game_joins_two_sittings(spark, lake, arrive):

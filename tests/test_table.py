@@ -1,4 +1,4 @@
-"""Stored tables: write modes, growing schemas, partitions, and writes that stop midway."""
+"""Folders and tables: write modes, growing schemas, partitions, and writes that stop midway."""
 
 from datetime import datetime
 from pathlib import Path
@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.schemas import SILVER
-from matchlake.sources.files import Files
-from matchlake.sources.table import WRITE_MODES, Table, TableExistsError, TableMissingError
+from matchlake.sources.files import Files, literal_pattern
+from matchlake.sources.folders import WRITE_MODES, read_folder, write_folder
+from matchlake.sources.table import Table, TableMissingError
 from tests.comparing import assert_same_rows, plan_of, rows_of, values_of
 
 
@@ -21,27 +22,40 @@ def contents(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def plainly(spark, path):
+    """The ids that a reader finds who knows nothing of this library."""
+    return values_of(spark.read.parquet(literal_pattern(path)), "id")
+
+
 @pytest.mark.parametrize("mode", WRITE_MODES)
-def test_every_mode_creates_a_missing_table(spark, table, mode):
-    table.write(spark.range(2), mode)
-    assert values_of(table.read(), "id") == [0, 1]
+def test_every_mode_creates_a_missing_folder(spark, table, mode):
+    write_folder(spark.range(2), table.path, mode)
+    assert values_of(read_folder(spark, table.path), "id") == [0, 1]
 
 
 @pytest.mark.parametrize("mode, ids", [("overwrite", [1]), ("append", [0, 1]), ("ignore", [0])])
-def test_modes_on_a_present_table(spark, table, mode, ids):
-    table.write(spark.range(1))
-    load = table.write(spark.range(1, 2), mode)
+def test_modes_on_a_present_folder(spark, table, mode, ids):
+    spark.range(1).write.parquet(table.path)
+    write_folder(spark.range(1, 2), table.path, mode)
+    assert values_of(read_folder(spark, table.path), "id") == plainly(spark, table.path) == ids
+
 
-    assert values_of(table.read(), "id") == ids
-    assert load.rows_stored == len(ids)
+def test_error_mode_refuses_even_a_folder_without_rows(spark, table):
+    write_folder(spark.range(0), table.path)
+    with pytest.raises(FileExistsError):
+        write_folder(spark.range(1), table.path, "error")
+    with pytest.raises(Exception, match="save mode"):
+        write_folder(spark.range(1), table.path, "merge")
 
 
-def test_error_mode_refuses_even_an_empty_table(spark, table):
-    table.write(spark.range(0))
-    with pytest.raises(TableExistsError):
-        table.write(spark.range(1), "error")
-    with pytest.raises(ValueError, match="mode"):
-        table.write(spark.range(1), "merge")
+def test_a_plain_reader_sees_what_the_table_holds(spark, table):
+    spark.range(2).write.parquet(table.path)
+    assert values_of(table.read(), "id") == [0, 1]
+
+    assert table.append(spark.range(2, 4)).rows_stored == 4
+    assert plainly(spark, table.path) == [0, 1, 2, 3]
+    assert table.write(spark.range(7, 8)).rows_stored == 1
+    assert plainly(spark, table.path) == [7]
 
 
 def test_a_missing_table_is_empty_only_with_a_schema(lake, table):
@@ -50,16 +64,13 @@ def test_a_missing_table_is_empty_only_with_a_schema(lake, table):
         table.read()
 
 
-def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, table, tmp_path):
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, table):
     table.write(spark.range(1))
-    Path(table.path, "_receipt_2.json").write_text("damaged on purpose")
+    Path(table.path, "load_id=2").mkdir()
+    Path(table.path, "load_id=2", "_load.json").write_text("damaged on purpose")
     with pytest.raises(ValueError):
         table.read()
 
-    spark.range(1).write.parquet(str(tmp_path / "plain"))
-    with pytest.raises(ValueError, match="not a table"):
-        Table(spark, str(tmp_path / "plain"), SILVER).read()
-
 
 def test_appends_line_columns_up_by_name_and_leave_stored_files_alone(spark, table):
     table.append(spark.sql("SELECT 1 AS id, 'x' AS old"))
@@ -75,22 +86,20 @@ def test_appends_line_columns_up_by_name_and_leave_stored_files_alone(spark, tab
 
 def test_an_overwrite_replaces_the_columns_and_may_read_the_table_itself(spark, table):
     table.write(spark.range(3))
-    earlier = table.read()
-    table.write(earlier.select((F.col("id") * 2).alias("double")))
+    table.write(table.read().select((F.col("id") * 2).alias("double")))
 
     assert values_of(table.read(), "*") == [0, 2, 4]
-    assert values_of(earlier, "id") == [0, 1, 2]
-    assert table.unused_folders() == [f"{table.path}/load_id=1"]
+    assert [plainly(spark, folder) for folder in table.unused_folders()] == [[0, 1, 2]]
 
 
 def test_partition_values_come_back_exactly(spark, table):
     rows = [(1, lane, "2024-01") for lane in [None, "TOP", "top", " TOP", "007", "null", "a/b=c%"]]
-    table.write(spark.createDataFrame(rows, "id int, lane string, month string"), "append", "lane")
+    table.append(spark.createDataFrame(rows, "id int, lane string, month string"), None, "lane")
 
     assert_same_rows(table.read(), rows)
     assert "PartitionFilters: [isnotnull(lane" in plan_of(table.read().where("lane = 'TOP'"))
     with pytest.raises(ValueError, match="partitioned by"):
-        table.write(table.read(), "append", ["month", "lane"])
+        table.append(table.read(), partition_by=["month", "lane"])
     with pytest.raises(Exception, match="empty text"):
         table.append(table.read().withColumn("lane", F.lit("")))
 
@@ -106,15 +115,15 @@ def test_round_trip_in_other_formats_with_options(spark, tmp_path, file_format):
     assert all(".gz" in file or ".zlib" in file for file in table.read().inputFiles())
 
 
-@pytest.mark.parametrize("mode", ["append", "overwrite"])
-def test_a_write_that_stops_changes_nothing(spark, table, monkeypatch, mode):
+@pytest.mark.parametrize("write", [Table.append, Table.write])
+def test_a_write_that_stops_changes_nothing(spark, table, monkeypatch, write):
     table.write(spark.range(1))
     with pytest.raises(Exception, match="lost task"):
-        table.write(spark.range(9).where("assert_true(id < 8, 'lost task') IS NULL"), mode)
+        write(table, spark.range(9).where("assert_true(id < 8, 'lost task') IS NULL"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Files, "publish_text", lambda *_: 1 / 0)
-        table.write(spark.range(5, 9), mode)
-    assert values_of(table.read(), "id") == [0]
+        patch.setattr(Files, "rename", lambda *_: 1 / 0)
+        write(table, spark.range(5, 9))
+    assert values_of(table.read(), "id") == plainly(spark, table.path) == [0]
 
     table.append(spark.range(1, 2))
     assert values_of(table.read(), "id") == [0, 1]
@@ -125,23 +134,18 @@ def test_later_loads_can_be_read_alone_and_progress_outlives_an_overwrite(spark,
     table.append(spark.range(1, 3), {"b": 5})
     assert rows_of(table.read(after_load=first.id, with_load_id=True)) == [(1, 2), (2, 2)]
 
-    table.rewrite(table.read(), {"a": 2})
+    table.write(table.read(), {"a": 2})
     assert table.state().progress == {"a": 2, "b": 5}
 
 
-def test_adopted_files_are_read_in_place_and_never_changed(spark, table, tmp_path):
-    spark.sql("SELECT 1 AS id").write.parquet(str(tmp_path / "old/player_a"))
-    spark.sql("SELECT 2 AS id, 'x' AS extra").write.parquet(str(tmp_path / "old/player_b"))
-    originals, pattern = contents(tmp_path / "old"), str(tmp_path / "old/player_*")
+def test_an_overwrite_that_stops_between_its_renames_is_finished_later(spark, table, monkeypatch):
+    table.write(spark.range(1))
+    rename = Files.rename
 
-    adopted = table.adopt(pattern)
-    table.append(spark.sql("SELECT 3 AS id, true AS newer"))
-    assert (adopted.rows_added, table.adopt(pattern).rows_added) == (2, 0)
-    assert rows_of(table.read()) == [(1, None, None), (2, "x", None), (3, None, True)]
-    assert values_of(table.read(after_load=adopted.id), "id") == [3]
+    def all_but_the_last(files, folder, new_path):
+        return 1 / 0 if new_path == table.path else rename(files, folder, new_path)
 
-    table.write(table.read().where("id > 1"))
-    assert values_of(table.read(), "id") == [2, 3]
-    assert contents(tmp_path / "old") == originals
-    with pytest.raises(TableExistsError):
-        table.adopt(pattern)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Files, "rename", all_but_the_last)
+        table.write(spark.range(5, 7))
+    assert values_of(table.read(), "id") == plainly(spark, table.path) == [5, 6]

@@ -27,7 +27,7 @@ def test_only_passing_failures_are_retried_and_none_stops_another_request(spark,
     def transport(call):
         assert (call.headers, call.params) == ({"X-Token": "made-up"}, {"count": "20"})
         if call.request["matchId"] == "unreachable":
-            raise TimeoutError
+            raise RuntimeError(call.headers)
         return tries[call.request["matchId"]][call.attempt - 1]
 
     client = Client(transport, {"count": "20"}, {"X-Token": "made-up"}, backoff_seconds=0)
@@ -95,11 +95,16 @@ def test_an_extraction_resumes_with_a_new_token_and_repeats_no_call(spark, lake,
 
     spent = Extraction(lake, "monday", service(call_log, refused="/ids"), calls_per_write=4)
     assert not spent.run(roster)
-    assert values_of(spent.requests().where("NOT is_settled"), "status")[0] == 403
+    waiting = spent.requests().where("outcome = 'waiting'").select("endpoint", "tries", "status")
+    assert rows_of(waiting) == [("matchlist", 0, None)] * 5 + [("matchlist", 1, 403)]
+
+    last_call = Extraction(lake, "monday", service(call_log, refused="/M1"))
+    assert not last_call.run(roster)
 
     renewed = Extraction(lake, "monday", service(call_log))
     assert renewed.run(roster) and renewed.run(roster)
     calls = call_log.read_text().splitlines()
     assert len(calls) == len(set(calls)) == 7 + 6 + 3
-    assert all(values_of(renewed.requests(), "is_settled"))
+    assert values_of(renewed.requests(), "outcome") == ["failed"] + ["ok"] * 15
+    assert values_of(renewed.requests(), "tries") == [1] * 14 + [2] * 2
     assert values_of(refresh(lake, roster, renewed.logs()).players, "games") == [3] * 6
