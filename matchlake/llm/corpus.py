@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import Lookup
 from matchlake.sources.inputs import Inputs
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,10 +31,10 @@ def row_key() -> Column:
     return F.struct("doc_id", digest(whole_text()).alias("digest"))
 
 
-def matching(docs: DataFrame, keys: Lookup, how: str) -> DataFrame:
-    """Join ``docs`` to ``keys``, a column ``row`` of row keys, as a left_semi or left_anti join."""
+def matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A left_semi or left_anti join of ``docs`` to a stored table with row keys in ``row``."""
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("document"))
-    return keys.join_to(keyed, ["row"], how).select("document.*")
+    return keyed.join(keys, "row", how).select("document.*")
 
 
 def bounded_sample(rows: DataFrame, key: str, total: int, limit: int) -> DataFrame:

@@ -44,7 +44,7 @@ def fractional_cover(
     """A nearly optimal solution of the linear program.
 
     A length's price starts at the length, and falls by a factor of exp(``steepness``) while its
-    pieces are covered. Each round buys a little of all configurations within ``tolerance`` of the
+    pieces are covered. Each pass buys a little of all configurations within ``tolerance`` of the
     dearest, so the lengths that lag behind are served first.
     """
     cover: Counter[Configuration] = Counter()

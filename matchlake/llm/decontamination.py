@@ -25,7 +25,7 @@ from matchlake.llm.batches import Shipped, slices
 from matchlake.llm.corpus import matching, row_key, type_of, whole_text
 from matchlake.llm.hamming import BITS, HammingIndex
 from matchlake.llm.words import Texts, Words
-from matchlake.operators.joins import Lookup, union_by_name
+from matchlake.operators.joins import union_by_name
 from matchlake.operators.sequences import Sequences
 from matchlake.sources.workspace import store
 
@@ -76,7 +76,7 @@ def drop_leaks(
     """The rows of ``docs`` in which ``find_leaks`` finds nothing."""
     keyed = docs.select(row_key().alias("row"), whole_text())
     leaking = _leaks(keyed, benchmark, closeness, part_bytes).select("row").distinct()
-    return matching(docs, Lookup.of(leaking), "left_anti")
+    return matching(docs, store(leaking), "left_anti")
 
 
 def _leaks(

@@ -29,7 +29,6 @@ from matchlake.llm.batches import per_text, slices
 from matchlake.llm.classes import class_figures, components_of, with_components
 from matchlake.llm.corpus import freeing_shuffles, matching, row_key, whole_text
 from matchlake.llm.order_minhash import OrderMinHash
-from matchlake.operators.joins import Lookup
 from matchlake.sources.workspace import store, store_step
 
 SIMILARITY = 0.8
@@ -88,11 +87,13 @@ class NearCopies:
     def kept(self) -> DataFrame:
         """One row of ``docs`` for each class, even if that row was repeated."""
         verdicts = self._rows.groupBy("row", F.expr("row = keeper AS kept")).count()
-        surplus = Lookup.of(verdicts.where("NOT kept OR count > 1"), repeated=F.count_if("kept"))
+        surplus, seen = store_step(
+            verdicts.where("NOT kept OR count > 1"), repeated=F.count_if("kept")
+        )
         single = matching(self.docs, surplus, "left_anti")
-        if not surplus.measures["repeated"]:
+        if not seen["repeated"]:
             return single
-        repeated = matching(self.docs, surplus.same_size(surplus.rows.where("kept")), "left_semi")
+        repeated = matching(self.docs, surplus.where("kept"), "left_semi")
         once = repeated.groupBy(row_key()).agg(F.first(F.struct("*")).alias("document"))
         return single.union(once.select("document.*"))
 
