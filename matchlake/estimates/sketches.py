@@ -85,6 +85,8 @@ def popular_builds(games: DataFrame, error: float = 0.001) -> DataFrame:
         games.select(build.alias("build"), (F.spark_partition_id() % _MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(sketch, F.count("*").alias("total"))
+        # Without a grouping, Spark fails on partitions that hold no sketch.
+        .groupBy(F.lit("all"))
         .agg(top, F.sum("total").alias("total"))
         .selectExpr("total", "inline(top) AS (build, games)")
         .where(F.col("build").isNotNull() & (F.col("games") >= 1.5 * error * F.col("total")))
