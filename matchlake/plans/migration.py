@@ -34,13 +34,14 @@ def start_lake(
 ) -> Load:
     """Fill a new lake from existing bronze and profile files, and build its silver.
 
-    Tables that are filled already stay as they are, so a start that stopped can be repeated.
+    A start that stopped can be repeated. A lake with other rows raises ``FileExistsError``.
     """
     reader = lake.spark.read.options(**lake.options, mergeSchema=True)
     bronze = _in_bronze_types(reader.parquet(bronze_files))
     if missing := set(BRONZE.names) - set(bronze.columns):
         raise ValueError(f"{bronze_files} lacks the columns {sorted(missing)}")
-    if lake.bronze.state().last_load > 1:
+    stored = lake.bronze.state()
+    if stored.loads and bronze_files not in stored.progress:
         raise FileExistsError(lake.bronze.path)
 
     def copy_profiles() -> None:
@@ -50,7 +51,7 @@ def start_lake(
     built, *_ = side_by_side(
         lake.spark,
         lambda: load(lake, bronze, rules, progress={"bronze": 1}),
-        lambda: lake.bronze.exists() or lake.bronze.append(bronze),
+        lambda: stored.loads or lake.bronze.append(bronze, {bronze_files: 1}),
         copy_profiles,
     )
     return built

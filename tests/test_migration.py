@@ -10,7 +10,7 @@ import pytest
 from matchlake.bronze.fetches import compact
 from matchlake.plans.migration import migrate_histories, read_player_folders, start_lake
 from matchlake.silver.loading import catch_up
-from tests.building import bronze_of, game, participant, start_of
+from tests.building import bronze_of, game, participant, start_of, write_inputs
 from tests.comparing import rows_of, values_of
 from tests.stopping import stopping_at
 
@@ -61,3 +61,14 @@ def test_a_stopped_migration_neither_loses_nor_doubles_rows(lake, folders, table
 def test_a_lake_cannot_start_from_files_without_match_ids(lake, folders):
     with pytest.raises(ValueError, match="matchId"):
         start_lake(lake, folders)
+
+
+def test_a_start_can_be_repeated_but_not_from_other_files(lake, tmp_path):
+    first, other = (
+        write_inputs(tmp_path / name, bronze_matches=[game(name, 0)]) + "/bronze_matches.parquet"
+        for name in ("first", "other")
+    )
+    assert [start_lake(lake, first).rows_added for _ in range(2)] == [1, 0]
+    with pytest.raises(FileExistsError):
+        start_lake(lake, other)
+    assert values_of(lake.bronze.read(), "puuid") == ["first"]
