@@ -1,14 +1,15 @@
 """Grouping documents that are copies or lightly edited copies of each other.
 
-Two texts are linked if they share an Order MinHash bucket and a banded alignment of their k-mers
-shows them similar enough. A class is a connected component of these links. The classes are exactly
-those that aligning every pair of every bucket would give, but few pairs are ever formed:
+Order MinHash buckets bring texts together, and two are linked if a banded alignment of their k-mers
+shows them similar enough. A class is a connected component of these links. It holds all that
+aligning every pair of every bucket would connect, but those pairs are never formed:
 
 1. Equal texts are one node.
 2. K-mers that occur in no other text cannot align. That bounds a text's similarity to all others,
    and rules out texts that merely share a passage, however many they are.
 3. Each text is aligned with one leader per bucket. This connects a large family in linear time.
-4. What is left are the pairs in a bucket that are not connected yet and still within the bound.
+4. Buckets that still hold several components are cut into tiles. A task searches a tile and reports
+   only links that connect something new.
 
 Any text, bucket or k-mer may be very common. What is known per key is therefore stored before it is
 joined back, which is the form of join whose large partitions adaptive execution splits.
@@ -24,21 +25,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.alignment import aligned_similarity
-from matchlake.llm.arrays import owners_of
-from matchlake.llm.batches import per_text, slices
+from matchlake.llm.arrays import Postings, owners_of
+from matchlake.llm.batches import per_text, slices, whole_groups
 from matchlake.llm.classes import class_figures, components_of, with_components
 from matchlake.llm.corpus import freeing_shuffles, matching, row_key, whole_text
 from matchlake.llm.order_minhash import OrderMinHash
-from matchlake.sources.workspace import store, store_step
+from matchlake.sources.workspace import shuffle_partitions, store, store_step
 
 SIMILARITY = 0.8
 
-# In the last step, a bucket is spread over one task for about every so many of its texts.
-TEXTS_PER_SALT = 256
+# A tile of the last step is two blocks, each of at most about so many texts and k-mers.
+TEXTS_PER_BLOCK = 128
+KMERS_PER_BLOCK = 500_000
 
-# With more open pairs than this per text in a bucket, it pays to tighten the bound first.
-PAIRS_PER_TEXT = 100
+# If the texts would each go to more tiles than this, it pays to tighten the bound first.
+TILES_PER_TEXT = 8
 
+_TILE = ["largest", "row_block", "column_block"]
 _ROUNDING = 1e-9
 
 
@@ -135,11 +138,11 @@ class _Search:
         leader = F.min_by(_outline(), F.struct(F.expr("kmers - shared"), "node"))
         leaders = store(members.groupBy("bucket").agg(leader.alias("other")))
         followers = members.join(leaders, "bucket").where("node != other.node")
-        components = components_of(self._links(followers)[0])
+        components = components_of(self._links_to_leaders(followers))
 
-        open_pairs = self._open_pairs(store(with_components(followers.drop("other"), components)))
-        links, count = self._links(open_pairs)
-        return components_of(links.union(components)) if count else components
+        groups = self._open_groups(store(with_components(followers.drop("other"), components)))
+        links, seen = store_step(self._links_in_tiles(groups), links=F.count("*"))
+        return components_of(links.union(components)) if seen["links"] else components
 
     def _shared_with_other_texts(self, members: DataFrame) -> DataFrame:
         holders = self._kmers(self.bodies).groupBy("kmer").agg(F.count("*"), F.min("node"))
@@ -161,41 +164,67 @@ class _Search:
         bounded = members.drop("shared").join(shared, "node")
         return store(bounded.where(F.expr("shared / kmers") >= self.similarity - _ROUNDING))
 
-    def _open_pairs(self, members: DataFrame) -> DataFrame:
-        """Pair those outside a bucket's largest component with all in other components."""
+    def _open_groups(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several components, once for each ``largest`` among those."""
         sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
         buckets = sizes.agg(
-            F.expr("max_by(component, (count, component)) AS largest"),
-            F.expr("sum(count) AS size"),
-            F.expr("sum(count) - max(count) AS outside"),
+            F.expr("max_by(component, (count, component)) AS largest"), F.expr("count(*) AS parts")
         )
-        divided, seen = store_step(
-            buckets.where("outside > 0"),
-            pairs_per_text=F.expr("coalesce(sum(double(size) * outside) / sum(size), 0)"),
+        divided = store(buckets.where("parts > 1").drop("parts"))
+        return store(members.join(divided, "bucket").drop("bucket").distinct())
+
+    def _links_in_tiles(self, groups: DataFrame, may_tighten: bool = True) -> DataFrame:
+        """Search each group for partners of those outside its largest component."""
+        blocks, seen = store_step(
+            groups.groupBy("largest").agg(
+                _blocks_for("component != largest").alias("row_blocks"),
+                _blocks_for("true").alias("column_blocks"),
+                F.min("kmers").alias("shortest"),
+            ),
+            copies=F.expr("coalesce(sum(row_blocks * column_blocks) / sum(column_blocks), 0)"),
         )
-        members = store(members.join(divided, "bucket"))
-        if seen["pairs_per_text"] > PAIRS_PER_TEXT:
-            members = self._within_reach(members, self._shared_with_other_components(members))
-
-        salts = F.ceil(F.col("size") / TEXTS_PER_SALT)
-        outsiders = members.where("component != largest").select(
-            "bucket",
-            F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
-            F.col("component").alias("other_component"),
-            _outline().alias("other"),
+        if may_tighten and seen["copies"] > TILES_PER_TEXT:
+            bounded = self._within_reach(groups, self._shared_with_other_components(groups))
+            at_most = F.expr("shared / (kmers + greatest(shortest - shared, 0))")
+            fewer = bounded.join(blocks, "largest").where(at_most >= self.similarity - _ROUNDING)
+            return self._links_in_tiles(store(fewer.select(groups.columns)), may_tighten=False)
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return rows.selectExpr(
+                "largest",
+                f"pmod(xxhash64(node), {own}_blocks) AS {own}_block",
+                f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+                f"{own == 'row'} AS is_row",
+                "node",
+                "component",
+                "text",
+            )
+
+        hasher, threshold = self.hasher, self.similarity
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, tiles in whole_groups(batches, _TILE):
+                found = [pair for at in tiles for pair in _connect(batch[at], hasher, threshold)]
+                nodes, others = np.array(found, np.int64).reshape(-1, 2).T
+                yield pa.record_batch({"node": nodes, "other": others})
+
+        texts = groups.join(blocks.where("row_blocks > 0"), "largest").join(self.bodies, "node")
+        outsiders = dealt(texts.where("component != largest"), "row", "column")
+        return (
+            outsiders.unionByName(dealt(texts, "column", "row"))
+            .repartition(shuffle_partitions(groups.sparkSession), *_TILE)
+            .sortWithinPartitions(_TILE)
+            .mapInArrow(search, "node long, other long")
         )
-        salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
-        pairs = salted.join(outsiders.hint("merge"), ["bucket", "salt"])
-        return pairs.where("component = largest OR component < other_component")
 
-    def _links(self, candidates: DataFrame) -> tuple[DataFrame, int]:
-        """Align each ``node`` with its ``other`` once, if the bound allows; and count the links."""
+    def _links_to_leaders(self, candidates: DataFrame) -> DataFrame:
+        """Align each ``node`` with each ``other`` that leads it, once and if the bound allows."""
         most = F.expr("least(shared, other.shared)")
         is_possible = most / (F.expr("kmers + other.kmers") - most) >= self.similarity - _ROUNDING
         possible = candidates.where(is_possible).selectExpr("node", "other.node AS other")
         pairs, seen = store_step(possible.distinct(), pairs=F.count("*"))
         if not seen["pairs"]:
-            return pairs, 0
+            return pairs
 
         hasher, threshold = self.hasher, self.similarity
 
@@ -209,9 +238,7 @@ class _Search:
         # Leaders come second, when the rows are wide enough for Spark to split their partitions.
         others = self.bodies.toDF("other", "other_text")
         with_texts = pairs.join(self.bodies, "node").join(others, "other")
-        links = with_texts.mapInArrow(align, "node long, other long")
-        links, seen = store_step(links, links=F.count("*"))
-        return links, seen["links"]
+        return store(with_texts.mapInArrow(align, "node long, other long"))
 
     def _kmers(self, texts: DataFrame) -> DataFrame:
         """One row per labelled ``kmer`` in place of each row's ``text``."""
@@ -228,3 +255,32 @@ class _Search:
 
 def _outline() -> Column:
     return F.struct("node", "kmers", "shared")
+
+
+def _blocks_for(condition: str) -> Column:
+    texts = f"count_if({condition}) / {TEXTS_PER_BLOCK}"
+    return F.expr(f"ceil(greatest({texts}, sum(if({condition}, kmers, 0)) / {KMERS_PER_BLOCK}))")
+
+
+def _connect(
+    tile: pa.RecordBatch, hasher: OrderMinHash, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Links from a tile's rows to its columns, as far as they connect anything new.
+
+    An index of the columns' k-mers tells which share enough with a row to be worth aligning.
+    """
+    nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
+    is_row = np.asarray(tile["is_row"])
+    plain, labelled = hasher.kmers(tile["text"]), hasher.labelled_kmers(tile["text"])
+    sizes, owners = np.diff(plain.bounds), owners_of(plain.bounds)
+    index = Postings.of(labelled.hashes[~is_row[owners]], owners[~is_row[owners]])
+    sequences, bags = (np.split(kmers.hashes, plain.bounds[1:]) for kmers in (plain, labelled))
+    for row in np.flatnonzero(is_row):
+        shared = np.bincount(index.find(bags[row])[1], minlength=len(tile))
+        at_most = shared / (sizes[row] + sizes - shared)
+        for column in np.flatnonzero(at_most >= threshold - _ROUNDING):
+            if components[row] == components[column]:
+                continue
+            if aligned_similarity(sequences[row], sequences[column], threshold) >= threshold:
+                components[components == components[row]] = components[column]
+                yield nodes[row], nodes[column]

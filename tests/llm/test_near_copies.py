@@ -44,13 +44,13 @@ def class_ids(spark, texts):
 
 
 @pytest.fixture
-def aligned_pairs(monkeypatch):
-    """The number of pairs in each batch that is sent to be aligned."""
+def measures(monkeypatch):
+    """What each step measures: pairs to align, or the copies of each text that tiles need."""
     counts, store_step = [], near_copies.store_step
 
     def counting(rows, **aggregates):
         stored, seen = store_step(rows, **aggregates)
-        counts.append(seen.get("pairs", 0))
+        counts.append(seen)
         return stored, seen
 
     monkeypatch.setattr(near_copies, "store_step", counting)
@@ -80,7 +80,8 @@ def test_sketches_notice_order_and_repetition():
     assert shouted == 24 and reordered <= 1 and repeated <= 1
 
 
-def test_classes_equal_those_of_all_pairs(any_spark):
+def test_classes_equal_those_of_all_pairs(any_spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TEXTS_PER_BLOCK", 4)
     dice = random.Random(0)
     texts = [prose(size, size) for size in (8, 30, 60, 90, 150)]
     for seed in range(70):
@@ -95,7 +96,8 @@ def test_classes_equal_those_of_all_pairs(any_spark):
     assert class_ids(any_spark, texts) == expected
 
 
-def test_large_families_and_shared_passages_take_few_alignments(big_spark, aligned_pairs):
+def test_large_families_and_shared_passages_take_few_pairs(big_spark, measures, monkeypatch):
+    monkeypatch.setattr(near_copies, "TEXTS_PER_BLOCK", 16)
     original, passage = prose(400, 1), prose(150, 2)
     relative = f"{original.rsplit(' ', 65)[0]} {prose(65, 3)}"
     families = [edited(text, 1, f"{text}{k}") for text in (original, relative) for k in range(500)]
@@ -103,7 +105,8 @@ def test_large_families_and_shared_passages_take_few_alignments(big_spark, align
     texts = families + quoting + [original] * 500
 
     assert class_ids(big_spark, texts) == [0] * 500 + [500] * 500 + [*range(1000, 1500)] + [0] * 500
-    assert 998 <= sum(aligned_pairs) < 3 * len(texts)
+    assert 998 <= sum(step.get("pairs", 0) for step in measures) < 3 * len(texts)
+    assert [step["copies"] for step in measures if "copies" in step][-1] <= 1
 
 
 def test_odd_rows(big_spark):
