@@ -41,6 +41,9 @@ KMERS_PER_BLOCK = 500_000
 # If the texts would each go to more tiles than this, it pays to tighten the bound first.
 TILES_PER_TEXT = 8
 
+# Copies are a steady share of a corpus, so tables of them are never broadcast, at any size.
+_SHUFFLED = "merge"
+
 _TILE = ["largest", "row_block", "column_block"]
 _ROUNDING = 1e-9
 
@@ -93,7 +96,7 @@ class NearCopies:
         surplus, seen = store_step(
             verdicts.where("NOT kept OR count > 1"), repeated=F.count_if("kept")
         )
-        single = matching(self.docs, surplus, "left_anti")
+        single = matching(self.docs, surplus.hint(_SHUFFLED), "left_anti")
         if not seen["repeated"]:
             return single
         repeated = matching(self.docs, surplus.where("kept"), "left_semi")
@@ -114,13 +117,13 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 def _in_shared_buckets(texts: DataFrame) -> DataFrame:
     members = texts.select("node", "kmers", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return store(members.join(store(shared), "bucket", "left_semi"))
+    return store(members.join(store(shared).hint(_SHUFFLED), "bucket", "left_semi"))
 
 
 def _bodies(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """The ``text`` of each ``node`` among the ``members``."""
     wanted = store(texts.select("row", "node").join(members.select("node").distinct(), "node"))
-    found = docs.select(row_key().alias("row"), whole_text()).join(wanted, "row")
+    found = docs.select(row_key().alias("row"), whole_text()).join(wanted.hint(_SHUFFLED), "row")
     return store(found.select("node", "text").dropDuplicates(["node"]))
 
 
