@@ -110,15 +110,20 @@ def resample_like_labelled(
 ) -> Resample:
     """Draw documents like those whose ``quality`` in ``labels`` is 1.
 
-    ``share`` defaults to the share of 1s among the labels that are 0 or 1, or to all documents if
-    there are no such labels. Rows of ``labels`` without an id are ignored.
+    Only labels of 0 or 1 that belong to one of ``docs`` count, and repeated ones count once. So one
+    table of labels serves any part of a corpus, also a part that has been cleaned already.
+    ``share`` defaults to the share of 1s among them, or to all documents if there are none.
     """
-    judged = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    good, total = judged.selectExpr("count_if(quality = 1)", "count(*)").first()
+    valid = labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
+    judged, seen = store_step(
+        valid.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"),
+        good=F.expr("count_if(quality = 1)"),
+        total=F.count("*"),
+    )
     if share is None:
-        share = good / total if total else 1
+        share = seen["good"] / seen["total"] if seen["total"] else 1
     good_ids = judged.where("quality = 1").select("doc_id")
-    chosen = bounded_sample(good_ids, "doc_id", good, max_target_docs)
+    chosen = bounded_sample(good_ids, "doc_id", seen["good"], max_target_docs)
     target = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     return Resample.of(docs, ImportanceModel.fit(target, docs), share, seed)
 

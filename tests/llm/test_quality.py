@@ -51,6 +51,14 @@ def test_odd_rows(big_spark):
     assert rows_of(blank) == [(5, False), (6, False), (7, False)]
 
 
+def test_repeated_labels_and_those_of_absent_documents_cost_no_good_one_its_place(spark):
+    docs = corpus(spark, [*(prose(300, seed) for seed in range(4)), "buy " * 500])
+    own = [(number, 1) for number in range(4)] + [(4, 0)] * 3
+    labels = labels_of(spark, own + [(number, 0) for number in range(10, 20)])
+
+    assert values_of(resample_like_labelled(docs, labels).kept, "doc_id") == [0, 1, 2, 3]
+
+
 def test_without_labels_every_text_stays_and_without_documents_none(spark):
     docs, no_labels = corpus(spark, ["a", ""]), labels_of(spark, [])
     assert values_of(resample_like_labelled(docs, no_labels).kept, "text") == ["a"]
