@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -13,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from matchlake.sources.files import Files, literal_pattern
 
+# Where ``store`` writes while ``store_outcome`` builds a result.
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -61,8 +65,8 @@ def store(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which such a loop multiplies at every step until
     planning stalls. A table has its true size, is compressed, and can be read column by column.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    spark, steps = rows.sparkSession, _steps_folder.get()
+    path = f"{steps}/{uuid.uuid4().hex}" if steps else work_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_pattern(path))
 
@@ -73,6 +77,21 @@ def store_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dic
     return store(rows), observation.get
 
 
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove the tables that it stored on its way.
+
+    They are also removed if it fails, so nothing but the rows returned may depend on them.
+    """
+    parent = f"{shared_folder(spark)}/matchlake/steps"
+    with Files(spark, parent, {}).scratch(parent) as steps:
+        outer = _steps_folder.set(steps)
+        try:
+            rows = build()
+        finally:
+            _steps_folder.reset(outer)
+        return store(rows)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

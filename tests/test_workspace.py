@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,40 @@ def test_results_follow_the_session_to_another_folder(spark, tmp_path, store):
     assert list(tmp_path.rglob("part-*"))
 
 
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
+def test_only_the_outcome_of_some_steps_stays(spark):
+    given, passing = workspace.store(spark.range(5)), []
+
+    def doubled(rows):
+        passing.append(folder_of(rows))
+        return rows.selectExpr("2 * id AS id")
+
+    def build():
+        inner = workspace.store_outcome(spark, lambda: doubled(workspace.store(given)))
+        assert not passing[0].exists()
+        return doubled(inner)
+
+    outcome = workspace.store_outcome(spark, build)
+    assert sorted(row.id for row in outcome.collect()) == [0, 4, 8, 12, 16]
+    assert given.count() == 5 and not any(folder.exists() for folder in passing)
+
+
+def test_the_steps_of_a_failed_build_are_removed_too(spark):
+    passing = []
+
+    def build():
+        passing.append(folder_of(workspace.store(spark.range(1))))
+        raise KeyError
+
+    with pytest.raises(KeyError):
+        workspace.store_outcome(spark, build)
+    later = workspace.store(spark.range(1))
+    assert later.count() == 1 and not passing[0].parent.exists()
+
+
 def test_only_a_local_session_falls_back_on_a_temporary_folder():
     assert Path(workspace.shared_folder(session_without_a_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
