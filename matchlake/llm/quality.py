@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from matchlake.llm.arrays import GOLDEN, chained, row_sums
 from matchlake.llm.batches import per_text, slices
 from matchlake.llm.corpus import bounded_sample, whole_text
+from matchlake.llm.selection import value_at_rank
 from matchlake.llm.words import Texts
-from matchlake.operators.sequences import Sequences
 from matchlake.sources.workspace import store_step
 
 BUCKET_BITS = 16
@@ -84,10 +84,9 @@ class Resample:
             weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key"),
             weighed=F.count("gumbel_key"),
         )
-        ranked = Sequences.of(keys.select("gumbel_key").dropna(), [], [F.desc("gumbel_key")])
-        wanted = round(share * seen["weighed"])
-        last = ranked.numbered("rank").rows.where(F.col("rank") == wanted).collect()
-        return cls(docs, last[0]["gumbel_key"] if last else float("inf"), keys, weight + noise)
+        count, wanted = seen["weighed"], round(share * seen["weighed"])
+        last = value_at_rank(keys, "gumbel_key", count, count - wanted + 1) if wanted else np.inf
+        return cls(docs, last, keys, weight + noise)
 
     @property
     def decisions(self) -> DataFrame:
