@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import Sieve, bounds_of, ranges
-from matchlake.llm.batches import Shipped, slices
+from matchlake.llm.batches import Shipped, per_text, slices
 from matchlake.llm.corpus import matching, row_key, type_of, whole_text
 from matchlake.llm.hamming import BITS, HammingIndex
 from matchlake.llm.words import Texts, Words
@@ -64,7 +64,8 @@ def find_leaks(
     nothing. Repeated documents give repeated rows, but repeated items count once.
     """
     keyed = docs.select(F.col("doc_id").alias("row"), whole_text())
-    return _leaks(keyed, benchmark, closeness, part_bytes).withColumnRenamed("row", "doc_id")
+    leaks = _leaks(keyed, _parts(benchmark, part_bytes), closeness)
+    return leaks.withColumnRenamed("row", "doc_id")
 
 
 def drop_leaks(
@@ -73,17 +74,35 @@ def drop_leaks(
     closeness: Closeness = Closeness(),
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_leaks`` finds nothing."""
+    """The rows of ``docs`` in which ``find_leaks`` finds nothing.
+
+    With a benchmark of one part, each row is judged where it is read, and nothing is shuffled
+    however many leak. With more, the keys of the leaking rows are gathered part by part.
+    """
+    parts = _parts(benchmark, part_bytes)
+    if len(parts) == 1:
+        index = ItemIndex(parts[0].toArrow(), closeness)
+        return docs.where(~per_text(docs.sparkSession, index, ItemIndex.occurs_in, "boolean"))
     keyed = docs.select(row_key().alias("row"), whole_text())
-    leaking = _leaks(keyed, benchmark, closeness, part_bytes).select("row").distinct()
+    leaking = _leaks(keyed, parts, closeness).select("row").distinct()
     return matching(docs, store(leaking), "left_anti")
 
 
-def _leaks(
-    keyed: DataFrame, benchmark: DataFrame, closeness: Closeness, part_bytes: int
-) -> DataFrame:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items, in parts that exceed ``part_bytes`` by less than one item."""
+    items = benchmark.select("item_id", whole_text()).distinct()
+    size = F.octet_length("text") + _ROW_BYTES
+    parts = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / part_bytes)
+    if parts <= 1:
+        return [items]
+    items = store(Sequences.of(items, [], ["item_id", "text"]).running_sums(filled=size).rows)
+    part = F.expr(f"(filled - 1) div {part_bytes}")
+    return [items.where(part == number) for number in range(parts)]
+
+
+def _leaks(keyed: DataFrame, parts: list[DataFrame], closeness: Closeness) -> DataFrame:
     schema = (
-        f"row {type_of(keyed, 'row')}, item_id {type_of(benchmark, 'item_id')},"
+        f"row {type_of(keyed, 'row')}, item_id {type_of(parts[0], 'item_id')},"
         " similarity double, distance long, start long, end long"
     )
 
@@ -95,14 +114,9 @@ def _leaks(
 
         return keyed.mapInArrow(scan, schema)
 
-    items = benchmark.select("item_id", whole_text()).distinct()
-    size = F.octet_length("text") + _ROW_BYTES
-    parts = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / part_bytes)
-    if parts <= 1:
-        return scanned(items)
-    items = store(Sequences.of(items, [], ["item_id", "text"]).running_sums(filled=size).rows)
-    part = F.expr(f"(filled - 1) div {part_bytes}")
-    return union_by_name(store(scanned(items.where(part == number))) for number in range(parts))
+    if len(parts) == 1:
+        return scanned(parts[0])
+    return union_by_name(store(scanned(items)) for items in parts)
 
 
 @dataclass(frozen=True)
@@ -188,6 +202,12 @@ class ItemIndex:
             }
         )
 
+    def occurs_in(self, texts: pa.Array) -> pa.Array:
+        """Whether each text contains any item."""
+        rows = np.arange(len(texts))
+        leaks = self.scan(pa.record_batch({"row": rows, "text": texts}))
+        return pa.array(np.isin(rows, leaks["row"].to_numpy()))
+
     def _candidates(self, scanned: WeightedShingles) -> Iterator[list[int]]:
         """Text, item, window and distance, wherever a window is within the radius of an item."""
         if not self._by_size:

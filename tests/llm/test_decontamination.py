@@ -18,7 +18,7 @@ from matchlake.llm.decontamination import (
 )
 from matchlake.llm.hamming import HammingIndex
 from matchlake.llm.queries import benchmark_leaks
-from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.comparing import assert_same_rows, plan_of, rows_of, values_of
 from tests.llm.texts import corpus, edited, prose, with_clashing_columns
 
 
@@ -101,6 +101,14 @@ def test_odd_rows(big_spark, part_bytes):
     assert kept.columns == docs.columns and values_of(kept, "doc_id") == [1, 2, 3]
 
 
+def test_dropping_leaks_shuffles_no_text_even_if_nothing_may_be_broadcast(big_spark):
+    item = prose(20, 1)
+    docs = corpus(big_spark, [prose(30, 2), f"{prose(9, 3)} {item}"] * 3)
+    kept = drop_leaks(docs, benchmark_of(big_spark, [item]))
+
+    assert values_of(kept, "doc_id") == [0, 2, 4] and "Exchange" not in plan_of(kept)
+
+
 def test_empty_tables(spark):
     some = [prose(9, 1)]
     assert find_leaks(corpus(spark, []), benchmark_of(spark, some)).collect() == []
