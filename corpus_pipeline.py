@@ -15,7 +15,7 @@ from matchlake.llm.packing import cut_pieces, place_pieces
 from matchlake.llm.quality import resample_like_labelled
 from matchlake.llm.secret_scan import MASK, mask_secrets
 from matchlake.llm.tokens import Vocabulary
-from matchlake.sources.workspace import store
+from matchlake.sources.workspace import store_outcome
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, through Parquet tables in the session's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, through Parquet tables in the session's shared folder.
+
+    A stage's table is removed once the next stage has written its own, so only the last one stays.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return store_outcome(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -30,7 +30,7 @@ from matchlake.llm.batches import per_text, slices, whole_groups
 from matchlake.llm.classes import class_figures, components_of, with_components
 from matchlake.llm.corpus import freeing_shuffles, matching, row_key, whole_text
 from matchlake.llm.order_minhash import OrderMinHash
-from matchlake.sources.workspace import shuffle_partitions, store, store_step
+from matchlake.sources.workspace import shuffle_partitions, store, store_outcome, store_step
 
 SIMILARITY = 0.8
 
@@ -65,19 +65,9 @@ class NearCopies:
         cls, docs: DataFrame, similarity: float = SIMILARITY, hasher: OrderMinHash = OrderMinHash()
     ) -> "NearCopies":
         """Link texts whose ``alignment.aligned_similarity`` is at least ``similarity``."""
-        kind = "struct<kmers long, buckets array<long>>"
-        sketch = per_text(docs.sparkSession, hasher, OrderMinHash.sketch, kind)
-        keeper = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row"))
-        with freeing_shuffles(docs.sparkSession):
-            rows = store(docs.select(row_key().alias("row"), sketch.alias("sketch")))
-            texts = _distinct_texts(rows)
-            members = _in_shared_buckets(texts)
-            search = _Search(_bodies(docs, texts, members), hasher, similarity)
-            keepers = class_figures(texts, search.components(members), keeper=keeper)
-        classes = texts.join(keepers, "node", "left").selectExpr(
-            "row.digest", "coalesce(keeper, row) AS keeper"
-        )
-        return cls(docs, rows.select("row", "row.digest").join(classes, "digest"))
+        spark = docs.sparkSession
+        with freeing_shuffles(spark):
+            return cls(docs, store_outcome(spark, lambda: _keepers(docs, similarity, hasher)))
 
     @property
     def classes(self) -> DataFrame:
@@ -104,6 +94,22 @@ class NearCopies:
         return single.union(once.select("document.*"))
 
 
+def _keepers(docs: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
+    """The key of every ``row``, and that of the ``keeper`` of its class."""
+    kind = "struct<kmers long, buckets array<long>>"
+    sketch = per_text(docs.sparkSession, hasher, OrderMinHash.sketch, kind)
+    rows = store(docs.select(row_key().alias("row"), sketch.alias("sketch")))
+    texts = _distinct_texts(rows)
+    members = _in_shared_buckets(texts)
+    search = _Search(_bodies(docs, texts, members), hasher, similarity)
+    keeper = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row"))
+    keepers = class_figures(texts, search.components(members), keeper=keeper)
+    classes = texts.join(keepers, "node", "left").selectExpr(
+        "row.digest", "coalesce(keeper, row) AS keeper"
+    )
+    return rows.select("row", "row.digest").join(classes, "digest").drop("digest")
+
+
 def _distinct_texts(rows: DataFrame) -> DataFrame:
     """One ``node`` per text, with its sketch and the ``row`` that has its least id."""
     return store(

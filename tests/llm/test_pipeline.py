@@ -1,5 +1,7 @@
 """Each stage of the pipeline acts on what is planted for it. The credential here is made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -67,5 +69,9 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, ids_o
 
 @pytest.mark.parametrize("rows", [0, 3])
 def test_a_whole_run(spark, tmp_path, rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, slice(rows)))
+
     assert values_of(pieces, "doc_id") == list(range(rows))
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
