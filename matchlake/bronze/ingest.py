@@ -118,10 +118,10 @@ def own_records(wanted: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     usable = verdicts.where("reason IS NULL")
     newest = latest_per_key(usable.select("matchId", *NEWEST), ["matchId"], NEWEST)
-    chosen = lookup_join(wanted, newest, ["matchId"]).select("response_id", "puuid")
+    chosen = store(lookup_join(wanted, newest, ["matchId"]).select("response_id", "puuid"))
     documents = usable.selectExpr("matchId", *NEWEST, "document.info.*")
     participants = with_player(one_row_per_participant(documents))
-    return lookup_join(participants, chosen, chosen.columns, "left_semi")
+    return participants.join(chosen, chosen.columns, "left_semi")
 
 
 def with_player(participants: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from matchlake.catalog import jobs
+from matchlake.operators.joins import Skewed
 from tests.comparing import plan_of
 
 
@@ -69,3 +70,11 @@ def test_participants_are_shuffled_at_most_once_and_no_body_is_parsed_again(fina
 
     assert above_the_documents.count("Exchange") == 1
     assert not any("body" in columns for columns in columns_read(plan))
+
+
+def test_participants_are_not_parsed_once_more_to_look_for_heavy_keys(final_plan, monkeypatch):
+    searched = []
+    monkeypatch.setattr(Skewed, "_heavy_keys", property(lambda own: searched.append(own._rows)))
+    final_plan("participant_filter")
+
+    assert searched and not any("participant" in rows.columns for rows in searched)
