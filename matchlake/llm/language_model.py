@@ -1,120 +1,222 @@
 """Scoring texts with a probabilistic suffix tree that is learned from the whole corpus.
 
-The vocabulary grows with the corpus, so it stays a table. Below the root, the tree holds only the
-sequences that make up at least ``min_share`` of all tokens, of which no depth can have more than
-1 / ``min_share``. That part is broadcast, and with it all tokens frequent enough to skew a join.
-Only the rare tokens are joined to the vocabulary.
+The tree grows with the corpus, so all its levels are tables, and texts are scored by a join. Two
+shortcuts of bounded size are broadcast, and neither changes a score: the sequences frequent enough
+to skew that join, and filters that hold back sequences which are certainly not in a table.
 
-Tokens are told apart by 64-bit hashes.
+Tokens and sequences are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import row_sums
+from matchlake.llm.arrays import bounds_of, owners_of
 from matchlake.llm.batches import Shipped, slices, text_slices
 from matchlake.llm.corpus import type_of, whole_text
-from matchlake.llm.suffix_tree import SuffixTree, tokens_of
-from matchlake.sources.workspace import store, store_step
+from matchlake.llm.suffix_tree import END, deepened, keys_of, root, sequences, terms, tokens_of
+from matchlake.operators.joins import union_by_name
+from matchlake.sources.workspace import (
+    passing_shuffles,
+    shuffle_partitions,
+    store,
+    store_outcome,
+    store_step,
+)
 
 # The root adds this to the count of every token, and of one that stands for all unknown tokens.
 PRIOR_COUNT = 0.5
 
 # A task adds up its counts over this much text before it passes them on.
-_COUNTING_BYTES = 32 << 20
+_COUNTING_BYTES = 8 << 20
+
+# Sequences are added up in buckets of their keys, one for about this many tokens of the corpus.
+_BUCKET_TOKENS = 1 << 19
+
+# A filter has at most 2 to this power bits. With more keys it only lets more strangers through.
+_FILTER_BITS = 27
+
+# The texts are joined to the tree in this many parts, of which only one is shuffled at a time.
+_JOIN_PARTS = 3
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` table ``(key, count)``, the number of ``tokens``, and the ``tree``."""
+    """The ``levels`` and ``terms`` of the tree, and the number of ``tokens`` that it has seen."""
 
-    vocabulary: DataFrame
+    levels: tuple[DataFrame, ...]
+    terms: DataFrame
     tokens: int
-    tree: SuffixTree
     _mass: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, max_depth: int = 3, min_share: float = 1e-6, min_count: int = 5
-    ) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, max_depth: int = 3, *, min_count: int = 5) -> "LanguageModel":
         """Count over all texts of ``docs``, once for the root and once for each depth of context.
 
-        A sequence is considered if it has both ``min_count`` occurrences and ``min_share`` of the
-        tokens. Contexts must pass the divergence test with the penalty of the Bayesian information
+        A sequence is considered if it has ``min_count`` occurrences, however large the corpus is.
+        Contexts must pass the divergence test with the penalty of the Bayesian information
         criterion. Every row counts, repeated or not; a null text is just its end. Without any rows,
         every token is the unknown one, whose probability is 1.
         """
-        texts = docs.select(whole_text())
+        spark, texts = docs.sparkSession, docs.select(whole_text())
+        is_frequent = F.col("count") >= min_count
         vocabulary, seen = store_step(
-            _counts(texts, lambda tokens: tokens[1:]), tokens=F.sum("count"), distinct=F.count("*")
+            _token_counts(texts),
+            tokens=F.sum("count"),
+            distinct=F.count("*"),
+            frequent=F.count_if(is_frequent),
         )
         total = seen["tokens"] or 0
         mass = total + PRIOR_COUNT * (seen["distinct"] + 1)
+        buckets = max(math.ceil(total / _BUCKET_TOKENS), 4 * shuffle_partitions(spark))
 
-        def frequent(counts: DataFrame) -> list[np.ndarray]:
-            few = counts.where(F.col("count") >= max(min_count, min_share * total)).toArrow()
-            return [column.to_numpy() for column in few.sort_by("key").columns]
+        levels = [root(vocabulary.withColumn("probability", (F.col("count") + PRIOR_COUNT) / mass))]
+        frequent = seen["frequent"]
 
-        keys, counts = frequent(vocabulary)
-        tree = SuffixTree.root(keys, counts, (counts + PRIOR_COUNT) / mass)
-        while len(keys) and len(tree.levels) <= max_depth:
-            keys, counts = frequent(_counts(texts, tree.extensions))
-            if len(keys):
-                tree = tree.deepened(keys, counts, penalty=math.log(total) / 2)
-        return cls(vocabulary, total, tree, mass)
+        def next_level() -> DataFrame:
+            above = _KeyFilter.of(levels[-1].where(is_frequent), frequent)
+            counts = _sequence_counts(texts, len(levels), above, min_count, buckets)
+            return deepened(levels[-1], counts, penalty=math.log(total) / 2)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+        with passing_shuffles(spark):
+            while frequent and len(levels) <= max_depth:
+                level = store_outcome(spark, next_level)
+                if frequent := level.count():
+                    levels.append(level)
+            return cls(tuple(levels), store(terms(levels)), total, mass)
+
+    def score(self, docs: DataFrame, broadcast_share: float = 1e-6) -> DataFrame:
         """Every row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are the log10 probabilities of the words and the end, at the root alone and under
         the whole tree. A null or empty text has one token. Repeated rows give repeated results.
+
+        Sequences with ``broadcast_share`` of all tokens are looked up in place and the others are
+        joined, to the same effect. No depth has more than 1 / ``broadcast_share`` of the former.
         """
-        shipped = Shipped(docs.sparkSession, self.tree)
+        in_head = F.col("count") >= broadcast_share * self.tokens
+        tail = self.terms.where(~in_head).where("base IS NOT NULL OR gain != 0")
+        head = self.terms.where(in_head).select("key", F.zeroifnull("base"), "gain").toArrow()
+        keys, bases, gains = (column.to_numpy() for column in head.columns)
+        in_tail = _KeyFilter.of(tail, tail.count())
+        shipped = Shipped(
+            docs.sparkSession, _Head(pd.Index(keys), bases, gains, in_tail, len(self.levels) - 1)
+        )
 
-        def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = shipped.load()
-            return (_without_rare_tokens(tree, batch) for batch in slices(batches))
+        def score_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(shipped.load().score, slices(batches))
 
         schema = (
-            f"doc_id {type_of(docs, 'doc_id')}, n_tokens long,"
-            " frequent_score double, gain double, rare array<long>"
+            f"doc_id {type_of(docs, 'doc_id')}, n_tokens long, n_head long,"
+            " head_base double, head_gain double, key array<long>, times array<long>"
         )
-        partial = docs.select("doc_id", whole_text()).mapInArrow(score_frequent, schema)
+        partial = docs.select("doc_id", whole_text()).mapInArrow(score_head, schema)
         partial = store(partial.withColumn("row", F.monotonically_increasing_id()))
-        at_root = F.log10((F.zeroifnull("count") + PRIOR_COUNT) / self._mass)
-        rare = (
-            partial.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key", "left")
-            .groupBy("row")
-            .agg(F.sum(at_root).alias("rare_score"), F.expr("count_if(count IS NULL) AS unknown"))
+        parts = (partial.where(F.col("row") % _JOIN_PARTS == part) for part in range(_JOIN_PARTS))
+        with passing_shuffles(docs.sparkSession):
+            joined = union_by_name(store(_tail_sums(part, tail)) for part in parts)
+        known = F.expr("n_head + zeroifnull(n_tail)")
+        unknown_score = (F.col("n_tokens") - known) * math.log10(PRIOR_COUNT / self._mass)
+        base_score = F.expr("head_base + zeroifnull(tail_base)") + unknown_score
+        return partial.join(joined, "row", "left").select(
+            "doc_id",
+            "n_tokens",
+            known.alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.expr("head_gain + zeroifnull(tail_gain)")).alias("score"),
+        )
+
+
+@dataclass(frozen=True)
+class _KeyFilter:
+    """A set of keys that never misses a member, built without collecting the keys."""
+
+    words: np.ndarray
+    mask: int
+
+    @classmethod
+    def of(cls, table: DataFrame, rows: int) -> "_KeyFilter":
+        """Mark the last bits of each ``key`` of a table of so many ``rows``."""
+        mask = (1 << min(rows.bit_length() + 6, _FILTER_BITS)) - 1
+        marked = (
+            table.groupBy(F.expr(f"shiftright(key & {mask}, 6) AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS marks"))
+            .toArrow()
+        )
+        words = np.zeros((mask >> 6) + 1, np.int64)
+        words[marked["word"].to_numpy()] = marked["marks"].to_numpy()
+        return cls(words, mask)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """False for the keys that are certainly not members."""
+        return (self.words[(keys & self.mask) >> 6] >> (keys & 63) & 1).astype(bool)
+
+
+@dataclass(frozen=True)
+class _Head:
+    """The terms of the most frequent sequences, and a filter for the ``tail`` of the others."""
+
+    keys: pd.Index
+    bases: np.ndarray
+    gains: np.ndarray
+    tail: _KeyFilter
+    depth: int
+
+    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Sum each text's terms that are at hand, and count its sequences that are left to join."""
+        tokens, bounds = tokens_of(batch["text"])
+        owners, size = owners_of(bounds), len(batch)
+        keys, is_whole = (np.stack(rows)[:, 1:] for rows in zip(*sequences(tokens, self.depth)))
+        numbers = self.keys.get_indexer(keys.ravel()).reshape(keys.shape)
+        in_head, is_left = is_whole & (numbers >= 0), is_whole & (numbers < 0)
+        owners = np.broadcast_to(owners, keys.shape)
+        found, finders = numbers[in_head], owners[in_head]
+
+        is_left &= self.tail.may_hold(keys)
+        keys, texts = keys[is_left], owners[is_left]
+        order = np.lexsort((keys, texts))
+        firsts = _run_starts(keys[order], texts[order])
+        offsets = bounds_of(np.bincount(texts[order[firsts]], minlength=size))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "n_head": np.bincount(owners[0, in_head[0]], minlength=size),
+                "head_base": np.bincount(finders, self.bases[found], size).astype(float),
+                "head_gain": np.bincount(finders, self.gains[found], size).astype(float),
+                "key": pa.ListArray.from_arrays(offsets, keys[order[firsts]]),
+                "times": pa.ListArray.from_arrays(offsets, np.diff(firsts, append=len(keys))),
+            }
         )
-        return (
-            partial.drop("rare")
-            .join(rare, "row", "left")
-            .selectExpr(
-                "doc_id",
-                "n_tokens",
-                "n_tokens - zeroifnull(unknown) AS n_known",
-                "frequent_score + zeroifnull(rare_score) AS base_score",
-                "frequent_score + zeroifnull(rare_score) + gain AS score",
-            )
+
+
+def _tail_sums(partial: DataFrame, tail: DataFrame) -> DataFrame:
+    """Per ``row``, the number of its tokens in the ``tail`` and the sums of its terms there."""
+    return (
+        partial.select("row", F.inline(F.arrays_zip("key", "times")))
+        .join(tail, "key")
+        .groupBy("row")
+        .agg(
+            F.expr("sum(times) FILTER (WHERE base IS NOT NULL) AS n_tail"),
+            F.expr("sum(times * base) AS tail_base"),
+            F.expr("sum(times * gain) AS tail_gain"),
         )
+    )
 
 
-def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each ``key`` occurs among ``keys_of`` the texts' tokens."""
-    shipped = Shipped(texts.sparkSession, keys_of)
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each token, under its ``key``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shipped.load()
         for batch in slices(batches, _COUNTING_BYTES):
-            found = [own(tokens_of(part)[0]) for part in text_slices(batch["text"])]
+            found = [tokens_of(part)[0][1:] for part in text_slices(batch["text"])]
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
 
@@ -122,18 +224,60 @@ def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> Da
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _without_rare_tokens(tree: SuffixTree, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Score all that the tree knows, and list the tokens whose root probability it lacks."""
-    tokens, bounds = tokens_of(batch["text"])
-    symbols = tree.symbols(tokens)
-    rare = np.flatnonzero(symbols[1:] < 0)
-    at_root = np.log10(np.append(tree.levels[0].probabilities, 1)[symbols[1:]])
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "frequent_score": row_sums(at_root, bounds),
-            "gain": row_sums(tree.gains(tokens, symbols), bounds),
-            "rare": pa.ListArray.from_arrays(rare.searchsorted(bounds), tokens[1:][rare]),
-        }
-    )
+def _sequence_counts(
+    texts: DataFrame, depth: int, above: _KeyFilter, min_count: int, buckets: int
+) -> DataFrame:
+    """All sequences with ``depth`` tokens of context that occur at least ``min_count`` times.
+
+    Most candidates occur just once, so they are shuffled in arrays, which cost far less than rows.
+    """
+    shipped = Shipped(texts.sparkSession, above)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shipped.load()
+        edges = np.arange(buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
+        for batch in slices(batches, _COUNTING_BYTES):
+            found = (_candidates(part, depth, own) for part in text_slices(batch["text"]))
+            contexts, tokens = map(np.concatenate, zip(*found))
+            keys, *columns = _added_up(contexts, tokens, np.ones_like(tokens))
+            offsets = np.append(keys.view(np.uint64).searchsorted(edges), len(keys))
+            filled = np.flatnonzero(np.diff(offsets))
+            offsets = np.append(offsets[filled], len(keys))
+            lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+            yield pa.record_batch([filled, *lists], ["bucket", "context", "token", "count"])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        columns = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
+        summed = pa.table(list(_added_up(*columns)), ["key", "context", "token", "count"])
+        return summed.filter(pc.greater_equal(summed["count"], min_count))
+
+    schema = "bucket long, context array<long>, token array<long>, count array<long>"
+    dealt = texts.mapInArrow(deal, schema).groupBy("bucket")
+    return dealt.applyInArrow(add_up, "key long, context long, token long, count long")
+
+
+def _candidates(texts: pa.Array, depth: int, above: _KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """A sequence is frequent only if it is so without its first and without its last token."""
+    tokens, _ = tokens_of(texts)
+    *_, (keys, is_whole) = sequences(tokens, depth - 1)
+    is_above = is_whole & above.may_hold(keys)
+    is_hopeful = is_above[:-1] & is_above[1:] & ((tokens[:-1] != END) | (depth == 1))
+    return keys[:-1][is_hopeful], tokens[1:][is_hopeful]
+
+
+def _added_up(
+    contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The key, context, token and total count of each sequence, in the keys' unsigned order."""
+    keys = keys_of(contexts, tokens)
+    order = np.argsort(keys.view(np.uint64))
+    firsts = _run_starts(keys[order])
+    kept = order[firsts]
+    return keys[kept], contexts[kept], tokens[kept], np.add.reduceat(counts[order], firsts)
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and those that differ from the one before."""
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_start)

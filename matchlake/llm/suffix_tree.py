@@ -4,17 +4,22 @@ The root predicts the next token from no context. A longer context becomes a sta
 if what follows it diverges from what its suffix predicts by more than chance would explain. A state
 has smoothed probabilities of its own for the tokens that often follow it, and shares out the rest
 as its suffix does. Every token is predicted by the longest state that ends just before it.
+
+Each level is a table of sequences, which are a ``context`` followed by a ``token``. A sequence has
+a ``key``, a ``count``, the key of its ``suffix``, and the token's ``probability`` in that context.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from matchlake.llm.arrays import GOLDEN, chained
 from matchlake.llm.words import Texts
+from matchlake.sources.workspace import store
 
 # The token after a text's last word. It also stands before the first, as that word's context.
 END = 0
@@ -30,103 +35,85 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length, each a context followed by a token.
-
-    At the root a key is a token. Further down it is the number of the context in the level above,
-    times the size of the root, plus the number of the token in the root.
-
-    ``gains`` and ``back_offs`` are the log10 factors by which a context changes the probability
-    that its suffix gives: to the token of a sequence, and to all other tokens. They are 0 for a
-    context that is no state, and both end with a 0 that the number -1 finds.
-    """
+def keys_of(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The key of each context followed by its token. A token alone is its own key."""
+    # Without the offset, a sequence of nothing but ``END`` would have the key of ``END``.
+    return chained(contexts.view(np.uint64) + GOLDEN, tokens.view(np.uint64)).view(np.int64)
 
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    gains: np.ndarray
-    back_offs: np.ndarray
-    states: int
 
+def sequences(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The key of the sequence that ends at each token, and whether it lies within one text.
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The root and the further ``levels``, for contexts of one, two and more tokens."""
+    There is one such pair for each length of context from 0 to ``depth``.
+    """
+    keys, is_whole = tokens, np.ones(len(tokens), bool)
+    yield keys, is_whole
+    for length in range(1, depth + 1):
+        keys = np.append(END, keys_of(keys[:-1], tokens[1:]))
+        is_whole = np.append(False, is_whole[:-1] & ((tokens[:-1] != END) | (length == 1)))
+        yield keys, is_whole
 
-    levels: tuple[Level, ...]
 
-    @classmethod
-    def root(cls, tokens: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> "SuffixTree":
-        """A tree without contexts, which gives the frequent ``tokens`` their ``chances``."""
-        nothing = np.zeros(0)
-        return cls((Level(pd.Index(tokens), counts, nothing, chances, nothing, nothing, 1),))
+def root(vocabulary: DataFrame) -> DataFrame:
+    """The level without contexts, from each token's ``key``, ``count`` and ``probability``."""
+    return vocabulary.selectExpr("*", "0L AS context", "key AS token", "0L AS suffix")
 
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, penalty: float) -> "SuffixTree":
-        """Add a level, given the ``counts`` of the frequent ones among all ``extensions``.
 
-        A context is kept if its count times its Kullback-Leibler divergence from its suffix is at
-        least ``penalty`` for each probability that it would add to the tree.
-        """
-        above, width = self.levels[-1], len(self.levels[0].keys)
-        contexts, suffixes = np.divmod(keys, width)
-        if len(self.levels) > 1:
-            suffixes = above.keys.get_indexer(above.suffixes[contexts] * width + suffixes)
-        inherited = above.probabilities[suffixes]
+def deepened(above: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
+    """The level below ``above``, from its ``counts`` (``key``, ``context``, ``token``, ``count``).
 
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.counts))
+    A context ``is_state`` if its count times its Kullback-Leibler divergence from its suffix is at
+    least ``penalty`` for each probability that it would add to the tree.
 
-        entries, other_counts = per_context(None), above.counts - per_context(counts)
+    ``gain`` and ``back_off`` are the log10 factors by which the context changes the probability
+    that its suffix gives: to the sequence's token, and to all tokens without a sequence of their
+    own. They are 0 for a context that is no state.
+    """
+    contexts = above.selectExpr("key AS context", "count AS seen", "suffix AS shorter")
+    suffixes = above.selectExpr(
+        "context AS shorter", "token", "key AS suffix", "probability AS inherited"
+    )
+    linked = counts.join(contexts, "context").join(suffixes, ["shorter", "token"]).drop("shorter")
+    linked = store(linked.withColumn("ratio", F.expr("count / seen / inherited")))
+
+    divergence = F.expr("own_divergence + others * ln(if(others > 0, other_ratio, 1))")
+    tested = (
+        linked.groupBy("context")
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("max(seen) AS total"),
+            F.expr("max(seen) - sum(count) AS others"),
+            F.expr("greatest(1 - sum(inherited), 1e-15) AS expected"),
+            F.expr("sum(count * ln(ratio)) AS own_divergence"),
+        )
         # How much more often than the suffix predicts a context is followed by any other token.
-        other_ratio = other_counts / above.counts / np.maximum(1 - per_context(inherited), 1e-15)
-        ratio = counts / above.counts[contexts] / inherited
-        divergence = per_context(counts * np.log(ratio))
-        divergence += other_counts * np.log(np.where(other_counts > 0, other_ratio, 1))
-        is_state = (entries > 0) & (divergence >= penalty * entries)
-
+        .withColumn("other_ratio", F.expr("others / total / expected"))
+        .withColumn("is_state", divergence >= penalty * F.col("entries"))
         # Witten-Bell smoothing: the more different tokens follow, the less the counts are trusted.
-        trust = is_state * above.counts / (above.counts + entries)
-        gains = 1 + trust[contexts] * (ratio - 1)
-        back_offs = 1 + trust * (other_ratio - 1)
-        logs = (np.append(np.log10(factors), 0) for factors in (gains, back_offs))
-        level = Level(pd.Index(keys), counts, suffixes, inherited * gains, *logs, is_state.sum())
-        return SuffixTree((*self.levels, level))
-
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's number in the root, or -1 if it is rare."""
-        return self.levels[0].keys.get_indexer(tokens)
-
-    def extensions(self, tokens: np.ndarray) -> np.ndarray:
-        """The keys of the sequences, one token longer than the tree's, that could be frequent."""
-        symbols = self.symbols(tokens)
-        *_, deepest = self._numbers(tokens, symbols)
-        return self._extended(tokens, symbols, deepest, len(self.levels))[1]
-
-    def gains(self, tokens: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """For all tokens but the first, the log10 of their probability over that at the root."""
-        numbers = list(self._numbers(tokens, symbols))
-        gains = np.zeros(len(tokens) - 1)
-        for level, contexts, own in zip(self.levels[1:], numbers, numbers[1:]):
-            gains += np.where(own[1:] >= 0, level.gains[own[1:]], level.back_offs[contexts[:-1]])
-        return gains
-
-    def _numbers(self, tokens: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Level by level, the number of the sequence that ends at each token, or -1."""
-        yield (numbers := symbols)
-        for length, level in enumerate(self.levels[1:], 1):
-            places, keys = self._extended(tokens, symbols, numbers, length)
-            numbers = np.full_like(symbols, -1)
-            numbers[places] = level.keys.get_indexer(keys)
-            yield numbers
-
-    def _extended(
-        self, tokens: np.ndarray, symbols: np.ndarray, numbers: np.ndarray, length: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A sequence is frequent only if it is so without its first and without its last token."""
-        is_hopeful = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-        if length > 1:
-            is_hopeful &= tokens[:-1] != END
-        places = np.flatnonzero(is_hopeful) + 1
-        return places, numbers[places - 1] * len(self.levels[0].keys) + symbols[places]
+        .withColumn("trust", F.expr("if(is_state, total / (total + entries), 0)"))
+    )
+    factor = F.expr("1 + trust * (ratio - 1)")
+    return linked.join(tested, "context").select(
+        *counts.columns,
+        "suffix",
+        "is_state",
+        (F.col("inherited") * factor).alias("probability"),
+        F.log10(factor).alias("gain"),
+        F.expr("log10(1 + trust * (other_ratio - 1)) AS back_off"),
+    )
+
+
+def terms(levels: list[DataFrame]) -> DataFrame:
+    """What one occurrence of each sequence (``key``, ``count``) adds to a text's log10 probability.
+
+    ``base`` is a single token's at the root, and null for longer sequences. ``gain`` is what the
+    states add: each adds its back-off wherever it occurs, and its sequences replace that by theirs.
+    """
+    parts = levels[0].selectExpr("key", "count", "log10(probability) AS base", "0D AS gain")
+    for level in levels[1:]:
+        states = level.where("is_state").groupBy("context").agg(F.max("back_off").alias("gain"))
+        parts = parts.union(level.selectExpr("key", "count", "NULL", "gain - back_off"))
+        parts = parts.union(states.selectExpr("context", "0L", "NULL", "gain"))
+    return parts.groupBy("key").agg(
+        F.max("count").alias("count"), F.max("base").alias("base"), F.sum("gain").alias("gain")
+    )

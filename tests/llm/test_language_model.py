@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 
 from matchlake.llm.language_model import LanguageModel
 from matchlake.llm.queries import language_model_scores
-from matchlake.llm.suffix_tree import tokens_of
+from matchlake.llm.suffix_tree import sequences, tokens_of
 from matchlake.sql_definitions import sql_definition
 from tests.comparing import assert_same_rows
 from tests.llm.texts import corpus, dicts_of, prose, with_clashing_columns
@@ -77,26 +78,62 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_root(big_spark, model):
     assert found.score.sum() > 0.95 * found.base_score.sum()
 
 
-def test_only_contexts_that_tell_something_become_states(model):
+@pytest.mark.parametrize("share", [0.002, 2.0], ids=["partly_joined", "all_joined"])
+def test_the_shortcuts_change_no_score(big_spark, model, monkeypatch, share):
+    monkeypatch.setattr("matchlake.llm.language_model._FILTER_BITS", 9)
+    texts = [sentence(seed) for seed in range(1000, 1100)] + ["", "the same short text again"]
+    found = model.score(corpus(big_spark, texts), share).toPandas().sort_values("doc_id")
+
+    assert found.score.tolist() == pytest.approx(list(map(plain_scorer(TRAINING), texts)))
+
+
+def test_a_passage_is_learned_however_small_its_share_of_the_corpus(spark):
+    passage = prose(6, 1)
+    model = LanguageModel.fit(corpus(spark, ["a " * 55_000] * 100 + [passage] * 5))
+    found = model.score(corpus(spark, [passage])).first()
+
+    assert 5 / model.tokens < 1e-6
+    assert found.base_score < -40 and found.score > -3
+
+
+@pytest.fixture(scope="module")
+def last_gain(model):
+    """The log10 factor by which the tree's tables change the root's chance of the last token."""
+    rows = [row for level in model.levels[1:] for row in level.collect()]
+    gains = {row.key: row.gain for row in rows}
+    back_offs = {row.context: row.back_off for row in rows}
+
+    def gain(tokens):
+        return sum(
+            gains.get(keys[-1], back_offs.get(contexts[-2], 0))
+            for (contexts, _), (keys, is_whole) in pairwise(sequences(tokens, 3))
+            if is_whole[-1]
+        )
+
+    return gain
+
+
+def test_only_contexts_that_tell_something_become_states(model, last_gain):
     def gain(text):
-        tokens, _ = tokens_of(pa.array([text]))
-        return model.tree.gains(tokens, model.tree.symbols(tokens))[-2]
+        return last_gain(tokens_of(pa.array([text]))[0][:-1])
+
+    def states(level):
+        return level.where("is_state").select("context").distinct().count()
 
     assert gain("f a b c") > gain("f f b c") + 0.3
     assert gain("f d e") == gain("a d e") > 0.5
-    assert all(level.states < len(level.keys) / 5 for level in model.tree.levels[2:])
+    assert all(states(level) < level.count() / 5 for level in model.levels[2:])
 
 
 @pytest.mark.parametrize("context", ["", "d", "a b", "the same short", "unknown"])
-def test_the_probabilities_after_a_context_add_up_to_one(model, context):
-    root, before = model.tree.levels[0], tokens_of(pa.array([context]))[0][:-1]
+def test_the_probabilities_after_a_context_add_up_to_one(model, last_gain, context):
+    root, before = model.levels[0].toPandas(), tokens_of(pa.array([context]))[0][:-1]
 
     def factor(token):
-        tokens = np.append(before, token)
-        return 10 ** model.tree.gains(tokens, model.tree.symbols(tokens))[-1]
+        return 10 ** last_gain(np.append(before, token))
 
-    frequent = sum(chance * factor(token) for token, chance in zip(root.keys, root.probabilities))
-    assert frequent + (1 - root.probabilities.sum()) * factor(12345) == pytest.approx(1)
+    known = sum(chance * factor(token) for token, chance in zip(root.key, root.probability))
+    assert known + (1 - root.probability.sum()) * factor(12345) == pytest.approx(1)
 
 
 def test_odd_rows(big_spark):
