@@ -1,9 +1,10 @@
-"""Finding benchmark items in training text, by SimHash over windows of the items' sizes.
+"""Finding benchmark items in training text, by comparing windows of the items' sizes.
 
-For each size of item, a window of that size slides over the text word by word. Its fingerprint is
-looked up among the items' within a Hamming radius, and each item found is verified by the exact
+For each size of item, a window of that size slides over the text word by word. An index of the
+items' shingles names every item with which it shares enough, and each is verified by the exact
 weighted Jaccard similarity of the two bags of shingles. A shingle weighs as much as its words have
-bytes, so runs of short common words count for little. Case and punctuation are ignored.
+bytes, so runs of short common words count for little. Case and punctuation are ignored. If a radius
+is given, items are instead looked up by the Hamming distance of their SimHash fingerprints.
 
 A window cannot be more similar to an item than the share of its weight that occurs anywhere in the
 benchmark. Windows that fail this bound need no fingerprint, and skipping them changes no result.
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import Sieve, bounds_of, ranges
+from matchlake.llm.arrays import Postings, Sieve, bounds_of, owners_of, ranges, row_sums
 from matchlake.llm.batches import Shipped, per_text, slices
 from matchlake.llm.corpus import matching, row_key, type_of, whole_text
 from matchlake.llm.hamming import BITS, HammingIndex
@@ -42,11 +43,11 @@ _WINDOWS_AT_ONCE = 1 << 13
 class Closeness:
     """How near a window must come to an item: in bits of the fingerprint, and in similarity.
 
-    With the defaults, a window with a similarity of 0.6, 0.7 or 0.8 is within the radius with a
-    chance of about 0.92, 0.98 or 0.999. An unchanged item always is.
+    Without a radius, every window that is similar enough is found. A radius loses some of the
+    edited quotes, but never an unchanged item.
     """
 
-    radius: int = 19
+    radius: int | None = None
     similarity: float = 0.6
 
 
@@ -159,20 +160,30 @@ def fingerprints(votes: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """The fingerprints of one part of a benchmark, in one Hamming index per size of item."""
+    """One part of a benchmark: its items by shingle or, with a radius, by size and fingerprint."""
 
     def __init__(self, items: pa.Table, closeness: Closeness):
         self._ids = items["item_id"].combine_chunks()
         self._items = WeightedShingles.of(items["text"].combine_chunks())
         self._known = Sieve.of(self._items.shingles.hashes)
-        self._similarity = closeness.similarity
+        self._similarity, self._radius = closeness.similarity, closeness.radius
         bounds = self._items.shingles.bounds
-        sizes, self._by_size = np.diff(bounds), {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            numbers = np.flatnonzero(sizes == size)
+        self._sizes, self._by_size = np.diff(bounds), {}
+        self._prints = np.zeros(len(items), np.uint64)
+        for size in np.unique(self._sizes[self._sizes > 0]).tolist():
+            self._by_size[size] = numbers = np.flatnonzero(self._sizes == size)
             votes = (self._items.votes(first + np.arange(size))[-1] for first in bounds[numbers])
-            prints = np.concatenate([fingerprints(own) for own in votes])
-            self._by_size[size] = numbers, HammingIndex.of(prints, closeness.radius)
+            self._prints[numbers] = np.concatenate([fingerprints(own) for own in votes])
+        if self._radius is None:
+            pairs = np.c_[self._items.shingles.hashes.view(np.int64), owners_of(bounds)]
+            hashes, owners = np.unique(pairs, axis=0).T
+            self._by_shingle = Postings.of(hashes.astype(np.uint64), owners)
+            self._weights = row_sums(self._items.weights, bounds)
+        else:
+            self._by_print = {
+                size: HammingIndex.of(self._prints[numbers], self._radius)
+                for size, numbers in self._by_size.items()
+            }
 
     def scan(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The best window of each text of ``batch`` for each item that it contains."""
@@ -209,7 +220,7 @@ class ItemIndex:
         return pa.array(np.isin(rows, leaks["row"].to_numpy()))
 
     def _candidates(self, scanned: WeightedShingles) -> Iterator[list[int]]:
-        """Text, item, window and distance, wherever a window is within the radius of an item."""
+        """Text, item, window and distance, wherever a window may be close enough to an item."""
         if not self._by_size:
             return
         shingles, bounds = scanned.shingles, scanned.shingles.bounds
@@ -227,11 +238,48 @@ class ItemIndex:
             reach = np.minimum(firsts + max(self._by_size), limits)
             fresh = np.minimum(reach, np.append(firsts[1:], reach[-1])) - firsts
             votes, rows = scanned.votes(ranges(firsts, fresh)), bounds_of(fresh)
-            for size, (items, index) in self._by_size.items():
-                lasts = np.minimum(firsts + size, limits)
+            if self._radius is None:
+                items, at, sizes = self._overlapping(scanned, firsts, ranges(firsts, fresh))
+                prints = fingerprints(votes[rows[at] + sizes] - votes[rows[at]])
+                apart = np.bitwise_count(prints ^ self._prints[items])
+                yield from np.c_[texts[at], items, firsts[at], firsts[at] + sizes, apart].tolist()
+                continue
+            for size, items in self._by_size.items():
+                index, lasts = self._by_print[size], np.minimum(firsts + size, limits)
                 is_window = (lasts - firsts == size) | (firsts == bounds[texts])
                 at = np.flatnonzero(is_window & (balance[lasts] >= balance[firsts]))
                 prints = fingerprints(votes[rows[at] + lasts[at] - firsts[at]] - votes[rows[at]])
                 window, near = index.near(prints)
                 at, apart = at[window], np.bitwise_count(prints[window] ^ index.fingerprints[near])
                 yield from np.c_[texts[at], items[near], firsts[at], lasts[at], apart].tolist()
+
+    def _overlapping(
+        self, scanned: WeightedShingles, firsts: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, number in ``firsts`` and size of the windows over ``places`` that could be similar.
+
+        A window shares with an item at most the weight of its shingles that occur in that item.
+        """
+        probes, items = self._by_shingle.find(scanned.shingles.hashes[places])
+        stride = len(scanned.weights) + self._sizes.max()
+        hits = np.sort(items * stride + places[probes])
+        items, places = np.divmod(hits, stride)
+        hit_weights, sizes = bounds_of(scanned.weights[places]), self._sizes[items]
+
+        # Each window is listed under its first hit, if enough further hits follow that one.
+        ahead = hit_weights[hits.searchsorted(hits + sizes)] - hit_weights[:-1]
+        lead = np.minimum(sizes, np.diff(hits, prepend=-stride))
+        starts = firsts.searchsorted(places - lead, "right")
+        counts = firsts.searchsorted(places, "right") - starts
+        counts *= ahead / self._weights[items] >= self._similarity
+        hit, at = np.repeat(np.arange(len(hits)), counts), ranges(starts, counts)
+
+        items, first, bounds = items[hit], firsts[at], scanned.shingles.bounds
+        texts, weights = scanned.shingles.text_of(first), bounds_of(scanned.weights)
+        last = np.minimum(first + sizes[hit], bounds[texts + 1])
+        is_window = (last - first == sizes[hit]) | (first == bounds[texts])
+        shared = hit_weights[hits.searchsorted(items * stride + last)] - hit_weights[hit]
+        shared = np.minimum(shared, self._weights[items])
+        either = weights[last] - weights[first] + self._weights[items] - shared
+        kept = is_window & (shared / either >= self._similarity)
+        return items[kept], at[kept], (last - first)[kept]

@@ -42,7 +42,9 @@ def best_similarity(text, item, closeness):
         window = words[first : first + len(wanted)]
         bags = bag_of(window), bag_of(wanted)
         similarity = (bags[0] & bags[1]).total() / (bags[0] | bags[1]).total()
-        if similarity >= closeness.similarity:
+        if similarity >= closeness.similarity and closeness.radius is None:
+            best = max(best, similarity)
+        elif similarity >= closeness.similarity:
             distance = np.not_equal(simhash_of(window), simhash_of(wanted)).sum()
             best = max(best, similarity if distance <= closeness.radius else 0)
     return best
@@ -64,7 +66,9 @@ def test_the_index_misses_no_fingerprint_within_its_radius(radius, count):
     assert np.array_equal(HammingIndex.of(stored, radius).near(queries), expected)
 
 
-@pytest.mark.parametrize("closeness", [Closeness(), Closeness(radius=9, similarity=0.4)])
+@pytest.mark.parametrize(
+    "closeness", [Closeness(), Closeness(radius=19), Closeness(radius=9, similarity=0.4)]
+)
 def test_skipping_hopeless_windows_changes_nothing(closeness):
     dice = random.Random(0)
     items = [prose(size, size) for size in (12, 20, 33, 50)]
@@ -85,6 +89,20 @@ def test_skipping_hopeless_windows_changes_nothing(closeness):
     assert_same_rows(pa.table(found.select(["row", "item_id", "similarity"])), expected)
 
 
+@pytest.mark.parametrize("at_once", [7, 1 << 13])
+def test_every_edited_quote_that_is_similar_enough_is_found(monkeypatch, at_once):
+    monkeypatch.setattr("matchlake.llm.decontamination._WINDOWS_AT_ONCE", at_once)
+    items = [prose(26 + k % 9, k) for k in range(300)]
+    texts = [f"{prose(k % 3, 'lead')} {edited(item, 2, k)}" for k, item in enumerate(items)]
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), Closeness())
+    found = index.scan(pa.record_batch({"row": range(len(texts)), "text": texts}))
+
+    best = [best_similarity(*pair, Closeness(radius=64)) for pair in zip(texts, items)]
+    expected = [(k, k, similarity) for k, similarity in enumerate(best) if similarity]
+    assert len(expected) > 200
+    assert_same_rows(pa.table(found.select(["row", "item_id", "similarity"])), expected)
+
+
 @pytest.mark.parametrize("part_bytes", [10**6, 200], ids=["whole", "in_parts"])
 def test_odd_rows(big_spark, part_bytes):
     first, second, filler = prose(20, 1), prose(30, 2), "é " * 200_000
