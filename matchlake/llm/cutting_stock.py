@@ -2,16 +2,21 @@
 
 A configuration is a combination of lengths that fits one sequence. The linear program asks for the
 fewest sequences, in fractions, whose configurations cover all pieces (Gilmore and Gomory, 1961).
-It is solved by multiplicative weights (Plotkin, Shmoys and Tardos, 1995; Young, 2001), and then
-rounded. The time and the size of the plan depend on the capacity, not on the number of pieces.
+A sweep of multiplicative weights (Plotkin, Shmoys and Tardos, 1995; Young, 2001) gives a first
+cover. Unless that is within ``GAP`` of a lower bound, the simplex method goes on until one is. The
+cover is then rounded. The size of the plan depends on the capacity, not on the number of pieces.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
+from matchlake.llm.arrays import bounds_of
+
 Configuration = tuple[int, ...]
 
 # Pairs of steepness and tolerance. Flat prices waste least when short pieces can fill every gap,
@@ -21,8 +26,16 @@ SCHEDULES = ((0.02, 0.01), (0.5, 0.03))
 # One step covers at most this share of any length's pieces.
 STEP = 0.25
 
+# The cover exceeds a proven lower bound of the linear program by at most this share.
+GAP = 1e-3
+
 _NOTHING = 1e-9
 
+# The least entry that the simplex method divides by, and the greatest that it takes for 0.
+_PIVOT, _NOISE = 1e-7, 1e-13
+
+_ROWS_AT_ONCE = 32
+
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill in each way, given ``demand[n]`` pieces of every length ``n``.
@@ -30,18 +43,67 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     The capacity is ``len(demand) - 1``. The plan has a place for every piece and for no other.
     """
     fewest = -(-int(demand @ np.arange(len(demand))) // (len(demand) - 1))
-    plans = []
+    covers, plans = [], []
     for steepness, tolerance in SCHEDULES:
-        plans.append(_rounded(fractional_cover(demand, steepness, tolerance), demand))
+        covers.append(fractional_cover(demand, steepness, tolerance))
+        plans.append(_rounded(covers[-1], demand))
         if plans[-1].total() == fewest:
-            break
-    return min(plans, key=Counter.total)
+            return plans[-1]
+    cover, _ = converged_cover(demand, min(covers + plans, key=Counter.total))
+    # Rounding the empty cover is best-fit decreasing, which can win when pieces are few.
+    return min(*plans, _rounded(cover, demand), _rounded(Counter(), demand), key=Counter.total)
+
+
+def converged_cover(
+    demand: np.ndarray, known: Counter[Configuration]
+) -> tuple[Counter[Configuration], float]:
+    """A cover within ``GAP`` of the optimum, maybe the ``known`` one, and the bound that proves it.
+
+    This is the revised simplex method, with new configurations from knapsacks. No cover is smaller
+    than the price of all pieces over that of the dearest configuration (Farley, 1990).
+    """
+    lengths, capacity = np.flatnonzero(demand), len(demand) - 1
+    rows = np.cumsum(demand > 0) - 1
+    basis = [(length,) * (capacity // length) for length in lengths.tolist()]
+    inverse = np.diag(1 / (capacity // lengths))
+    amounts, prices = inverse @ demand[lengths], np.zeros(len(demand))
+    bound = max(demand[lengths] @ lengths / capacity, demand[capacity // 2 + 1 :].sum())
+    while min(amounts.sum(), known.total()) > (1 + GAP) * bound:
+        prices[lengths] = inverse.sum(axis=0)
+        paid = np.maximum(prices, 0)
+        dearest = _knapsack(paid)[0][-1]
+        bound = max(bound, paid @ demand / dearest)
+        offers = [*known, *_dearest_configurations(paid, 1 - 1 / dearest)[1]]
+        for configuration, saving in _savings(offers, prices):
+            change = inverse[:, rows.take(configuration)].sum(axis=1)
+            falling = np.flatnonzero(change > _PIVOT)
+            leaving = falling[np.argmin((amounts[falling] + _NOTHING) / change[falling])]
+            amount, row = amounts[leaving] / change[leaving], inverse[leaving] / change[leaving]
+            amounts = np.maximum(amounts - amount * change, 0)
+            moved = np.flatnonzero(abs(change) > _NOISE)
+            for block in np.split(moved, range(_ROWS_AT_ONCE, len(moved), _ROWS_AT_ONCE)):
+                inverse[block] -= np.outer(change[block], row)
+            basis[leaving], amounts[leaving], inverse[leaving] = configuration, amount, row
+            prices[lengths] -= saving * row
+    return min(known, +Counter(dict(zip(basis, amounts.tolist()))), key=Counter.total), bound
+
+
+def _savings(
+    offers: list[Configuration], prices: np.ndarray
+) -> Iterator[tuple[Configuration, float]]:
+    """The offer that saves most as the ``prices`` change, until fresh offers are worth seeking."""
+    lengths = np.fromiter(chain.from_iterable(offers), int)
+    starts, least = bounds_of([len(offer) for offer in offers])[:-1], _NOTHING
+    while (savings := np.add.reduceat(prices[lengths], starts) - 1).max() > least:
+        best = savings.argmax()
+        least = max(least, savings[best] / 10)
+        yield offers[best], savings[best]
 
 
 def fractional_cover(
     demand: np.ndarray, steepness: float, tolerance: float
 ) -> Counter[Configuration]:
-    """A nearly optimal solution of the linear program.
+    """A solution of the linear program from one sweep: often nearly optimal, but not always.
 
     A length's price starts at the length, and falls by a factor of exp(``steepness``) while its
     pieces are covered. Each pass buys a little of all configurations within ``tolerance`` of the
@@ -99,11 +161,14 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
 
 def _rounded(cover: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
     """Round the cover down, and give each piece left over the tightest place that fits it."""
-    plan = +Counter({lengths: int(amount + _NOTHING) for lengths, amount in cover.items()})
+    plan: Counter[Configuration] = Counter()
     left = demand.tolist()
-    for configuration, count in plan.items():
-        for length in configuration:
-            left[length] -= count
+    for configuration, amount in cover.items():
+        available = (left[length] // times for length, times in Counter(configuration).items())
+        if count := min(int(amount + _NOTHING), *available):
+            plan[configuration] = count
+            for length in configuration:
+                left[length] -= count
 
     capacity = len(demand) - 1
     shelves = sorted((capacity - sum(lengths), lengths, count) for lengths, count in plan.items())

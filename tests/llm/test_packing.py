@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchlake.llm.cutting_stock import fractional_cover, plan_sequences
+from matchlake.llm.cutting_stock import GAP, converged_cover, fractional_cover, plan_sequences
 from matchlake.llm.packing import cut_pieces, join_sequences, place_pieces
 from matchlake.llm.queries import packed_pieces
 from tests.llm.texts import corpus, dicts_of, prose, with_clashing_columns
@@ -55,6 +55,22 @@ def test_the_linear_program_beats_best_fit_where_that_is_known_to_be_poor():
     assert plan_sequences(demand).total() <= 9000 * 1.05
 
 
+@pytest.mark.parametrize("count", [1000, 10**9])
+def test_two_dominant_lengths_share_their_sequences(count):
+    assert plan_sequences(np.bincount([1100, 512], minlength=2049) * count).total() == count
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_cover_comes_within_the_gap_of_its_bound(seed):
+    dice, demand = np.random.default_rng(seed), np.zeros(2049, np.int64)
+    demand[dice.integers(200, 1300, 12)] = dice.integers(1, 10**6, 12)
+    cover, bound = converged_cover(demand, fractional_cover(demand, 0.5, 0.03))
+
+    assert np.allclose(covered(cover, 2048), demand)
+    assert bound - 1e-3 <= cover.total() <= (1 + GAP) * bound
+    assert plan_sequences(demand).total() <= (1 + GAP) * cover.total() + 12
+
+
 def test_middling_lengths_come_within_a_hundredth_of_the_bound():
     lengths = np.random.default_rng(0).integers(100, 225, 100_000)
     plan = plan_sequences(np.bincount(lengths, minlength=513))
