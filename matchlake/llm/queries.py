@@ -1,5 +1,7 @@
 """The operators as jobs over a folder of tables, with their production settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from matchlake.llm.licenses import scan_licenses
 from matchlake.llm.near_copies import NearCopies
 from matchlake.llm.packing import cut_pieces, place_pieces
 from matchlake.llm.quality import resample_like_labelled
-from matchlake.llm.secret_scan import BASE_RULES, find_secrets
+from matchlake.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from matchlake.llm.tokens import Vocabulary, count_tokens
 
 TOKEN_LIMIT = 512
@@ -63,7 +65,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    The base kinds span their whole match, so an assignment starts at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -73,7 +78,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(as_text(of_kinds(*base)), 256).alias("base_sha256"),

@@ -24,13 +24,15 @@ class Rule:
     """Secrets of one ``kind``, found by a ``pattern`` in the syntax that Java and Python share.
 
     Matches are leftmost and do not overlap. The secret is the whole match, or its ``group``, which
-    must then end the match. A secret shorter than ``min_length`` is dropped.
+    must then end the match. A secret shorter than ``min_length`` is dropped. With ``whole_match``,
+    the span of one that stays also covers the rest of its match, such as the name before a value.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self):
         if not shortest_match(self.pattern):
@@ -118,6 +120,7 @@ def _cut_by(rule: Rule, text: Column) -> Column:
     return F.struct(
         F.lit(rule.kind).alias("kind"),
         F.lit(max(rule.min_length, 1)).alias("min_length"),
+        F.lit(rule.whole_match).alias("whole_match"),
         F.split(text, pattern).alias("gaps"),
         F.regexp_extract_all(text, pattern, 0).alias("matches"),
         F.regexp_extract_all(text, pattern, rule.group).alias("secrets"),
@@ -127,14 +130,18 @@ def _cut_by(rule: Rule, text: Column) -> Column:
 def _spans(cut: Column, rule: Column) -> Column:
     """Spark does not tell where matches are, but the lengths of matches and gaps add up to that."""
 
-    def span(end: Column, secret: Column) -> Column:
-        length = F.length(secret)
+    def span_length(hit: Column, secret: Column) -> Column:
+        covered = F.when(cut["whole_match"], hit).otherwise(secret)
+        return F.when(F.length(secret) >= cut["min_length"], F.length(covered)).otherwise(0)
+
+    def span(end: Column, length: Column) -> Column:
         parts = {"start": end - length, "rule": rule, "end": end, "kind": cut["kind"]}
         named = F.struct(*(part.alias(name) for name, part in parts.items()))
-        return F.when(length >= cut["min_length"], named)
+        return F.when(length > 0, named)
 
     steps = F.zip_with(cut["gaps"], cut["matches"], lambda gap, hit: F.length(gap) + F.length(hit))
-    spans = F.zip_with(running_totals(steps), F.array_prepend(cut["secrets"], ""), span)
+    lengths = F.zip_with(cut["matches"], cut["secrets"], span_length)
+    spans = F.zip_with(running_totals(steps), F.array_prepend(lengths, 0), span)
     return F.when(cut.isNotNull(), F.array_compact(spans))
 
 

@@ -28,9 +28,9 @@ PATTERNS = [
 ]
 
 
-def secrets_in(text, rules=RULES):
+def secrets_in(text, rules=RULES, whole=()):
     spans = sorted(
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -104,12 +104,34 @@ def test_the_job_describes_the_secrets_of_the_sample_without_python(spark, sampl
 
     expected = []
     for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
-        base = secrets_in(doc["text"], BASE_RULES)
+        base = secrets_in(doc["text"], BASE_RULES, whole=BASE_RULES)
         counts = [sum(secret["kind"] == rule.kind for secret in base) for rule in BASE_RULES]
         digest = hashlib.sha256(as_text(base).encode()).hexdigest()
-        expected.append((doc["doc_id"], *counts, digest, as_text(secrets_in(doc["text"]))))
+        spans = as_text(secrets_in(doc["text"], whole=BASE_RULES))
+        expected.append((doc["doc_id"], *counts, digest, spans))
     result = secret_spans(spark, sample_dir)
 
     assert_same_rows(result, expected)
     assert any(row[-1] for row in expected)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
+
+
+def test_the_job_spans_whole_assignments_whose_value_is_long_enough(spark, tmp_path):
+    # These credentials are made up for the test. Each has its counts, base spans and further spans.
+    cases = [
+        ('😀 Token = "' + "0f" * 16 + '"', (1, 0, 1), ["assign:2:43", "hex:11:43"], []),
+        ("password=1234567 api_key:12345678", (1, 0, 0), ["assign:17:33"], []),
+        ("secret=AKIA0123456789AB AKIA0123456789A", (1, 1, 0), ["assign:0:23", "access:7:23"], []),
+        ("0" * 31 + "apikey=12345678", (1, 0, 1), ["hex:0:32", "assign:31:46"], []),
+        ("token=ghp_" + "x" * 36, (1, 0, 0), ["assign:0:46"], ["github:6:46"]),
+        ("PRIVATE KEY-----\n" + "Z" * 40, (0, 0, 0), [], ["private_key:17:57"]),
+        ("token: secret: abcdefghij", (0, 0, 0), [], []),
+        (None, (0, 0, 0), [], []),
+    ]
+    corpus(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (id_, *counts, hashlib.sha256(",".join(base).encode()).hexdigest(), ",".join(base + more))
+        for id_, (_, counts, base, more) in enumerate(cases)
+    ]
+
+    assert_same_rows(secret_spans(spark, str(tmp_path)), expected)
