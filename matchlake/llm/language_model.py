@@ -1,8 +1,9 @@
 """Scoring texts with a probabilistic suffix tree that is learned from the whole corpus.
 
-The tree grows with the corpus, so all its levels are tables, and texts are scored by a join. Two
-shortcuts of bounded size are broadcast, and neither changes a score: the sequences frequent enough
-to skew that join, and filters that hold back sequences which are certainly not in a table.
+The tree grows with the corpus, so all its levels are tables, and texts are scored by a join. Three
+shortcuts of bounded size are broadcast, and none changes a score: the sequences frequent enough to
+skew that join, filters that hold back sequences which are certainly not in a table, and the most
+common tokens, whose ranks are shuffled in place of their hashes.
 
 Tokens and sequences are told apart by 64-bit hashes.
 """
@@ -10,6 +11,7 @@ Tokens and sequences are told apart by 64-bit hashes.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,9 +42,15 @@ _COUNTING_BYTES = 8 << 20
 # Sequences are added up in buckets of their keys, one for about this many tokens of the corpus.
 _BUCKET_TOKENS = 1 << 19
 
+# So many of the most common tokens have a rank, which is as many as a smallint can number.
+_RANKED_TOKENS = 1 << 15
+
 # A filter has at most 2 to this power bits. With more keys it only lets more strangers through.
 _FILTER_BITS = 27
 
+# A key sets several marks in its word of a filter: one for its six bits at each of these places.
+_MARK_SHIFTS = (0, 46, 52, 58)
+
 # The texts are joined to the tree in this many parts, of which only one is shuffled at a time.
 _JOIN_PARTS = 3
 
@@ -78,12 +86,13 @@ class LanguageModel:
         buckets = max(math.ceil(total / _BUCKET_TOKENS), 4 * shuffle_partitions(spark))
 
         levels = [root(vocabulary.withColumn("probability", (F.col("count") + PRIOR_COUNT) / mass))]
-        frequent = seen["frequent"]
+        frequent, common = seen["frequent"], _most_common(vocabulary.where(is_frequent), total)
 
         def next_level() -> DataFrame:
-            above = _KeyFilter.of(levels[-1].where(is_frequent), frequent)
-            counts = _sequence_counts(texts, len(levels), above, min_count, buckets)
-            return deepened(levels[-1], counts, penalty=math.log(total) / 2)
+            above = levels[-1].where(is_frequent)
+            in_above = _KeyFilter.of(above, frequent)
+            counts = _sequence_counts(texts, len(levels), in_above, common, min_count, buckets)
+            return deepened(above, counts, penalty=math.log(total) / 2)
 
         with passing_shuffles(spark):
             while frequent and len(levels) <= max_depth:
@@ -140,23 +149,29 @@ class _KeyFilter:
 
     words: np.ndarray
     mask: int
+    shifts: tuple[int, ...]
 
     @classmethod
     def of(cls, table: DataFrame, rows: int) -> "_KeyFilter":
-        """Mark the last bits of each ``key`` of a table of so many ``rows``."""
+        """Mark each ``key`` of a table of so many ``rows`` in the word that its last bits name."""
         mask = (1 << min(rows.bit_length() + 6, _FILTER_BITS)) - 1
+        # More marks hold back more strangers, as long as they leave half of the filter blank.
+        shifts = _MARK_SHIFTS[: max(mask // (2 * rows + 1), 1)]
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in shifts)
         marked = (
             table.groupBy(F.expr(f"shiftright(key & {mask}, 6) AS word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS marks"))
+            .agg(F.expr(f"bit_or({marks}) AS marks"))
             .toArrow()
         )
         words = np.zeros((mask >> 6) + 1, np.int64)
         words[marked["word"].to_numpy()] = marked["marks"].to_numpy()
-        return cls(words, mask)
+        return cls(words, mask, shifts)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False for the keys that are certainly not members."""
-        return (self.words[(keys & self.mask) >> 6] >> (keys & 63) & 1).astype(bool)
+        words = self.words[(keys & self.mask) >> 6]
+        marks = (words >> (keys >> shift & 63) for shift in self.shifts)
+        return (reduce(np.bitwise_and, marks) & 1).astype(bool)
 
 
 @dataclass(frozen=True)
@@ -199,14 +214,15 @@ class _Head:
 
 def _tail_sums(partial: DataFrame, tail: DataFrame) -> DataFrame:
     """Per ``row``, the number of its tokens in the ``tail`` and the sums of its terms there."""
+    # Both shuffles compress better with the columns that vary most side by side.
     return (
-        partial.select("row", F.inline(F.arrays_zip("key", "times")))
+        partial.select(F.inline(F.arrays_zip("times", "key")), "row")
         .join(tail, "key")
         .groupBy("row")
         .agg(
-            F.expr("sum(times) FILTER (WHERE base IS NOT NULL) AS n_tail"),
             F.expr("sum(times * base) AS tail_base"),
             F.expr("sum(times * gain) AS tail_gain"),
+            F.expr("sum(times) FILTER (WHERE base IS NOT NULL) AS n_tail"),
         )
     )
 
@@ -224,56 +240,101 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _most_common(vocabulary: DataFrame, total: int) -> np.ndarray:
+    """The tokens that get a rank, in its order, from the counts of ``total`` tokens."""
+    # Without this filter, every partition would send a full list to the task that merges them.
+    likely = vocabulary.where(F.col("count") >= total / (32 * _RANKED_TOKENS))
+    return likely.orderBy(F.desc("count"), "key").limit(_RANKED_TOKENS).toArrow()["key"].to_numpy()
+
+
 def _sequence_counts(
-    texts: DataFrame, depth: int, above: _KeyFilter, min_count: int, buckets: int
+    texts: DataFrame,
+    depth: int,
+    above: _KeyFilter,
+    common: np.ndarray,
+    min_count: int,
+    buckets: int,
 ) -> DataFrame:
     """All sequences with ``depth`` tokens of context that occur at least ``min_count`` times.
 
     Most candidates occur just once, so they are shuffled in arrays, which cost far less than rows.
+    Hashes do not compress, so a sequence travels as the ``rank`` of each token among the ``common``
+    ones. Any other token has the rank -1, and its hash is the next in ``rare``.
     """
     shipped = Shipped(texts.sparkSession, above)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shipped.load()
+        own, ranking = shipped.load(), pd.Index(common)
         edges = np.arange(buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
         for batch in slices(batches, _COUNTING_BYTES):
-            found = (_candidates(part, depth, own) for part in text_slices(batch["text"]))
-            contexts, tokens = map(np.concatenate, zip(*found))
-            keys, *columns = _added_up(contexts, tokens, np.ones_like(tokens))
-            offsets = np.append(keys.view(np.uint64).searchsorted(edges), len(keys))
-            filled = np.flatnonzero(np.diff(offsets))
-            offsets = np.append(offsets[filled], len(keys))
-            lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-            yield pa.record_batch([filled, *lists], ["bucket", "context", "token", "count"])
+            yield _in_buckets(batch["text"], depth, own, ranking, edges)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        columns = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
-        summed = pa.table(list(_added_up(*columns)), ["key", "context", "token", "count"])
-        return summed.filter(pc.greater_equal(summed["count"], min_count))
+        ranks, rare, counts = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
+        tokens, is_rare = np.empty(len(ranks), np.int64), ranks < 0
+        tokens[is_rare], tokens[~is_rare] = rare, common[ranks[~is_rare]]
+        tokens = tokens.reshape(-1, depth + 1)
+        kept, counts = _added_up(reduce(keys_of, tokens.T), counts)
+        columns = tokens[kept[counts >= min_count]].T
+        return pa.table(
+            {
+                "key": reduce(keys_of, columns),
+                "context": reduce(keys_of, columns[:-1]),
+                "token": columns[-1],
+                "count": counts[counts >= min_count],
+                "suffix": reduce(keys_of, columns[1:]),
+            }
+        )
 
-    schema = "bucket long, context array<long>, token array<long>, count array<long>"
+    schema = "bucket long, rank array<smallint>, rare array<long>, count array<int>"
     dealt = texts.mapInArrow(deal, schema).groupBy("bucket")
-    return dealt.applyInArrow(add_up, "key long, context long, token long, count long")
+    return dealt.applyInArrow(add_up, "key long, context long, token long, count long, suffix long")
+
+
+def _in_buckets(
+    texts: pa.Array, depth: int, above: _KeyFilter, ranking: pd.Index, edges: np.ndarray
+) -> pa.RecordBatch:
+    """The counted candidates of some texts, in one row for each range of keys between ``edges``."""
+    found = (_candidates(part, depth, above) for part in text_slices(texts))
+    tokens, is_start, keys = map(np.concatenate, zip(*found))
+    kept, counts = _added_up(keys, np.ones_like(keys))
+    offsets = np.append(keys[kept].view(np.uint64).searchsorted(edges), len(kept))
+    filled = np.flatnonzero(np.diff(offsets))
+    offsets = np.append(offsets[filled], len(kept))
+
+    starts = np.flatnonzero(is_start)[kept]
+    token_ranks = ranking.get_indexer(tokens).astype(np.int16)
+    ranks = np.column_stack([token_ranks[starts + step] for step in range(depth + 1)])
+    owners, steps = np.nonzero(ranks < 0)
+    rare = tokens[starts[owners] + steps]
+    return pa.record_batch(
+        {
+            "bucket": filled,
+            "rank": pa.ListArray.from_arrays(offsets * (depth + 1), ranks.ravel()),
+            "rare": pa.ListArray.from_arrays(owners.searchsorted(offsets), rare),
+            "count": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+        }
+    )
+
 
+def _candidates(texts: pa.Array, depth: int, above: _KeyFilter) -> tuple[np.ndarray, ...]:
+    """The texts' tokens, whether a candidate starts at each, and the keys of the candidates.
 
-def _candidates(texts: pa.Array, depth: int, above: _KeyFilter) -> tuple[np.ndarray, np.ndarray]:
-    """A sequence is frequent only if it is so without its first and without its last token."""
+    A sequence is frequent only if it is so without its first and without its last token.
+    """
     tokens, _ = tokens_of(texts)
     *_, (keys, is_whole) = sequences(tokens, depth - 1)
     is_above = is_whole & above.may_hold(keys)
     is_hopeful = is_above[:-1] & is_above[1:] & ((tokens[:-1] != END) | (depth == 1))
-    return keys[:-1][is_hopeful], tokens[1:][is_hopeful]
+    is_start = np.roll(np.append(False, is_hopeful), -depth)
+    return tokens, is_start, keys_of(keys[:-1][is_hopeful], tokens[1:][is_hopeful])
 
 
-def _added_up(
-    contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The key, context, token and total count of each sequence, in the keys' unsigned order."""
-    keys = keys_of(contexts, tokens)
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place and the total count of each key, in the keys' unsigned order."""
     order = np.argsort(keys.view(np.uint64))
     firsts = _run_starts(keys[order])
-    kept = order[firsts]
-    return keys[kept], contexts[kept], tokens[kept], np.add.reduceat(counts[order], firsts)
+    return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -60,7 +60,9 @@ def root(vocabulary: DataFrame) -> DataFrame:
 
 
 def deepened(above: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
-    """The level below ``above``, from its ``counts`` (``key``, ``context``, ``token``, ``count``).
+    """The level below ``above``, from the ``counts`` of its sequences.
+
+    Those have the columns ``key``, ``context``, ``token``, ``count`` and ``suffix``.
 
     A context ``is_state`` if its count times its Kullback-Leibler divergence from its suffix is at
     least ``penalty`` for each probability that it would add to the tree.
@@ -69,37 +71,35 @@ def deepened(above: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
     that its suffix gives: to the sequence's token, and to all tokens without a sequence of their
     own. They are 0 for a context that is no state.
     """
-    contexts = above.selectExpr("key AS context", "count AS seen", "suffix AS shorter")
-    suffixes = above.selectExpr(
-        "context AS shorter", "token", "key AS suffix", "probability AS inherited"
-    )
-    linked = counts.join(contexts, "context").join(suffixes, ["shorter", "token"]).drop("shorter")
-    linked = store(linked.withColumn("ratio", F.expr("count / seen / inherited")))
+    contexts = above.selectExpr("key AS context", "count AS total")
+    suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
+    linked = store(counts.join(suffixes, "suffix"))
 
-    divergence = F.expr("own_divergence + others * ln(if(others > 0, other_ratio, 1))")
-    tested = (
+    own_divergence = F.expr("own_logs - own * ln(total)")
+    divergence = own_divergence + F.expr("others * ln(if(others > 0, other_ratio, 1))")
+    states = store(
         linked.groupBy("context")
         .agg(
             F.expr("count(*) AS entries"),
-            F.expr("max(seen) AS total"),
-            F.expr("max(seen) - sum(count) AS others"),
+            F.expr("sum(count) AS own"),
             F.expr("greatest(1 - sum(inherited), 1e-15) AS expected"),
-            F.expr("sum(count * ln(ratio)) AS own_divergence"),
+            F.expr("sum(count * ln(count / inherited)) AS own_logs"),
         )
+        .join(contexts, "context")
+        .withColumn("others", F.expr("total - own"))
         # How much more often than the suffix predicts a context is followed by any other token.
         .withColumn("other_ratio", F.expr("others / total / expected"))
-        .withColumn("is_state", divergence >= penalty * F.col("entries"))
+        .where(divergence >= penalty * F.col("entries"))
         # Witten-Bell smoothing: the more different tokens follow, the less the counts are trusted.
-        .withColumn("trust", F.expr("if(is_state, total / (total + entries), 0)"))
+        .selectExpr("context", "total", "other_ratio", "total / (total + entries) AS trust")
     )
-    factor = F.expr("1 + trust * (ratio - 1)")
-    return linked.join(tested, "context").select(
+    factor = F.expr("1 + zeroifnull(trust * (count / total / inherited - 1))")
+    return linked.join(states, "context", "left").select(
         *counts.columns,
-        "suffix",
-        "is_state",
+        F.expr("trust IS NOT NULL AS is_state"),
         (F.col("inherited") * factor).alias("probability"),
         F.log10(factor).alias("gain"),
-        F.expr("log10(1 + trust * (other_ratio - 1)) AS back_off"),
+        F.expr("log10(1 + zeroifnull(trust * (other_ratio - 1))) AS back_off"),
     )
 
 

@@ -10,10 +10,11 @@ from itertools import pairwise
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from matchlake.llm.language_model import LanguageModel
+from matchlake.llm.language_model import LanguageModel, _KeyFilter
 from matchlake.llm.queries import language_model_scores
 from matchlake.llm.suffix_tree import sequences, tokens_of
 from matchlake.sql_definitions import sql_definition
@@ -87,6 +88,46 @@ def test_the_shortcuts_change_no_score(big_spark, model, monkeypatch, share):
     assert found.score.tolist() == pytest.approx(list(map(plain_scorer(TRAINING), texts)))
 
 
+def test_candidates_of_common_words_are_shuffled_in_fewer_bytes_than_two_hashes(spark, monkeypatch):
+    docs, mapped = corpus(spark, TRAINING), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def recording(*arguments):
+        mapped.append(map_in_arrow(*arguments))
+        return mapped[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    LanguageModel.fit(docs)
+    depths = [rows.toArrow() for rows in mapped if "bucket" in rows.columns]
+
+    assert len(depths) == 3
+    assert all(dealt.nbytes < 16 * len(pc.list_flatten(dealt["count"])) for dealt in depths)
+
+
+def test_words_without_a_rank_and_odd_rows_are_counted_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr("matchlake.llm.language_model._RANKED_TOKENS", 3)
+    texts = [*TRAINING, *[None, "", " ", "a", "d e"] * 5]
+    ids = [*range(len(TRAINING)), *range(1000, 1005), *range(1000, 1020)]
+    docs, expected = corpus(spark, texts, ids), plain_scorer([text or "" for text in texts])
+    found = LanguageModel.fit(docs).score(docs).toPandas().sort_values("doc_id")
+
+    text_of = dict(zip(ids, texts))
+    assert found.doc_id.tolist() == sorted(ids)
+    assert found.score.tolist() == pytest.approx([expected(text_of[n] or "") for n in sorted(ids)])
+
+
+@pytest.mark.parametrize(("members", "let_through"), [(3000, 0.01), (60_000, 0.65)])
+def test_a_filter_of_full_size_misses_no_key_and_stops_strangers(
+    spark, monkeypatch, members, let_through
+):
+    monkeypatch.setattr("matchlake.llm.language_model._FILTER_BITS", 16)
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63, members + 50_000)
+    held = _KeyFilter.of(spark.createDataFrame(pa.table({"key": keys[:members]})), members)
+
+    assert held.may_hold(keys[:members]).all()
+    assert held.may_hold(keys[members:]).mean() < let_through
+
+
 def test_a_passage_is_learned_however_small_its_share_of_the_corpus(spark):
     passage = prose(6, 1)
     model = LanguageModel.fit(corpus(spark, ["a " * 55_000] * 100 + [passage] * 5))
