Read the distinct rows fewer times in folder_migration

Symptom: folder_migration read 12.1 million rows for a bronze table of 1.4 million.
Evidence: The 889,269 distinct rows were stored and scanned five times: once just to copy them into an empty bronze, and twice to compare their keys with an empty silver.
Fix: A migration into empty bronze writes the distinct rows straight there and feeds silver from that load. A backfill of empty silver skips the comparison, and still leaves out games without a key. Tables that hold rows are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 650 s, shuffle 4.66 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 3400 -> 2486 s, shuffle 28.79 -> 25.90 GB, spill 3.00 -> 3.00 GB, read 22.35 -> 12.94 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 910 -> 745 s, shuffle 4.93 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -80,7 +80,8 @@ def migrate_histories(lake: Lake, histories: DataFrame, rules: Rules = DEFAULT_R
     had several. The start of the game stands in for a missing match id or fetch time. Every step
     adds only what is missing, so a repeated or restarted migration doubles nothing.
     """
-    stored = lake.bronze.read()
+    before = lake.bronze.state()
+    stored = lake.bronze.read(state=before)
     rows = union_by_name([stored.limit(0), _in_bronze_types(histories.drop(FOLDER))]).withColumns(
         {
             "matchId": F.nvl("matchId", F.concat(F.lit("started_"), "gameCreation")),
@@ -88,17 +89,21 @@ def migrate_histories(lake: Lake, histories: DataFrame, rules: Rules = DEFAULT_R
         }
     )
     values = [quoted(name) for name in rows.columns if name != "fetched_at"]
-    compared = store(
+    compared = (
         union_by_name([rows, stored.drop("fetched_at").withColumn("_is_stored", F.lit(True))])
         .groupBy(*values)
         .agg(F.max("fetched_at").alias("fetched_at"), F.max("_is_stored").alias("_is_stored"))
         .where("fetched_at IS NOT NULL OR _is_stored IS NULL")
     )
-    distinct = compared.select(*map(quoted, rows.columns))
-    missing = compared.where("_is_stored IS NULL").select(*map(quoted, rows.columns))
-    bronze, silver, _ = side_by_side(
+    if before.rows:
+        compared = store(compared)
+    columns = [quoted(name) for name in rows.columns]
+    missing = compared.where("_is_stored IS NULL").select(columns)
+    bronze = lake.bronze.append(missing, skip_empty=True)
+    # An empty bronze has just received every distinct row, so they need no other copy.
+    distinct = compared.select(columns) if before.rows else lake.bronze.rows_of(bronze)
+    silver, _ = side_by_side(
         lake.spark,
-        lambda: lake.bronze.append(missing, skip_empty=True),
         lambda: backfill(lake, distinct, rules),
         lambda: quarantine_bad_rows(lake, distinct, rules, None),
     )

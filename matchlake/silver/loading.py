@@ -98,12 +98,15 @@ def backfill(lake: Lake, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> Loa
     """Append the games that silver lacks altogether, however old; correct none that it has.
 
     The two tables are compared by their keys alone, so only the few missing games move in full.
+    An empty silver lacks them all. A game without a player or a start is never added.
     """
     key = ["puuid", "gameCreation"]
-    games, stored = typed_games(bronze, rules), lake.silver.read().select(*key).distinct()
-    missing = games.select(*key).distinct().join(stored, key, "left_anti")
-    recovered = lookup_join(games, missing, key, "left_semi")
-    return lake.silver.append(_as_stored(recovered.distinct(), rules), skip_empty=True)
+    games, stored = typed_games(bronze, rules).dropna(subset=key), lake.silver.state()
+    if stored.rows:
+        known = lake.silver.read(state=stored).select(*key).distinct()
+        missing = games.select(*key).distinct().join(known, key, "left_anti")
+        games = lookup_join(games, missing, key, "left_semi")
+    return lake.silver.append(_as_stored(games.distinct(), rules), skip_empty=True)
 
 
 def by_player(games: DataFrame) -> DataFrame:

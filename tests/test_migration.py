@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake.bronze.fetches import compact
-from matchlake.plans.migration import migrate_histories, read_player_folders, start_lake
+from matchlake.plans.migration import FOLDER, migrate_histories, read_player_folders, start_lake
 from matchlake.silver.loading import catch_up
 from tests.building import bronze_of, game, participant, start_of, write_inputs
 from tests.comparing import rows_of, values_of
@@ -50,6 +50,23 @@ def test_old_histories_join_newer_games_and_survive_compaction(spark, lake, fold
     assert rows_of(imported) == [(2, '{"a":1}', datetime(2024, 1, 2))]
 
 
+def test_a_first_migration_takes_odd_rows_without_a_copy_beside_bronze(spark, lake, monkeypatch):
+    copies = []
+    monkeypatch.setattr("matchlake.plans.migration.store", lambda rows: copies.append(rows) or rows)
+    odd = [game(None, 1), game("a", 2, gameCreation=None), game("b", 3, kills=None)]
+    rows = bronze_of(spark, game("a", 0), game("a", 0), *odd).selectExpr("*", f"'x' AS {FOLDER}")
+
+    assert migrate_histories(lake, rows.where("puuid = 'nobody'")).players.isEmpty()
+    assert rows_of(migrate_histories(lake, rows).players) == [
+        (None, 1, 1, 1, 0, 0),
+        ("a", 1, 1, 3, 2, 1),
+        ("b", 1, 1, 1, 1, 0),
+    ]
+    assert values_of(lake.silver.read(), "puuid") == ["a"]
+    assert values_of(lake.bad_counters.read(), "puuid") == ["b"]
+    assert not copies
+
+
 @pytest.mark.parametrize("table", ["bronze", "silver"])
 def test_a_stopped_migration_neither_loses_nor_doubles_rows(lake, folders, table):
     with stopping_at(getattr(lake, table)):

@@ -16,6 +16,7 @@ from matchlake.sources.inputs import Inputs
 from matchlake.sources.lake import Lake
 from tests.building import bronze_of, game, start_of
 from tests.comparing import assert_same_rows, plan_of, rows_of, values_of
+from tests.counting import counting_reads
 from tests.stopping import stopping_at
 from tests.worked_example import EXAMPLE
 
@@ -166,6 +167,15 @@ def test_backfill_adds_late_games_but_corrects_no_stored_one(spark, lake):
     ]
 
 
+def test_a_backfill_of_empty_silver_reads_bronze_once(any_spark, tmp_path):
+    rows = [game("a", 0), game("a", 0), game(None, 1), game("b", 2, gameCreation=None)]
+    lake, (bronze, reads) = Lake(any_spark, tmp_path), counting_reads(bronze_of(any_spark, *rows))
+    loading.backfill(lake, bronze)
+
+    assert values_of(lake.silver.read(), "puuid") == ["a"]
+    assert reads.value == len(rows)
+
+
 def test_one_players_games_are_found_by_a_filter_on_sorted_files(big_spark, tmp_path):
     lake = Lake(big_spark, tmp_path)
     assert loading.player_games(lake.silver, "p07").isEmpty()
