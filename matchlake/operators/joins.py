Scan bronze four times a load instead of seven in load_audit

Symptom: load_audit read 36.0 million rows for four loads over a bronze table of 1.4 million.
Evidence: Bronze was scanned 23 times. Eight of those scans only looked for heavy keys before the joins of the load, the audit and the quarantine.
Fix: An audited load sums bronze up by player once, and takes the range of marks and the heavy keys of both joins from those totals, so busy players are still salted. The quarantine keeps its few bad rows before joining them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 747 s, shuffle 3.74 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.88 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 2864 -> 2545 s, shuffle 26.42 -> 26.28 GB, spill 0.00 -> 0.00 GB, read 43.48 -> 29.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 540 -> 540 MB; with hot keys, at 1 GB of input CPU 798 -> 796 s, shuffle 3.89 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.88 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -117,6 +117,27 @@ class Skewed:
         return F.xxhash64(*map(quoted, self._on)).alias("_key_hash")
 
 
+class Counted(Skewed):
+    """A skewed side whose ``counts`` are at hand, so it is not read to find its heavy keys.
+
+    ``counts`` has each key once, with its ``count`` of rows.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], counts: DataFrame):
+        super().__init__(rows, on)
+        self._counts = counts
+
+    @cached_property
+    def _heavy_keys(self) -> dict[int, int]:
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        counts, seen = observed(self._counts.select(self._key_hash(), "count"), rows=F.sum("count"))
+        heaviest = counts.orderBy(F.desc("count")).take(pieces)
+        if not heaviest:
+            return {}
+        piece_rows = max(seen.get["rows"] / pieces, LEAST_PIECE_ROWS)
+        return {key: math.ceil(count / piece_rows) for key, count in heaviest if count > piece_rows}
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,20 +5,39 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.clock import epoch_to_timestamp, local_time
 from matchlake.gold.history import newest_games
-from matchlake.operators.joins import lookup_join
+from matchlake.operators.joins import Counted, Lookup, lookup_join
 from matchlake.operators.sequences import Sequences
-from matchlake.silver.cleaning import DEFAULT_RULES, Rules, typed_games
+from matchlake.silver.cleaning import (
+    DEFAULT_RULES,
+    Rules,
+    has_good_counters,
+    has_usable_lane,
+    is_ranked,
+    typed_games,
+)
 from matchlake.silver.loading import high_water_marks, is_pending, load
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load, Table
+from matchlake.sources.workspace import materialize
 
 
-def pending_check(bronze: DataFrame, silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per bronze player: the rows in each layer, the mark, and how many rows lie above it."""
-    starts = bronze.select("puuid", "gameCreation")
+def pending_check(
+    bronze: DataFrame,
+    silver: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    players: DataFrame | None = None,
+) -> DataFrame:
+    """Per bronze player: the rows in each layer, the mark, and how many rows lie above it.
+
+    With ``players``, each ``puuid`` of ``bronze`` with its ``count`` of rows, bronze is read once.
+    """
+    starts, marks = bronze.select("puuid", "gameCreation"), high_water_marks(silver)
+    if players is None:
+        marked = lookup_join(starts, marks, ["puuid"], "left")
+    else:
+        marked = Counted(starts, ["puuid"], players).join(Lookup.of(marks), "left")
     return (
-        lookup_join(starts, high_water_marks(silver), ["puuid"], "left")
-        .groupBy("puuid", "silver_rows", "high_water")
+        marked.groupBy("puuid", "silver_rows", "high_water")
         .agg(
             F.count("*").alias("bronze_rows"),
             F.count_if(is_pending()).alias("pending_rows"),
@@ -54,11 +73,13 @@ def audited_load(lake: Lake, bronze: DataFrame, log: Table, rules: Rules = DEFAU
     entry, running it again on the same ``bronze`` makes up for it.
     """
     number, silver = log.state().last_load + 1, lake.silver.state()
-    outcome = load(lake, bronze, rules, {"audit": number})
+    # An empty silver has no marks to join, so there is nothing to prepare.
+    players, clean_players = _players(bronze, rules) if silver.rows else (None, None)
+    outcome = load(lake, bronze, rules, {"audit": number}, players=clean_players)
     if silver.progress.get("audit") == number and not outcome.rows_added:
         added = lake.silver.read(after_load=silver.last_load - 1).count()
         outcome = Load(silver.last_load, silver.rows - added, added)
-    waiting = pending_check(bronze, lake.silver.rows_before(outcome), rules)
+    waiting = pending_check(bronze, lake.silver.rows_before(outcome), rules, players)
     log.append(
         waiting.join(rows_added(lake.silver, outcome, "rows_added"), "puuid", "left").select(
             F.lit(number).alias("load_number"),
@@ -92,3 +113,19 @@ def late_arrivals(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.count_if(F.col("newest_so_far") > F.col("gameCreation")).alias("overtaken"),
         )
     )
+
+
+def _players(bronze: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """From one scan: each player's number of rows; and of clean rows, with the oldest start."""
+    is_clean = is_ranked(rules) & has_usable_lane(rules) & has_good_counters()
+    totals = materialize(
+        bronze.select("puuid", "gameCreation", is_clean.alias("is_clean"))
+        .groupBy("puuid")
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if("is_clean").alias("games"),
+            F.expr("min(gameCreation) FILTER (WHERE is_clean) AS gameCreation"),
+        )
+    )
+    with_games = totals.where("games > 0").selectExpr("puuid", "games AS count", "gameCreation")
+    return totals.select("puuid", "count"), with_games

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import Lookup, lookup_join
+from matchlake.operators.joins import Counted, Lookup, lookup_join
 from matchlake.silver.cleaning import (
     DEFAULT_RULES,
     Rules,
@@ -19,7 +19,7 @@ from matchlake.silver.cleaning import (
 )
 from matchlake.sources.lake import Lake
 from matchlake.sources.table import Load, Progress, Table, in_few_files
-from matchlake.sources.workspace import side_by_side
+from matchlake.sources.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -40,23 +40,31 @@ def load(
     rules: Rules = DEFAULT_RULES,
     progress: Progress | None = None,
     number: int = 1,
+    players: DataFrame | None = None,
 ) -> Load:
     """Append the new games of ``bronze`` to silver, and its bad rows to the quarantine.
 
     The result reports silver's old and new row counts, under an id of at least ``number``. Rows
     that an earlier load has seen may be left out of ``bronze``. That changes nothing, because each
     of the clean ones is by now at or below its player's mark.
+
+    A caller who has summed up the clean rows by player passes ``players``; see ``pending_rows``.
     """
     appended, _ = side_by_side(
         lake.spark,
-        lambda: append_new_games(lake, bronze, rules, progress, number),
+        lambda: append_new_games(lake, bronze, rules, progress, number, players),
         lambda: quarantine_bad_rows(lake, bronze, rules, progress),
     )
     return appended
 
 
 def append_new_games(
-    lake: Lake, bronze: DataFrame, rules: Rules, progress: Progress | None, number: int = 1
+    lake: Lake,
+    bronze: DataFrame,
+    rules: Rules,
+    progress: Progress | None,
+    number: int = 1,
+    players: DataFrame | None = None,
 ) -> Load:
     """Append the games that are newer than their player's newest stored game, the *mark*.
 
@@ -65,7 +73,7 @@ def append_new_games(
     """
     games, stored = typed_games(bronze, rules), lake.silver.state()
     if stored.rows:
-        games = pending_rows(games, lake.silver.read(state=stored))
+        games = pending_rows(games, lake.silver.read(state=stored), players)
     rows = _as_stored(games.distinct(), rules)
     appended = lake.silver.append(rows, progress, least_id=number, skip_empty=True)
     if not appended.rows_added:
@@ -81,7 +89,8 @@ def quarantine_bad_rows(
     if stored.rows:
         fetch = ["puuid", "matchId", "fetched_at"]
         known = lake.bad_counters.read(state=stored).select(*fetch).distinct()
-        rows = lookup_join(rows, known, fetch, "left_anti")
+        # The join may read these few rows twice, which must not cost two scans of bronze.
+        rows = lookup_join(materialize(rows), known, fetch, "left_anti")
     return lake.bad_counters.append(in_few_files(rows), progress, skip_empty=not progress)
 
 
@@ -158,9 +167,18 @@ def marks_for(batch: DataFrame, silver: DataFrame) -> Lookup:
     return players.same_size(marks.drop("silver_rows"))
 
 
-def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The bronze rows above their player's mark, and all rows of players without one."""
-    marked = marks_for(bronze, silver).join_to(bronze, ["puuid"], "left")
+def pending_rows(
+    bronze: DataFrame, silver: DataFrame, players: DataFrame | None = None
+) -> DataFrame:
+    """The bronze rows above their player's mark, and all rows of players without one.
+
+    With ``players``, each ``puuid`` of ``bronze`` with its ``count`` of rows and its oldest
+    ``gameCreation``, bronze is read only once.
+    """
+    if players is None:
+        marked = marks_for(bronze, silver).join_to(bronze, ["puuid"], "left")
+    else:
+        marked = Counted(bronze, ["puuid"], players).join(marks_for(players, silver), "left")
     return marked.where(is_pending()).drop("high_water")
 
 

@@ -135,6 +135,22 @@ def test_an_audit_entry_that_a_stop_left_out_is_made_up_for(spark, lake):
     assert rows_of(log.read()) == [(1, "a", 0, 1, 1), (2, "a", 1, 1, 1)]
 
 
+def test_an_audited_load_reads_bronze_four_times_and_counts_odd_rows(big_spark, tmp_path):
+    lake, first = Lake(big_spark, tmp_path), [game("a", 5), game("b", 0, kills=None)]
+    log = lake.table("audit")
+    audit.audited_load(lake, bronze_of(big_spark, *first), log)
+    odd = [game(None, 1), game("a", 2, gameCreation=None), game("c", 3, queueId=None)]
+    rows = [*first, *odd, *[game("a", 6)] * 300]
+    bronze, reads = counting_reads(bronze_of(big_spark, *rows))
+    audit.audited_load(lake, bronze, log)
+    audit.audited_load(lake, bronze_of(big_spark), log)
+
+    expected = [(2, None, 0, 1, 0), (2, "a", 1, 300, 1), (2, "b", 0, 1, 0), (2, "c", 0, 1, 0)]
+    assert_same_rows(log.read().where("load_number > 1"), expected)
+    assert values_of(lake.bad_counters.read(), "puuid") == ["b"]
+    assert reads.value == 4 * len(rows)
+
+
 @pytest.mark.parametrize("stop", [None, "silver", "kpis"])
 def test_a_restatement_keeps_only_latest_fetches_and_leaves_nobody_stale(spark, lake, stop):
     stored = [game("fixed", 5), game("gone", 5), game("same", 5), game("late", 5)]
